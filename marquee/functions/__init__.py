@@ -1 +1 @@
-"""Column expressions. All of them are built-in Spark functions and run in the JVM."""
+"""Column expressions. All but title case are built-in Spark functions and run in the JVM."""

@@ -3,13 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marquee.kernels import text as kernel
 from marquee.schemas import MAX_STARS
 
 FILLED_STAR = "★"
 HOLLOW_STAR = "☆"
 
-_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
-
 
 def display_score(score: Column, digits: int = 2) -> Column:
     """A score rounded half to even and capped at the top of the scale. There is no lower limit."""
@@ -36,7 +35,6 @@ def short_title(title: Column, width: int = 20) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of letters: ``self-employed`` becomes ``Self-Employed``.
 
-    ``initcap`` alone starts a word only after a space, so the text is cut after each run first.
+    Spark's ``initcap`` starts a word only after a space, so this is a vectorised Python function.
     """
-    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    return F.pandas_udf(kernel.title_case, "string")(text)

@@ -9,7 +9,7 @@ NUM_BUCKETS = 100
 
 def pair_digest(seed: int = DEFAULT_SEED) -> Column:
     """The MD5 of ``<seed>:<user_id>:<movie_id>`` in hex. Other tools can reproduce it, unlike Spark's hashes."""
-    return F.expr(f"md5(concat_ws(':', '{seed:d}', user_id, movie_id))")
+    return F.expr(f"md5(concat('{seed:d}:', user_id, ':', movie_id))")
 
 
 def pair_bucket(seed: int = DEFAULT_SEED) -> Column:

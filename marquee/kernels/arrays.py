@@ -18,9 +18,19 @@ def numbers(rows: Rows, name: str) -> np.ndarray:
     return np.asarray(rows[name])
 
 
+def elements(rows: Rows, name: str) -> np.ndarray:
+    """The elements of an array column, one row after another."""
+    return np.asarray(pc.list_flatten(rows[name]))
+
+
+def array_lengths(rows: Rows, name: str) -> np.ndarray:
+    """The length of each row's array; 0 for a null."""
+    return np.asarray(pc.list_value_length(rows[name]).fill_null(0), dtype=np.int64)
+
+
 def matrix(rows: Rows, name: str = "features") -> np.ndarray:
     """A non-empty column of equally long arrays, as one row of doubles each."""
-    return np.asarray(pc.list_flatten(rows[name]), dtype=np.float64).reshape(rows.num_rows, -1)
+    return elements(rows, name).astype(np.float64, copy=False).reshape(rows.num_rows, -1)
 
 
 def array_column(vectors: np.ndarray) -> pa.Array:

@@ -1,6 +1,8 @@
 """Sums over the users that two movies share, for one shard of users.
 
-Each source movie's sums are accumulated in place, so pairs of a user's movies never become rows.
+A shard comes as user rows with the arrays ``movie_id`` and ``value``. Where several tasks share it, each
+takes one ``stripe`` of its movies as sources. A source's sums are accumulated in place, so pairs of a
+user's movies never become rows.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,7 +12,16 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
-from marquee.kernels.arrays import Batches, numbers, pack, rounded_similarity, sum_by_id, unpack
+from marquee.kernels.arrays import (
+    Batches,
+    array_lengths,
+    elements,
+    numbers,
+    pack,
+    rounded_similarity,
+    sum_by_id,
+    unpack,
+)
 
 # A source movie, the movies that share a user with it, and their (shared users, total) as two columns.
 SourceSums = tuple[int, np.ndarray, np.ndarray]
@@ -21,9 +32,9 @@ MERGE_PARTS = 64
 CHUNK_ENTRIES = 1 << 20
 
 
-def partial_sums(batches: Batches, *, cosine: bool) -> Batches:
+def partial_sums(batches: Batches, *, stripes: int, cosine: bool) -> Batches:
     """One row per source movie of a shard, with its sums packed."""
-    sums = _source_sums(batches, cosine)
+    sums = _source_sums(batches, stripes, cosine)
     while sources := list(islice(sums, BATCH_SOURCES)):
         payloads = [pack(ids, values) for _, ids, values in sources]
         yield pa.record_batch({"source_id": [source for source, _, _ in sources], "payload": payloads})
@@ -36,37 +47,40 @@ def rank_partial_sums(batches: Batches, *, k: int, cosine: bool) -> Batches:
     return _best_partners(totals, k, cosine)
 
 
-def rank_shard(batches: Batches, *, k: int, cosine: bool) -> Batches:
+def rank_shard(batches: Batches, *, stripes: int, k: int, cosine: bool) -> Batches:
     """Each source's ``k`` best partners, where there is only one shard and so nothing to add up."""
-    return _best_partners(_source_sums(batches, cosine), k, cosine)
+    return _best_partners(_source_sums(batches, stripes, cosine), k, cosine)
 
 
-def _source_sums(batches: Batches, cosine: bool) -> Iterator[SourceSums]:
+def _source_sums(batches: Batches, stripes: int, cosine: bool) -> Iterator[SourceSums]:
     """The total is of the partner's values, which for a ``cosine`` are first multiplied by the source's."""
     batches = list(batches)
     if not batches:
         return
-    entries = pa.Table.from_batches(batches)
-    entries = entries.take(np.argsort(numbers(entries, "user_id")))
-    values = numbers(entries, "value")
-    _, starts, users, lengths = np.unique(
-        numbers(entries, "user_id"), return_index=True, return_inverse=True, return_counts=True
-    )
-    movie_ids, movies = np.unique(numbers(entries, "movie_id"), return_inverse=True)
-    own = np.flatnonzero(numbers(entries, "is_source"))
-    own = own[np.argsort(movies[own], kind="stable")]
-    users_at_once = max(1, CHUNK_ENTRIES * len(lengths) // len(users))
-    for source in np.split(own, np.flatnonzero(np.diff(movies[own])) + 1) if len(own) else []:
+    rows = pa.Table.from_batches(batches)
+    values, lengths = elements(rows, "value"), array_lengths(rows, "value")
+    row_ends = np.cumsum(lengths)
+    users = np.repeat(np.arange(rows.num_rows), lengths)
+    movie_ids, movies, audiences = np.unique(elements(rows, "movie_id"), return_inverse=True, return_counts=True)
+    movies = movies.astype(np.min_scalar_type(len(movie_ids)))
+    entries_by_movie = np.split(np.argsort(movies, kind="stable"), np.cumsum(audiences)[:-1])
+    for source in range(numbers(rows, "stripe")[0], len(movie_ids), stripes):
         parts = []
-        for start in range(0, len(source), users_at_once):
-            chunk = source[start : start + users_at_once]
-            sizes = lengths[users[chunk]]
+        for own in _chunks(entries_by_movie[source], lengths[users[entries_by_movie[source]]]):
+            sizes = lengths[users[own]]
             ends = np.cumsum(sizes)
-            others = np.arange(ends[-1]) + np.repeat(starts[users[chunk]] - ends + sizes, sizes)
-            terms = values[others] * np.repeat(values[chunk], sizes) if cosine else values[others]
-            parts.append(_accumulate(movies[others], terms, len(movie_ids)))
+            others = np.arange(ends[-1]) + np.repeat(row_ends[users[own]] - ends, sizes)
+            terms = values.take(others) * np.repeat(values[own], sizes) if cosine else values.take(others)
+            parts.append(_accumulate(movies.take(others).astype(np.intp), terms, len(movie_ids)))
         partners, sums = parts[0] if len(parts) == 1 else sum_by_id(parts)
-        yield int(movie_ids[movies[source[0]]]), movie_ids[partners], sums
+        yield int(movie_ids[source]), movie_ids[partners], sums
+
+
+def _chunks(entries: np.ndarray, row_lengths: np.ndarray) -> list[np.ndarray]:
+    """Split a source's entries so that the rows of their users can be gathered a bounded number at a time."""
+    if row_lengths.sum() <= CHUNK_ENTRIES:
+        return [entries]
+    return np.split(entries, np.flatnonzero(np.diff(np.cumsum(row_lengths) // CHUNK_ENTRIES)) + 1)
 
 
 def _accumulate(movies: np.ndarray, terms: np.ndarray, num_movies: int) -> tuple[np.ndarray, np.ndarray]:

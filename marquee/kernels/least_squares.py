@@ -11,7 +11,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from marquee.kernels.arrays import Batches, array_column, matrix, numbers, pack, sum_by_id, unpack
+from marquee.kernels.arrays import (
+    Batches,
+    array_column,
+    array_lengths,
+    elements,
+    matrix,
+    numbers,
+    pack,
+    sum_by_id,
+    unpack,
+)
 
 # Movie vectors addressed to this block are the record: one row for every movie.
 RECORD_BLOCK = -1
@@ -32,21 +42,17 @@ class Side(NamedTuple):
     targets: np.ndarray
 
 
-def pack_block(entries: pa.Table) -> pa.Table:
-    """Lay out a block's entries once by user and once by movie, for all iterations to reuse."""
-    user_ids, user_lengths, user_places = _group(numbers(entries, "user_id"))
-    movie_ids, movie_lengths, movie_places = _group(numbers(entries, "movie_id"))
-    weights, targets = _narrow(numbers(entries, "weight")), _narrow(numbers(entries, "target"))
-
-    def side(ids, lengths, places, partners):
-        order = np.argsort(places, kind="stable")
-        counts = np.bincount(places, numbers(entries, "count")).astype(np.int64)
-        return (ids, lengths, counts, partners[order], weights[order], targets[order]), order
-
-    users, user_order = side(user_ids, user_lengths, user_places, movie_places)
-    movies, _ = side(movie_ids, movie_lengths, movie_places, user_places)
-    observed = [numbers(entries, name)[user_order] for name in ERROR_COLUMNS if name in entries.column_names]
-    return pa.table({"block": entries["block"][:1], "payload": [pack(users, movies, observed)]})
+def pack_blocks(user_rows: Batches, *, max_entries: int, max_movies: int) -> Batches:
+    """Cut a stream of user rows into blocks of about ``max_entries`` entries and at most ``max_movies`` movies."""
+    pending, size = [], 0
+    for batch in user_rows:
+        pending.append(batch)
+        size += array_lengths(batch, "movie_id").sum()
+        if size >= max_entries:
+            yield from _pack_block(pa.Table.from_batches(pending), max_movies)
+            pending, size = [], 0
+    if size:
+        yield from _pack_block(pa.Table.from_batches(pending), max_movies)
 
 
 def start_equations(block: pa.Table, *, rank: int, seed: int, implicit: bool, slices: int) -> pa.Table:
@@ -102,23 +108,46 @@ def solve_users(block: pa.Table, inbox: pa.Table, *, reg_param: float) -> pa.Tab
 
 def measure_errors(block: pa.Table, inboxes: pa.Table, *, reg_param: float) -> pa.Table:
     """A block's squared errors on its fitted and held-out rows, for each ``iteration`` in ``inboxes``."""
-    users, movies, (held_out, num_rows, rating_sum, square_sum) = _open(block)
+    users, movies, observed = _open(block)
+    held_out, num_rows, rating_sum, square_sum = (column.astype(np.float64) for column in observed)
     iterations = numbers(inboxes, "iteration")
     report = []
     for iteration in np.unique(iterations):
         movie_vectors, movie_counts, background = _read_inbox(inboxes.filter(iterations == iteration), movies)
         user_vectors = _solve_side(users, movie_vectors, background, reg_param)
-        predicted = np.concatenate(
-            [(partners @ user_vectors[groups, :, None]).ravel() for groups, _, partners in _chunks(users, movie_vectors)]
-        )
+        chunks = _chunks(users, movie_vectors)
+        predicted = np.concatenate([(rated @ user_vectors[groups, :, None]).ravel() for groups, _, rated in chunks])
         squared_errors = np.maximum(square_sum - predicted * (2 * rating_sum - num_rows * predicted), 0)
         trained = np.repeat(users.counts > 0, users.lengths) & (movie_counts > 0)[users.partners]
         for side in (False, True):
             chosen = trained & (held_out == side)
-            report.append((iteration, side, num_rows[chosen].sum(), squared_errors[chosen].sum()))
+            report.append((iteration, side, int(num_rows[chosen].sum()), squared_errors[chosen].sum()))
     return pa.table(list(map(np.array, zip(*report))), ["iteration", "held_out", "num_rows", "squared_error"])
 
 
+def _pack_block(rows: pa.Table, max_movies: int) -> Batches:
+    """Lay out a block's entries once by user and once by movie, for all iterations to reuse."""
+    movie_ids, movie_lengths, movie_places = _group(elements(rows, "movie_id"))
+    if len(movie_ids) > max_movies and rows.num_rows > 1:
+        yield from _pack_block(rows[: rows.num_rows // 2], max_movies)
+        yield from _pack_block(rows[rows.num_rows // 2 :], max_movies)
+        return
+    raters = np.repeat(numbers(rows, "user_id"), array_lengths(rows, "movie_id"))
+    user_ids, user_lengths, user_places = _group(raters)
+    weights, targets = _narrow(elements(rows, "weight")), _narrow(elements(rows, "target"))
+    counts = elements(rows, "count") if "count" in rows.column_names else weights
+
+    def side(ids: np.ndarray, lengths: np.ndarray, places: np.ndarray, partners: np.ndarray) -> tuple:
+        order = np.argsort(places, kind="stable")
+        totals = np.bincount(places, counts).astype(np.int64)
+        return order, (ids, lengths, totals, partners[order], weights[order], targets[order])
+
+    by_user, users = side(user_ids, user_lengths, user_places, movie_places)
+    _, movies = side(movie_ids, movie_lengths, movie_places, user_places)
+    observed = [_narrow(elements(rows, name))[by_user] for name in ERROR_COLUMNS if name in rows.column_names]
+    yield pa.record_batch({"movie_ids": array_column(movie_ids[None]), "payload": [pack(users, movies, observed)]})
+
+
 def _group(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ids from the rarest to the commonest, their frequencies, and each entry's place among them."""
     distinct, inverse, lengths = np.unique(ids, return_inverse=True, return_counts=True)

@@ -11,13 +11,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from marquee.kernels.arrays import (
     SIMILARITY_DECIMALS,
     Batches,
     Rows,
+    array_lengths,
+    elements,
     matrix,
     numbers,
     places_in_runs,
@@ -84,9 +85,8 @@ class Candidates:
         if self.search.skip_self:
             rows, ids = np.arange(queries.num_rows), numbers(queries, "query_id")
         elif "excluded" in queries.column_names:
-            lengths = np.asarray(pc.list_value_length(queries["excluded"]).fill_null(0))
-            rows = np.repeat(np.arange(queries.num_rows), lengths)
-            ids = np.asarray(pc.list_flatten(queries["excluded"]))
+            rows = np.repeat(np.arange(queries.num_rows), array_lengths(queries, "excluded"))
+            ids = elements(queries, "excluded")
         else:
             rows = ids = np.empty(0, dtype=np.int64)
         columns = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)

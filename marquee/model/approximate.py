@@ -115,7 +115,8 @@ def _depth_for_recall(pilot: DataFrame, users: DataFrame, pivots: Broadcast, sea
     truth = top_matches_among_many(_as_queries(pilot), _as_candidates(users), search)
     neighbours = users.selectExpr("user_id AS match_id", "features AS neighbour")
     pairs = neighbours.join(F.broadcast(truth.join(_as_queries(pilot), "query_id")), "match_id")
-    depths = pairs.select("features", "neighbour").mapInArrow(partial(kernel.depth_needed, pivots=pivots), "depth bigint")
+    measure = partial(kernel.depth_needed, pivots=pivots)
+    depths = pairs.select("features", "neighbour").mapInArrow(measure, "depth bigint")
     return depths.agg(F.percentile_approx("depth", recall)).first()[0] or pivots.value.num_rows
 
 

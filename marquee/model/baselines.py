@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions.hashing import DEFAULT_SEED, pair_draw
 from marquee.plans.joins import lookup
+from marquee.plans.sizing import fits_broadcast
 from marquee.plans.totals import stack
-from marquee.plans.workspace import materialize
+from marquee.plans.workspace import cached, checkpoint, materialize
 from marquee.schemas import MAX_STARS
 
 
@@ -67,20 +68,24 @@ def fit_biases(train: DataFrame, iterations: int = 10, damping: float = 10.0) ->
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     totals = train.groupBy("user_id", "movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    pairs = totals.repartition("user_id").persist()
-    try:
+    with cached(totals.repartition("user_id")) as pairs:
         mean = pairs.selectExpr("sum(total) / sum(n)").first()[0]
 
         def offsets(with_other_side: DataFrame, key: str) -> DataFrame:
-            residual = f"sum(total - n * ({mean or 0.0}D + bias))"
-            bias = F.expr(f"{residual} / (sum(n) + {damping}D) AS bias")
+            bias = F.expr(f"sum(total - n * ({mean or 0.0}D + bias)) / (sum(n) + {damping}D) AS bias")
             return with_other_side.groupBy(key).agg(F.expr("sum(n) AS num_ratings"), bias)
 
-        with_users = pairs.withColumn("bias", F.lit(0.0))
-        for _ in range(iterations):
-            movies = materialize(offsets(with_users, "movie_id"))
-            users = offsets(lookup(pairs, {"movie_id": movies.drop("num_ratings")}), "user_id")
-            with_users = pairs.join(users.drop("num_ratings").hint("shuffle_hash"), "user_id")
-        return BiasModel(mean, materialize(users), movies)
-    finally:
-        pairs.unpersist()
+        movies = materialize(offsets(pairs.withColumn("bias", F.lit(0.0)), "movie_id"))
+        # The table of movie offsets has the same size in every iteration, so it is measured only once.
+        few_movies = fits_broadcast(movies)
+
+        def user_offsets(movie_offsets: DataFrame) -> DataFrame:
+            biases = movie_offsets.drop("num_ratings")
+            if few_movies:
+                return offsets(pairs.join(F.broadcast(biases), "movie_id"), "user_id")
+            return offsets(lookup(pairs, {"movie_id": biases}), "user_id")
+
+        for _ in range(iterations - 1):
+            users = user_offsets(movies).drop("num_ratings").hint("shuffle_hash")
+            movies = checkpoint(offsets(pairs.join(users, "user_id"), "movie_id"))
+        return BiasModel(mean, materialize(user_offsets(movies)), materialize(movies))

@@ -7,7 +7,6 @@ back to the blocks that need them. A movie that everyone has rated costs one equ
 broadcast or collected, and the ratings are not shuffled again after they are laid out.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,15 +17,13 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from marquee.functions.hashing import DEFAULT_SEED
 from marquee.kernels import least_squares as kernel
 from marquee.model.factors import DEFAULT_RANK
-from marquee.plans.sizing import num_cores
+from marquee.plans.sparse import user_rows
 from marquee.plans.workspace import checkpoint
 
-# Rating rows per block: fewer are not worth a task, and more would strain a worker's memory.
-MIN_BLOCK_ROWS = 25_000
-MAX_BLOCK_ROWS = 4_000_000
-# The most numbers of movie equations that one task holds, which matters for very large catalogues.
+# What one task holds at a time: the entries of a block, and the numbers in its movie equations.
+MAX_BLOCK_ENTRIES = 4_000_000
 MAX_EQUATION_NUMBERS = 32_000_000
-# Every block sends a row to every slice, so there are no more slices than this unless memory asks for them.
+# Every block sends a row to every slice, so this bounds the number of small rows in the shuffle.
 MAX_SLICES = 1024
 
 EQUATIONS_SCHEMA = "slice int, block int, payload binary"
@@ -53,7 +50,7 @@ class AlsSettings:
 
 
 class RatingMatrix:
-    """Complete ratings, laid out for training. Use it in a ``with`` block to keep it cached.
+    """Complete ratings, laid out for training. It stays cached until the end of a ``with`` block.
 
     Rows with a true ``held_out`` column have no weight in a fit, and only count in :meth:`errors`.
 
@@ -61,22 +58,25 @@ class RatingMatrix:
     """
 
     def __init__(self, ratings: DataFrame, settings: AlsSettings):
-        rows, movies = ratings.agg(F.count("*"), F.approx_count_distinct("movie_id")).first()
-        movies_per_task = max(1, MAX_EQUATION_NUMBERS // settings.rank**2)
-        block_rows = MAX_BLOCK_ROWS if movies <= movies_per_task else min(MAX_BLOCK_ROWS, movies_per_task)
-        busy_cores = min(num_cores(ratings), math.ceil(rows / MIN_BLOCK_ROWS))
-        self.num_blocks = max(1, busy_cores, math.ceil(rows / block_rows))
-        self.num_slices = max(min(self.num_blocks, MAX_SLICES), math.ceil(movies / movies_per_task))
         self.implicit = settings.implicit
-        block = F.expr(f"pmod(hash(user_id), {self.num_blocks})")
-        self._entries = _weighted_entries(ratings, settings.implicit).withColumn("block", block)
-        by_block = self._entries.repartitionById(self.num_blocks, "block").groupBy("block")
-        self._packed = by_block.applyInArrow(kernel.pack_block, "block int, payload binary")
-        self._blocks = self._packed.repartitionById(self.num_blocks, "block")
+        limits = {"max_entries": MAX_BLOCK_ENTRIES, "max_movies": MAX_EQUATION_NUMBERS // settings.rank**2}
+        packed = user_rows(_weighted_entries(ratings, settings.implicit)).mapInArrow(
+            partial(kernel.pack_blocks, **limits), "movie_ids array<bigint>, payload binary"
+        )
+        packed = checkpoint(
+            packed.selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial")
+        )
+        last_part, num_blocks = packed.agg(F.max("part"), F.count("*")).first()
+        # Spark does not trust a single partition to stay small, and would shuffle it again in every iteration.
+        self._num_parts = max((last_part or 0) + 1, 2)
+        self._num_slices = min(max(num_blocks, 1), MAX_SLICES)
+        # A block's number tells its partition, so whatever is addressed to it can be sent straight there.
+        number = F.expr(f"int((serial - shiftleft(bigint(part), 33)) * {self._num_parts} + part)")
+        self._wanted = packed.select(number.alias("block"), F.explode("movie_ids").alias("movie_id"))
+        self._blocks = self._deliver(packed.select(number.alias("block"), "payload")).sortWithinPartitions("block")
 
     def __enter__(self) -> "RatingMatrix":
-        placed = checkpoint(self._packed).repartitionById(self.num_blocks, "block")
-        self._blocks = placed.sortWithinPartitions("block").persist()
+        self._blocks.persist()
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -87,11 +87,11 @@ class RatingMatrix:
         if self.implicit:
             raise ValueError("An implicit-feedback fit cannot start from given movie vectors")
         vectors = movie_factors.selectExpr("movie_id", "0L AS num_ratings", "CAST(features AS array<double>)")
-        return self._entries.select("block", "movie_id").distinct().join(vectors, "movie_id")
+        return checkpoint(self._wanted.join(vectors, "movie_id"))
 
     def iterate(self, inboxes: DataFrame | None, settings: AlsSettings) -> DataFrame:
         """Solve the users from ``inboxes``, or draw them at random, and then the movies from the users."""
-        layout = {"implicit": self.implicit, "slices": self.num_slices}
+        layout = {"implicit": self.implicit, "slices": self._num_slices}
         if inboxes is None:
             start = partial(kernel.start_equations, rank=settings.rank, seed=settings.seed, **layout)
             equations = self._blocks.groupBy("block").applyInArrow(lambda block: start(block), EQUATIONS_SCHEMA)
@@ -99,7 +99,7 @@ class RatingMatrix:
             step = partial(kernel.next_equations, reg_param=settings.reg_param, **layout)
             equations = self._with(inboxes).applyInArrow(step, EQUATIONS_SCHEMA)
         solve = partial(kernel.solve_movies, rank=settings.rank, reg_param=settings.reg_param)
-        return equations.repartitionById(self.num_slices, "slice").mapInArrow(solve, INBOX_SCHEMA)
+        return equations.repartitionById(self._num_slices, "slice").mapInArrow(solve, INBOX_SCHEMA)
 
     def user_factors(self, inboxes: DataFrame, settings: AlsSettings) -> DataFrame:
         """The best user vectors for the movie vectors in ``inboxes``."""
@@ -117,13 +117,16 @@ class RatingMatrix:
         schema = "iteration int, held_out boolean, num_rows bigint, squared_error double"
         return self._with(inboxes).applyInArrow(measure, schema)
 
+    def _deliver(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._num_parts, "block")
+
     def _with(self, inboxes: DataFrame) -> PandasCogroupedOps:
-        delivered = inboxes.filter(f"block != {kernel.RECORD_BLOCK}").repartitionById(self.num_blocks, "block")
+        delivered = self._deliver(inboxes.filter(f"block != {kernel.RECORD_BLOCK}"))
         return self._blocks.groupBy("block").cogroup(delivered.groupBy("block"))
 
 
 def _weighted_entries(ratings: DataFrame, implicit: bool) -> DataFrame:
-    """One entry per pair, with its ``weight``, ``target`` and ``count`` in the least-squares problems."""
+    """One entry per pair with its ``weight`` and ``target``, and its ``count`` if that is not the weight."""
     measured = "held_out" in ratings.columns
     pairs = ratings.groupBy("user_id", "movie_id", *(["held_out"] if measured else [])).agg(
         F.expr("count(*) AS num_rows"),
@@ -133,7 +136,7 @@ def _weighted_entries(ratings: DataFrame, implicit: bool) -> DataFrame:
     if implicit:
         terms = {"weight": "rating_sum / num_rows", "target": "1 + rating_sum / num_rows", "count": "1"}
     else:
-        terms = {"weight": "double(num_rows)", "target": "rating_sum", "count": "num_rows"}
+        terms = {"weight": "double(num_rows)", "target": "rating_sum"}
     if measured:
         terms = {name: f"if(held_out, 0, {term})" for name, term in terms.items()}
     columns = [f"{term} AS {name}" for name, term in terms.items()]

@@ -114,11 +114,11 @@ def recommend_popular(
     The catalogue is ranked once. Someone who has seen s movies finds their list within the first s + n
     places, so the work grows with their ratings and not with the catalogue.
     """
-    counts = catalog.select("movie_id", "title").join(movie_totals.select("movie_id", "num_ratings"), "movie_id", "left")
-    chart = materialize(number_rows(counts.fillna({"num_ratings": 0}), [F.desc("num_ratings"), "movie_id"], "place"))
+    counts = catalog.join(movie_totals, "movie_id", "left").select("movie_id", "title", "num_ratings").fillna(0)
+    chart = materialize(number_rows(counts, [F.desc("num_ratings"), "movie_id"], "place"))
     served = users.select("user_id")
     known = {"user_id": served, "movie_id": chart.select("movie_id", "place")}
-    seen = lookup(ratings.select("user_id", "movie_id"), known).groupBy("user_id").agg(F.expr("collect_set(place) AS seen"))
+    seen = lookup(ratings, known).groupBy("user_id").agg(F.collect_set("place").alias("seen"))
     unseen = f"slice(array_except(sequence(1L, size(seen) + {n:d}), seen), 1, {n:d})"
     places = (
         served.join(seen, "user_id", "left")

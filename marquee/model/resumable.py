@@ -11,19 +11,18 @@ from pyspark.sql import DataFrame
 
 from marquee.model.factors import FactorModel
 from marquee.model.matrix import AlsSettings, RatingMatrix
-from marquee.model.training import iterations, train_als
+from marquee.model.training import checkpoints, train_als
 from marquee.operators.splits import complete_ratings
 from marquee.plans.joins import lookup
 from marquee.sources import storage
 
 log = logging.getLogger(__name__)
 
-SAVE_EVERY = 5
-
 
 def fit_folder(parent: str, settings: AlsSettings, *tables: DataFrame) -> str:
     """The folder in ``parent`` for a fit with these settings on these tables, in whatever order their rows are."""
-    checksums = [tuple(table.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))").first()) for table in tables]
+    checksum = ["count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))"]
+    checksums = [tuple(table.selectExpr(*checksum).first()) for table in tables]
     return storage.join(parent, hashlib.sha256(repr((settings, checksums)).encode()).hexdigest()[:16])
 
 
@@ -54,13 +53,15 @@ def refit_als(ratings: DataFrame, start: DataFrame, settings: AlsSettings, folde
         log.info("Going on after iteration %d of the fit in %s", done, folder)
         start = spark.read.parquet(storage.join(progress, str(done)))
     with RatingMatrix(rows, settings) as matrix:
-        latest = matrix.inboxes_from(start)
-        for number, inboxes in zip(range(done + 1, settings.max_iter + 1), iterations(matrix, settings, latest)):
-            previous, latest = latest, inboxes
-            if number % SAVE_EVERY == 0 and number < settings.max_iter:
+        inboxes = {done: matrix.inboxes_from(start)}
+        last = settings.max_iter
+        for number, latest in checkpoints(matrix, settings, [last - 1], inboxes[done], done):
+            inboxes[number] = latest
+            if number < last:
                 saved = storage.join(progress, str(number))
                 matrix.movie_factors(latest).write.mode("overwrite").parquet(saved)
                 storage.commit(spark, saved)
-        model = FactorModel(matrix.user_factors(previous, settings), matrix.movie_factors(latest)).save(folder)
+        users, movies = matrix.user_factors(inboxes[last - 1], settings), matrix.movie_factors(inboxes[last])
+        model = FactorModel(users, movies).save(folder)
     storage.commit(spark, folder)
     return model

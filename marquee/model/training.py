@@ -5,8 +5,7 @@ MLlib is not used here because it takes only 32-bit ids, keeps all ratings of a
 and can neither start from given vectors nor show the iterations in between.
 """
 
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Container, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,9 @@ from marquee.plans.joins import lookup
 from marquee.plans.totals import stack
 from marquee.plans.workspace import checkpoint, new_folder
 
+# A lost executor costs at most this many iterations.
+CHECKPOINT_EVERY = 5
+
 
 def train_als(train: DataFrame, settings: AlsSettings = AlsSettings(), folder: str | None = None) -> FactorModel:
     """Fit a model to the complete rows of ``train`` and save it in ``folder``, or in the shared folder.
@@ -31,17 +33,29 @@ def train_als(train: DataFrame, settings: AlsSettings = AlsSettings(), folder: s
         return model.in_single_precision().save(folder or new_folder(train.sparkSession, "model"))
 
 
-def iterations(matrix: RatingMatrix, settings: AlsSettings, start: DataFrame | None = None) -> Iterator[DataFrame]:
-    """The inboxes after each further iteration. Each is checkpointed, so a lost executor costs one at most."""
+def checkpoints(
+    matrix: RatingMatrix,
+    settings: AlsSettings,
+    also_at: Container[int] = (),
+    start: DataFrame | None = None,
+    done: int = 0,
+) -> Iterator[tuple[int, DataFrame]]:
+    """Run a fit, yielding the number and the inboxes of each iteration that is checkpointed.
+
+    Those are every few, the last, and the ones in ``also_at``. The fit starts at random, or from the inboxes
+    ``start`` with ``done`` iterations behind it.
+    """
     inboxes = start
-    while True:
-        inboxes = checkpoint(matrix.iterate(inboxes, settings))
-        yield inboxes
+    for number in range(done + 1, settings.max_iter + 1):
+        inboxes = matrix.iterate(inboxes, settings)
+        if number % CHECKPOINT_EVERY == 0 or number == settings.max_iter or number in also_at:
+            inboxes = checkpoint(inboxes)
+            yield number, inboxes
 
 
 def last_iteration(matrix: RatingMatrix, settings: AlsSettings) -> DataFrame:
     """The inboxes at the end of a fit from a random start."""
-    return next(islice(iterations(matrix, settings), settings.max_iter - 1, None))
+    return dict(checkpoints(matrix, settings))[settings.max_iter]
 
 
 def learning_curve(rows: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
@@ -51,7 +65,7 @@ def learning_curve(rows: DataFrame, settings: AlsSettings = AlsSettings()) -> Da
     trained.
     """
     with RatingMatrix(rows, settings) as matrix:
-        steps = enumerate(islice(iterations(matrix, settings), settings.max_iter), start=1)
+        steps = checkpoints(matrix, settings, also_at=range(settings.max_iter))
         history = stack(*(inboxes.withColumn("iteration", F.lit(number)) for number, inboxes in steps))
         return checkpoint(fit_errors(matrix, history, settings))
 
@@ -77,5 +91,5 @@ def fold_in_users(ratings: DataFrame, model: FactorModel, reg_param: float = 0.1
     }
     rows = lookup(complete_ratings(ratings), known, "left").filter("known_user IS NULL AND known_movie")
     settings = AlsSettings(rank=model.rank, reg_param=reg_param)
-    matrix = RatingMatrix(checkpoint(complete_ratings(rows)), settings)
+    matrix = RatingMatrix(rows, settings)
     return matrix.user_factors(matrix.inboxes_from(model.movie_factors), settings)

@@ -17,10 +17,12 @@ from marquee.operators.splits import complete_ratings
 from marquee.plans.joins import lookup
 from marquee.plans.ranking import top_rows
 from marquee.plans.sizing import num_cores
-from marquee.plans.workspace import materialize
+from marquee.plans.sparse import user_rows
+from marquee.plans.workspace import cached, checkpoint, materialize
 
-MAX_SHARD_ENTRIES = 2_000_000
-MIN_SHARD_ENTRIES = 25_000
+# The entries that one task holds, and the number of products that is worth a task of its own.
+MAX_SHARD_ENTRIES = 4_000_000
+MIN_TASK_PRODUCTS = 250_000
 
 
 def co_recommended(recs: DataFrame, catalog: DataFrame, k: int = 15) -> DataFrame:
@@ -30,7 +32,7 @@ def co_recommended(recs: DataFrame, catalog: DataFrame, k: int = 15) -> DataFram
     ``avg_pred`` is the other movie's mean score in them.
     """
     entries = with_movies(recs, catalog).selectExpr("user_id", "movie_id", "double(predicted_rating) AS value")
-    partners = top_partners(entries, recs.count(), k, cosine=False).withColumnRenamed("source_id", "seed_movie_id")
+    partners = top_partners(entries, k, cosine=False).withColumnRenamed("source_id", "seed_movie_id")
     details = {
         "seed_movie_id": catalog.selectExpr("movie_id AS seed_movie_id", "title AS seed_title"),
         "movie_id": catalog.select("movie_id", "title", "primary_genre"),
@@ -64,10 +66,11 @@ def similar_by_ratings(ratings: DataFrame, k: int = 10) -> DataFrame:
     A movie's vector has each user's mean rating of it. Vectors of all zeros are left out.
     """
     means = complete_ratings(ratings).groupBy("user_id", "movie_id").agg(F.avg("rating").alias("mean"))
-    means = materialize(means)
-    norms = means.groupBy("movie_id").agg(F.expr("sqrt(sum(mean * mean)) AS norm")).filter("norm > 0")
-    entries = lookup(means, {"movie_id": norms}).selectExpr("user_id", "movie_id", "mean / norm AS value")
-    return top_partners(entries, means.count(), k, cosine=True).selectExpr(
+    with cached(means.repartition("user_id")) as means:
+        norms = means.groupBy("movie_id").agg(F.expr("sqrt(sum(mean * mean)) AS norm")).filter("norm > 0")
+        scaled = lookup(means, {"movie_id": materialize(norms)})
+        partners = top_partners(scaled.selectExpr("user_id", "movie_id", "mean / norm AS value"), k, cosine=True)
+    return partners.selectExpr(
         "source_id AS source_movie_id",
         "list_rank",
         "movie_id AS similar_movie_id",
@@ -76,7 +79,7 @@ def similar_by_ratings(ratings: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def top_partners(entries: DataFrame, max_entries: int, k: int, cosine: bool) -> DataFrame:
+def top_partners(entries: DataFrame, k: int, cosine: bool) -> DataFrame:
     """Each movie's ``k`` best partners in ``entries``, which has one ``value`` per user and movie.
 
     With ``cosine``, partners are ranked by the ``total`` of both values' products over their shared users.
@@ -84,19 +87,18 @@ def top_partners(entries: DataFrame, max_entries: int, k: int, cosine: bool) ->
 
     Where there are fewer shards than cores, each shard is also divided into stripes of source movies.
     """
-    tasks = max(1, min(num_cores(entries), math.ceil(max_entries / MIN_SHARD_ENTRIES)))
-    shards = max(1, math.ceil(max_entries / MAX_SHARD_ENTRIES))
+    rows = checkpoint(user_rows(entries))
+    size, products = rows.selectExpr("sum(size(value))", "sum(pow(size(value), 2))").first()
+    tasks = min(num_cores(rows), math.ceil((products or 1) / MIN_TASK_PRODUCTS))
+    shards = math.ceil((size or 1) / MAX_SHARD_ENTRIES)
     stripes = max(1, tasks // shards)
     shards = max(shards, tasks // stripes)
-    task = F.expr(f"pmod(hash(user_id), {shards}) * {stripes} + stripe")
-    dealt = (
-        entries.selectExpr("*", f"explode(sequence(0, {stripes - 1})) AS stripe")
-        .repartitionById(shards * stripes, task)
-        .selectExpr("user_id", "movie_id", "value", f"pmod(hash(movie_id), {stripes}) = stripe AS is_source")
-    )
+    copies = rows.selectExpr("*", f"explode(sequence(0, {stripes - 1})) AS stripe")
+    dealt = copies.repartitionById(shards * stripes, F.expr(f"pmod(hash(user_id), {shards}) * {stripes} + stripe"))
     schema = "source_id bigint, audience bigint, list_rank int, movie_id bigint, shared_users bigint, total double"
     if shards == 1:
-        return dealt.mapInArrow(partial(kernel.rank_shard, k=k, cosine=cosine), schema)
-    sums = dealt.mapInArrow(partial(kernel.partial_sums, cosine=cosine), "source_id bigint, payload binary")
+        return dealt.mapInArrow(partial(kernel.rank_shard, stripes=stripes, k=k, cosine=cosine), schema)
+    add_up = partial(kernel.partial_sums, stripes=stripes, cosine=cosine)
+    sums = dealt.mapInArrow(add_up, "source_id bigint, payload binary")
     by_source = sums.repartition("source_id").sortWithinPartitions("source_id")
     return by_source.mapInArrow(partial(kernel.rank_partial_sums, k=k, cosine=cosine), schema)

@@ -5,15 +5,16 @@ in :mod:`marquee.kernels.matching`. Results have the query's keys and ``list_ran
 Ties go to the lower ``match_id``, also at the cut.
 """
 
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marquee.kernels import matching as kernel
 from marquee.kernels.matching import Search
 from marquee.plans.ranking import top_per_group
-from marquee.plans.sizing import num_cores, spread
+from marquee.plans.sizing import num_cores, shuffle_partitions, spread
 from marquee.plans.totals import stack
 
 # The most vectors that are sent to every task: about 10 MB at rank 20.
@@ -29,7 +30,7 @@ def top_matches(queries: DataFrame, candidates: DataFrame, search: Search) -> Da
     If the candidates are few enough to broadcast, the queries are answered where they lie, with no shuffle.
     """
     if candidates.count() > MAX_BROADCAST_VECTORS:
-        return _in_one_cell(queries, candidates, search)
+        return _in_one_grid(queries, candidates, search)
     shared = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
     answer = partial(kernel.match_queries, candidates=shared, search=search)
     return spread(queries, VECTOR_BYTES_PER_TASK).mapInArrow(answer, _result_schema(queries))
@@ -41,7 +42,7 @@ def top_matches_among_many(queries: DataFrame, candidates: DataFrame, search: Se
     If the queries are few enough to broadcast, each task shuffles only its own best ``k`` per query.
     """
     if queries.count() > MAX_BROADCAST_VECTORS:
-        return _in_one_cell(queries, candidates, search)
+        return _in_one_grid(queries, candidates, search)
     shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
     local_best = spread(candidates, VECTOR_BYTES_PER_TASK).mapInArrow(
         partial(kernel.match_candidates, queries=shared, search=search),
@@ -62,27 +63,37 @@ def top_matches_by_cell(queries: DataFrame, candidates: DataFrame, search: Searc
         F.expr(f"int(ceil(count(candidate) / {BLOCK_VECTORS})) AS grid_columns"),
     )
     grids = F.broadcast(grids.filter("grid_rows > 0 AND grid_columns > 0"))
+    return _in_grids(queries.join(grids, "cell"), candidates.join(grids, "cell"), search)
+
+
+def _in_one_grid(queries: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
+    rows, columns = (max(1, math.ceil(side.count() / BLOCK_VECTORS)) for side in (queries, candidates))
+    grid = {"cell": F.lit(0), "grid_rows": F.lit(rows), "grid_columns": F.lit(columns)}
+    return _in_grids(queries.withColumns(grid), candidates.withColumns(grid), search)
+
+
+def _in_grids(queries: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
+    """Send each query along its row of its cell's grid and each candidate down its column, and match them."""
     keys = _query_keys(queries)
-    query_blocks = queries.join(grids, "cell").selectExpr(
-        *queries.columns,
-        f"pmod(hash({', '.join(keys)}), grid_rows) AS grid_row",
-        "explode(sequence(0, grid_columns - 1)) AS grid_column",
+    query_blocks = _in_squares(
+        queries, f"pmod(hash({', '.join(keys)}), grid_rows)", "explode(sequence(0, grid_columns - 1))"
     )
-    candidate_blocks = candidates.join(grids, "cell").selectExpr(
-        *candidates.columns,
-        "explode(sequence(0, grid_rows - 1)) AS grid_row",
-        "pmod(hash(match_id), grid_columns) AS grid_column",
+    candidate_blocks = _in_squares(
+        candidates, "explode(sequence(0, grid_rows - 1))", "pmod(hash(match_id), grid_columns)"
     )
-    # A square is far more work than its bytes suggest, so Spark must not merge these tasks by size.
-    square = ["cell", "grid_row", "grid_column"]
-    tasks = max(num_cores(queries), int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    left, right = (side.repartition(tasks, *square).groupBy(*square) for side in (query_blocks, candidate_blocks))
-    local_best = left.cogroup(right).applyInArrow(partial(kernel.match_blocks, search=search), _result_schema(queries))
+    match = partial(kernel.match_blocks, search=search)
+    local_best = query_blocks.cogroup(candidate_blocks).applyInArrow(match, _result_schema(queries))
     return _merge(local_best, keys, search)
 
 
-def _in_one_cell(queries: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
-    return top_matches_by_cell(queries.withColumn("cell", F.lit(0)), candidates.withColumn("cell", F.lit(0)), search)
+def _in_squares(vectors: DataFrame, row: str, column: str) -> GroupedData:
+    # Fresh aliases let Spark tell the two sides apart when both come from the same table.
+    kept = (f"{name} AS {name}" for name in vectors.columns if name not in ("grid_rows", "grid_columns"))
+    placed = vectors.selectExpr(*kept, f"{row} AS grid_row", f"{column} AS grid_column")
+    # A square is far more work than its bytes suggest, so Spark must not merge these tasks by size.
+    tasks = max(num_cores(vectors), shuffle_partitions(vectors))
+    square = ["cell", "grid_row", "grid_column"]
+    return placed.repartition(tasks, *square).groupBy(*square)
 
 
 def _merge(local_best: DataFrame, keys: list[str], search: Search) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.quality import BAD_SHAPE, BAD_VALUE
-from marquee.plans.ranking import top_per_group
+from marquee.plans.ranking import first_per_group
 from marquee.sources.delimited import BLANK_PATTERN, NUMBER_PATTERNS, USER_FORMAT, line_matches, parse_lines
 
 INSERTED = "inserted"
@@ -17,7 +17,7 @@ PROFILE_FIELDS = ("age", "gender", "occupation", "zip")
 
 def newest_lines(rows: DataFrame, key: str) -> DataFrame:
     """For every non-null ``key``, the row with the highest ``line_id``."""
-    return top_per_group(rows.filter(f"{key} IS NOT NULL"), [key], [F.desc("line_id")], 1).drop("list_rank")
+    return first_per_group(rows.filter(f"{key} IS NOT NULL"), [key], [F.desc("line_id")])
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:

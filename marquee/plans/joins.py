@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.plans.sizing import fits_broadcast
+from marquee.plans.sizing import fits_broadcast, shuffle_partitions
 
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = 50_000
@@ -16,7 +16,7 @@ MAX_HOT_KEYS = 10_000
 
 def hot_keys(facts: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that are too common for one task, with the number of ``_ways`` to split each."""
-    most_ways = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_ways = 4 * shuffle_partitions(facts)
     counts = facts.groupBy(key).agg(F.count("*").alias("_rows")).filter(f"_rows > {HOT_KEY_ROWS}")
     hottest = counts.orderBy(F.desc("_rows"), key).limit(MAX_HOT_KEYS)
     ways = f"int(least(ceil(_rows / {HOT_KEY_ROWS}), {most_ways})) AS _ways"

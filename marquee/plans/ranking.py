@@ -25,6 +25,12 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, k: int)
     return frame.withColumn("list_rank", place).filter(f"list_rank <= {k:d}")
 
 
+def first_per_group(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """The first row of every group. As with :func:`top_per_group`, each task sends at most one per group."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return frame.withColumn("_place", place).filter("_place = 1").drop("_place")
+
+
 def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 without gaps: a range sort, then an offset for each partition.
 

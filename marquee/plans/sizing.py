@@ -15,12 +15,7 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= broadcast_limit(frame)
-
-
-def broadcast_limit(frame: DataFrame) -> int:
-    """The most bytes that the session of ``frame`` allows in a broadcast; negative if it allows none."""
-    return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def num_cores(frame: DataFrame) -> int:
@@ -28,6 +23,11 @@ def num_cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that a shuffle of ``frame`` starts with."""
+    return frame.sparkSession._jconf.numShufflePartitions()
+
+
 def spread(frame: DataFrame, bytes_per_task: int) -> DataFrame:
     """Deal a small input out to more tasks ahead of a costly step. A large input is not shuffled."""
     size, cores = estimated_bytes(frame), num_cores(frame)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans.ranking import top_per_group
+from marquee.plans.ranking import first_per_group
 from marquee.plans.totals import stack
 from marquee.schemas import columns_of
 from marquee.sources import storage
@@ -121,7 +121,7 @@ class KeyedTable(VersionedTable):
         if len(change_sets) == 1:
             return self._scan(change_sets)
         numbered = (self._scan([one]).withColumn("_version", F.lit(one.number)) for one in change_sets)
-        return top_per_group(stack(*numbered), self.key, [F.desc("_version")], 1)
+        return first_per_group(stack(*numbered), self.key, [F.desc("_version")])
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = base.join(changes.select(*self.key), self.key, "left_anti")

@@ -93,8 +93,9 @@ def stream_model_error(
         arrived = with_errors(ratings, model).groupBy(_rating_date()).agg(*error_sums())
         arrived = arrived.withColumn("num_cold", F.expr("num_rows - num_scored"))
         days = stack(arrived, table.read()).groupBy("rating_date").agg(*(F.sum(name).alias(name) for name in totals))
-        means = ["sqrt(squared_error_sum / nullif(num_scored, 0)) AS rmse", "absolute_error_sum / nullif(num_scored, 0) AS mae"]
-        table.replace(days.selectExpr("*", *means), version)
+        rmse = "sqrt(try_divide(squared_error_sum, num_scored)) AS rmse"
+        mae = "try_divide(absolute_error_sum, num_scored) AS mae"
+        table.replace(days.selectExpr("*", rmse, mae), version)
 
     run_stream(table_stream(spark, data_dir, "ratings", pace).dropna(), add_batch, table.checkpoint, pace)
     return table.read().drop("squared_error_sum", "absolute_error_sum")
@@ -114,7 +115,8 @@ def stream_current_user_stats(
         active_users = ratings.select("user_id").distinct()
         if not latest.has_version(version):
             stored = latest.read().join(active_users, "user_id", "left_semi")
-            contest = latest_ratings(ratings).join(stored.selectExpr(*PAIR, "struct(rated_at, rating) AS old"), PAIR, "left")
+            stored = stored.selectExpr(*PAIR, "struct(rated_at, rating) AS old")
+            contest = latest_ratings(ratings).join(stored, PAIR, "left")
             latest.upsert(contest.filter("old IS NULL OR struct(rated_at, rating) > old"), version)
         if not table.has_version(version):
             stats = latest.read().join(active_users, "user_id", "left_semi").groupBy("user_id").agg(
