@@ -8,6 +8,7 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from marquee.jobs import archives, dashboard, ingest, recommender, served_lists, training
@@ -65,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if is_job:
             options["output_dir"] = args.output
         result = function(get_session(args.master), args.input, **options)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"marquee: {error}", file=sys.stderr)
         return 1
     if args.output and not is_job:

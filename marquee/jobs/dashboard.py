@@ -64,13 +64,8 @@ def model_run_report(
     output_dir = output_dir or new_folder(spark, "bundle")
     inputs = Inputs(spark, data_dir)
     _, test = splits.train_test_split(inputs.ratings)
-    record = evaluation.model_report(
-        evaluation.regression_metrics(inputs.model.predict(test)),
-        rating_stats.dataset_summary(inputs.ratings, inputs.table("movies"), inputs.users),
-        splits.split_summary(splits.with_side(inputs.ratings)),
-        settings,
-        seconds=None,
-    )
+    summary = rating_stats.dataset_summary(inputs.ratings, inputs.table("movies"), inputs.users)
+    record = evaluation.model_report(inputs.model, inputs.ratings, test, summary, settings)
     write_results({"model_metrics": record}, output_dir)
     return read_results(spark, output_dir, ["model_metrics"])["model_metrics"]
 
@@ -87,7 +82,7 @@ def refresh_exploration_page(spark: SparkSession, data_dir: str, output_dir: str
         ],
     )
     page = {
-        "exploration_panels": _panels(star_values, totals, inputs.catalog, inputs.users).repartition(1),
+        "exploration_panels": _panels(star_values, totals, inputs.catalog, inputs.users),
         "rating_summary": rating_stats.rating_summary(star_values),
         "activity_histogram": activity.activity_histogram(activity.user_stats(inputs.ratings), PAGE_ACTIVITY_BINS),
     }

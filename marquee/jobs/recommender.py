@@ -4,12 +4,14 @@ Results are written only once the model is trained, so a failed fit leaves the e
 """
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.inputs import Inputs
 from marquee.jobs.dashboard import bundle_tables
 from marquee.model import evaluation, recommend, training
+from marquee.model.factors import FactorModel
 from marquee.model.matrix import AlsSettings
 from marquee.operators import activity, cooccurrence, demographics, list_quality, rating_stats, splits
 from marquee.operators.catalog import movie_catalog, movie_title_by_id, with_movies
@@ -36,7 +38,7 @@ def batch_recommender_job(
 
     ``data_dir`` holds the rating, catalogue and profile files, or their landing tables. If one is missing,
     ``FileNotFoundError`` is raised before any work is done. Of several lines for a movie or a user, the
-    last one counts.
+    last one counts. Lists are drawn from the catalogued movies, so that every entry has a title and genres.
     """
     output_dir = output_dir or new_folder(spark, "bundle")
     parsed = (
@@ -44,12 +46,12 @@ def batch_recommender_job(
         movie_catalog(_newest_records(spark, data_dir, MOVIE_FORMAT, "movie_id")),
         _newest_records(spark, data_dir, USER_FORMAT, "user_id"),
     )
-    ratings, catalog, users = run_together([lambda rows=rows: materialize(rows) for rows in parsed])
+    ratings, catalog, users = run_together([partial(materialize, rows) for rows in parsed])
     train, test = splits.random_split(ratings, seed=settings.seed)
+    model, seconds = _timed_fit(train, settings, output_dir)
     summary = rating_stats.dataset_summary(ratings, catalog, users)
-    sizes = splits.split_summary(splits.label_sides(train, test))
-    recs, metrics, seconds = _fit_and_recommend(train, test, settings, n, output_dir)
-    record = evaluation.model_report(metrics, summary, sizes, settings, seconds)
+    record = evaluation.model_report(model, ratings, test, summary, settings, seconds)
+    recs = materialize(recommend.recommend_for_users(model, n, among=catalog, single_precision=True))
     write_results({"model_metrics": record, **bundle_tables(ratings, catalog, users, recs)}, output_dir)
     return read_results(spark, output_dir, ["model_metrics"])["model_metrics"]
 
@@ -71,21 +73,21 @@ def research_study_job(
     output_dir = output_dir or new_folder(spark, "study")
     inputs = Inputs(spark, data_dir)
     catalog, users = inputs.catalog, inputs.users
-    ratings = materialize(splits.with_side(inputs.ratings))
-    train, test = (ratings.filter(ratings.side == side) for side in (splits.TRAIN, splits.TEST))
+    ratings = splits.complete_ratings(inputs.ratings)
+    train, test = splits.train_test_split(ratings)
+    model, seconds = _timed_fit(train, settings, output_dir)
     summary = rating_stats.dataset_summary(ratings, catalog, users)
-    sizes = splits.split_summary(ratings)
-    recs, metrics, seconds = _fit_and_recommend(train, test, settings, n, output_dir)
+    recs = materialize(recommend.recommend_for_users(model, n, single_precision=True))
     bundle = bundle_tables(ratings, catalog, users, recs, STUDY_TOP_MOVIES)
     reports = {
-        "model_metrics": evaluation.model_report(metrics, summary, sizes, settings, seconds),
+        "model_metrics": evaluation.model_report(model, ratings, test, summary, settings, seconds),
         "dataset_summary": rating_stats.model_shape(summary, settings.rank),
         "user_activity_summary": activity.user_activity_summary(bundle["user_stats"]),
         "activity_histogram": activity.activity_histogram(bundle["user_stats"]).orderBy("bin"),
         "age_histogram": demographics.age_histogram(users).orderBy("bin"),
         "gender_split": demographics.gender_split(users),
         "top_occupations": demographics.top_occupations(users),
-        "split_summary": sizes,
+        "split_summary": splits.split_summary(splits.with_side(ratings)),
         "genre_coverage": list_quality.genre_coverage(recs, catalog, bundle["genre_stats"]),
         "studied_movie": movie_title_by_id(catalog, movie_id),
         "recommended_with_studied_movie": cooccurrence.recommended_with(recs, catalog, movie_id),
@@ -101,12 +103,8 @@ def _newest_records(spark: SparkSession, data_dir: str, line_format: LineFormat,
     return newest_lines(records, key).select(*line_format.columns)
 
 
-def _fit_and_recommend(
-    train: DataFrame, test: DataFrame, settings: AlsSettings, n: int, output_dir: str
-) -> tuple[DataFrame, DataFrame, float]:
-    """Every trained user's list, the test metrics and the seconds that the fit took. Saves the ``model``."""
+def _timed_fit(train: DataFrame, settings: AlsSettings, output_dir: str) -> tuple[FactorModel, float]:
+    """The fitted model, which is saved as ``model``, and the seconds that this took."""
     started = time.perf_counter()
     model = training.train_als(train, settings, storage.join(output_dir, "model"))
-    seconds = time.perf_counter() - started
-    recs = materialize(recommend.recommend_for_users(model, n, single_precision=True))
-    return recs, evaluation.regression_metrics(model.predict(test)), seconds
+    return model, time.perf_counter() - started

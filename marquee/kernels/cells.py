@@ -1,41 +1,47 @@
-"""Placing vectors in the cells around a set of pivot vectors."""
+"""Placing vectors in the cells around a set of pivot directions, or of centres."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from marquee.kernels.arrays import Batches, array_column, matrix
+from marquee.kernels.arrays import SIMILARITY_DECIMALS, Batches, array_column, matrix
 
 # Scores against pivots held at once.
 CHUNK_SCORES = 1 << 20
 
 
-def nearest_cells(batches: Batches, *, pivots: Broadcast[pa.Table], depth: int) -> Batches:
-    """Append ``cells`` to rows with ``features``: the ``depth`` nearest pivots by cosine, nearest first."""
-    directions = _directions(pivots.value)
-    for rows in _chunks(batches, directions):
-        distances = -matrix(rows) @ directions
-        cells = np.argpartition(distances, depth - 1, axis=1)[:, :depth]
-        order = np.argsort(np.take_along_axis(distances, cells, axis=1), axis=1)
-        yield rows.append_column("cells", array_column(np.take_along_axis(cells, order, axis=1).astype(np.int32)))
+def distinct_directions(rows: pa.Table) -> np.ndarray:
+    """The different directions among some non-zero ``features``, as columns of length 1."""
+    vectors = matrix(rows)
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.unique(directions.round(SIMILARITY_DECIMALS), axis=0).T
 
 
-def depth_needed(batches: Batches, *, pivots: Broadcast[pa.Table]) -> Batches:
+def nearest_cells(batches: Batches, *, pivots: Broadcast[np.ndarray], depth: int) -> Batches:
+    """Append ``cells`` to rows with ``features``: the ``depth`` nearest pivots by cosine, the nearest first."""
+    for rows in _chunks(batches, pivots.value):
+        cells = np.argpartition(-matrix(rows) @ pivots.value, [0, depth - 1], axis=1)[:, :depth]
+        yield rows.append_column("cells", array_column(cells.astype(np.int32)))
+
+
+def depth_needed(batches: Batches, *, pivots: Broadcast[np.ndarray]) -> Batches:
     """How many of its nearest cells ``neighbour`` must be listed in, to be in the home cell of ``features``."""
-    directions = _directions(pivots.value)
-    for rows in _chunks(batches, directions):
-        homes = (matrix(rows) @ directions).argmax(axis=1)
-        scores = matrix(rows, "neighbour") @ directions
-        yield pa.record_batch({"depth": (scores >= np.take_along_axis(scores, homes[:, None], axis=1)).sum(axis=1)})
+    for rows in _chunks(batches, pivots.value):
+        homes = (matrix(rows) @ pivots.value).argmax(axis=1, keepdims=True)
+        scores = matrix(rows, "neighbour") @ pivots.value
+        yield pa.record_batch({"depth": (scores >= np.take_along_axis(scores, homes, axis=1)).sum(axis=1)})
 
 
-def _directions(pivots: pa.Table) -> np.ndarray:
-    vectors = matrix(pivots)
-    return vectors.T / np.linalg.norm(vectors, axis=1)
+def nearest_centre(batches: Batches, *, centres: np.ndarray) -> Batches:
+    """Append ``segment`` to rows with ``features``: the nearest of ``centres`` by distance, counted from 1."""
+    for rows in _chunks(batches, centres.T):
+        # Unlike a matrix product, einsum rounds the same way in every row, so equal vectors stay together.
+        distances = np.square(centres).sum(axis=1) - 2 * np.einsum("nd,kd->nk", matrix(rows), centres)
+        yield rows.append_column("segment", pa.array(distances.argmin(axis=1) + 1, pa.int32()))
 
 
-def _chunks(batches: Batches, directions: np.ndarray) -> Batches:
-    step = max(1, CHUNK_SCORES // directions.shape[1])
+def _chunks(batches: Batches, pivots: np.ndarray) -> Batches:
+    step = max(1, CHUNK_SCORES // pivots.shape[1])
     for batch in batches:
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)

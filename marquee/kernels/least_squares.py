@@ -127,13 +127,14 @@ def measure_errors(block: pa.Table, inboxes: pa.Table, *, reg_param: float) -> p
 
 def _pack_block(rows: pa.Table, max_movies: int) -> Batches:
     """Lay out a block's entries once by user and once by movie, for all iterations to reuse."""
-    movie_ids, movie_lengths, movie_places = _group(elements(rows, "movie_id"))
+    movie_ids, movie_places = np.unique(elements(rows, "movie_id"), return_inverse=True)
     if len(movie_ids) > max_movies and rows.num_rows > 1:
         yield from _pack_block(rows[: rows.num_rows // 2], max_movies)
         yield from _pack_block(rows[rows.num_rows // 2 :], max_movies)
         return
-    raters = np.repeat(numbers(rows, "user_id"), array_lengths(rows, "movie_id"))
-    user_ids, user_lengths, user_places = _group(raters)
+    user_places = np.repeat(np.arange(rows.num_rows), array_lengths(rows, "movie_id"))
+    user_ids, user_lengths, user_places = _shortest_first(numbers(rows, "user_id"), user_places)
+    movie_ids, movie_lengths, movie_places = _shortest_first(movie_ids, movie_places)
     weights, targets = _narrow(elements(rows, "weight")), _narrow(elements(rows, "target"))
     counts = elements(rows, "count") if "count" in rows.column_names else weights
 
@@ -148,12 +149,11 @@ def _pack_block(rows: pa.Table, max_movies: int) -> Batches:
     yield pa.record_batch({"movie_ids": array_column(movie_ids[None]), "payload": [pack(users, movies, observed)]})
 
 
-def _group(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ids from the rarest to the commonest, their frequencies, and each entry's place among them."""
-    distinct, inverse, lengths = np.unique(ids, return_inverse=True, return_counts=True)
+def _shortest_first(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order ``ids`` by how many entries point to them: the ids, those numbers, and the entries' new places."""
+    lengths = np.bincount(places)
     order = np.argsort(lengths, kind="stable")
-    places = np.argsort(order).astype(np.min_scalar_type(len(order)))
-    return distinct[order], lengths[order], places[inverse]
+    return ids[order], lengths[order], np.argsort(order).astype(np.min_scalar_type(len(order)))[places]
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from marquee.kernels.matching import COSINE, Search
 from marquee.model.factors import FactorModel
 from marquee.model.recommend import recommend_for_users
 from marquee.operators.lists import LIST_LENGTH
-from marquee.operators.matching import top_matches, top_matches_among_many, top_matches_by_cell
+from marquee.operators.matching import spread_vectors, top_matches, top_matches_among_many, top_matches_by_cell
 from marquee.plans.ranking import top_per_group
 from marquee.plans.totals import stack
 from marquee.plans.workspace import checkpoint
@@ -51,7 +51,7 @@ def approx_recommendations(
 
 
 def approx_similar_users(
-    user_factors: DataFrame, k: int = 10, recall: float = 0.92, seed: int = DEFAULT_SEED
+    user_factors: DataFrame, k: int = 10, recall: float = 0.9, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Nearly every user's ``k`` nearest other users by cosine. Zero vectors are left out.
 
@@ -91,23 +91,25 @@ def _shortlist(wins: DataFrame, n: int, recall: float) -> DataFrame | None:
 
 
 def _search_cells(users: DataFrame, num_users: int, search: Search, recall: float, seed: int) -> DataFrame:
-    spark = users.sparkSession
-    num_cells = min(max(math.isqrt(num_users), search.k + 1), MAX_CELLS)
-    drawn = _sample(users, 4 * num_cells / num_users, seed).orderBy(F.hash("user_id"), "user_id").limit(num_cells)
-    pivots = spark.sparkContext.broadcast(drawn.toArrow())
-    num_cells = pivots.value.num_rows
-    pilot = _sample(users, MIN_PILOT_USERS / num_users, seed + 1)
-    depth = _depth_for_recall(pilot, users, pivots, search, recall)
-
+    drawn = _sample(users, min(math.isqrt(num_users), MAX_CELLS) / num_users, seed).limit(MAX_CELLS)
+    pivots = users.sparkSession.sparkContext.broadcast(kernel.distinct_directions(drawn.toArrow()))
     # Of many equal vectors only the first k + 1 can be anybody's neighbours.
-    copies = top_per_group(users, ["features"], ["user_id"], search.k + 1).drop("list_rank")
-    # Some pivots are listed in every cell, so that even the loneliest user gets a full list.
-    everywhere = spark.createDataFrame(pivots.value.slice(0, search.k + 1))
-    everywhere = everywhere.selectExpr("*", f"explode(sequence(0, {num_cells - 1})) AS cell")
-    queries = checkpoint(_nearest_cells(users, pivots, 1))
-    listed = checkpoint(_nearest_cells(copies, pivots, depth))
-    queries, listed = (rows.selectExpr("user_id", "features", "explode(cells) AS cell") for rows in (queries, listed))
-    return top_matches_by_cell(_as_queries(queries), _as_candidates(stack(listed, everywhere)), search)
+    copies = top_per_group(users.withColumn("vector", F.xxhash64("features")), ["vector"], ["user_id"], search.k + 1)
+    findable = checkpoint(copies.select(*users.columns))
+    pilot = checkpoint(_sample(users, MIN_PILOT_USERS / num_users, seed + 1))
+    listed = _in_nearest_cells(findable, pivots, _depth_for_recall(pilot, findable, pivots, search, recall))
+    # A few users are listed in every cell, so that even the loneliest one gets a full list.
+    every_cell = f"explode(sequence(0, {pivots.value.shape[1] - 1})) AS cell"
+    everywhere = findable.orderBy("user_id").limit(search.k + 1).selectExpr("*", every_cell)
+    at_home = _in_nearest_cells(users, pivots, 1)
+    return top_matches_by_cell(_as_queries(at_home), _as_candidates(stack(listed, everywhere)), search)
+
+
+def _in_nearest_cells(users: DataFrame, pivots: Broadcast, depth: int) -> DataFrame:
+    """Every user once for each ``cell`` among their ``depth`` nearest."""
+    place = partial(kernel.nearest_cells, pivots=pivots, depth=depth)
+    placed = checkpoint(spread_vectors(users).mapInArrow(place, f"{users.schema.toDDL()}, cells array<int>"))
+    return placed.selectExpr(*users.columns, "explode(cells) AS cell")
 
 
 def _depth_for_recall(pilot: DataFrame, users: DataFrame, pivots: Broadcast, search: Search, recall: float) -> int:
@@ -117,12 +119,7 @@ def _depth_for_recall(pilot: DataFrame, users: DataFrame, pivots: Broadcast, sea
     pairs = neighbours.join(F.broadcast(truth.join(_as_queries(pilot), "query_id")), "match_id")
     measure = partial(kernel.depth_needed, pivots=pivots)
     depths = pairs.select("features", "neighbour").mapInArrow(measure, "depth bigint")
-    return depths.agg(F.percentile_approx("depth", recall)).first()[0] or pivots.value.num_rows
-
-
-def _nearest_cells(users: DataFrame, pivots: Broadcast, depth: int) -> DataFrame:
-    schema = f"{users.schema.toDDL()}, cells array<int>"
-    return users.mapInArrow(partial(kernel.nearest_cells, pivots=pivots, depth=depth), schema)
+    return depths.agg(F.percentile_approx("depth", recall)).first()[0]
 
 
 def _as_queries(users: DataFrame) -> DataFrame:

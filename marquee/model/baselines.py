@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.functions.hashing import DEFAULT_SEED, pair_draw
 from marquee.plans.joins import lookup
 from marquee.plans.sizing import fits_broadcast
+from marquee.plans.sparse import by_user
 from marquee.plans.totals import stack
 from marquee.plans.workspace import cached, checkpoint, materialize
 from marquee.schemas import MAX_STARS
@@ -68,7 +69,7 @@ def fit_biases(train: DataFrame, iterations: int = 10, damping: float = 10.0) ->
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     totals = train.groupBy("user_id", "movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    with cached(totals.repartition("user_id")) as pairs:
+    with cached(by_user(totals)) as pairs:
         mean = pairs.selectExpr("sum(total) / sum(n)").first()[0]
 
         def offsets(with_other_side: DataFrame, key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from marquee.model.factors import FactorModel
 from marquee.model.matrix import AlsSettings
 from marquee.operators.activity import by_user_and_movie
 from marquee.operators.catalog import with_movies
-from marquee.operators.splits import TEST, TRAIN, complete_ratings
+from marquee.operators.splits import TRAIN, complete_ratings
 from marquee.plans.joins import lookup
 from marquee.plans.totals import side_by_side, stack
 from marquee.plans.workspace import materialize
@@ -114,13 +114,24 @@ def model_comparison(model: FactorModel, train: DataFrame, test: DataFrame) -> D
 
 
 def model_report(
-    metrics: DataFrame, summary: DataFrame, split: DataFrame, settings: AlsSettings, seconds: float | None
+    model: FactorModel,
+    ratings: DataFrame,
+    test: DataFrame,
+    summary: DataFrame,
+    settings: AlsSettings,
+    seconds: float | None = None,
 ) -> DataFrame:
-    """The one-row record of a run, from its metrics, dataset summary, split summary, settings and fit time."""
-    sizes = split.selectExpr(*(f"max(if(side = '{side}', num_rows, 0)) AS {side}_ratings" for side in (TRAIN, TEST)))
-    return side_by_side(metrics, summary, sizes).select(
+    """The one-row record of a run: test errors, the counts of ``summary``, the split, settings and fit time.
+
+    The training rows are the complete ``ratings`` that are not in ``test``, so they need no pass of their own.
+    """
+    metrics = regression_metrics(model.predict(test, keep_cold=True))
+    usable = complete_ratings(ratings).selectExpr("count(*) AS num_usable")
+    return side_by_side(metrics, summary, usable).select(
         *(F.bround(name, 4).alias(name) for name in ("rmse", "mae", "r2")),
-        *("num_users", "num_movies", "num_ratings", "train_ratings", "test_ratings"),
+        *("num_users", "num_movies", "num_ratings"),
+        F.expr("num_usable - num_scored - num_dropped AS train_ratings"),
+        F.expr("num_scored + num_dropped AS test_ratings"),
         F.lit(settings.rank).alias("rank"),
         F.lit(settings.max_iter).alias("max_iter"),
         F.lit(float(settings.reg_param)).alias("reg_param"),

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.vectors import dot
@@ -30,6 +31,14 @@ class FactorModel:
         users, movies = (spark.read.parquet(table_path(folder, name)) for name in FACTOR_TABLES)
         return cls(users, movies)
 
+    @classmethod
+    def from_mllib(cls, model: ALSModel) -> "FactorModel":
+        """Take over the vectors of a model that MLlib has fitted."""
+        return cls(
+            model.userFactors.selectExpr("bigint(id) AS user_id", "features"),
+            model.itemFactors.selectExpr("bigint(id) AS movie_id", "features"),
+        )
+
     @cached_property
     def rank(self) -> int:
         """The length of the vectors, which is read from one of them."""

@@ -60,9 +60,8 @@ class RatingMatrix:
     def __init__(self, ratings: DataFrame, settings: AlsSettings):
         self.implicit = settings.implicit
         limits = {"max_entries": MAX_BLOCK_ENTRIES, "max_movies": MAX_EQUATION_NUMBERS // settings.rank**2}
-        packed = user_rows(_weighted_entries(ratings, settings.implicit)).mapInArrow(
-            partial(kernel.pack_blocks, **limits), "movie_ids array<bigint>, payload binary"
-        )
+        rows = user_rows(_weighted_entries(ratings, settings.implicit).repartition("user_id"))
+        packed = rows.mapInArrow(partial(kernel.pack_blocks, **limits), "movie_ids array<bigint>, payload binary")
         packed = checkpoint(
             packed.selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial")
         )

@@ -1,5 +1,8 @@
 """Segments of users with similar taste."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,29 +10,61 @@ from pyspark.sql import functions as F
 
 from marquee.functions.hashing import DEFAULT_SEED
 from marquee.functions.vectors import distance, mean_vector
-from marquee.model.factors import vector_length
-from marquee.plans.sizing import spread
-
-VECTOR_BYTES_PER_TASK = 256 << 10
-
-
-def taste_segments(user_factors: DataFrame, k: int = 12, max_iter: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Cluster the user vectors by k-means: each user's segment, its size, and their distance from its mean."""
-    users = spread(user_factors.select("user_id", "features"), VECTOR_BYTES_PER_TASK)
-    rank = vector_length(user_factors)
-    if not rank:
-        members, rank = users.withColumn("cluster", F.lit(0)), 1
-    else:
-        points = users.withColumn("point", array_to_vector("features"))
-        clustering = KMeans(featuresCol="point", predictionCol="cluster", k=k, maxIter=max_iter, seed=seed)
-        members = clustering.fit(points).transform(points)
-    # The fitted centres lag one step behind the members, so the means are taken afresh; there are k of them.
-    means = members.groupBy("cluster").agg(
-        F.count("*").alias("segment_size"), mean_vector("features", rank).alias("mean")
+from marquee.kernels import cells as kernel
+from marquee.plans.sizing import partitions_for
+from marquee.plans.workspace import cached
+
+VECTOR_BYTES_PER_TASK = 32 << 20
+# The first clustering has this many clusters per segment, and needs to be only roughly right.
+FINE_CLUSTERS_PER_SEGMENT = 8
+FINE_ITERATIONS = 4
+
+SEGMENTS_SCHEMA = "user_id bigint, segment int, segment_size bigint, distance double"
+
+
+def taste_segments(user_factors: DataFrame, k: int = 12, refinements: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Divide the users into at most ``k`` segments: each one's segment, its size and the distance to its mean.
+
+    A single run of k-means often puts two centres in one group and none in another. So the users are first
+    clustered much more finely, those clusters are merged into ``k``, and k-means steps refine the result.
+    """
+    users = user_factors.select("user_id", "features")
+    if users.isEmpty():
+        return users.sparkSession.createDataFrame([], SEGMENTS_SCHEMA)
+    # MLlib draws its start by position, so a rerun gives the same segments only if the rows lie the same way.
+    dealt = users.repartition(partitions_for(users, VECTOR_BYTES_PER_TASK), "user_id")
+    with cached(dealt.sortWithinPartitions("user_id")) as points:
+        fine = KMeans(k=k * FINE_CLUSTERS_PER_SEGMENT, maxIter=FINE_ITERATIONS, seed=seed)
+        clusters = fine.fit(points.select(array_to_vector("features").alias("features")))
+        centres = _merge_clusters(np.array(clusters.clusterCenters()), clusters.summary.clusterSizes, k)
+        rank = centres.shape[1]
+        for _ in range(refinements):
+            centres = np.array([row.mean for row in sorted(_means(_assign(points, centres), rank).collect())])
+    members = _assign(users, centres)
+    return members.join(F.broadcast(_means(members, rank)), "segment").select(
+        "user_id", "segment", "segment_size", distance("features", "mean", rank).alias("distance")
     )
-    return members.join(F.broadcast(means), "cluster").select(
-        "user_id",
-        F.expr("cluster + 1 AS segment"),
-        "segment_size",
-        distance("features", "mean", rank).alias("distance"),
+
+
+def _merge_clusters(centres: np.ndarray, sizes: list[int], k: int) -> np.ndarray:
+    """Ward's method: join the two clusters that add least to the squared error, until ``k`` are left."""
+    occupied = np.flatnonzero(sizes)
+    centres, weights = centres[occupied], np.array(sizes, dtype=float)[occupied]
+    while len(centres) > k:
+        cost = np.square(centres[:, None] - centres).sum(axis=2) / (1 / weights[:, None] + 1 / weights)
+        np.fill_diagonal(cost, np.inf)
+        pair = list(np.unravel_index(cost.argmin(), cost.shape))
+        centres = np.vstack([np.delete(centres, pair, 0), np.average(centres[pair], 0, weights[pair])])
+        weights = np.append(np.delete(weights, pair), weights[pair].sum())
+    return centres
+
+
+def _assign(users: DataFrame, centres: np.ndarray) -> DataFrame:
+    return users.mapInArrow(partial(kernel.nearest_centre, centres=centres), f"{users.schema.toDDL()}, segment int")
+
+
+def _means(members: DataFrame, rank: int) -> DataFrame:
+    """One row per segment, and so at most ``k``."""
+    return members.groupBy("segment").agg(
+        F.count("*").alias("segment_size"), mean_vector("features", rank).alias("mean")
     )

@@ -17,7 +17,7 @@ from marquee.operators.splits import complete_ratings
 from marquee.plans.joins import lookup
 from marquee.plans.ranking import top_rows
 from marquee.plans.sizing import num_cores
-from marquee.plans.sparse import user_rows
+from marquee.plans.sparse import by_user, user_rows
 from marquee.plans.workspace import cached, checkpoint, materialize
 
 # The entries that one task holds, and the number of products that is worth a task of its own.
@@ -32,12 +32,12 @@ def co_recommended(recs: DataFrame, catalog: DataFrame, k: int = 15) -> DataFram
     ``avg_pred`` is the other movie's mean score in them.
     """
     entries = with_movies(recs, catalog).selectExpr("user_id", "movie_id", "double(predicted_rating) AS value")
-    partners = top_partners(entries, k, cosine=False).withColumnRenamed("source_id", "seed_movie_id")
+    partners = top_partners(entries.repartition("user_id"), k, cosine=False)
     details = {
         "seed_movie_id": catalog.selectExpr("movie_id AS seed_movie_id", "title AS seed_title"),
         "movie_id": catalog.select("movie_id", "title", "primary_genre"),
     }
-    return lookup(partners, details).selectExpr(
+    return lookup(partners.withColumnRenamed("source_id", "seed_movie_id"), details).selectExpr(
         "seed_movie_id",
         "seed_title",
         "audience",
@@ -66,7 +66,7 @@ def similar_by_ratings(ratings: DataFrame, k: int = 10) -> DataFrame:
     A movie's vector has each user's mean rating of it. Vectors of all zeros are left out.
     """
     means = complete_ratings(ratings).groupBy("user_id", "movie_id").agg(F.avg("rating").alias("mean"))
-    with cached(means.repartition("user_id")) as means:
+    with cached(by_user(means)) as means:
         norms = means.groupBy("movie_id").agg(F.expr("sqrt(sum(mean * mean)) AS norm")).filter("norm > 0")
         scaled = lookup(means, {"movie_id": materialize(norms)})
         partners = top_partners(scaled.selectExpr("user_id", "movie_id", "mean / norm AS value"), k, cosine=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee.kernels import matching as kernel
 from marquee.kernels.matching import Search
 from marquee.plans.ranking import top_per_group
-from marquee.plans.sizing import num_cores, shuffle_partitions, spread
+from marquee.plans.sizing import partitions_for, spread
 from marquee.plans.totals import stack
 
 # The most vectors that are sent to every task: about 10 MB at rank 20.
@@ -22,6 +22,12 @@ MAX_BROADCAST_VECTORS = 100_000
 # Beyond that, both sides are cut into blocks of about this many vectors.
 BLOCK_VECTORS = 50_000
 VECTOR_BYTES_PER_TASK = 512 << 10
+MAX_TASKS = 100_000
+
+
+def spread_vectors(vectors: DataFrame) -> DataFrame:
+    """Give a small table of vectors enough tasks to be scored on all cores."""
+    return spread(vectors, VECTOR_BYTES_PER_TASK)
 
 
 def top_matches(queries: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
@@ -33,7 +39,7 @@ def top_matches(queries: DataFrame, candidates: DataFrame, search: Search) -> Da
         return _in_one_grid(queries, candidates, search)
     shared = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
     answer = partial(kernel.match_queries, candidates=shared, search=search)
-    return spread(queries, VECTOR_BYTES_PER_TASK).mapInArrow(answer, _result_schema(queries))
+    return spread_vectors(queries).mapInArrow(answer, _result_schema(queries))
 
 
 def top_matches_among_many(queries: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
@@ -44,7 +50,7 @@ def top_matches_among_many(queries: DataFrame, candidates: DataFrame, search: Se
     if queries.count() > MAX_BROADCAST_VECTORS:
         return _in_one_grid(queries, candidates, search)
     shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
-    local_best = spread(candidates, VECTOR_BYTES_PER_TASK).mapInArrow(
+    local_best = spread_vectors(candidates).mapInArrow(
         partial(kernel.match_candidates, queries=shared, search=search),
         "query_id bigint, match_id bigint, score double",
     )
@@ -63,35 +69,35 @@ def top_matches_by_cell(queries: DataFrame, candidates: DataFrame, search: Searc
         F.expr(f"int(ceil(count(candidate) / {BLOCK_VECTORS})) AS grid_columns"),
     )
     grids = F.broadcast(grids.filter("grid_rows > 0 AND grid_columns > 0"))
-    return _in_grids(queries.join(grids, "cell"), candidates.join(grids, "cell"), search)
+    tasks = partitions_for(queries, VECTOR_BYTES_PER_TASK)
+    return _in_grids(queries.join(grids, "cell"), candidates.join(grids, "cell"), search, tasks)
 
 
 def _in_one_grid(queries: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
     rows, columns = (max(1, math.ceil(side.count() / BLOCK_VECTORS)) for side in (queries, candidates))
     grid = {"cell": F.lit(0), "grid_rows": F.lit(rows), "grid_columns": F.lit(columns)}
-    return _in_grids(queries.withColumns(grid), candidates.withColumns(grid), search)
+    return _in_grids(queries.withColumns(grid), candidates.withColumns(grid), search, min(rows * columns, MAX_TASKS))
+
 
+def _in_grids(queries: DataFrame, candidates: DataFrame, search: Search, tasks: int) -> DataFrame:
+    """Send each query along its row of its cell's grid and each candidate down its column, and match them.
 
-def _in_grids(queries: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
-    """Send each query along its row of its cell's grid and each candidate down its column, and match them."""
+    The number of ``tasks`` is fixed, because a square is far more work than its bytes would suggest to Spark.
+    """
     keys = _query_keys(queries)
-    query_blocks = _in_squares(
-        queries, f"pmod(hash({', '.join(keys)}), grid_rows)", "explode(sequence(0, grid_columns - 1))"
-    )
-    candidate_blocks = _in_squares(
-        candidates, "explode(sequence(0, grid_rows - 1))", "pmod(hash(match_id), grid_columns)"
-    )
+    own_row, every_row = f"pmod(hash({', '.join(keys)}), grid_rows)", "explode(sequence(0, grid_rows - 1))"
+    own_column, every_column = "pmod(hash(match_id), grid_columns)", "explode(sequence(0, grid_columns - 1))"
+    query_blocks = _in_squares(queries, own_row, every_column, tasks)
+    candidate_blocks = _in_squares(candidates, every_row, own_column, tasks)
     match = partial(kernel.match_blocks, search=search)
     local_best = query_blocks.cogroup(candidate_blocks).applyInArrow(match, _result_schema(queries))
     return _merge(local_best, keys, search)
 
 
-def _in_squares(vectors: DataFrame, row: str, column: str) -> GroupedData:
+def _in_squares(vectors: DataFrame, row: str, column: str, tasks: int) -> GroupedData:
     # Fresh aliases let Spark tell the two sides apart when both come from the same table.
     kept = (f"{name} AS {name}" for name in vectors.columns if name not in ("grid_rows", "grid_columns"))
     placed = vectors.selectExpr(*kept, f"{row} AS grid_row", f"{column} AS grid_column")
-    # A square is far more work than its bytes suggest, so Spark must not merge these tasks by size.
-    tasks = max(num_cores(vectors), shuffle_partitions(vectors))
     square = ["cell", "grid_row", "grid_column"]
     return placed.repartition(tasks, *square).groupBy(*square)
 

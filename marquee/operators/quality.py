@@ -33,8 +33,9 @@ def rating_line_class() -> Column:
 
 
 def accepted_ratings(lines: DataFrame) -> DataFrame:
-    """The good rating lines as typed rows."""
-    return parse_lines(lines.filter(is_good_rating_line()), RATING_FORMAT).select(*RATING_FORMAT.columns)
+    """The good rating lines as typed rows. Their fields need no second check."""
+    good = lines.filter(is_good_rating_line())
+    return parse_lines(good, RATING_FORMAT, validated=True).select(*RATING_FORMAT.columns)
 
 
 def rejected_rating_lines(lines: DataFrame) -> DataFrame:

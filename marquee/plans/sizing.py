@@ -28,6 +28,12 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return frame.sparkSession._jconf.numShufflePartitions()
 
 
+def partitions_for(frame: DataFrame, bytes_per_task: int) -> int:
+    """A fixed number of partitions for ``frame``, where Spark cannot merge small ones afterwards."""
+    needed = estimated_bytes(frame) // bytes_per_task + 1
+    return max(num_cores(frame), min(needed, shuffle_partitions(frame)))
+
+
 def spread(frame: DataFrame, bytes_per_task: int) -> DataFrame:
     """Deal a small input out to more tasks ahead of a costly step. A large input is not shuffled."""
     size, cores = estimated_bytes(frame), num_cores(frame)

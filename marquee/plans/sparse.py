@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.plans.sizing import partitions_for
+
+ENTRY_BYTES_PER_TASK = 16 << 20
+
+
+def by_user(entries: DataFrame) -> DataFrame:
+    """Partition ``entries`` by user, for a cache on which grouping and joining by user need no shuffle."""
+    return entries.repartition(partitions_for(entries, ENTRY_BYTES_PER_TASK), "user_id")
+
 
 def user_rows(entries: DataFrame) -> DataFrame:
     """Gather every other column of ``entries`` into an array per ``user_id``; the arrays line up.
 
-    ``entries`` must already be reduced to one row per user and movie, without nulls. A row is then no longer
-    than the catalogue, however many ratings its user has given. Arrays also cross into Python several times
-    faster than the same values in rows.
+    ``entries`` must already be reduced to one row per user and movie, without nulls, and should be partitioned
+    by user. A row is then no longer than the catalogue, however many ratings its user has given. Arrays cross
+    into Python several times faster than the same values in rows.
     """
     arrays = (F.collect_list(name).alias(name) for name in entries.columns if name != "user_id")
-    return entries.repartition("user_id").groupBy("user_id").agg(*arrays)
+    return entries.groupBy("user_id").agg(*arrays)

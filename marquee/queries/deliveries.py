@@ -1,4 +1,8 @@
-"""Delivered files as typed rows. ``data_dir`` may hold the files themselves or their landing tables."""
+"""Delivered files as typed rows.
+
+``data_dir`` may hold the files themselves or their landing tables. ``files`` is a pattern for files that do
+not have their usual name.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,22 +10,22 @@ from marquee.sources import delimited
 from marquee.sql_terms import RATING_LINES, USER_LINES
 
 
-def load_rating_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def load_rating_files(spark: SparkSession, data_dir: str, strict: bool = False, files: str = "") -> DataFrame:
     """Tab-separated rating lines as typed rows. A malformed value is null, or with ``strict`` an error."""
-    return delimited.read_ratings(spark, data_dir, strict)
+    return delimited.read_ratings(spark, data_dir, strict, files)
 
 
 LOAD_RATING_FILES_SQL = f"SELECT user_id, movie_id, rating FROM {RATING_LINES} WHERE line_class != 'blank'"
 
 
-def load_movie_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def load_movie_files(spark: SparkSession, data_dir: str, strict: bool = False, files: str = "") -> DataFrame:
     """Pipe-separated Latin-1 catalogue lines in their 24 raw columns."""
-    return delimited.read_movies(spark, data_dir, strict)
+    return delimited.read_movies(spark, data_dir, strict, files)
 
 
-def load_user_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def load_user_files(spark: SparkSession, data_dir: str, strict: bool = False, files: str = "") -> DataFrame:
     """Pipe-separated profile lines as typed rows, with postal codes as text."""
-    return delimited.read_users(spark, data_dir, strict)
+    return delimited.read_users(spark, data_dir, strict, files)
 
 
 LOAD_USER_FILES_SQL = f"SELECT user_id, age, gender, occupation, zip FROM {USER_LINES}"

@@ -55,38 +55,39 @@ MOVIE_FORMAT = LineFormat(
 USER_FORMAT = LineFormat("u.user", "user_lines", schemas.USERS, "|", required=("user_id",))
 
 
-def read_ratings(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+def read_ratings(spark: SparkSession, path: str, strict: bool = False, files: str | None = None) -> DataFrame:
     """The ratings delivered at ``path`` as ``user_id, movie_id, rating``, without their times."""
-    return _read(spark, path, RATING_FORMAT, strict).drop("rated_at")
+    return _read(spark, path, RATING_FORMAT, strict, files).drop("rated_at")
 
 
-def read_movies(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+def read_movies(spark: SparkSession, path: str, strict: bool = False, files: str | None = None) -> DataFrame:
     """The catalogue delivered at ``path`` in its 24 raw columns."""
-    return _read(spark, path, MOVIE_FORMAT, strict)
+    return _read(spark, path, MOVIE_FORMAT, strict, files)
 
 
-def read_users(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+def read_users(spark: SparkSession, path: str, strict: bool = False, files: str | None = None) -> DataFrame:
     """The profiles delivered at ``path``. Postal codes stay text."""
-    return _read(spark, path, USER_FORMAT, strict)
+    return _read(spark, path, USER_FORMAT, strict, files)
 
 
-def _read(spark: SparkSession, path: str, line_format: LineFormat, strict: bool) -> DataFrame:
-    lines = delivered_lines(spark, path, line_format)
+def _read(spark: SparkSession, path: str, line_format: LineFormat, strict: bool, files: str | None) -> DataFrame:
+    lines = delivered_lines(spark, path, line_format, files)
     return parse_lines(lines, line_format, strict).select(*line_format.columns)
 
 
-def delivered_lines(spark: SparkSession, path: str, line_format: LineFormat) -> DataFrame:
+def delivered_lines(spark: SparkSession, path: str, line_format: LineFormat, files: str | None = None) -> DataFrame:
     """The lines of one format at ``path``, as ``line_id, file_name, line_text``.
 
     They come from the format's landing table if ``path`` holds one, and otherwise from all files with the
-    format's name at any depth. Raises ``FileNotFoundError`` if there is neither.
+    format's name at any depth. ``files`` is a pattern such as ``*.tsv`` for files that are named otherwise.
+    Raises ``FileNotFoundError`` if there is nothing to read.
     """
-    if storage.exists(spark, table_path(path, line_format.landing_table)):
+    if not files and storage.exists(spark, table_path(path, line_format.landing_table)):
         lines = read_table(spark, path, line_format.landing_table)
         if "line_bytes" in lines.columns:
             lines = lines.withColumn("line_text", F.decode("line_bytes", line_format.encoding))
         return lines.select("line_id", "file_name", "line_text")
-    return read_lines(spark, path, line_format.file_name, line_format.encoding)
+    return read_lines(spark, path, files or line_format.file_name, line_format.encoding)
 
 
 def read_lines(spark: SparkSession, path: str, file_pattern: str = "*", encoding: str = "UTF-8") -> DataFrame:
@@ -95,7 +96,7 @@ def read_lines(spark: SparkSession, path: str, file_pattern: str = "*", encoding
     Large files are split between tasks. Spark skips the pass that numbers the lines if nobody uses the ids.
     """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=file_pattern)
-    files = reader.text(str(path)) if storage.exists(spark, str(path)) else None
+    files = reader.text(path) if storage.exists(spark, path) else None
     if files is None or not files.inputFiles():
         raise FileNotFoundError(f"No file named {file_pattern} under {path}")
     # The text reader hands over the bytes unchecked, so they can still be decoded as something else.
@@ -115,12 +116,13 @@ def line_matches(pattern: str) -> Column:
     return F.expr(_matches("line_text", pattern))
 
 
-def parse_lines(lines: DataFrame, line_format: LineFormat, strict: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame, line_format: LineFormat, strict: bool = False, validated: bool = False) -> DataFrame:
     """Add the typed fields of ``line_text`` to every line that is not blank.
 
     Nothing is trimmed. A field that is missing, empty or malformed becomes null and leaves the others
     intact; extra fields are ignored. With ``strict``, the job fails on the first line that has the wrong
-    number of fields, a malformed number or an empty required field.
+    number of fields, a malformed number or an empty required field. With ``validated``, the caller vouches
+    for the numbers, which saves checking them one by one.
     """
     # The one-element explode keeps later filters above the split, so that a line is split only once.
     fields = F.explode(F.array(_split(line_format))).alias("_fields")
@@ -129,7 +131,7 @@ def parse_lines(lines: DataFrame, line_format: LineFormat, strict: bool = False)
         complaint = F.concat(F.lit(f"Malformed line in {line_format.file_name}: "), "line_text")
         rows = rows.filter(F.assert_true(_well_formed(line_format), complaint).isNull())
     typed = [
-        f"{_typed(f'get(_fields, {place})', data_type)} AS {name}"
+        f"{_typed(f'get(_fields, {place})', data_type, validated)} AS {name}"
         for place, (name, data_type) in enumerate(line_format.columns.items())
     ]
     return rows.selectExpr(*lines.columns, *typed)
@@ -154,10 +156,11 @@ def _unquote(field: Column) -> Column:
     return F.when(field.rlike(rf"\A{QUOTED_PATTERN}\z"), inner).otherwise(field)
 
 
-def _typed(field: str, data_type: str) -> str:
+def _typed(field: str, data_type: str, validated: bool) -> str:
     if data_type == "string":
         return f"nullif({field}, '')"
-    return f"if({_matches(field, NUMBER_PATTERNS[data_type])}, try_cast({field} AS {data_type}), NULL)"
+    number = f"try_cast({field} AS {data_type})"
+    return number if validated else f"if({_matches(field, NUMBER_PATTERNS[data_type])}, {number}, NULL)"
 
 
 def _well_formed(line_format: LineFormat) -> Column:

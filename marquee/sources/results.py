@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee import schemas
 from marquee.plans.parallel import run_together
 from marquee.sources import storage
+from marquee.sources.tables import conform
 
 _RECOMMENDATIONS = (
     "user_id bigint, movie_id bigint, title string, primary_genre string, genres string, "
@@ -61,7 +62,8 @@ def read_csv(spark: SparkSession, folder: str, name: str, schema: str) -> DataFr
 
 def write_results(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write several CSV tables at once. Those of the result bundle get exactly their declared columns."""
-    run_together([partial(write_csv, _conform(table, name), folder, name) for name, table in tables.items()])
+    declared = {name: conform(tables[name], schema) for name, schema in RESULT_SCHEMAS.items() if name in tables}
+    run_together([partial(write_csv, table, folder, name) for name, table in {**tables, **declared}.items()])
 
 
 def read_results(
@@ -74,10 +76,3 @@ def read_results(
     if required is None:
         required = [name for name in RESULT_SCHEMAS if storage.exists(spark, storage.join(folder, name))]
     return {name: read_csv(spark, folder, name, RESULT_SCHEMAS[name]) for name in required}
-
-
-def _conform(table: DataFrame, name: str) -> DataFrame:
-    if name not in RESULT_SCHEMAS:
-        return table
-    columns = schemas.columns_of(RESULT_SCHEMAS[name])
-    return table.selectExpr(*(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in columns.items()))

@@ -1,5 +1,7 @@
 """Path operations through Hadoop's file systems, so that they work wherever Spark can read."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -34,10 +36,11 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, COMMIT_MARKER))
 
 
-def committed_children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the completely written folders directly inside ``folder``."""
+def committed_children(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the completely written folders directly inside ``folder``, from the last to the first."""
     file_system, pattern = resolve(spark, join(escape_glob(folder), "*", COMMIT_MARKER))
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+    # Hadoop returns the matches sorted by name.
+    return (marker.getPath().getParent().getName() for marker in reversed(file_system.globStatus(pattern) or []))
 
 
 def escape_glob(path: str) -> str:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans.parallel import run_together
-from marquee.schemas import TABLES
+from marquee.schemas import TABLES, columns_of
 from marquee.sources import storage
 
 
@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of ``schema``, in its order and with its types."""
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns_of(schema).items()))
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as table ``name``, in place of an earlier one; return a scan of what was written."""
     path = table_path(folder, name)

@@ -1,12 +1,12 @@
 """Parquet tables that change over time, for jobs that may be stopped at any moment.
 
 Every write goes to a new numbered folder and becomes visible when it is marked as committed. Nothing is
-changed in place or deleted, so readers never see half of a write, and a DataFrame keeps showing the version
-it was read from. A table has one writer at a time.
+changed in place, so readers never see half of a write, and a DataFrame keeps showing the version it was read
+from. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,15 @@ from marquee.plans.ranking import first_per_group
 from marquee.plans.totals import stack
 from marquee.schemas import columns_of
 from marquee.sources import storage
+from marquee.sources.tables import conform
 
 FULL = "full"
 CHANGES = "changes"
 
 # After this many change sets a keyed table is written in full again, which bounds the cost of reading it.
 MAX_CHANGE_SETS = 8
+# The full versions, with their changes, that a writer leaves for readers who are still at work on them.
+KEPT_FULL_VERSIONS = 10
 
 
 class Version(NamedTuple):
@@ -39,6 +42,7 @@ class VersionedTable:
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self._written_here: list[Version] = []
 
     @property
     def checkpoint(self) -> str:
@@ -47,8 +51,7 @@ class VersionedTable:
 
     def last_version(self) -> int | None:
         """The number of the newest version, or None if nothing has been written."""
-        versions = self._live_versions()
-        return versions[-1].number if versions else None
+        return next((version.number for version in self._newest_first()), None)
 
     def has_version(self, number: int) -> bool:
         """Whether the table has reached version ``number``."""
@@ -67,15 +70,19 @@ class VersionedTable:
         """Add ``rows`` to the table."""
         self._write(rows, CHANGES, version)
 
+    def _newest_first(self) -> Iterator[Version]:
+        for name in storage.committed_children(self.spark, self.folder):
+            number, kind, _ = name.split("-")
+            yield Version(int(number), kind, storage.join(self.folder, name))
+
     def _live_versions(self) -> list[Version]:
         """The last full version, if any, and the changes since."""
         live = []
-        for name in storage.committed_children(self.spark, self.folder):
-            number, kind, _ = name.split("-")
-            if kind == FULL:
-                live.clear()
-            live.append(Version(int(number), kind, storage.join(self.folder, name)))
-        return live
+        for version in self._newest_first():
+            live.append(version)
+            if version.kind == FULL:
+                break
+        return live[::-1]
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
@@ -91,9 +98,17 @@ class VersionedTable:
             raise ValueError(f"{self.folder} is at version {last}; cannot write version {version}")
         # The random suffix keeps a second attempt apart from what a stopped one left behind.
         path = storage.join(self.folder, f"{version:012d}-{kind}-{uuid.uuid4().hex[:8]}")
-        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in columns_of(self.schema).items())
-        rows.selectExpr(*typed).write.parquet(path)
+        conform(rows, self.schema).write.parquet(path)
         storage.commit(self.spark, path)
+        self._written_here.append(Version(version, kind, path))
+        self._expire_own_versions()
+
+    def _expire_own_versions(self) -> None:
+        """Keep a long-running writer from filling the disk. Only folders that this object made are removed."""
+        full = [place for place, version in enumerate(self._written_here) if version.kind == FULL]
+        for _ in range(full[-KEPT_FULL_VERSIONS] if len(full) >= KEPT_FULL_VERSIONS else 0):
+            file_system, made_here = storage.resolve(self.spark, self._written_here.pop(0).path)
+            file_system.delete(made_here, True)
 
 
 class KeyedTable(VersionedTable):

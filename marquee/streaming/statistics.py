@@ -23,6 +23,8 @@ from marquee.sql_terms import CATALOG, PREDICTED
 from marquee.streaming.runner import Pace, run_stream, table_stream
 
 SECONDS_PER_DAY = 86_400
+# Enough for one row of state per movie, or per day and genre. The ratings are reduced before they get there.
+STATE_PARTITIONS = 16
 
 # The columns and the key of every table that these jobs keep.
 LIVE_TABLES = {
@@ -56,7 +58,7 @@ def stream_movie_stats(
     table = live_table(spark, output_dir or new_folder(spark, "stream"), "movie_stats")
     ratings = table_stream(spark, data_dir, "ratings", pace).dropna(subset=["movie_id", "rating"])
     stats = ratings.groupBy("movie_id").agg(*rating_moments(), F.max("rated_at").alias("last_rated_at"))
-    run_stream(stats, partial(_upsert_changed_groups, table), table.checkpoint, pace)
+    run_stream(stats, partial(_upsert_changed_groups, table), table.checkpoint, pace, STATE_PARTITIONS)
     return table.read()
 
 
@@ -71,7 +73,7 @@ def stream_daily_genre_ratings(
         .groupBy(_rating_date(), "primary_genre")
         .agg(F.count("*").alias("num_ratings"), F.avg("rating").alias("avg_rating"))
     )
-    run_stream(days, partial(_upsert_changed_groups, table), table.checkpoint, pace)
+    run_stream(days, partial(_upsert_changed_groups, table), table.checkpoint, pace, STATE_PARTITIONS)
     return table.read()
 
 

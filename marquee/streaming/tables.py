@@ -13,7 +13,7 @@ from marquee.operators import quality
 from marquee.operators.lists import rank_recs
 from marquee.operators.merging import PAIR
 from marquee.plans.totals import stack
-from marquee.plans.workspace import new_folder
+from marquee.plans.workspace import cached, new_folder
 from marquee.sources import storage
 from marquee.sources.versioned import KeyedTable, VersionedTable
 from marquee.sql_terms import LIST_RANK, RATING_LINES
@@ -74,9 +74,9 @@ def stream_unseen_lists(
         if table.has_version(version):
             return
         listed = table.read().filter("list_rank IS NOT NULL").drop("list_rank")
-        rated = listed.join(ratings.select(*PAIR).distinct(), PAIR)
-        shortened = listed.join(rated, "user_id", "left_semi").join(rated, PAIR, "left_anti")
-        table.upsert(stack(rank_recs(shortened), rated), version)
+        with cached(listed.join(ratings.select(*PAIR).distinct(), PAIR, "left_semi")) as rated:
+            shortened = listed.join(rated, "user_id", "left_semi").join(rated, PAIR, "left_anti")
+            table.upsert(stack(rank_recs(shortened), rated), version)
 
     run_stream(table_stream(spark, data_dir, "ratings", pace), take_off, table.checkpoint, pace)
     return table.read().filter("list_rank IS NOT NULL")

@@ -42,6 +42,11 @@ def test_files_are_read_like_their_landing_table(spark, awkward_dir, tmp_path, r
     assert rows(read(spark, str(tmp_path))) == rows(read(spark, awkward_dir))
 
 
+def test_files_with_other_names_are_found_by_a_pattern(spark, tmp_path):
+    (tmp_path / "monday.tsv").write_text("1\t2\t3\t4\n")
+    assert rows(delimited.read_ratings(spark, str(tmp_path), files="*.tsv")) == [(1, 2, 3.0)]
+
+
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     for name in "ba":
         (tmp_path / name).write_text("".join(f"{name}{number:04}\r\n" for number in range(3000)))

@@ -9,6 +9,7 @@ from marquee.inputs import Inputs
 from marquee.kernels.matching import Search
 from marquee.model import approximate, recommend
 from marquee.model.factors import FactorModel
+from marquee.model.segments import taste_segments
 from marquee.operators import cooccurrence, matching
 from marquee.queries import recommendations
 from tests import brute_force
@@ -125,6 +126,21 @@ def test_approximate_neighbours_hold_eight_in_ten_of_the_nearest_users(spark, re
     assert recall(lists, cosines) >= 0.8
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_segments_find_twelve_separate_groups_of_very_different_sizes(spark, seed):
+    draw = np.random.default_rng(seed)
+    groups = np.repeat(np.arange(12), [700, 400, 300, 200, 100, 100, 50, 50, 30, 20, 15, 15])
+    vectors = draw.normal(size=(12, 20))[groups] + 0.3 * draw.normal(size=(len(groups), 20))
+    found = rows(taste_segments(frame_of(spark, vectors, "user_id"), seed=seed), "user_id", "segment")
+    assert len({(groups[user_id], segment) for user_id, segment in found}) == len({row[1] for row in found}) == 12
+
+
+def test_fewer_distinct_vectors_than_segments(spark):
+    vectors = np.array([[0.0, 0], [1, 1], [0, 0], [1, 1], [0, 0]])
+    found = taste_segments(frame_of(spark, vectors, "user_id"))
+    assert rows(found, "user_id", "segment_size", "distance") == [(n, 3 - n % 2, 0) for n in range(5)]
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "shapeless_dir"])
 def test_segments_are_nearly_as_tight_as_converged_k_means(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -77,6 +77,16 @@ def test_a_failed_write_is_invisible_and_a_reader_keeps_its_version(spark, tmp_p
         table.append(earlier, version=1)
 
 
+def test_a_writer_expires_only_its_own_old_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "KEPT_FULL_VERSIONS", 2)
+    content = spark.createDataFrame([(1, "text")], SCHEMA)
+    VersionedTable(spark, str(tmp_path), SCHEMA).replace(content)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    for write in (table.append, table.replace, table.append, table.replace, table.append, table.replace):
+        write(content)
+    assert sorted(int(folder.name.split("-")[0]) for folder in tmp_path.iterdir()) == [0, 4, 5, 6]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     table = workspace.materialize(spark.range(3))
     assert all(workspace.shared_folder(spark).removeprefix("file:") in file for file in table.inputFiles())

@@ -9,7 +9,7 @@ from pyspark.ml.recommendation import ALS
 
 from marquee.inputs import Inputs
 from marquee.jobs import training as jobs
-from marquee.model import evaluation, training
+from marquee.model import evaluation, recommend, training
 from marquee.model.factors import FactorModel
 from marquee.model.matrix import AlsSettings, RatingMatrix
 from marquee.operators.splits import complete_ratings
@@ -219,6 +219,16 @@ def test_retraining_publishes_unseen_lists_and_trains_once_per_input(spark, awkw
         jobs.retrain_and_recommend_unseen(spark, changed, output_dir, settings)
 
 
+def test_a_model_from_mllib_recommends_what_mllib_does(spark):
+    ratings = spark.range(600).selectExpr("int(id % 30) AS user", "int(id % 47) AS item", "1 + id % 5 AS rating")
+    fitted = ALS(rank=4, maxIter=3, seed=1).fit(ratings)
+    theirs = fitted.recommendForAllUsers(3).selectExpr("user", "inline(recommendations)")
+    ours = recommend.recommend_for_users(FactorModel.from_mllib(fitted), 3)
+    assert np.array(rows(ours, "user_id", "predicted_rating")) == pytest.approx(
+        np.array(rows(theirs, "user", "rating")), abs=1e-5
+    )
+
+
 def test_metrics_agree_with_mllibs_evaluator(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     predictions = inputs.model.predict(complete_ratings(inputs.ratings))
