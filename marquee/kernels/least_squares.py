@@ -1,106 +1,61 @@
 """The arithmetic of alternating least squares for one block of users, or one slice of movies.
 
-A vector ``x`` solves ``(sum(weight * y y') + reg_param * count * I) x = sum(target * y)``, summed over its
-entries, where ``y`` is the vector on the other side of an entry. With implicit feedback the left side also
-has the *background*: the sum of ``y y'`` over every vector of the other side.
+A vector ``x`` solves ``(gram + reg_param * count * I) x = moment``. Here ``gram`` is the sum of
+``weight * y y'`` and ``moment`` that of ``target * y`` over its entries, where ``y`` is the vector on the other
+side of an entry. With implicit feedback ``gram`` also includes the *background*: the sum of ``y y'`` over every
+vector of the other side. With explicit feedback the background is 0.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from marquee.kernels.arrays import (
-    Batches,
-    array_column,
-    array_lengths,
-    elements,
-    matrix,
-    numbers,
-    pack,
-    sum_by_id,
-    unpack,
-)
+from marquee.kernels.arrays import Batches, array_column, matrix, numbers, pack, sum_by_id, unpack
+from marquee.kernels.rating_blocks import Side, chunks, open_block
 
 # Movie vectors addressed to this block are the record: one row for every movie.
 RECORD_BLOCK = -1
-# Entries multiplied at once; their vectors should fit in the processor's cache.
-CHUNK_ENTRIES = 4096
-# Optional columns of an entry, from which errors are measured.
-ERROR_COLUMNS = ("held_out", "num_rows", "rating_sum", "square_sum")
-
-
-class Side(NamedTuple):
-    """A block's entries grouped by user or by movie, shortest groups first."""
-
-    ids: np.ndarray
-    lengths: np.ndarray
-    counts: np.ndarray
-    partners: np.ndarray
-    weights: np.ndarray
-    targets: np.ndarray
-
-
-def pack_blocks(user_rows: Batches, *, max_entries: int, max_movies: int) -> Batches:
-    """Cut a stream of user rows into blocks of about ``max_entries`` entries and at most ``max_movies`` movies."""
-    pending, size = [], 0
-    for batch in user_rows:
-        pending.append(batch)
-        size += array_lengths(batch, "movie_id").sum()
-        if size >= max_entries:
-            yield from _pack_block(pa.Table.from_batches(pending), max_movies)
-            pending, size = [], 0
-    if size:
-        yield from _pack_block(pa.Table.from_batches(pending), max_movies)
 
 
 def start_equations(block: pa.Table, *, rank: int, seed: int, implicit: bool, slices: int) -> pa.Table:
-    """A block's share of the movie equations, from random user vectors of length 1."""
-    users, movies, _ = _open(block)
-    dimensions = _scramble(np.arange(rank) + (_scramble(np.array([seed])) >> 1).astype(np.int64))
-    vectors = _scramble(_scramble(users.ids)[:, None] ^ dimensions) / 2.0**63 - 1
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    return _movie_equations(block, movies, vectors, implicit, slices)
+    """A block's share of the movie equations, from random user vectors."""
+    users, movies, _ = open_block(block)
+    return _movie_equations(block, movies, _random_vectors(users.ids, rank, seed), implicit, slices)
 
 
-def next_equations(
-    block: pa.Table, inbox: pa.Table, *, reg_param: float, implicit: bool, slices: int
-) -> pa.Table:
+def next_equations(block: pa.Table, inbox: pa.Table, *, reg_param: float, implicit: bool, slices: int) -> pa.Table:
     """Solve a block's users from the movie vectors in ``inbox``; return its share of the movie equations."""
-    users, movies, _ = _open(block)
+    users, movies, _ = open_block(block)
     movie_vectors, _, background = _read_inbox(inbox, movies)
     user_vectors = _solve_side(users, movie_vectors, background, reg_param)
     return _movie_equations(block, movies, user_vectors, implicit, slices)
 
 
-def solve_movies(shares: Batches, *, rank: int, reg_param: float) -> Batches:
+def solve_movies(shares: Batches, *, rank: int, reg_param: float, implicit: bool) -> Batches:
     """Add up all blocks' shares for a slice of movies, solve, and address the vectors back to the blocks."""
-    total, backgrounds, senders = [], [], []
+    total, background, senders = [], 0, []
     for batch in shares:
-        parts = [unpack(payload) for payload in batch["payload"]]
-        total = [sum_by_id(total + [(ids, equations) for ids, equations, _ in parts])]
-        backgrounds += [np.sum([part[2] for part in parts], axis=0)] if parts[0][2] is not None else []
-        senders += zip(batch["block"].to_pylist(), (ids for ids, _, _ in parts))
-    if not total:
+        movie_ids, equations, backgrounds = zip(*map(unpack, batch["payload"]))
+        total = [sum_by_id([*total, *zip(movie_ids, equations)])]
+        background += sum(backgrounds)
+        senders += zip(batch["block"].to_pylist(), movie_ids)
+    if not senders:
         return
     ids, equations = total[0]
-    triangle = np.zeros((rank, rank), dtype=np.int64)
-    triangle[np.triu_indices(rank)] = np.arange(rank * (rank + 1) // 2)
-    grams = equations.take(np.maximum(triangle, triangle.T), axis=1) + sum(backgrounds)
-    counts = equations[:, -1].astype(np.int64)
-    vectors = _solve(grams, equations[:, -1 - rank : -1], counts, reg_param)
+    grams, moments, counts = _unfold(equations, rank)
+    vectors = _solve(grams + background, moments, counts, reg_param)
     for block, wanted in [(RECORD_BLOCK, ids), *senders]:
         places = np.searchsorted(ids, wanted)
         yield _inbox_rows(block, pa.array(wanted), counts[places], vectors[places])
-        if backgrounds and block != RECORD_BLOCK:
+        if implicit and block != RECORD_BLOCK:
             # A row without a movie carries this slice's part of the background.
             yield _inbox_rows(block, pa.nulls(1, pa.int64()), [0], (vectors.T @ vectors).reshape(1, -1))
 
 
 def solve_users(block: pa.Table, inbox: pa.Table, *, reg_param: float) -> pa.Table:
     """The vectors of a block's users, given the movie vectors in ``inbox``."""
-    users, movies, _ = _open(block)
+    users, movies, _ = open_block(block)
     movie_vectors, _, background = _read_inbox(inbox, movies)
     vectors = _solve_side(users, movie_vectors, background, reg_param)
     return pa.table({"user_id": users.ids, "num_ratings": users.counts, "features": array_column(vectors)})
@@ -108,15 +63,13 @@ def solve_users(block: pa.Table, inbox: pa.Table, *, reg_param: float) -> pa.Tab
 
 def measure_errors(block: pa.Table, inboxes: pa.Table, *, reg_param: float) -> pa.Table:
     """A block's squared errors on its fitted and held-out rows, for each ``iteration`` in ``inboxes``."""
-    users, movies, observed = _open(block)
+    users, movies, observed = open_block(block)
     held_out, num_rows, rating_sum, square_sum = (column.astype(np.float64) for column in observed)
     iterations = numbers(inboxes, "iteration")
     report = []
     for iteration in np.unique(iterations):
         movie_vectors, movie_counts, background = _read_inbox(inboxes.filter(iterations == iteration), movies)
-        user_vectors = _solve_side(users, movie_vectors, background, reg_param)
-        chunks = _chunks(users, movie_vectors)
-        predicted = np.concatenate([(rated @ user_vectors[groups, :, None]).ravel() for groups, _, rated in chunks])
+        predicted = _predict(users, _solve_side(users, movie_vectors, background, reg_param), movie_vectors)
         squared_errors = np.maximum(square_sum - predicted * (2 * rating_sum - num_rows * predicted), 0)
         trained = np.repeat(users.counts > 0, users.lengths) & (movie_counts > 0)[users.partners]
         for side in (False, True):
@@ -125,54 +78,56 @@ def measure_errors(block: pa.Table, inboxes: pa.Table, *, reg_param: float) -> p
     return pa.table(list(map(np.array, zip(*report))), ["iteration", "held_out", "num_rows", "squared_error"])
 
 
-def _pack_block(rows: pa.Table, max_movies: int) -> Batches:
-    """Lay out a block's entries once by user and once by movie, for all iterations to reuse."""
-    movie_ids, movie_places = np.unique(elements(rows, "movie_id"), return_inverse=True)
-    if len(movie_ids) > max_movies and rows.num_rows > 1:
-        yield from _pack_block(rows[: rows.num_rows // 2], max_movies)
-        yield from _pack_block(rows[rows.num_rows // 2 :], max_movies)
-        return
-    user_places = np.repeat(np.arange(rows.num_rows), array_lengths(rows, "movie_id"))
-    user_ids, user_lengths, user_places = _shortest_first(numbers(rows, "user_id"), user_places)
-    movie_ids, movie_lengths, movie_places = _shortest_first(movie_ids, movie_places)
-    weights, targets = _narrow(elements(rows, "weight")), _narrow(elements(rows, "target"))
-    counts = elements(rows, "count") if "count" in rows.column_names else weights
+def _sums(side: Side, partner_vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The gram and the moment of every group, a run of groups at a time."""
+    for groups, entries, partners in chunks(side, partner_vectors):
+        weighted = partners * side.weights[entries].astype(np.float64).reshape(len(partners), -1, 1)
+        targets = side.targets[entries].astype(np.float64).reshape(len(partners), 1, -1)
+        yield groups, weighted.transpose(0, 2, 1) @ partners, (targets @ partners)[:, 0]
 
-    def side(ids: np.ndarray, lengths: np.ndarray, places: np.ndarray, partners: np.ndarray) -> tuple:
-        order = np.argsort(places, kind="stable")
-        totals = np.bincount(places, counts).astype(np.int64)
-        return order, (ids, lengths, totals, partners[order], weights[order], targets[order])
 
-    by_user, users = side(user_ids, user_lengths, user_places, movie_places)
-    _, movies = side(movie_ids, movie_lengths, movie_places, user_places)
-    observed = [_narrow(elements(rows, name))[by_user] for name in ERROR_COLUMNS if name in rows.column_names]
-    yield pa.record_batch({"movie_ids": array_column(movie_ids[None]), "payload": [pack(users, movies, observed)]})
+def _solve(grams: np.ndarray, moments: np.ndarray, counts: np.ndarray, reg_param: float) -> np.ndarray:
+    """The vectors of some groups; ``grams`` is used up. A group whose entries are all held out gets zeros."""
+    diagonals = np.einsum("nii->ni", grams)
+    diagonals += reg_param * np.maximum(counts, 1)[:, None]
+    return np.linalg.solve(grams, moments[:, :, None])[:, :, 0]
 
 
-def _shortest_first(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order ``ids`` by how many entries point to them: the ids, those numbers, and the entries' new places."""
-    lengths = np.bincount(places)
-    order = np.argsort(lengths, kind="stable")
-    return ids[order], lengths[order], np.argsort(order).astype(np.min_scalar_type(len(order)))[places]
+def _solve_side(side: Side, partner_vectors: np.ndarray, background: np.ndarray | int, reg_param: float) -> np.ndarray:
+    sums = _sums(side, partner_vectors)
+    return np.concatenate(
+        [_solve(grams + background, moments, side.counts[groups], reg_param) for groups, grams, moments in sums]
+    )
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    """``values`` in single precision if that loses nothing, as with whole and half stars."""
-    single = values.astype(np.float32)
-    return single if np.array_equal(single, values) else values
+def _predict(users: Side, user_vectors: np.ndarray, movie_vectors: np.ndarray) -> np.ndarray:
+    runs = chunks(users, movie_vectors)
+    return np.concatenate([(rated @ user_vectors[groups, :, None]).ravel() for groups, _, rated in runs])
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 hash of 64-bit integers."""
-    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
+def _movie_equations(block: pa.Table, movies: Side, user_vectors: np.ndarray, implicit: bool, slices: int) -> pa.Table:
+    """The block's equations, in one row per slice of movies. Every slice must hear of the background."""
+    sums = _sums(movies, user_vectors)
+    equations = np.concatenate([_fold(grams, moments, movies.counts[groups]) for groups, grams, moments in sums])
+    background = user_vectors.T @ user_vectors if implicit else 0
+    homes = (_scramble(movies.ids) % slices).astype(np.int32)
+    receivers = np.arange(slices, dtype=np.int32) if implicit else np.unique(homes)
+    payloads = [pack(movies.ids[homes == one], equations[homes == one], background) for one in receivers]
+    senders = pa.repeat(block["block"][0], len(receivers))
+    return pa.table({"slice": receivers, "block": senders, "payload": payloads})
 
 
-def _open(block: pa.Table) -> tuple[Side, Side, list[np.ndarray]]:
-    users, movies, observed = unpack(block["payload"][0])
-    return Side(*users), Side(*movies), observed
+def _fold(grams: np.ndarray, moments: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Equations as rows that can be added up. A gram is symmetric, so only its lower triangle is kept."""
+    triangle = np.flatnonzero(np.tri(moments.shape[1], dtype=bool))
+    return np.hstack([grams.reshape(len(grams), -1).take(triangle, axis=1), moments, counts[:, None]])
+
+
+def _unfold(equations: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    places = np.zeros((rank, rank), dtype=np.int64)
+    places[np.tri(rank, dtype=bool)] = np.arange(rank * (rank + 1) // 2)
+    grams = equations.take(np.maximum(places, places.T), axis=1)
+    return grams, equations[:, -1 - rank : -1], equations[:, -1].astype(np.int64)
 
 
 def _inbox_rows(block: int, movie_ids: pa.Array, counts: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
@@ -181,65 +136,29 @@ def _inbox_rows(block: int, movie_ids: pa.Array, counts: np.ndarray, vectors: np
     return pa.record_batch(columns)
 
 
-def _read_inbox(inbox: pa.Table, movies: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-    """The vectors and rating counts of a block's movies in its own order, and the background if any."""
+def _read_inbox(inbox: pa.Table, movies: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
+    """The vectors and rating counts of a block's movies in its own order, and the background."""
     known, parts = inbox.filter(inbox["movie_id"].is_valid()), inbox.filter(inbox["movie_id"].is_null())
+    if known.num_rows != len(movies.ids):
+        raise ValueError("Every rated movie needs exactly one vector")
     ids = numbers(known, "movie_id")
     by_id = np.argsort(ids)
     places = by_id[np.searchsorted(ids, movies.ids, sorter=by_id)]
     vectors = matrix(known)[places]
-    background = matrix(parts).sum(axis=0).reshape(vectors.shape[1], -1) if parts.num_rows else None
+    background = matrix(parts).sum(axis=0).reshape(vectors.shape[1], -1) if parts.num_rows else 0
     return vectors, numbers(known, "num_ratings")[places], background
 
 
-def _chunks(side: Side, partner_vectors: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-    """Runs of equally long groups: their places, their entries, and their partners as (group, entry, rank)."""
-    group = entry = 0
-    for length, remaining in zip(*(part.tolist() for part in np.unique(side.lengths, return_counts=True))):
-        while remaining:
-            size = min(remaining, max(1, CHUNK_ENTRIES // length))
-            groups, entries = slice(group, group + size), slice(entry, entry + size * length)
-            yield groups, entries, partner_vectors.take(side.partners[entries], axis=0).reshape(size, length, -1)
-            group, entry, remaining = groups.stop, entries.stop, remaining - size
-
-
-def _sums(side: Side, partner_vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """``sum(weight * y y')`` and ``sum(target * y)`` of every group, as batched matrix products."""
-    for groups, entries, partners in _chunks(side, partner_vectors):
-        weighted = partners * side.weights[entries].astype(np.float64).reshape(len(partners), -1, 1)
-        targets = side.targets[entries].astype(np.float64).reshape(len(partners), 1, -1)
-        yield groups, weighted.transpose(0, 2, 1) @ partners, (targets @ partners)[:, 0]
-
-
-def _solve(grams: np.ndarray, moments: np.ndarray, counts: np.ndarray, reg_param: float) -> np.ndarray:
-    np.einsum("nii->ni", grams)[...] += reg_param * np.maximum(counts, 1)[:, None]
-    return np.linalg.solve(grams, moments[:, :, None])[:, :, 0]
+def _random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
+    """A vector of length 1 for each id, which depends on nothing but the id and the seed."""
+    salts = np.random.default_rng(abs(seed)).integers(2**64, size=rank, dtype=np.uint64)
+    vectors = _scramble(_scramble(ids)[:, None] ^ salts) / 2.0**63 - 1
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _solve_side(
-    side: Side, partner_vectors: np.ndarray, background: np.ndarray | None, reg_param: float
-) -> np.ndarray:
-    vectors = np.empty((len(side.ids), partner_vectors.shape[1]))
-    for groups, grams, moments in _sums(side, partner_vectors):
-        grams = grams if background is None else grams + background
-        vectors[groups] = _solve(grams, moments, side.counts[groups], reg_param)
-    return vectors
-
-
-def _movie_equations(
-    block: pa.Table, movies: Side, user_vectors: np.ndarray, implicit: bool, slices: int
-) -> pa.Table:
-    """One row per slice of movies. An equation is the matrix's upper triangle, the right side and the count."""
-    rank = user_vectors.shape[1]
-    triangle = np.ravel_multi_index(np.triu_indices(rank), (rank, rank))
-    equations = np.empty((len(movies.ids), len(triangle) + rank + 1))
-    equations[:, -1] = movies.counts
-    for groups, grams, moments in _sums(movies, user_vectors):
-        equations[groups, : len(triangle)] = grams.reshape(len(grams), -1).take(triangle, axis=1)
-        equations[groups, len(triangle) : -1] = moments
-    background = user_vectors.T @ user_vectors if implicit else None
-    homes = (_scramble(movies.ids) % slices).astype(np.int32)
-    receivers = np.arange(slices, dtype=np.int32) if implicit else np.unique(homes)
-    payloads = [pack(movies.ids[homes == one], equations[homes == one], background) for one in receivers]
-    senders = pa.repeat(block["block"][0], len(receivers))
-    return pa.table({"slice": receivers, "block": senders, "payload": payloads})
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash of 64-bit integers."""
+    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> 31)

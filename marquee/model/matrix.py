@@ -16,6 +16,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from marquee.functions.hashing import DEFAULT_SEED
 from marquee.kernels import least_squares as kernel
+from marquee.kernels import rating_blocks
 from marquee.model.factors import DEFAULT_RANK
 from marquee.plans.sparse import user_rows
 from marquee.plans.workspace import checkpoint
@@ -26,6 +27,7 @@ MAX_EQUATION_NUMBERS = 32_000_000
 # Every block sends a row to every slice, so this bounds the number of small rows in the shuffle.
 MAX_SLICES = 1024
 
+PACKED_SCHEMA = "serial bigint, movie_ids array<bigint>, payload binary"
 EQUATIONS_SCHEMA = "slice int, block int, payload binary"
 INBOX_SCHEMA = "block int, movie_id bigint, num_ratings bigint, features array<double>"
 
@@ -61,16 +63,14 @@ class RatingMatrix:
         self.implicit = settings.implicit
         limits = {"max_entries": MAX_BLOCK_ENTRIES, "max_movies": MAX_EQUATION_NUMBERS // settings.rank**2}
         rows = user_rows(_weighted_entries(ratings, settings.implicit).repartition("user_id"))
-        packed = rows.mapInArrow(partial(kernel.pack_blocks, **limits), "movie_ids array<bigint>, payload binary")
-        packed = checkpoint(
-            packed.selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial")
-        )
+        packed = rows.mapInArrow(partial(rating_blocks.pack_blocks, **limits), PACKED_SCHEMA)
+        packed = checkpoint(packed.withColumn("part", F.spark_partition_id()))
         last_part, num_blocks = packed.agg(F.max("part"), F.count("*")).first()
         # Spark does not trust a single partition to stay small, and would shuffle it again in every iteration.
         self._num_parts = max((last_part or 0) + 1, 2)
         self._num_slices = min(max(num_blocks, 1), MAX_SLICES)
         # A block's number tells its partition, so whatever is addressed to it can be sent straight there.
-        number = F.expr(f"int((serial - shiftleft(bigint(part), 33)) * {self._num_parts} + part)")
+        number = F.expr(f"int(serial * {self._num_parts} + part)")
         self._wanted = packed.select(number.alias("block"), F.explode("movie_ids").alias("movie_id"))
         self._blocks = self._deliver(packed.select(number.alias("block"), "payload")).sortWithinPartitions("block")
 
@@ -97,7 +97,7 @@ class RatingMatrix:
         else:
             step = partial(kernel.next_equations, reg_param=settings.reg_param, **layout)
             equations = self._with(inboxes).applyInArrow(step, EQUATIONS_SCHEMA)
-        solve = partial(kernel.solve_movies, rank=settings.rank, reg_param=settings.reg_param)
+        solve = partial(kernel.solve_movies, rank=settings.rank, reg_param=settings.reg_param, implicit=self.implicit)
         return equations.repartitionById(self._num_slices, "slice").mapInArrow(solve, INBOX_SCHEMA)
 
     def user_factors(self, inboxes: DataFrame, settings: AlsSettings) -> DataFrame:
@@ -139,4 +139,4 @@ def _weighted_entries(ratings: DataFrame, implicit: bool) -> DataFrame:
     if measured:
         terms = {name: f"if(held_out, 0, {term})" for name, term in terms.items()}
     columns = [f"{term} AS {name}" for name, term in terms.items()]
-    return pairs.selectExpr("user_id", "movie_id", *columns, *(kernel.ERROR_COLUMNS if measured else ()))
+    return pairs.selectExpr("user_id", "movie_id", *columns, *(rating_blocks.ERROR_COLUMNS if measured else ()))

@@ -18,7 +18,8 @@ def movie_catalog(raw_movies: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
 
 def with_movies(rows: DataFrame, catalog: DataFrame, *details: str, how: str = "inner") -> DataFrame:
-    """Add catalogue columns to rows with a ``movie_id``. By default, uncatalogued movies drop out."""
+    """Add or refresh catalogue columns of rows with a ``movie_id``. By default, uncatalogued movies drop out."""
+    rows = rows.drop(*details)
     return lookup(rows, {"movie_id": catalog.select("movie_id", *details)}, how).select(*rows.columns, *details)
 
 

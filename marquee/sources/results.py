@@ -55,9 +55,12 @@ def write_csv(table: DataFrame, folder: str, name: str) -> None:
 def read_csv(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """Read the CSV table ``name``. A header that differs from ``schema`` fails the job."""
     path = storage.join(folder, name)
-    if not storage.exists(spark, path):
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
+    table = reader.csv(path) if storage.exists(spark, path) else None
+    # Even an empty table has a file with its header. A folder without one is what a stopped write leaves.
+    if table is None or not table.inputFiles():
         raise FileNotFoundError(f"The result table {name} is missing from {folder}")
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    return table
 
 
 def write_results(tables: Mapping[str, DataFrame], folder: str) -> None:

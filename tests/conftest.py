@@ -7,15 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from marquee.plans import joins
 from marquee.session import get_session
 from tests import samples
+from tests.limits import lowered_limits
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.log.level": "OFF"}
-    return get_session("local[*]", conf)
+    # As on a cluster, a task that fails is tried again.
+    return get_session("local[*,2]", conf)
 
 
 @pytest.fixture(scope="session")
@@ -40,33 +41,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Lower every size limit, so that small inputs take the paths that are meant for very large ones."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
-    monkeypatch.setattr("marquee.operators.splits.COPIES_PER_CHUNK", 7)
-    monkeypatch.setattr("marquee.operators.matching.MAX_BROADCAST_VECTORS", 5)
-    monkeypatch.setattr("marquee.operators.matching.BLOCK_VECTORS", 12)
-    monkeypatch.setattr("marquee.operators.cooccurrence.MAX_SHARD_ENTRIES", 100)
-    monkeypatch.setattr("marquee.operators.cooccurrence.MIN_TASK_PRODUCTS", 100)
-    monkeypatch.setattr("marquee.kernels.cooccurrence.CHUNK_ENTRIES", 20)
-    monkeypatch.setattr("marquee.kernels.cooccurrence.MERGE_PARTS", 2)
-    monkeypatch.setattr("marquee.kernels.archives.CHUNK_BYTES", 16)
-    monkeypatch.setattr("marquee.kernels.archives.BATCH_BYTES", 64)
-    monkeypatch.setattr("marquee.model.matrix.MAX_BLOCK_ENTRIES", 60)
-    monkeypatch.setattr("marquee.model.matrix.MAX_EQUATION_NUMBERS", 30 * 20 * 20)
-    monkeypatch.setattr("marquee.model.matrix.MAX_SLICES", 5)
-    conf = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    before = {key: spark.conf.get(key) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    with lowered_limits(spark):
+        yield
 
 
 @pytest.fixture(params=["small limits", "usual limits"])

@@ -1,11 +1,14 @@
 """Every query that has a statement in SQL must return exactly what DuckDB computes from that."""
 
 import sys
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from marquee.cli import commands
 from tests.comparing import assert_same_table, run_sql
+from tests.limits import lowered_limits
 
 QUERIES = commands()
 STATEMENTS = {
@@ -13,31 +16,50 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
+WITHOUT_STATEMENT = sorted(QUERIES.keys() - STATEMENTS.keys())
+
+# The folder of each kind of input, and whether the size limits are lowered for it.
+INPUTS = {
+    "sample tables": ("small_dir", False),
+    "awkward rows": ("awkward_dir", False),
+    "awkward rows with small limits": ("awkward_dir", True),
+    "empty tables": ("empty_dir", False),
+}
+
+
+def run_selected(request: pytest.FixtureRequest, names, action) -> dict[str, Future]:
+    """Run ``action`` for those ``names`` that pytest has selected. Small queries mostly wait, so several at once."""
+    selected = {item.callspec.params.get("query") for item in request.session.items if hasattr(item, "callspec")}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(action, name) for name in names if name in selected}
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_table(result, run_sql(STATEMENTS[name], data_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+@pytest.fixture(scope="module", params=INPUTS)
+def comparisons(spark, request):
+    folder, small_limits = INPUTS[request.param]
+    data_dir = request.getfixturevalue(folder)
 
+    def compare(name):
+        result = QUERIES[name](spark, data_dir)
+        assert_same_table(result, run_sql(STATEMENTS[name], data_dir))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, name, small_dir):
-    check(spark, name, small_dir)
+    with lowered_limits(spark) if small_limits else nullcontext():
+        return run_selected(request, STATEMENTS, compare)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, name, awkward_dir, either_size):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def sizes_without_input(spark, request, empty_dir):
+    return run_selected(request, WITHOUT_STATEMENT, lambda name: QUERIES[name](spark, empty_dir).count())
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_the_result_is_what_the_statement_says(comparisons, query):
+    comparisons[query].result()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_the_other_queries_cope_with_empty_tables(spark, name, empty_dir):
+@pytest.mark.parametrize("query", WITHOUT_STATEMENT)
+def test_the_other_queries_cope_with_empty_tables(sizes_without_input, query):
     fixed_rows = {"batch_recommender_job": 1, "random_split_summary": 2, "model_comparison": 4, "tune_factor_model": 4}
-    assert QUERIES[name](spark, empty_dir).count() == fixed_rows.get(name, 0)
+    assert sizes_without_input[query].result() == fixed_rows.get(query, 0)

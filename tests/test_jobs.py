@@ -11,7 +11,7 @@ from marquee import cli
 from marquee.inputs import Inputs
 from marquee.jobs import dashboard, ingest, recommender, served_lists
 from marquee.model.matrix import AlsSettings
-from marquee.operators import lists
+from marquee.operators import cooccurrence, lists, rating_stats, serving
 from marquee.sources import storage
 from marquee.sources.results import RESULT_SCHEMAS, read_results
 from tests import brute_force, samples
@@ -114,6 +114,26 @@ def test_the_exploration_page_also_gets_its_summary_and_histogram(spark, awkward
     assert len(histogram) == 50 and sum(row[-1] for row in histogram) == len({row[0] for row in ratings} - {None})
 
 
+def test_the_dashboards_queries_also_run_on_a_published_bundle(spark, small_dir, tmp_path):
+    dashboard.publish_result_bundle(spark, small_dir, str(tmp_path))
+    bundle, inputs = read_results(spark, str(tmp_path)), Inputs(spark, small_dir)
+
+    def pages(recs, catalog, genres, distribution):
+        answers = (
+            serving.answer_from_lists(inputs.page_requests, recs, catalog),
+            lists.spot_check_lists(recs, catalog),
+            cooccurrence.recommended_with(recs, catalog, 50),
+            rating_stats.top_genres(genres),
+            rating_stats.rating_summary(distribution),
+        )
+        return [rows(answer.drop("title", "short_title")) for answer in answers]
+
+    genres = rating_stats.genre_stats(rating_stats.movie_totals(inputs.ratings), inputs.catalog)
+    published = (bundle[name] for name in ("all_recommendations", "movies", "genre_stats", "rating_distribution"))
+    distribution = rating_stats.rating_distribution(inputs.ratings)
+    assert pages(*published) == pages(inputs.stored_recs, inputs.catalog, genres, distribution)
+
+
 def test_validation_puts_every_line_in_its_place(spark, awkward_dir, tmp_path):
     report = ingest.validate_rating_files(spark, awkward_dir, str(tmp_path)).groupBy().sum().first()
     assert len(read_rows(str(tmp_path), "valid_ratings")) == report["sum(num_good)"]

@@ -42,8 +42,10 @@ def test_results_keep_postal_codes_and_name_a_missing_table(spark, tmp_path):
     results.write_results({"users": spark.createDataFrame(users, USERS).withColumn("extra", F.lit(1))}, str(tmp_path))
     loaded = results.read_results(spark, str(tmp_path))
     assert list(loaded) == ["users"] and rows(loaded["users"]) == users
-    with pytest.raises(FileNotFoundError, match="top_movies"):
-        results.read_results(spark, str(tmp_path), required=["users", "top_movies"])
+    (tmp_path / "movies" / "_temporary").mkdir(parents=True)
+    for absent in ("top_movies", "movies"):
+        with pytest.raises(FileNotFoundError, match=f"table {absent} is missing"):
+            results.read_results(spark, str(tmp_path), required=["users", absent])
 
 
 def test_a_wrong_header_is_refused(spark, tmp_path):

@@ -4,11 +4,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS
 
 from marquee.inputs import Inputs
 from marquee.jobs import training as jobs
+from marquee.kernels import least_squares, rating_blocks
 from marquee.model import evaluation, recommend, training
 from marquee.model.factors import FactorModel
 from marquee.model.matrix import AlsSettings, RatingMatrix
@@ -178,6 +180,27 @@ def test_a_warm_start_matches_a_plain_loop(spark, awkward_dir, either_size):
     assert rows(jobs.warm_start_refit(spark, awkward_dir)) == plain_refit(awkward_dir, 15)
 
 
+def test_a_fit_survives_failing_tasks_and_the_loss_of_its_cache(spark, awkward_dir, monkeypatch):
+    def failing_at_first(task):
+        def attempt(*arguments, **options):
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("This failure is made up for the test")
+            return task(*arguments, **options)
+
+        return attempt
+
+    def after_losing_the_cache(*arguments):
+        spark.catalog.clearCache()
+        return iterate(*arguments)
+
+    iterate = RatingMatrix.iterate
+    monkeypatch.setattr(RatingMatrix, "iterate", after_losing_the_cache)
+    monkeypatch.setattr(rating_blocks, "pack_blocks", failing_at_first(rating_blocks.pack_blocks))
+    monkeypatch.setattr(least_squares, "solve_movies", failing_at_first(least_squares.solve_movies))
+    refit = jobs.warm_start_refit(spark, awkward_dir, settings=AlsSettings(max_iter=3))
+    assert rows(refit) == plain_refit(awkward_dir, 3)
+
+
 def test_a_stopped_refit_goes_on_from_its_last_saved_iteration(spark, awkward_dir, tmp_path, monkeypatch):
     iterate, calls = RatingMatrix.iterate, []
 
