@@ -8,7 +8,7 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from marquee.jobs import archives, dashboard, ingest, recommender, served_lists, training
@@ -44,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="the folder of input tables or delivered files")
         command.add_argument("--output", help="the folder for a job's outputs, or for a query's result")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
         for parameter in _options_of(function):
             if dataclasses.is_dataclass(parameter.default):
@@ -59,21 +60,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("marquee").setLevel(logging.INFO)
-    function = commands()[args.command]
-    is_job = "output_dir" in inspect.signature(function).parameters
     try:
-        options = {parameter.name: _value_of(parameter, args) for parameter in _options_of(function)}
-        if is_job:
-            options["output_dir"] = args.output
-        result = function(get_session(args.master), args.input, **options)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        _run(commands()[args.command], args)
+    except (FileNotFoundError, PySparkException, ValueError) as error:
         print(f"marquee: {error}", file=sys.stderr)
         return 1
+    return 0
+
+
+def _run(function: Callable[..., DataFrame], args: argparse.Namespace) -> None:
+    options = {parameter.name: _value_of(parameter, args) for parameter in _options_of(function)}
+    is_job = "output_dir" in inspect.signature(function).parameters
+    if is_job:
+        options["output_dir"] = args.output
+    spark = get_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    result = function(spark, args.input, **options)
     if args.output and not is_job:
         result = write_table(result, args.output, args.command)
     if args.show:
         result.show(args.show, truncate=60)
-    return 0
 
 
 def _options_of(function: Callable[..., DataFrame]) -> list[inspect.Parameter]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.catalog import movie_catalog
-from marquee.plans.workspace import checkpoint, new_folder
+from marquee.plans.workspace import checkpoint, output_folder
 from marquee.sources import archives, storage
 from marquee.sources.delimited import MOVIE_FORMAT, RATING_FORMAT, USER_FORMAT, LineFormat, parse_lines
 from marquee.sources.results import write_csv
@@ -15,7 +15,7 @@ def unpack_dataset_archives(spark: SparkSession, data_dir: str, output_dir: str
 
     A second run skips what is unpacked and finishes the rest.
     """
-    output_dir = output_dir or new_folder(spark, "unpacked")
+    output_dir = output_folder(spark, output_dir, "unpacked")
     return checkpoint(archives.unpack_archives(_downloads(spark, data_dir), output_dir))
 
 
@@ -45,5 +45,5 @@ def _load_member(
     spark: SparkSession, data_dir: str, output_dir: str | None, line_format: LineFormat, report: str
 ) -> DataFrame:
     pieces = checkpoint(archives.read_archive(_downloads(spark, data_dir), line_format.file_name))
-    write_csv(archives.skipped_archives(pieces), output_dir or new_folder(spark, "archives"), report)
+    write_csv(archives.skipped_archives(pieces), output_folder(spark, output_dir, "archives"), report)
     return parse_lines(archives.archived_lines(pieces), line_format).drop("line_text")

@@ -11,7 +11,7 @@ from marquee.operators.catalog import catalog_by_genre
 from marquee.plans.parallel import run_together
 from marquee.plans.ranking import number_rows, top_rows
 from marquee.plans.totals import stack
-from marquee.plans.workspace import checkpoint, new_folder
+from marquee.plans.workspace import checkpoint, output_folder
 from marquee.sources.results import read_results, write_results
 from marquee.sources.tables import write_tables
 from marquee.sql_terms import AGE_BANDS, CATALOG, DOT, SPLIT
@@ -43,7 +43,7 @@ def bundle_tables(
 
 def publish_result_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dashboard's CSV tables from the stored lists, read them back, and report what each holds."""
-    output_dir = output_dir or new_folder(spark, "bundle")
+    output_dir = output_folder(spark, output_dir, "bundle")
     inputs = Inputs(spark, data_dir)
     tables = bundle_tables(inputs.ratings, inputs.catalog, inputs.users, inputs.stored_recs)
     write_results(tables, output_dir)
@@ -61,7 +61,7 @@ def model_run_report(
 
     ``settings`` are those that the model was trained with; its training time is not known.
     """
-    output_dir = output_dir or new_folder(spark, "bundle")
+    output_dir = output_folder(spark, output_dir, "bundle")
     inputs = Inputs(spark, data_dir)
     _, test = splits.train_test_split(inputs.ratings)
     summary = rating_stats.dataset_summary(inputs.ratings, inputs.table("movies"), inputs.users)
@@ -72,7 +72,7 @@ def model_run_report(
 
 def refresh_exploration_page(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the panels of the exploration page, its headline figures and its activity histogram."""
-    output_dir = output_dir or new_folder(spark, "exploration")
+    output_dir = output_folder(spark, output_dir, "exploration")
     inputs = Inputs(spark, data_dir)
     distribution = rating_stats.rating_distribution(inputs.ratings.filter("rating IS NOT NULL"))
     star_values, totals = run_together(

@@ -8,7 +8,7 @@ from marquee import schemas
 from marquee.inputs import Inputs
 from marquee.operators import merging, quality
 from marquee.plans.parallel import run_together
-from marquee.plans.workspace import checkpoint, new_folder
+from marquee.plans.workspace import checkpoint, output_folder
 from marquee.sources import storage
 from marquee.sources.delimited import RATING_FORMAT, USER_FORMAT, delivered_lines
 from marquee.sources.tables import write_tables
@@ -40,7 +40,7 @@ def validate_rating_files(spark: SparkSession, data_dir: str, output_dir: str |
     Writes the good lines as the typed table ``valid_ratings``, and the bad ones with their file, line id
     and reason as ``quarantine``.
     """
-    output_dir = output_dir or new_folder(spark, "validation")
+    output_dir = output_folder(spark, output_dir, "validation")
     lines = delivered_lines(spark, data_dir, RATING_FORMAT)
     outputs = {"valid_ratings": quality.accepted_ratings(lines), "quarantine": quality.rejected_rating_lines(lines)}
     write_tables(outputs, output_dir)
@@ -53,7 +53,7 @@ def merge_rating_deliveries(spark: SparkSession, data_dir: str, output_dir: str
     The first run builds the table from the rating history. Later runs write only the rows that change, and
     merging a delivery twice changes none. Bad lines are quarantined.
     """
-    output_dir = output_dir or new_folder(spark, "current-ratings")
+    output_dir = output_folder(spark, output_dir, "current-ratings")
     lines = delivered_lines(spark, data_dir, RATING_FORMAT)
     table = current_ratings_table(spark, output_dir)
 
@@ -72,7 +72,7 @@ def upsert_user_profiles(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The first run builds the table from ``users``. Unusable lines are quarantined.
     """
-    output_dir = output_dir or new_folder(spark, "profiles")
+    output_dir = output_folder(spark, output_dir, "profiles")
     lines = delivered_lines(spark, data_dir, USER_FORMAT)
     table = profiles_table(spark, output_dir)
 

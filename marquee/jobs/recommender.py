@@ -18,7 +18,7 @@ from marquee.operators.catalog import movie_catalog, movie_title_by_id, with_mov
 from marquee.operators.lists import LIST_LENGTH
 from marquee.operators.merging import newest_lines
 from marquee.plans.parallel import run_together
-from marquee.plans.workspace import materialize, new_folder
+from marquee.plans.workspace import materialize, output_folder
 from marquee.sources import storage
 from marquee.sources.delimited import MOVIE_FORMAT, USER_FORMAT, LineFormat, delivered_lines, parse_lines, read_ratings
 from marquee.sources.results import read_results, write_results
@@ -40,7 +40,7 @@ def batch_recommender_job(
     ``FileNotFoundError`` is raised before any work is done. Of several lines for a movie or a user, the
     last one counts. Lists are drawn from the catalogued movies, so that every entry has a title and genres.
     """
-    output_dir = output_dir or new_folder(spark, "bundle")
+    output_dir = output_folder(spark, output_dir, "bundle")
     parsed = (
         splits.complete_ratings(read_ratings(spark, data_dir)),
         movie_catalog(_newest_records(spark, data_dir, MOVIE_FORMAT, "movie_id")),
@@ -70,7 +70,7 @@ def research_study_job(
     demographics, the split, the genres that the lists cover, and what is recommended with ``movie_id``.
     Uncatalogued movies are returned without details, and are left out of what is written.
     """
-    output_dir = output_dir or new_folder(spark, "study")
+    output_dir = output_folder(spark, output_dir, "study")
     inputs = Inputs(spark, data_dir)
     catalog, users = inputs.catalog, inputs.users
     ratings = splits.complete_ratings(inputs.ratings)
@@ -83,8 +83,8 @@ def research_study_job(
         "model_metrics": evaluation.model_report(model, ratings, test, summary, settings, seconds),
         "dataset_summary": rating_stats.model_shape(summary, settings.rank),
         "user_activity_summary": activity.user_activity_summary(bundle["user_stats"]),
-        "activity_histogram": activity.activity_histogram(bundle["user_stats"]).orderBy("bin"),
-        "age_histogram": demographics.age_histogram(users).orderBy("bin"),
+        "activity_histogram": activity.activity_histogram(bundle["user_stats"]),
+        "age_histogram": demographics.age_histogram(users),
         "gender_split": demographics.gender_split(users),
         "top_occupations": demographics.top_occupations(users),
         "split_summary": splits.split_summary(splits.with_side(ratings)),

@@ -6,7 +6,7 @@ from marquee.inputs import Inputs
 from marquee.model import recommend
 from marquee.operators import lists
 from marquee.operators.lists import LIST_LENGTH
-from marquee.plans.workspace import new_folder
+from marquee.plans.workspace import output_folder
 from marquee.sources import storage
 from marquee.sources.results import RESULT_SCHEMAS, read_csv, write_csv
 from marquee.sources.tables import write_table
@@ -30,7 +30,7 @@ def recommend_for_users(
     The lists are written nested, one row per user, as ``nested_recommendations``, and returned flat.
     """
     best = recommend.recommend_for_users(Inputs(spark, data_dir).model, n)
-    output_dir = output_dir or new_folder(spark, "recommendations")
+    output_dir = output_folder(spark, output_dir, "recommendations")
     return lists.flatten_recs(write_table(lists.nest_recs(best, n), output_dir, "nested_recommendations"))
 
 
@@ -44,14 +44,14 @@ def refresh_stored_lists(
     inputs = Inputs(spark, data_dir)
     known_users = inputs.model.user_factors.select("user_id")
     fresh = recommend.recommend_for_users(inputs.model, n, among=inputs.catalog)
-    table = served_lists_table(spark, output_dir or new_folder(spark, "served-lists"))
+    table = served_lists_table(spark, output_folder(spark, output_dir, "served-lists"))
     table.replace(lists.replace_lists(inputs.stored_recs, fresh, known_users))
     return lists.list_changes(inputs.stored_recs, table.read(), known_users)
 
 
 def export_recommendations_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the stored lists with titles, genres and positions as sorted CSV; return them as read back."""
-    output_dir = output_dir or new_folder(spark, "export")
+    output_dir = output_folder(spark, output_dir, "export")
     inputs = Inputs(spark, data_dir)
     # Ranking needs the same layout as the export, so it adds neither a shuffle nor a sort.
     ranked = lists.rank_recs(lists.in_export_order(lists.enrich_recs(inputs.stored_recs, inputs.catalog)))

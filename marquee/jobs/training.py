@@ -11,7 +11,7 @@ from marquee.operators import splits
 from marquee.operators.lists import LIST_LENGTH
 from marquee.operators.splits import TRAIN_FRACTION
 from marquee.plans.parallel import run_together
-from marquee.plans.workspace import new_folder
+from marquee.plans.workspace import output_folder
 from marquee.sources import storage
 from marquee.sources.results import write_csv
 from marquee.sources.tables import write_tables
@@ -29,7 +29,7 @@ def random_split_summary(
 ) -> DataFrame:
     """Split all rating rows at random, write the tables ``train`` and ``test``, and report their sizes."""
     train, test = splits.random_split(Inputs(spark, data_dir).ratings, train_fraction)
-    written = write_tables({"train": train, "test": test}, output_dir or new_folder(spark, "split"))
+    written = write_tables({"train": train, "test": test}, output_folder(spark, output_dir, "split"))
     return splits.split_summary(splits.label_sides(**written))
 
 
@@ -41,7 +41,7 @@ def train_factor_model(
     They are saved as ``user_factors`` and ``movie_factors``, the form in which other jobs read a model.
     """
     train, _ = splits.train_test_split(Inputs(spark, data_dir).ratings)
-    return training.train_als(train, settings, output_dir).vectors()
+    return training.train_als(train, settings, output_folder(spark, output_dir, "model")).vectors()
 
 
 def bias_baseline(
@@ -51,7 +51,7 @@ def bias_baseline(
     train, test = splits.train_test_split(Inputs(spark, data_dir).ratings)
     model = baselines.fit_biases(train, iterations, damping)
     metrics = evaluation.regression_metrics(model.predict(test))
-    write_csv(metrics, output_dir or new_folder(spark, "biases"), "bias_metrics")
+    write_csv(metrics, output_folder(spark, output_dir, "biases"), "bias_metrics")
     return model.offsets()
 
 
@@ -67,7 +67,7 @@ def retrain_and_recommend_unseen(
     The vectors are saved under ``fits``, and ``training_metrics`` says where and how well they fit. If a run
     is stopped after the fit, the next one on the same ratings does not train again.
     """
-    output_dir = output_dir or new_folder(spark, "retraining")
+    output_dir = output_folder(spark, output_dir, "retraining")
     inputs = Inputs(spark, data_dir)
     rows = splits.complete_ratings(inputs.ratings)
     folder = resumable.fit_folder(storage.join(output_dir, "fits"), settings, rows)
@@ -86,7 +86,7 @@ def warm_start_refit(
 
     The vectors are saved under ``fits``. A stopped run goes on from the last iteration that it saved.
     """
-    output_dir = output_dir or new_folder(spark, "refit")
+    output_dir = output_folder(spark, output_dir, "refit")
     inputs = Inputs(spark, data_dir)
     rows, start = splits.complete_ratings(inputs.ratings), inputs.table("movie_factors")
     folder = resumable.fit_folder(storage.join(output_dir, "fits"), settings, rows, start)

@@ -143,7 +143,8 @@ def match_candidates(batches: Batches, *, queries: Broadcast[pa.Table], search:
     names, best = ["query_id", "match_id", "score"], None
     for candidates in batches:
         if queries.value.num_rows and candidates.num_rows:
-            found = Candidates(candidates, search).best_for(queries.value).select(names)
+            useful = _without_spare_copies(candidates, search.k + search.skip_self)
+            found = Candidates(useful, search).best_for(queries.value).select(names)
             both = found if best is None else pa.concat_tables([best, found])
             best = pa.table(list(keep_best(*(numbers(both, name) for name in names), search.k)), names)
     if best is not None:
@@ -157,5 +158,13 @@ def match_blocks(queries: pa.Table, candidates: pa.Table, *, search: Search) ->
     return Candidates(candidates, search).best_for(queries)
 
 
+def _without_spare_copies(candidates: pa.RecordBatch, needed: int) -> pa.RecordBatch:
+    """Equal vectors tie, so only the ``needed`` lowest ids of each can be returned. All others would contend."""
+    vectors = matrix(candidates)
+    order = np.lexsort((numbers(candidates, "match_id"), vectors[:, 0], _norms(vectors)))
+    starts_run = np.append(True, (vectors[order[1:]] != vectors[order[:-1]]).any(axis=1))
+    return candidates.take(order[places_in_runs(np.cumsum(starts_run)) < needed])
+
+
 def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.cumsum(vectors * vectors, axis=1)[:, -1])

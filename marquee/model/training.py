@@ -5,6 +5,7 @@ MLlib is not used here because it takes only 32-bit ids, keeps all ratings of a
 and can neither start from given vectors nor show the iterations in between.
 """
 
+import logging
 from collections.abc import Container, Iterator
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from marquee.plans.joins import lookup
 from marquee.plans.totals import stack
 from marquee.plans.workspace import checkpoint, new_folder
 
+log = logging.getLogger(__name__)
+
 # A lost executor costs at most this many iterations.
 CHECKPOINT_EVERY = 5
 
@@ -50,6 +53,7 @@ def checkpoints(
         inboxes = matrix.iterate(inboxes, settings)
         if number % CHECKPOINT_EVERY == 0 or number == settings.max_iter or number in also_at:
             inboxes = checkpoint(inboxes)
+            log.info("Finished iteration %d of %d at rank %d", number, settings.max_iter, settings.rank)
             yield number, inboxes
 
 
@@ -67,7 +71,7 @@ def learning_curve(rows: DataFrame, settings: AlsSettings = AlsSettings()) -> Da
     with RatingMatrix(rows, settings) as matrix:
         steps = checkpoints(matrix, settings, also_at=range(settings.max_iter))
         history = stack(*(inboxes.withColumn("iteration", F.lit(number)) for number, inboxes in steps))
-        return checkpoint(fit_errors(matrix, history, settings))
+        return checkpoint(fit_errors(matrix, history, settings).orderBy("iteration"))
 
 
 def fit_errors(matrix: RatingMatrix, history: DataFrame, settings: AlsSettings) -> DataFrame:

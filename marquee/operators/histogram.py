@@ -24,6 +24,7 @@ def equal_width_histogram(frame: DataFrame, column: str, bins: int) -> DataFrame
     return (
         counts.withColumn("extent", extent)
         .filter("extent.span > 0 OR count > 0")
+        .orderBy("bin")
         .selectExpr(
             "bin",
             f"extent.low + extent.span * (bin - 1) / {bins} AS lo",

@@ -76,7 +76,9 @@ def top_matches_by_cell(queries: DataFrame, candidates: DataFrame, search: Searc
 def _in_one_grid(queries: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
     rows, columns = (max(1, math.ceil(side.count() / BLOCK_VECTORS)) for side in (queries, candidates))
     grid = {"cell": F.lit(0), "grid_rows": F.lit(rows), "grid_columns": F.lit(columns)}
-    return _in_grids(queries.withColumns(grid), candidates.withColumns(grid), search, min(rows * columns, MAX_TASKS))
+    # Squares are hashed to tasks, so spare tasks keep several from landing in the same one.
+    tasks = min(4 * rows * columns, MAX_TASKS)
+    return _in_grids(queries.withColumns(grid), candidates.withColumns(grid), search, tasks)
 
 
 def _in_grids(queries: DataFrame, candidates: DataFrame, search: Search, tasks: int) -> DataFrame:

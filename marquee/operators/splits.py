@@ -9,6 +9,7 @@ from marquee.functions.hashing import DEFAULT_SEED, NUM_BUCKETS, pair_bucket, pa
 from marquee.plans.joins import hot_keys
 from marquee.plans.sizing import num_cores
 from marquee.plans.totals import stack
+from marquee.plans.workspace import checkpoint
 
 TRAIN = "train"
 TEST = "test"
@@ -96,13 +97,14 @@ def _number_strata(rows: DataFrame, by: str, seed: int) -> DataFrame:
     in_order = Window.partitionBy(by).orderBy("digest", *RATING_COLUMNS)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     places = {"row_no": F.row_number().over(in_order).cast("bigint"), "stratum_rows": F.count("*").over(whole)}
-    return rows.withColumn("digest", pair_digest(seed)).withColumns(places)
+    # The digest is longer than the row, so it is added after the shuffle.
+    return rows.repartition(by).withColumn("digest", pair_digest(seed)).withColumns(places)
 
 
 def _number_hot_strata(rows: DataFrame, by: str, seed: int) -> DataFrame:
     """Number runs of equal rows within slices of the hash order, then write the runs out again in chunks."""
     runs = rows.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("copies")).withColumn("digest", pair_digest(seed))
-    runs = runs.withColumn("slice", F.substring("digest", 1, SLICE_DIGITS))
+    runs = checkpoint(runs.withColumn("slice", F.substring("digest", 1, SLICE_DIGITS)))
     slices = runs.groupBy(by, "slice").agg(F.sum("copies").alias("n"))
     offsets = slices.selectExpr(
         by,

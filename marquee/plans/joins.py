@@ -6,21 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.plans.sizing import fits_broadcast, shuffle_partitions
+from marquee.plans.workspace import checkpoint
 
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = 50_000
-# Bounds the broadcast list of hot keys. A key that misses the list has at most 1/10,000 of the rows,
+SAMPLED_ROWS_PER_HOT_KEY = 100
+# Bounds the broadcast list of hot keys. A key that misses the list has at most about 1/10,000 of the rows,
 # and is processed whole like any other.
 MAX_HOT_KEYS = 10_000
 
 
 def hot_keys(facts: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that are too common for one task, with the number of ``_ways`` to split each."""
-    most_ways = 4 * shuffle_partitions(facts)
-    counts = facts.groupBy(key).agg(F.count("*").alias("_rows")).filter(f"_rows > {HOT_KEY_ROWS}")
-    hottest = counts.orderBy(F.desc("_rows"), key).limit(MAX_HOT_KEYS)
-    ways = f"int(least(ceil(_rows / {HOT_KEY_ROWS}), {most_ways})) AS _ways"
-    return F.broadcast(hottest.selectExpr(key, ways))
+    """The values of ``key`` that are too common for one task, with the number of ``_ways`` to split each.
+
+    They are found in a sample, which decides only how the work is divided and never a result. The list is
+    checkpointed, so that everything that uses it sees the same one.
+    """
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    sampled = facts.select(key).sample(fraction, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+    hottest = sampled.filter(F.col("_rows") > fraction * HOT_KEY_ROWS).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
+    ways = F.least(F.ceil(F.col("_rows") / (fraction * HOT_KEY_ROWS)), F.lit(4 * shuffle_partitions(facts)))
+    return F.broadcast(checkpoint(hottest.select(key, ways.cast("int").alias("_ways"))))
 
 
 def lookup(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:

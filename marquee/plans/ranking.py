@@ -11,7 +11,10 @@ Order = Sequence[Column | str]
 
 
 def top_rows(frame: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows, numbered from 1 in a leading ``list_rank``. Each task passes on only ``k``."""
+    """The first ``k`` rows, numbered from 1 in a leading ``list_rank``.
+
+    Each task passes on only ``k`` rows. Spark warns of a window without partitions, but it holds just those.
+    """
     place = F.row_number().over(Window.orderBy(*order))
     return frame.orderBy(*order).limit(k).select(place.alias("list_rank"), "*")
 

@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources import storage
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
@@ -28,6 +31,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return storage.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
+    """Where a job writes: ``output_dir`` if it was given one, otherwise a new folder."""
+    folder = output_dir or new_folder(spark, purpose)
+    log.info("Writing %s to %s", purpose, folder)
+    return folder
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage."""
     shared_folder(frame.sparkSession)

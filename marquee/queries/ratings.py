@@ -26,7 +26,8 @@ FROM (SELECT (SELECT count(*) FROM ratings) AS num_ratings, (SELECT count(*) FRO
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of ratings at each star value."""
-    return rating_stats.rating_share(rating_stats.rating_distribution(Inputs(spark, data_dir).ratings))
+    distribution = rating_stats.rating_distribution(Inputs(spark, data_dir).ratings)
+    return rating_stats.rating_share(distribution).orderBy("rating")
 
 
 RATING_DISTRIBUTION_SQL = """

@@ -27,9 +27,11 @@ def read_archive(archives: DataFrame, member: str) -> DataFrame:
 
     A file comes in pieces of whole lines with status ``ok``. An archive that lacks it has one row with
     status ``missing``, and one that is not a whole zip or fails any checksum has one with ``unreadable``.
+    The pieces are dealt out afresh, so that many tasks can parse what one large archive held.
     """
     schema = "archive_id bigint, status string, first_line bigint, content binary"
-    return _contents(archives).mapInArrow(partial(kernel.read_member, member=member), schema)
+    pieces = _contents(archives).mapInArrow(partial(kernel.read_member, member=member), schema)
+    return pieces.repartition("archive_id", "first_line")
 
 
 def archived_lines(pieces: DataFrame) -> DataFrame:
@@ -50,6 +52,7 @@ def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
     The files are written when the result is computed. That is safe to repeat: an archive that is already
     unpacked is skipped, and one that was left half done is done again. No entry can write outside its
     archive's folder. There is one result row per archive and required file, with its size and MD5.
+    The tasks write through PyArrow, so ``folder`` must be on a file system that it supports.
     """
     file_system, path = storage.resolve(archives.sparkSession, folder)
     uri = file_system.makeQualified(path).toUri().toASCIIString()

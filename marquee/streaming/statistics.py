@@ -16,7 +16,7 @@ from marquee.inputs import Inputs
 from marquee.model.evaluation import with_errors
 from marquee.operators.merging import PAIR, latest_ratings
 from marquee.plans.totals import stack
-from marquee.plans.workspace import new_folder
+from marquee.plans.workspace import output_folder
 from marquee.sources import storage
 from marquee.sources.versioned import KeyedTable
 from marquee.sql_terms import CATALOG, PREDICTED
@@ -55,7 +55,7 @@ def stream_movie_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the count, mean, spread and latest time of every movie's ratings current."""
-    table = live_table(spark, output_dir or new_folder(spark, "stream"), "movie_stats")
+    table = live_table(spark, output_folder(spark, output_dir, "stream"), "movie_stats")
     ratings = table_stream(spark, data_dir, "ratings", pace).dropna(subset=["movie_id", "rating"])
     stats = ratings.groupBy("movie_id").agg(*rating_moments(), F.max("rated_at").alias("last_rated_at"))
     run_stream(stats, partial(_upsert_changed_groups, table), table.checkpoint, pace, STATE_PARTITIONS)
@@ -66,7 +66,7 @@ def stream_daily_genre_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the number and mean of the ratings per UTC day and primary genre current."""
-    table = live_table(spark, output_dir or new_folder(spark, "stream"), "daily_genre_ratings")
+    table = live_table(spark, output_folder(spark, output_dir, "stream"), "daily_genre_ratings")
     ratings = table_stream(spark, data_dir, "ratings", pace).dropna(subset=["rating", "rated_at"])
     days = (
         ratings.join(Inputs(spark, data_dir).catalog.select("movie_id", "primary_genre"), "movie_id")
@@ -85,7 +85,7 @@ def stream_model_error(
     The user vectors may be too many to broadcast, so each batch is scored by the skew-safe batch join, and
     its sums are added to those of its days.
     """
-    table = live_table(spark, output_dir or new_folder(spark, "stream"), "daily_model_error")
+    table = live_table(spark, output_folder(spark, output_dir, "stream"), "daily_model_error")
     model = Inputs(spark, data_dir).model
     totals = ["num_scored", "num_cold", "squared_error_sum", "absolute_error_sum"]
 
@@ -110,7 +110,7 @@ def stream_current_user_stats(
 
     A batch first updates the table of latest ratings, and then recomputes the users who occur in it.
     """
-    output_dir = output_dir or new_folder(spark, "stream")
+    output_dir = output_folder(spark, output_dir, "stream")
     latest, table = (live_table(spark, output_dir, name) for name in ("latest_ratings", "user_stats"))
 
     def apply_batch(ratings: DataFrame, version: int) -> None:

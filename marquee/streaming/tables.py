@@ -13,7 +13,7 @@ from marquee.operators import quality
 from marquee.operators.lists import rank_recs
 from marquee.operators.merging import PAIR
 from marquee.plans.totals import stack
-from marquee.plans.workspace import cached, new_folder
+from marquee.plans.workspace import cached, output_folder
 from marquee.sources import storage
 from marquee.sources.versioned import KeyedTable, VersionedTable
 from marquee.sql_terms import LIST_RANK, RATING_LINES
@@ -39,7 +39,7 @@ def stream_rating_ingest(
     A row may be resent at any later time, so the table itself is the memory of what has been seen. A resent
     row has the same ``rated_at``, so only the stretch of time that a batch covers is read back.
     """
-    output_dir = output_dir or new_folder(spark, "stream")
+    output_dir = output_folder(spark, output_dir, "stream")
     table = ingested_ratings_table(spark, output_dir)
     quarantine = quarantine_table(spark, output_dir, "ingested_ratings")
 
@@ -66,7 +66,7 @@ def stream_unseen_lists(
 
     A batch rewrites only the lists that lose an entry.
     """
-    table = live_lists_table(spark, output_dir or new_folder(spark, "stream"))
+    table = live_lists_table(spark, output_folder(spark, output_dir, "stream"))
     if table.last_version() is None:
         table.replace(rank_recs(Inputs(spark, data_dir).stored_recs), version=0)
 

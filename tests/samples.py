@@ -92,9 +92,9 @@ def zipped(entries: Sequence[tuple[str, bytes]], compression: int = zipfile.ZIP_
     return buffer.getvalue()
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
+def awkward_tables(seed: int = 11) -> dict[str, list[tuple]]:
     """All input tables, with everything in them that their schemas allow and a job might trip over."""
-    draw = random.Random(11)
+    draw = random.Random(seed)
     ratings = _ratings(draw)
     return {
         "ratings": ratings,

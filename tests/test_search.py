@@ -62,6 +62,16 @@ def test_scores_too_close_for_single_precision_are_still_ranked_exactly(spark, e
     assert rows(found) == expected
 
 
+def test_of_many_equal_best_candidates_the_lowest_ids_are_returned(spark, either_size):
+    candidates = np.tile([[1.0, 2.0], [1.0, -2.0], [3.0, 3.0]], (40, 1))
+    found = matching.top_matches_among_many(
+        frame_of(spark, np.array([[1.0, 1.0], [0.0, -1.0]]), "query_id"),
+        frame_of(spark, candidates, "match_id").coalesce(1),
+        Search(3),
+    )
+    assert rows(found, "query_id", "match_id") == [(0, 2), (0, 5), (0, 8), (1, 1), (1, 4), (1, 7)]
+
+
 def test_someone_who_has_rated_all_movies_but_one_is_offered_that_one(spark):
     model = FactorModel(frame_of(spark, np.ones((1, 2)), "user_id"), frame_of(spark, np.ones((40, 2)), "movie_id"))
     seen = spark.createDataFrame([(0, n) for n in range(39)], "user_id bigint, movie_id bigint")
