@@ -29,21 +29,29 @@ def taste_segments(user_factors: DataFrame, k: int = 12, refinements: int = 2, s
     clustered much more finely, those clusters are merged into ``k``, and k-means steps refine the result.
     """
     users = user_factors.select("user_id", "features")
-    if users.isEmpty():
+    first = users.first()
+    if first is None:
         return users.sparkSession.createDataFrame([], SEGMENTS_SCHEMA)
+    # MLlib cannot cluster a single distinct vector.
+    all_equal = users.filter(F.col("features") != F.lit(first.features)).isEmpty()
+    centres = np.array([first.features]) if all_equal else _fit_centres(users, k, refinements, seed)
+    members, rank = _assign(users, centres), centres.shape[1]
+    return members.join(F.broadcast(_means(members, rank)), "segment").select(
+        "user_id", "segment", "segment_size", distance("features", "mean", rank).alias("distance")
+    )
+
+
+def _fit_centres(users: DataFrame, k: int, refinements: int, seed: int) -> np.ndarray:
     # MLlib draws its start by position, so a rerun gives the same segments only if the rows lie the same way.
     dealt = users.repartition(partitions_for(users, VECTOR_BYTES_PER_TASK), "user_id")
     with cached(dealt.sortWithinPartitions("user_id")) as points:
         fine = KMeans(k=k * FINE_CLUSTERS_PER_SEGMENT, maxIter=FINE_ITERATIONS, seed=seed)
         clusters = fine.fit(points.select(array_to_vector("features").alias("features")))
         centres = _merge_clusters(np.array(clusters.clusterCenters()), clusters.summary.clusterSizes, k)
-        rank = centres.shape[1]
         for _ in range(refinements):
-            centres = np.array([row.mean for row in sorted(_means(_assign(points, centres), rank).collect())])
-    members = _assign(users, centres)
-    return members.join(F.broadcast(_means(members, rank)), "segment").select(
-        "user_id", "segment", "segment_size", distance("features", "mean", rank).alias("distance")
-    )
+            means = _means(_assign(points, centres), centres.shape[1])
+            centres = np.array([row.mean for row in sorted(means.collect())])
+    return centres
 
 
 def _merge_clusters(centres: np.ndarray, sizes: list[int], k: int) -> np.ndarray:

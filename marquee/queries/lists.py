@@ -22,7 +22,7 @@ SAMPLE_USER_RECOMMENDATIONS_SQL = f"""
 SELECT user_id, {LIST_RANK} AS list_rank, movie_id,
        if(length(title) > 20, title[:20] || '...', title) AS short_title, primary_genre,
        least(round_even(predicted_rating::DOUBLE * 10, 0) / 10, 5) AS display_score,
-       repeat('★', round_even(display_score, 0)::INT) AS stars
+       repeat('★', round_even(greatest(display_score, 0), 0)::INT) AS stars
 FROM stored_recs JOIN {CATALOG} USING (movie_id)
 WHERE user_id IN (1, 42, 100, 250, 500)"""
 

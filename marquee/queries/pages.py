@@ -19,7 +19,7 @@ def serve_recommendation_requests(spark: SparkSession, data_dir: str) -> DataFra
 SERVE_RECOMMENDATION_REQUESTS_SQL = f"""
 SELECT request_id, {_REQUEST_RANK} AS list_rank, movie_id, title, primary_genre, genres,
        least(round_even(predicted_rating::DOUBLE * 100, 0) / 100, 5) AS display_score,
-       rpad(repeat('★', round_even(display_score, 0)::INT), 5, '☆') AS stars
+       rpad(repeat('★', round_even(greatest(display_score, 0), 0)::INT), 5, '☆') AS stars
 FROM {RECOMMEND_REQUESTS} JOIN stored_recs USING (user_id) JOIN {CATALOG} USING (movie_id)
 WHERE {PASSES_FILTER}
 QUALIFY list_rank <= top_n"""

@@ -64,6 +64,21 @@ def test_unpacking_verifies_the_required_files(spark, request, tmp_path, folder)
     assert [path.name for path in tmp_path.iterdir()] == ["a b%20"]
 
 
+def test_damage_anywhere_in_an_archive_never_fails_the_job_or_alters_a_file(spark, tmp_path):
+    ratings = b"1\t2\t3\t4\n" * 9
+    whole = zipped([("set/u.data", ratings), ("u.user", b"1||||")])
+    flipped = [whole[:at] + bytes([byte ^ mask]) + whole[at + 1 :] for at, byte in enumerate(whole) for mask in (1, 255)]
+    cut = [whole[:length] for length in range(len(whole))]
+    data_dir = write_tables(tmp_path, archives=[(n, "set.zip", content) for n, content in enumerate(cut + flipped)])
+    report = archives.unpack_dataset_archives(spark, data_dir).filter("member_name = 'u.data'")
+    assert set(rows(report.filter(f"archive_id < {len(cut)}"), "status")) == {("unreadable",)}
+    assert set(rows(report, "status", "content_md5")) <= {
+        ("ok", hashlib.md5(ratings).hexdigest()),
+        ("missing", None),
+        ("unreadable", None),
+    }
+
+
 def test_no_entry_is_lost_or_written_outside_its_folder(spark, tmp_path):
     names = ["../../escape", f"{tmp_path}/absolute", "..\\up", "a", "a", "a/b", "c/d", "c", "x" * 300, ".", "z.gz"]
     names += ["manifest.json"]

@@ -1,5 +1,6 @@
 """Reading the three delivery formats from files and from landing tables. The broken lines are made up."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -19,6 +20,23 @@ def test_movie_lines_match_a_plain_parser(spark, request, folder):
     assert Counter(rows(delimited.read_movies(spark, data_dir))) == Counter(expected)
 
 
+@pytest.mark.parametrize(
+    "line_format, parse",
+    [
+        (delimited.RATING_FORMAT, brute_force.rating_fields),
+        (delimited.MOVIE_FORMAT, brute_force.movie_fields),
+        (delimited.USER_FORMAT, brute_force.user_fields),
+    ],
+)
+def test_random_lines_match_a_plain_parser(spark, line_format, parse):
+    draw = random.Random(2)
+    pieces = [*[line_format.separator] * 4, '"', '"', '""', "1", "07", "9" * 9, "-", ".", " ", "\\", "é", "\x85", "\0"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 14))) for _ in range(20_000)]
+    lines = spark.createDataFrame(enumerate(texts), "line_id bigint, line_text string")
+    expected = [(number, text, *parse(text)) for number, text in enumerate(texts) if text.strip(" \t")]
+    assert rows(delimited.parse_lines(lines, line_format)) == expected
+
+
 def test_quotes_count_only_around_a_whole_field(spark, awkward_dir):
     titles = dict(rows(delimited.read_movies(spark, awkward_dir), "movie_id", "title"))
     assert titles[2] == 'Pipe | and "quotes"'

@@ -145,6 +145,10 @@ def test_segments_find_twelve_separate_groups_of_very_different_sizes(spark, see
     assert len({(groups[user_id], segment) for user_id, segment in found}) == len({row[1] for row in found}) == 12
 
 
+def test_equal_vectors_make_one_segment(spark):
+    assert rows(taste_segments(frame_of(spark, np.full((2, 3), 0.1), "user_id"))) == [(0, 1, 2, 0), (1, 1, 2, 0)]
+
+
 def test_fewer_distinct_vectors_than_segments(spark):
     vectors = np.array([[0.0, 0], [1, 1], [0, 0], [1, 1], [0, 0]])
     found = taste_segments(frame_of(spark, vectors, "user_id"))
