@@ -88,8 +88,8 @@ def upsert_user_profiles(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _quarantine(table: VersionedTable, rejected: DataFrame) -> None:
-    """Add the lines that an earlier run has not already put there."""
-    table.append(rejected.join(table.read(), ["file_name", "line_id", "line_text"], "left_anti"))
+    """Add the lines that an earlier run has not put there. Line ids are no guide: they shift as files arrive."""
+    table.append(rejected.join(table.read(), ["file_name", "line_text"], "left_anti"))
 
 
 VALIDATE_RATING_FILES_SQL = f"""

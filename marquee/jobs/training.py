@@ -91,5 +91,5 @@ def warm_start_refit(
     rows, start = splits.complete_ratings(inputs.ratings), inputs.table("movie_factors")
     folder = resumable.fit_folder(storage.join(output_dir, "fits"), settings, rows, start)
     model = resumable.refit_als(rows, start, settings, folder)
-    vectors = model.vectors().select("kind", "id", "num_ratings", norm("features", settings.rank).alias("vector_norm"))
+    vectors = model.vectors().select("kind", "id", "num_ratings", norm("features", model.rank).alias("vector_norm"))
     return vectors.join(evaluation.error_by_id(rows, model), ["kind", "id"])

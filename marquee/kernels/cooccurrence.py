@@ -65,8 +65,9 @@ def _source_sums(batches: Batches, stripes: int, cosine: bool) -> Iterator[Sourc
     movies = movies.astype(np.min_scalar_type(len(movie_ids)))
     entries_by_movie = np.split(np.argsort(movies, kind="stable"), np.cumsum(audiences)[:-1])
     for source in range(numbers(rows, "stripe")[0], len(movie_ids), stripes):
-        parts = []
-        for own in _chunks(entries_by_movie[source], lengths[users[entries_by_movie[source]]]):
+        entries, parts = entries_by_movie[source], []
+        for own in _chunks(entries, lengths[users[entries]]):
+            # The places of all entries in the rows of the source's users, one row after another.
             sizes = lengths[users[own]]
             ends = np.cumsum(sizes)
             others = np.arange(ends[-1]) + np.repeat(row_ends[users[own]] - ends, sizes)

@@ -36,8 +36,8 @@ INBOX_SCHEMA = "block int, movie_id bigint, num_ratings bigint, features array<d
 class AlsSettings:
     """How to fit. ``reg_param`` is applied times each vector's number of ratings.
 
-    With ``implicit``, a rated pair counts as a preference of 1 with a confidence of 1 plus its mean rating,
-    and every other pair as 0 with confidence 1 (Hu, Koren and Volinsky, 2008).
+    With ``implicit``, a pair with ratings above 0 counts as a preference of 1 with a confidence of 1 plus their
+    mean, and every other pair as 0 with confidence 1 (Hu, Koren and Volinsky, 2008).
     """
 
     rank: int = DEFAULT_RANK
@@ -127,6 +127,8 @@ class RatingMatrix:
 def _weighted_entries(ratings: DataFrame, implicit: bool) -> DataFrame:
     """One entry per pair with its ``weight`` and ``target``, and its ``count`` if that is not the weight."""
     measured = "held_out" in ratings.columns
+    if implicit:
+        ratings = ratings.filter("rating > 0")
     pairs = ratings.groupBy("user_id", "movie_id", *(["held_out"] if measured else [])).agg(
         F.expr("count(*) AS num_rows"),
         F.expr("sum(rating) AS rating_sum"),

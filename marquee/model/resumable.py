@@ -6,10 +6,11 @@ input finds it, and a run on anything else cannot mistake it for its own.
 
 import hashlib
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from marquee.model.factors import FactorModel
+from marquee.model.factors import FactorModel, vector_length
 from marquee.model.matrix import AlsSettings, RatingMatrix
 from marquee.model.training import checkpoints, train_als
 from marquee.operators.splits import complete_ratings
@@ -41,11 +42,13 @@ def refit_als(ratings: DataFrame, start: DataFrame, settings: AlsSettings, folde
     """Fit from the movie vectors ``start`` and the ratings of those movies, and save the model in ``folder``.
 
     Every iteration solves the users and then the movies. Nothing is random, so the result is repeatable.
-    The movie vectors, which are the whole state, are saved every few iterations at full precision.
+    The rank is that of ``start``. The movie vectors, which are the whole state, are saved every few iterations
+    at full precision.
     """
     spark = ratings.sparkSession
     if storage.is_committed(spark, folder):
         return FactorModel.load(spark, folder)
+    settings = replace(settings, rank=vector_length(start) or settings.rank)
     rows = lookup(complete_ratings(ratings), {"movie_id": start.select("movie_id")})
     progress = storage.join(folder, "iterations")
     done = max(map(int, storage.committed_children(spark, progress)), default=0)

@@ -29,8 +29,7 @@ def train_als(train: DataFrame, settings: AlsSettings = AlsSettings(), folder: s
 
     The random start depends on the seed and the ids alone, not on how the rows are partitioned.
     """
-    rows = complete_ratings(train)
-    with RatingMatrix(rows.filter("rating > 0") if settings.implicit else rows, settings) as matrix:
+    with RatingMatrix(complete_ratings(train), settings) as matrix:
         inboxes = last_iteration(matrix, settings)
         model = FactorModel(matrix.user_factors(inboxes, settings), matrix.movie_factors(inboxes))
         return model.in_single_precision().save(folder or new_folder(train.sparkSession, "model"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from marquee.operators.lists import LIST_LENGTH, user_top_recs
 from marquee.plans.ranking import top_rows
 from marquee.plans.totals import share_pct
+from marquee.schemas import PAIR
 
-PAIR = ["user_id", "movie_id"]
 LIKED_RATING = 4
 
 

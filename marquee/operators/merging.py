@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from marquee.operators.quality import BAD_SHAPE, BAD_VALUE
 from marquee.plans.ranking import first_per_group
+from marquee.schemas import PAIR
 from marquee.sources.delimited import BLANK_PATTERN, NUMBER_PATTERNS, USER_FORMAT, line_matches, parse_lines
 
 INSERTED = "inserted"
 UPDATED = "updated"
 KEPT = "kept"
 
-PAIR = ["user_id", "movie_id"]
 PROFILE_FIELDS = ("age", "gender", "occupation", "zip")
 
 
@@ -26,6 +26,13 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return latest.select(*PAIR, "latest.rating", "latest.rated_at")
 
 
+def newer_ratings(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The rows to upsert into a table of :func:`latest_ratings` when more ratings arrive."""
+    standing = stored.selectExpr(*PAIR, "struct(rated_at, rating) AS standing")
+    contest = latest_ratings(arriving).join(standing, PAIR, "left")
+    return contest.filter("standing IS NULL OR struct(rated_at, rating) > standing").drop("standing")
+
+
 def current_ratings(history: DataFrame) -> DataFrame:
     """The :func:`latest_ratings` on the star scale, before any delivery: all with the ``outcome`` kept."""
     return latest_ratings(history.filter("rating BETWEEN 1 AND 5")).withColumn("outcome", F.lit(KEPT))

@@ -29,6 +29,9 @@ ALL = "All"
 
 MAX_STARS = 5
 
+# The key of a cell in the rating matrix, and of an entry in a list.
+PAIR = ["user_id", "movie_id"]
+
 RATINGS = "user_id bigint, movie_id bigint, rating float, rated_at bigint"
 MOVIES = (
     "movie_id bigint, title string, release_date string, video_release string, url string, g_unknown int, "

@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import schemas
 from marquee.functions.aggregates import error_sums, rating_moments
 from marquee.inputs import Inputs
 from marquee.model.evaluation import with_errors
-from marquee.operators.merging import PAIR, latest_ratings
+from marquee.operators.merging import newer_ratings
 from marquee.plans.totals import stack
 from marquee.plans.workspace import output_folder
+from marquee.schemas import PAIR, RATINGS
 from marquee.sources import storage
 from marquee.sources.versioned import KeyedTable
 from marquee.sql_terms import CATALOG, PREDICTED
@@ -41,7 +41,7 @@ LIVE_TABLES = {
         "squared_error_sum double, absolute_error_sum double",
         ["rating_date"],
     ),
-    "latest_ratings": (schemas.RATINGS, PAIR),
+    "latest_ratings": (RATINGS, PAIR),
     "user_stats": ("user_id bigint, num_movies bigint, avg_rating double, last_rated_at bigint", ["user_id"]),
 }
 
@@ -114,19 +114,14 @@ def stream_current_user_stats(
     latest, table = (live_table(spark, output_dir, name) for name in ("latest_ratings", "user_stats"))
 
     def apply_batch(ratings: DataFrame, version: int) -> None:
-        active_users = ratings.select("user_id").distinct()
+        def of_active_users() -> DataFrame:
+            return latest.read().join(ratings.select("user_id").distinct(), "user_id", "left_semi")
+
         if not latest.has_version(version):
-            stored = latest.read().join(active_users, "user_id", "left_semi")
-            stored = stored.selectExpr(*PAIR, "struct(rated_at, rating) AS old")
-            contest = latest_ratings(ratings).join(stored, PAIR, "left")
-            latest.upsert(contest.filter("old IS NULL OR struct(rated_at, rating) > old"), version)
+            latest.upsert(newer_ratings(of_active_users(), ratings), version)
         if not table.has_version(version):
-            stats = latest.read().join(active_users, "user_id", "left_semi").groupBy("user_id").agg(
-                F.count("*").alias("num_movies"),
-                F.avg("rating").alias("avg_rating"),
-                F.max("rated_at").alias("last_rated_at"),
-            )
-            table.upsert(stats, version)
+            figures = ["count(*) AS num_movies", "avg(rating) AS avg_rating", "max(rated_at) AS last_rated_at"]
+            table.upsert(of_active_users().groupBy("user_id").agg(*map(F.expr, figures)), version)
 
     run_stream(table_stream(spark, data_dir, "ratings", pace).dropna(), apply_batch, table.checkpoint, pace)
     return table.read()

@@ -6,14 +6,13 @@ Each job returns its table when the stream ends, and goes on from ``output_dir``
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import schemas
 from marquee.inputs import Inputs
 from marquee.jobs.ingest import quarantine_table
 from marquee.operators import quality
 from marquee.operators.lists import rank_recs
-from marquee.operators.merging import PAIR
 from marquee.plans.totals import stack
 from marquee.plans.workspace import cached, output_folder
+from marquee.schemas import PAIR, RATINGS, TABLES
 from marquee.sources import storage
 from marquee.sources.versioned import KeyedTable, VersionedTable
 from marquee.sql_terms import LIST_RANK, RATING_LINES
@@ -22,12 +21,12 @@ from marquee.streaming.runner import Pace, rating_line_stream, run_stream, table
 
 def ingested_ratings_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     """The table that :func:`stream_rating_ingest` appends to."""
-    return VersionedTable(spark, storage.join(output_dir, "ingested_ratings"), schemas.RATINGS)
+    return VersionedTable(spark, storage.join(output_dir, "ingested_ratings"), RATINGS)
 
 
 def live_lists_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that :func:`stream_unseen_lists` keeps. An entry that was taken off has no ``list_rank``."""
-    schema = f"{schemas.TABLES['stored_recs']}, list_rank int"
+    schema = f"{TABLES['stored_recs']}, list_rank int"
     return KeyedTable(spark, storage.join(output_dir, "live_lists"), schema, PAIR)
 
 

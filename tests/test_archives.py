@@ -67,7 +67,7 @@ def test_unpacking_verifies_the_required_files(spark, request, tmp_path, folder)
 def test_damage_anywhere_in_an_archive_never_fails_the_job_or_alters_a_file(spark, tmp_path):
     ratings = b"1\t2\t3\t4\n" * 9
     whole = zipped([("set/u.data", ratings), ("u.user", b"1||||")])
-    flipped = [whole[:at] + bytes([byte ^ mask]) + whole[at + 1 :] for at, byte in enumerate(whole) for mask in (1, 255)]
+    flipped = [whole[:n] + bytes([byte ^ mask]) + whole[n + 1 :] for n, byte in enumerate(whole) for mask in (1, 255)]
     cut = [whole[:length] for length in range(len(whole))]
     data_dir = write_tables(tmp_path, archives=[(n, "set.zip", content) for n, content in enumerate(cut + flipped)])
     report = archives.unpack_dataset_archives(spark, data_dir).filter("member_name = 'u.data'")

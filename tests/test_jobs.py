@@ -155,6 +155,17 @@ def test_deliveries_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp
     assert quarantined.count() == (report.num_lines - report.num_good - report.num_blank).sum()
 
 
+def test_a_bad_line_is_quarantined_once_as_more_files_arrive(spark, tmp_path):
+    data_dir, output_dir = write_tables(tmp_path / "in", ratings=[]), str(tmp_path / "out")
+    for site in ("b", "a"):
+        (tmp_path / "in" / site).mkdir()
+        # The second line is cut short on purpose.
+        (tmp_path / "in" / site / "u.data").write_text("1\t2\t3\t4\n1\t2\n")
+        merged = ingest.merge_rating_deliveries(spark, data_dir, output_dir)
+    assert rows(merged) == [(1, 2, 3.0, 4, "inserted")]
+    assert ingest.quarantine_table(spark, output_dir, "current_ratings").read().count() == 2
+
+
 def test_applying_profiles_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = ingest.upsert_user_profiles(spark, awkward_dir, str(tmp_path))
     second = ingest.upsert_user_profiles(spark, awkward_dir, str(tmp_path))

@@ -180,6 +180,11 @@ def test_a_warm_start_matches_a_plain_loop(spark, awkward_dir, either_size):
     assert rows(jobs.warm_start_refit(spark, awkward_dir)) == plain_refit(awkward_dir, 15)
 
 
+def test_a_warm_start_keeps_the_rank_of_the_stored_vectors(spark, awkward_dir):
+    refit = jobs.warm_start_refit(spark, awkward_dir, settings=AlsSettings(rank=5, max_iter=1))
+    assert rows(refit) == plain_refit(awkward_dir, 1)
+
+
 def test_a_fit_survives_failing_tasks_and_the_loss_of_its_cache(spark, awkward_dir, monkeypatch):
     def failing_at_first(task):
         def attempt(*arguments, **options):
