@@ -15,7 +15,10 @@ _TRAIN_MEAN = f"(SELECT avg(rating) FROM {SPLIT} WHERE side = 'train')"
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored model's prediction for every rating whose user and movie it knows."""
+    """The stored model's prediction for every rating whose user and movie it knows.
+
+    The real rating stays beside the prediction, for looking into single errors.
+    """
     inputs = Inputs(spark, data_dir)
     return inputs.model.predict(inputs.ratings.select(*RATING_COLUMNS))
 
@@ -25,7 +28,10 @@ SELECT user_id, movie_id, rating, prediction FROM {PREDICTED} WHERE prediction I
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored model's RMSE, MAE and R2 over all ratings that it can score."""
+    """The stored model's RMSE, MAE and R2 over all ratings that it can score.
+
+    ``num_dropped`` counts the ratings that it cannot score. A negative R2 means that the mean would do better.
+    """
     inputs = Inputs(spark, data_dir)
     predictions = inputs.model.predict(complete_ratings(inputs.ratings), keep_cold=True)
     return evaluation.regression_metrics(predictions)
@@ -39,7 +45,10 @@ FROM {PREDICTED} WHERE {_COMPLETE}"""
 
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the stored model errs: by primary genre and by how active the user is."""
+    """Where the stored model errs: by primary genre and by how active the user is.
+
+    A positive ``mean_error`` means that the model predicts too high there.
+    """
     inputs = Inputs(spark, data_dir)
     return evaluation.error_by_segment(inputs.ratings, inputs.model, inputs.catalog)
 
@@ -57,7 +66,10 @@ FROM errors GROUP BY CUBE (genre, band) HAVING count(*) > 0"""
 
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every rating of the split goes, including the test rows that no model could score."""
+    """Where every rating of the split goes, including the test rows that no model could score.
+
+    Test errors leave out cold users and movies. This shows how much of the test set that is.
+    """
     return evaluation.cold_start_report(*train_test_split(Inputs(spark, data_dir).ratings))
 
 
@@ -79,13 +91,19 @@ LEFT JOIN classed USING (status) GROUP BY status"""
 
 
 def baseline_random(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out ratings predicted by a seeded uniform guess: the lowest benchmark."""
+    """The held-out ratings predicted by a seeded uniform guess: the lowest benchmark.
+
+    The guesses are whole stars, and are the same in every run.
+    """
     _, test = train_test_split(Inputs(spark, data_dir).ratings)
     return baselines.baseline_random(test)
 
 
 def baseline_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out ratings predicted by the mean training rating."""
+    """The held-out ratings predicted by the mean training rating.
+
+    No other constant has a lower squared error on the training rows, so a model has to beat this one.
+    """
     return baselines.baseline_global_mean(*train_test_split(Inputs(spark, data_dir).ratings))
 
 
@@ -94,7 +112,10 @@ SELECT user_id, movie_id, rating, {_TRAIN_MEAN} AS prediction FROM {SPLIT} WHERE
 
 
 def baseline_user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out ratings predicted by their user's mean training rating."""
+    """The held-out ratings predicted by their user's mean training rating.
+
+    It captures that some users are more generous than others, and nothing about taste.
+    """
     return baselines.baseline_user_mean(*train_test_split(Inputs(spark, data_dir).ratings))
 
 
@@ -106,20 +127,29 @@ WHERE side = 'test'"""
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
-    """The held-out ratings predicted by a freshly trained model; cold users and movies drop out."""
+    """The held-out ratings predicted by a freshly trained model; cold users and movies drop out.
+
+    The model sees only the training side of the split, and is not kept.
+    """
     train, test = train_test_split(Inputs(spark, data_dir).ratings)
     predictions = training.train_als(train, settings).predict(test)
     return predictions.selectExpr(*RATING_COLUMNS, "float(prediction) AS prediction")
 
 
 def model_comparison(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
-    """A freshly trained model against the three baselines, on the same held-out rows."""
+    """A freshly trained model against the three baselines, on the same held-out rows.
+
+    The deltas are measured from the global mean, so a negative one is an improvement.
+    """
     train, test = train_test_split(Inputs(spark, data_dir).ratings)
     return evaluation.model_comparison(training.train_als(train, settings), train, test)
 
 
 def learning_curve(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
-    """The measured training and test error after every iteration of a fit."""
+    """The measured training and test error after every iteration of a fit.
+
+    Where the test error stops falling, further iterations only cost time.
+    """
     rows = complete_ratings(Inputs(spark, data_dir).ratings).withColumn("held_out", ~in_train())
     return training.learning_curve(rows, settings)
 
@@ -127,6 +157,9 @@ def learning_curve(spark: SparkSession, data_dir: str, settings: AlsSettings = A
 def tune_factor_model(
     spark: SparkSession, data_dir: str, ranks: Sequence[int] = (10, 20), reg_params: Sequence[float] = (0.1, 0.2)
 ) -> DataFrame:
-    """The best rank and regularisation, chosen on a fifth of the training rows; the test rows play no part."""
+    """The best rank and regularisation, chosen on a fifth of the training rows; the test rows play no part.
+
+    There is one row per combination, and ``is_best`` marks the one to train with.
+    """
     train, _ = train_test_split(Inputs(spark, data_dir).ratings)
     return tuning.tune_als(train.withColumn("held_out", ~in_train(TRAIN_FRACTION**2)), ranks, reg_params)

@@ -11,7 +11,10 @@ from marquee.sql_terms import RATING_LINES, USER_LINES
 
 
 def load_rating_files(spark: SparkSession, data_dir: str, strict: bool = False, files: str = "") -> DataFrame:
-    """Tab-separated rating lines as typed rows. A malformed value is null, or with ``strict`` an error."""
+    """Tab-separated rating lines as typed rows. A malformed value is null, or with ``strict`` an error.
+
+    One bad field does not cost the rest of its line, so a delivery can be looked at before it is judged.
+    """
     return delimited.read_ratings(spark, data_dir, strict, files)
 
 
@@ -19,12 +22,18 @@ LOAD_RATING_FILES_SQL = f"SELECT user_id, movie_id, rating FROM {RATING_LINES} W
 
 
 def load_movie_files(spark: SparkSession, data_dir: str, strict: bool = False, files: str = "") -> DataFrame:
-    """Pipe-separated Latin-1 catalogue lines in their 24 raw columns."""
+    """Pipe-separated Latin-1 catalogue lines in their 24 raw columns.
+
+    The result has the shape of the ``movies`` table, except that an id may be null or come twice.
+    """
     return delimited.read_movies(spark, data_dir, strict, files)
 
 
 def load_user_files(spark: SparkSession, data_dir: str, strict: bool = False, files: str = "") -> DataFrame:
-    """Pipe-separated profile lines as typed rows, with postal codes as text."""
+    """Pipe-separated profile lines as typed rows, with postal codes as text.
+
+    Nothing is cleaned here: a stray header is a row without an id, and implausible ages stay.
+    """
     return delimited.read_users(spark, data_dir, strict, files)
 
 

@@ -13,7 +13,10 @@ from marquee.sql_terms import CATALOG, CO_RECOMMENDED, LIST_RANK, SPLIT
 def sample_user_recommendations(
     spark: SparkSession, data_dir: str, user_ids: Sequence[int] = SAMPLE_USERS
 ) -> DataFrame:
-    """The stored lists of chosen users, in the short form used for spot checks."""
+    """The stored lists of chosen users, in the short form used for spot checks.
+
+    Looking at the same few users after every run is a quick way to see that the lists make sense.
+    """
     inputs = Inputs(spark, data_dir)
     return lists.spot_check_lists(inputs.stored_recs, inputs.catalog, user_ids)
 
@@ -28,7 +31,10 @@ WHERE user_id IN (1, 42, 100, 250, 500)"""
 
 
 def user_top_recs(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, genres: Sequence[str] = ()) -> DataFrame:
-    """Every user's best stored entries with title and genres, optionally only those of some primary genres."""
+    """Every user's best stored entries with title and genres, optionally only those of some primary genres.
+
+    The filter can only thin out what is stored. ``recommend_unseen`` fills filtered lists from the model.
+    """
     inputs = Inputs(spark, data_dir)
     return lists.user_top_recs(lists.enrich_recs(inputs.stored_recs, inputs.catalog), genres=genres, n=n)
 
@@ -40,7 +46,10 @@ QUALIFY list_rank <= 10"""
 
 
 def recommendation_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The primary genres in every user's top ten."""
+    """The primary genres in every user's top ten.
+
+    It shows whose list is varied and whose is all of one kind. Withdrawn movies do not count.
+    """
     return list_quality.rec_genre_mix(user_top_recs(spark, data_dir))
 
 
@@ -49,7 +58,10 @@ SELECT user_id, primary_genre, count(*) AS num_movies FROM ({USER_TOP_RECS_SQL})
 
 
 def co_recommended_movies(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """For every movie, the movies that are most often recommended to the same users."""
+    """For every movie, the movies that are most often recommended to the same users.
+
+    This relates movies without needing a model. ``co_count`` out of ``audience`` lists hold both.
+    """
     inputs = Inputs(spark, data_dir)
     return cooccurrence.co_recommended(inputs.stored_recs, inputs.catalog, k)
 
@@ -58,7 +70,10 @@ CO_RECOMMENDED_MOVIES_SQL = f"SELECT * FROM {CO_RECOMMENDED} WHERE list_rank <=
 
 
 def genre_coverage(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
-    """How often the most recommended genres are recommended, beside how often they are rated."""
+    """How often the most recommended genres are recommended, beside how often they are rated.
+
+    A wide gap between the two shows a genre that the lists push, or one that they neglect.
+    """
     inputs = Inputs(spark, data_dir)
     genres = rating_stats.genre_stats(rating_stats.movie_totals(inputs.ratings), inputs.catalog)
     return list_quality.genre_coverage(inputs.stored_recs, inputs.catalog, genres, k)
@@ -73,7 +88,10 @@ QUALIFY list_rank <= 12"""
 
 
 def movie_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie's share of the recommendations against its share of the ratings: the popularity bias."""
+    """Every movie's share of the recommendations against its share of the ratings: the popularity bias.
+
+    An ``exposure_ratio`` above 1 means that a movie is recommended beyond its audience, and 0 that it never is.
+    """
     inputs = Inputs(spark, data_dir)
     totals = rating_stats.movie_totals(inputs.ratings)
     return list_quality.movie_exposure(inputs.stored_recs, inputs.catalog, totals)
@@ -90,7 +108,10 @@ FROM (SELECT *, 100 * rec_count / nullif(sum(rec_count) OVER (), 0) AS rec_pct,
 
 
 def already_rated_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each stored list is spent on movies that its user has already rated."""
+    """How much of each stored list is spent on movies that its user has already rated.
+
+    ``best_unseen_movie_id`` is what the list could lead with instead; it is null if nothing in it is new.
+    """
     inputs = Inputs(spark, data_dir)
     return list_quality.already_rated(inputs.stored_recs, inputs.ratings)
 
@@ -104,7 +125,10 @@ GROUP BY user_id"""
 
 
 def ranking_quality(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
-    """How well the stored lists find the movies that users liked in the held-out ratings."""
+    """How well the stored lists find the movies that users liked in the held-out ratings.
+
+    Rating errors say little about the top of a list, and these measures do. Four stars or more count as liked.
+    """
     inputs = Inputs(spark, data_dir)
     _, test = splits.train_test_split(inputs.ratings)
     return list_quality.ranking_quality(inputs.stored_recs, test, k)

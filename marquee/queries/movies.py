@@ -8,7 +8,10 @@ from marquee.sql_terms import CATALOG
 
 
 def movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie with its genres, primary genre and release year."""
+    """Every movie with its genres, primary genre and release year.
+
+    The year is text, taken from the release date and never from the title.
+    """
     return Inputs(spark, data_dir).catalog
 
 
@@ -16,7 +19,10 @@ MOVIE_CATALOG_SQL = f"SELECT * FROM {CATALOG}"
 
 
 def title_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted list of titles that the search box offers, each resolved to one movie."""
+    """The sorted list of titles that the search box offers, each resolved to one movie.
+
+    Where ``num_movies`` is above 1, a search can reach only the movie with the lowest id.
+    """
     return catalog.title_index(Inputs(spark, data_dir).catalog)
 
 
@@ -27,7 +33,10 @@ FROM movies WHERE title IS NOT NULL GROUP BY title"""
 
 
 def catalog_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the catalogue divides among the primary genres."""
+    """How the catalogue divides among the primary genres.
+
+    Each movie counts once, rated or not. Set beside ``genre_stats``, it shows supply against demand.
+    """
     return catalog.catalog_by_genre(Inputs(spark, data_dir).catalog)
 
 
@@ -37,7 +46,10 @@ FROM {CATALOG} GROUP BY primary_genre"""
 
 
 def ratings_with_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating of a catalogued movie, with the movie's title, genres and year."""
+    """Every rating of a catalogued movie, with the movie's title, genres and year.
+
+    This is the wide table for ad-hoc analysis. Ratings of withdrawn or unknown movies are left out.
+    """
     inputs = Inputs(spark, data_dir)
     return catalog.ratings_with_movies(inputs.ratings, inputs.catalog)
 
@@ -48,7 +60,10 @@ FROM ratings JOIN {CATALOG} USING (movie_id)"""
 
 
 def movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count, mean and spread of every movie's ratings."""
+    """The count, mean and spread of every movie's ratings.
+
+    The spread tells divisive movies from middling ones. It is null until a movie has two ratings.
+    """
     return rating_stats.movie_stats(Inputs(spark, data_dir).ratings)
 
 
@@ -58,7 +73,10 @@ FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id"""
 
 
 def top_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The most-rated catalogued movies, with their rating statistics."""
+    """The most-rated catalogued movies, with their rating statistics.
+
+    They are ranked by how often they are rated, not by how well.
+    """
     inputs = Inputs(spark, data_dir)
     return rating_stats.top_movies(rating_stats.movie_totals(inputs.ratings), inputs.catalog, k)
 
@@ -71,7 +89,10 @@ QUALIFY list_rank <= 10"""
 
 
 def top_movies_per_genre(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The most-rated movies of every genre, counting a movie under all of its genres."""
+    """The most-rated movies of every genre, counting a movie under all of its genres.
+
+    A genre late in the order of the flags is seldom primary, so this is where its movies show up.
+    """
     inputs = Inputs(spark, data_dir)
     return rating_stats.top_movies_per_genre(rating_stats.movie_totals(inputs.ratings), inputs.catalog, k)
 
@@ -86,7 +107,10 @@ QUALIFY list_rank <= 10"""
 
 
 def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume and mean rating of every primary genre, ranked by volume."""
+    """The volume and mean rating of every primary genre, ranked by volume.
+
+    ``num_movies`` is the dashboard's name for the number of rating rows; ``distinct_movies`` counts movies.
+    """
     inputs = Inputs(spark, data_dir)
     return rating_stats.genre_stats(rating_stats.movie_totals(inputs.ratings), inputs.catalog)
 
@@ -108,7 +132,10 @@ SELECT list_rank, primary_genre, total_ratings, avg_rating FROM ({GENRE_STATS_SQ
 
 
 def genre_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The choices of the genre filter: the primary genres that occur in the ratings, alphabetically."""
+    """The choices of the genre filter: the primary genres that occur in the ratings, alphabetically.
+
+    A genre that nobody has rated is not offered.
+    """
     return rating_stats.genre_options(genre_stats(spark, data_dir))
 
 
@@ -117,6 +144,9 @@ SELECT primary_genre, row_number() OVER (ORDER BY primary_genre)::INT AS list_ra
 
 
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different users rated each primary genre, and how many rated any."""
+    """About how many different users rated each primary genre, and how many rated any.
+
+    Sketches spare the shuffle of every user id, at a standard error below 1%. ``num_ratings`` is exact.
+    """
     inputs = Inputs(spark, data_dir)
     return activity.approx_genre_audience(inputs.ratings, inputs.catalog)

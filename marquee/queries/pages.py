@@ -11,7 +11,10 @@ _REQUEST_RANK = "row_number() OVER (PARTITION BY request_id ORDER BY predicted_r
 
 
 def serve_recommendation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommendations page for every request, from the stored lists."""
+    """The recommendations page for every request, from the stored lists.
+
+    A retried request is answered once. A narrow genre filter can leave fewer movies than were asked for.
+    """
     inputs = Inputs(spark, data_dir)
     return serving.answer_from_lists(inputs.page_requests, inputs.stored_recs, inputs.catalog)
 
@@ -26,7 +29,10 @@ QUALIFY list_rank <= top_n"""
 
 
 def recommend_unseen_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommendations page for every request, straight from the model, so that filtered lists are full."""
+    """The recommendations page for every request, straight from the model, so that filtered lists are full.
+
+    Movies that the user has rated are left out. A user without a vector gets no answer.
+    """
     inputs = Inputs(spark, data_dir)
     return recommend.answer_from_model(inputs.page_requests, inputs.model, inputs.ratings, inputs.catalog)
 
@@ -42,13 +48,19 @@ QUALIFY list_rank <= top_n"""
 
 
 def request_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile card that is shown with every request for recommendations."""
+    """The profile card that is shown with every request for recommendations.
+
+    A request for an account without a profile has no card.
+    """
     inputs = Inputs(spark, data_dir)
     return serving.request_profiles(inputs.page_requests, inputs.users)
 
 
 def resolve_requested_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movie that the title of every request for similar movies stands for."""
+    """The movie that the title of every request for similar movies stands for.
+
+    Titles must match exactly. Where several movies share one, the lowest id is meant.
+    """
     inputs = Inputs(spark, data_dir)
     return serving.similar_movie_requests(inputs.page_requests, inputs.catalog)
 
@@ -59,7 +71,10 @@ FROM page_requests JOIN movies USING (title) WHERE page = 'similar' GROUP BY req
 
 
 def serve_similar_movie_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The similar-movies page for every request: what is most often recommended with the title."""
+    """The similar-movies page for every request: what is most often recommended with the title.
+
+    ``similarity_pct`` is the share of the title's audience that was also recommended the other movie.
+    """
     inputs = Inputs(spark, data_dir)
     return serving.answer_similar(inputs.page_requests, inputs.stored_recs, inputs.catalog)
 

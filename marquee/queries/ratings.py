@@ -10,7 +10,10 @@ from marquee.sql_terms import SPLIT
 
 
 def dataset_summary(spark: SparkSession, data_dir: str, rank: int = DEFAULT_RANK) -> DataFrame:
-    """The size and density of the rating matrix, and the size of a factor model over it."""
+    """The size and density of the rating matrix, and the size of a factor model over it.
+
+    Density is measured against all profiles times all catalogued movies, whether or not they have ratings.
+    """
     inputs = Inputs(spark, data_dir)
     summary = rating_stats.dataset_summary(inputs.ratings, inputs.table("movies"), inputs.users)
     return rating_stats.model_shape(summary, rank)
@@ -25,7 +28,10 @@ FROM (SELECT (SELECT count(*) FROM ratings) AS num_ratings, (SELECT count(*) FRO
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and share of ratings at each star value."""
+    """The number and share of ratings at each star value.
+
+    Half stars, values off the scale and missing ratings each get a row, so that they are noticed.
+    """
     distribution = rating_stats.rating_distribution(Inputs(spark, data_dir).ratings)
     return rating_stats.rating_share(distribution).orderBy("rating")
 
@@ -36,7 +42,10 @@ FROM ratings GROUP BY rating"""
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures of the ratings: their number, mean and most common value."""
+    """The headline figures of the ratings: their number, mean and most common value.
+
+    Rows without a rating do not count.
+    """
     return rating_stats.rating_summary(rating_stats.rating_distribution(Inputs(spark, data_dir).ratings))
 
 
@@ -48,7 +57,10 @@ FROM ratings"""
 
 
 def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of missing values, odd ratings, repeats and unmatched ids, to look at before training."""
+    """Counts of missing values, odd ratings, repeats and unmatched ids, to look at before training.
+
+    The checks overlap: one bad row can raise several of the counts.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.audit_ratings(inputs.ratings, inputs.table("movies"), inputs.users)
 
@@ -71,7 +83,10 @@ UNION ALL SELECT 'unrated_movie', count(*) FROM movies ANTI JOIN ratings USING (
 
 
 def train_test_split(spark: SparkSession, data_dir: str, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Every complete rating with its side of the split, which is the same on any cluster."""
+    """Every complete rating with its side of the split, which is the same on any cluster.
+
+    Use it to hand other tools exactly the rows that the models here are trained and tested on.
+    """
     return splits.with_side(Inputs(spark, data_dir).ratings, train_fraction)
 
 
@@ -90,7 +105,10 @@ FROM (VALUES ('train'), ('test')) AS sides (side) LEFT JOIN {SPLIT} USING (side)
 
 
 def stratified_split(spark: SparkSession, data_dir: str, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Each user's ratings split by themselves, so that every user has training rows."""
+    """Each user's ratings split by themselves, so that every user has training rows.
+
+    With the plain split, a user with few ratings may have all of them held out. Here none is cold.
+    """
     return splits.stratified_split(Inputs(spark, data_dir).ratings, train_fraction=train_fraction)
 
 

@@ -19,7 +19,10 @@ row_number() OVER (PARTITION BY source_movie_id ORDER BY similarity_score DESC,
 def recommend_unseen(
     spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, genres: Sequence[str] = ()
 ) -> DataFrame:
-    """Every user's best catalogued movies that they have not rated, from the stored model."""
+    """Every user's best catalogued movies that they have not rated, from the stored model.
+
+    Rated movies are ruled out before the list is cut, so heavy raters get full lists too.
+    """
     inputs = Inputs(spark, data_dir)
     return recommend.recommend_unseen(inputs.model, inputs.ratings, inputs.catalog, n, genres)
 
@@ -31,12 +34,18 @@ QUALIFY list_rank <= 10"""
 
 
 def approx_recommendations(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
-    """Nearly every user's best movies, scoring only a shortlist of the catalogue."""
+    """Nearly every user's best movies, scoring only a shortlist of the catalogue.
+
+    Use it where scoring every movie for every user costs too much. About 96% of the entries are the exact ones.
+    """
     return approximate.approx_recommendations(Inputs(spark, data_dir).model, n)
 
 
 def cold_start_recommendations(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
-    """For users whom the stored model does not know, the most-rated movies that they have not rated."""
+    """For users whom the stored model does not know, the most-rated movies that they have not rated.
+
+    Popularity is the fallback until a user gets a vector, for example from ``fold_in_new_users``.
+    """
     inputs = Inputs(spark, data_dir)
     newcomers = inputs.users.join(inputs.model.user_factors, "user_id", "left_anti")
     totals = rating_stats.movie_totals(inputs.ratings)
@@ -58,7 +67,11 @@ QUALIFY list_rank <= 10"""
 def implicit_feedback_recommendations(
     spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, settings: AlsSettings = AlsSettings()
 ) -> DataFrame:
-    """The unseen movies that each user is most likely to watch, from an implicit-feedback fit."""
+    """The unseen movies that each user is most likely to watch, from an implicit-feedback fit.
+
+    The fit learns from what was rated at all, on the training side of the split. ``score`` orders movies and is not
+    a number of stars.
+    """
     train, _ = splits.train_test_split(Inputs(spark, data_dir).ratings.filter("rating > 0"))
     model = training.train_als(train, replace(settings, implicit=True))
     lists = recommend.recommend_for_users(model, n, seen=train, single_precision=True)
@@ -66,7 +79,10 @@ def implicit_feedback_recommendations(
 
 
 def fold_in_new_users(spark: SparkSession, data_dir: str, reg_param: float = AlsSettings.reg_param) -> DataFrame:
-    """A vector for every user whom the stored model does not know, without retraining; a row per component."""
+    """A vector for every user whom the stored model does not know, without retraining; a row per component.
+
+    The movie vectors stay as they are, so the new vectors can be served beside the stored ones at once.
+    """
     inputs = Inputs(spark, data_dir)
     vectors = training.fold_in_users(inputs.ratings, inputs.model, reg_param)
     components = vectors.selectExpr("*", "posexplode(features) AS (place, weight)")
@@ -74,7 +90,10 @@ def fold_in_new_users(spark: SparkSession, data_dir: str, reg_param: float = Als
 
 
 def movie_audiences(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
-    """For every catalogued movie, the users whom the stored model expects to like it most."""
+    """For every catalogued movie, the users whom the stored model expects to like it most.
+
+    This answers whom to tell about a movie. Users who have already rated it are not excluded.
+    """
     inputs = Inputs(spark, data_dir)
     return recommend.recommend_for_items(inputs.model, inputs.catalog, n)
 
@@ -88,7 +107,10 @@ QUALIFY list_rank <= 10"""
 
 
 def similar_movies_by_factors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Every movie's nearest movies by the cosine of their stored vectors."""
+    """Every movie's nearest movies by the cosine of their stored vectors.
+
+    It also finds neighbours for movies that share no rater. A movie with a zero vector has none.
+    """
     return recommend.similar_items(Inputs(spark, data_dir).table("movie_factors"), k)
 
 
@@ -104,7 +126,10 @@ QUALIFY list_rank <= 10"""
 
 
 def similar_movies_by_ratings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Every movie's nearest movies by the cosine of their ratings: item-to-item collaborative filtering."""
+    """Every movie's nearest movies by the cosine of their ratings: item-to-item collaborative filtering.
+
+    It needs no model. A high score with few ``co_raters`` is weak evidence.
+    """
     return cooccurrence.similar_by_ratings(Inputs(spark, data_dir).ratings, k)
 
 
@@ -122,10 +147,16 @@ QUALIFY list_rank <= 10"""
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Users of similar taste for every user, without comparing all pairs."""
+    """Users of similar taste for every user, without comparing all pairs.
+
+    About 90% of the neighbours are among the truly nearest, and every score is the exact cosine.
+    """
     return approximate.approx_similar_users(Inputs(spark, data_dir).table("user_factors"), k)
 
 
 def taste_segments(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
-    """The users of the stored model, grouped into segments of similar taste."""
+    """The users of the stored model, grouped into segments of similar taste.
+
+    Segment numbers have no meaning of their own. A small ``distance`` marks a typical member.
+    """
     return segments.taste_segments(Inputs(spark, data_dir).table("user_factors"), k)

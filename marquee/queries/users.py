@@ -8,7 +8,10 @@ from marquee.sql_terms import AGE_BANDS, CATALOG, histogram
 
 
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many ratings each user gave, and their mean."""
+    """How many ratings each user gave, and their mean.
+
+    Accounts without a profile are included, and profiles without a rating row are not.
+    """
     return activity.user_stats(Inputs(spark, data_dir).ratings)
 
 
@@ -18,7 +21,10 @@ FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id"""
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least, greatest, mean and exact median number of ratings per user."""
+    """The least, greatest, mean and exact median number of ratings per user.
+
+    A mean far above the median points to shared or automated accounts.
+    """
     return activity.user_activity_summary(user_stats(spark, data_dir))
 
 
@@ -29,7 +35,10 @@ FROM ({USER_STATS_SQL})"""
 
 
 def activity_histogram(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
-    """An equal-width histogram of the number of ratings per user."""
+    """An equal-width histogram of the number of ratings per user.
+
+    Outliers are kept, so one shared account can push everybody else into the first bin.
+    """
     return activity.activity_histogram(user_stats(spark, data_dir), bins)
 
 
@@ -37,12 +46,18 @@ ACTIVITY_HISTOGRAM_SQL = "SELECT * FROM " + histogram(f"SELECT num_ratings AS v
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the ratings per user and per movie, which show the long tails."""
+    """Estimated quantiles of the ratings per user and per movie, which show the long tails.
+
+    Each estimate is a real count, and lies within a ten-thousandth of the population of the true place.
+    """
     return activity.approx_activity_quantiles(Inputs(spark, data_dir).ratings)
 
 
 def age_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
-    """An equal-width histogram of the users' ages, with the mean age."""
+    """An equal-width histogram of the users' ages, with the mean age.
+
+    Implausible ages are included and stretch the range.
+    """
     return demographics.age_histogram(Inputs(spark, data_dir).users, bins)
 
 
@@ -52,7 +67,11 @@ FROM {histogram("SELECT age AS v FROM users WHERE age IS NOT NULL", 20)}"""
 
 
 def age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users in each of the dashboard's six age bands."""
+    """The users in each of the dashboard's six age bands.
+
+    ``num_users`` follows the dashboard, which counts an age on an edge in the band below. ``num_users_by_label``
+    follows the labels.
+    """
     return demographics.age_groups(Inputs(spark, data_dir).users)
 
 
@@ -64,7 +83,10 @@ FROM {AGE_BANDS}"""
 
 
 def gender_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and share of users with each gender code."""
+    """The number and share of users with each gender code.
+
+    ``M`` and ``F`` are spelled out in ``label``; any other code is shown as it was entered.
+    """
     return demographics.gender_split(Inputs(spark, data_dir).users)
 
 
@@ -75,7 +97,10 @@ FROM users WHERE gender IS NOT NULL GROUP BY gender"""
 
 
 def top_occupations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The most common occupations among the users."""
+    """The most common occupations among the users.
+
+    Spellings are not merged: ``Clerk`` and ``clerk`` count apart.
+    """
     return demographics.top_occupations(Inputs(spark, data_dir).users, k)
 
 
@@ -87,7 +112,10 @@ QUALIFY list_rank <= 10"""
 
 
 def genre_taste_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each gender and age group rates each primary genre."""
+    """How each gender and age group rates each primary genre.
+
+    A group likes a genre more than users at large if its ``avg_rating`` is above ``genre_avg_rating``.
+    """
     inputs = Inputs(spark, data_dir)
     return demographics.genre_taste_by_demographic(inputs.ratings, inputs.users, inputs.catalog)
 

@@ -4,7 +4,6 @@ Each job returns its table when the stream ends, and goes on from ``output_dir``
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.inputs import Inputs
 from marquee.jobs.ingest import quarantine_table
@@ -18,6 +17,9 @@ from marquee.sources.versioned import KeyedTable, VersionedTable
 from marquee.sql_terms import LIST_RANK, RATING_LINES
 from marquee.streaming.runner import Pace, rating_line_stream, run_stream, table_stream
 
+SECONDS_PER_WEEK = 7 * 86_400
+MAX_FILTERED_WEEKS = 100
+
 
 def ingested_ratings_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     """The table that :func:`stream_rating_ingest` appends to."""
@@ -36,7 +38,7 @@ def stream_rating_ingest(
     """Append arriving rating lines to a typed table, without resent rows; quarantine the bad lines.
 
     A row may be resent at any later time, so the table itself is the memory of what has been seen. A resent
-    row has the same ``rated_at``, so only the stretch of time that a batch covers is read back.
+    row has the same ``rated_at``, so only the weeks that occur in a batch are read back.
     """
     output_dir = output_folder(spark, output_dir, "stream")
     table = ingested_ratings_table(spark, output_dir)
@@ -49,9 +51,7 @@ def stream_rating_ingest(
             return
         fresh = quality.accepted_ratings(lines).distinct()
         if table.last_version() is not None:
-            earliest, latest = fresh.agg(F.min("rated_at"), F.max("rated_at")).first()
-            stored = table.read().filter(F.col("rated_at").between(earliest, latest))
-            fresh = fresh.join(stored, stored.columns, "left_anti")
+            fresh = fresh.join(_of_the_same_weeks(table.read(), fresh), fresh.columns, "left_anti")
         table.append(fresh.sortWithinPartitions("rated_at"), version)
 
     run_stream(rating_line_stream(spark, data_dir, pace), ingest, table.checkpoint, pace)
@@ -81,6 +81,15 @@ def stream_unseen_lists(
     return table.read().filter("list_rank IS NOT NULL")
 
 
+def _of_the_same_weeks(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Narrow ``stored`` with ranges by which Parquet can skip files, unless ``batch`` is all over the calendar."""
+    weeks = batch.selectExpr(f"rated_at - pmod(rated_at, {SECONDS_PER_WEEK})").distinct().take(MAX_FILTERED_WEEKS + 1)
+    if len(weeks) > MAX_FILTERED_WEEKS:
+        return stored
+    ranges = [f"rated_at >= {start} AND rated_at < {start + SECONDS_PER_WEEK}" for (start,) in weeks]
+    return stored.filter(" OR ".join(ranges) or "false")
+
+
 STREAM_RATING_INGEST_SQL = f"""
 SELECT DISTINCT user_id, movie_id, rating, rated_at FROM {RATING_LINES} WHERE line_class = 'good'"""
 

@@ -1,8 +1,10 @@
 """Every query that has a statement in SQL must return exactly what DuckDB computes from that."""
 
+import re
 import sys
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import nullcontext
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +20,9 @@ STATEMENTS = {
 }
 WITHOUT_STATEMENT = sorted(QUERIES.keys() - STATEMENTS.keys())
 
+MANUAL = Path(__file__).parents[1] / "docs" / "commands.md"
+DOCUMENTED_COLUMNS = dict(re.findall(r"^### (\w+)$.*?^Columns: `(.*?)`$", MANUAL.read_text("utf-8"), re.M | re.S))
+
 # The folder of each kind of input, and whether the size limits are lowered for it.
 INPUTS = {
     "sample tables": ("small_dir", False),
@@ -27,6 +32,12 @@ INPUTS = {
 }
 
 
+def run_as_documented(spark, name: str, data_dir: str):
+    result = QUERIES[name](spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == " ".join(DOCUMENTED_COLUMNS[name].split())
+    return result
+
+
 def run_selected(request: pytest.FixtureRequest, names, action) -> dict[str, Future]:
     """Run ``action`` for those ``names`` that pytest has selected. Small queries mostly wait, so several at once."""
     selected = {item.callspec.params.get("query") for item in request.session.items if hasattr(item, "callspec")}
@@ -40,7 +51,7 @@ def comparisons(spark, request):
     data_dir = request.getfixturevalue(folder)
 
     def compare(name):
-        result = QUERIES[name](spark, data_dir)
+        result = run_as_documented(spark, name, data_dir)
         assert_same_table(result, run_sql(STATEMENTS[name], data_dir))
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
@@ -51,7 +62,7 @@ def comparisons(spark, request):
 
 @pytest.fixture(scope="module")
 def sizes_without_input(spark, request, empty_dir):
-    return run_selected(request, WITHOUT_STATEMENT, lambda name: QUERIES[name](spark, empty_dir).count())
+    return run_selected(request, WITHOUT_STATEMENT, lambda name: run_as_documented(spark, name, empty_dir).count())
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
