@@ -15,6 +15,7 @@ from marquee.operators.matching import top_matches, top_matches_among_many
 from marquee.operators.serving import MAX_TOP_N, recommendation_requests
 from marquee.plans.joins import lookup
 from marquee.plans.ranking import number_rows
+from marquee.plans.sizing import fits_broadcast
 from marquee.plans.workspace import materialize
 
 
@@ -57,8 +58,12 @@ def answer_from_model(
 ) -> DataFrame:
     """Answer requests for recommendations with unseen movies, applying the genre filter before the cut.
 
-    Each distinct pair of user and filter is scored once, however often it is asked for.
+    Each distinct pair of user and filter is scored once, however often it is asked for. If there are few
+    requests, the ratings of all other users are dropped at the scan.
     """
+    askers = page_requests.select("user_id")
+    if fits_broadcast(askers):
+        ratings = ratings.join(F.broadcast(askers), "user_id", "left_semi")
     requests = recommendation_requests(page_requests)
     asks = requests.select("user_id", "mask").distinct()
     movies = with_movies(model.movie_factors, catalog, "primary_genre")

@@ -14,7 +14,13 @@ from tests.limits import lowered_limits
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.log.level": "OFF"}
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny queries never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.log.level": "OFF",
+    }
     # As on a cluster, a task that fails is tried again.
     return get_session("local[*,2]", conf)
 

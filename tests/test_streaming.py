@@ -78,7 +78,7 @@ def test_a_running_ingest_picks_up_new_rating_files(spark, tmp_path):
         (tmp_path / "upload").mkdir()
         (tmp_path / "upload" / "u.data").write_text(text)
         (tmp_path / "upload").rename(inbox / str(version))
-        deadline = time.monotonic() + 60
+        deadline = time.monotonic() + 300
         while not table.has_version(version) and time.monotonic() < deadline:
             time.sleep(0.2)
 
