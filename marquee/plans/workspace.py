@@ -61,7 +61,40 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression="zstd")
     file_system, made_here = storage.resolve(spark, folder)
     file_system.deleteOnExit(made_here)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+class Scratch:
+    """Intermediate tables that are removed when the ``with`` block that made them ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        file_system, made_here = storage.resolve(self._spark, self._folder)
+        file_system.delete(made_here, True)
+
+    def new_path(self) -> str:
+        """An unused path that goes with the rest."""
+        return storage.join(self._folder, uuid.uuid4().hex)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for a table that nothing reads after the block."""
+        path = self.new_path()
+        frame.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the executors' disks of finished shuffles now.
+
+    Spark removes a shuffle's files when its plan is garbage-collected, which may otherwise take half an hour.
+    """
+    spark._jvm.System.gc()
