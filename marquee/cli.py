@@ -7,6 +7,7 @@ import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -19,14 +20,15 @@ from marquee.streaming import statistics, tables
 
 QUERY_MODULES = (deliveries, ratings, movies, users, lists, pages, recommendations, accuracy)
 JOB_MODULES = (recommender, archives, ingest, training, served_lists, dashboard, statistics, tables)
+MODULES = (*JOB_MODULES, *QUERY_MODULES)
 FOLDER_PARAMETERS = ("spark", "data_dir", "output_dir")
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that takes a session and an input folder, by name."""
+def commands(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of ``modules`` that takes a session and an input folder, by name."""
     return {
         name: function
-        for module in (*JOB_MODULES, *QUERY_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -34,11 +36,11 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES, program: str = "marquee") -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="marquee", description="Movie rating analytics and recommendations.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one query or job on a folder of tables.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function).replace("``", "")
         command = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="the folder of input tables or delivered files")
@@ -55,14 +57,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES, program: str = "marquee") -> int:
     """Run one subcommand and return the exit status."""
-    args = build_parser().parse_args(argv)
+    args = build_parser(modules, program).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("marquee").setLevel(logging.INFO)
     try:
-        _run(commands()[args.command], args)
-    except (FileNotFoundError, PySparkException, ValueError) as error:
+        _run(commands(modules)[args.command], args)
+    except (FileExistsError, FileNotFoundError, PySparkException, ValueError) as error:
         print(f"marquee: {error}", file=sys.stderr)
         return 1
     return 0
