@@ -32,6 +32,8 @@ def encode_by_chunks(
     """
     data, text_bounds = flat(texts)
     is_cut = np.append(_is_safe_cut(data), True)
+    # What follows a text's last byte belongs to another text.
+    is_cut[text_bounds[1:] - 1] = False
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     chunks = binary_column(data, cuts).dictionary_encode()
