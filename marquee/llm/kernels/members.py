@@ -78,7 +78,7 @@ def _normalise(source: str, target: str, level: int) -> dict:
         store.open_output_stream(draft + INDEX_SUFFIX, buffer_size=CHUNK_BYTES) as index,
     ):
         try:
-            for fields, member in _members(io.BufferedReader(gzip.GzipFile(fileobj=compressed), CHUNK_BYTES), level):
+            for fields, member in _members(gzip.GzipFile(fileobj=compressed), level):
                 entry = {"file": name, "offset": archive.tell(), "length": archive.write(member)}
                 labels = {label: fields.get(f"warc-{label}") for label in ("type", "record-id", "target-uri")}
                 index.write(json.dumps(entry | labels).encode() + b"\n")
