@@ -21,6 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="marquee-")
+        file_system, made_here = storage.resolve(spark, folder)
+        file_system.deleteOnExit(made_here)
+        log.info("spark.checkpoint.dir is not set; using %s until the application ends", folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
