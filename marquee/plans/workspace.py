@@ -4,14 +4,17 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources import storage
 
 log = logging.getLogger(__name__)
 
+LISTENER_WAIT_MS = 5000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
@@ -99,5 +102,8 @@ def release_shuffles(spark: SparkSession) -> None:
     """Free the executors' disks of finished shuffles now.
 
     Spark removes a shuffle's files when its plan is garbage-collected, which may otherwise take half an hour.
+    The listeners hold on to a plan until they have heard of its end.
     """
+    with suppress(Py4JJavaError):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(LISTENER_WAIT_MS)
     spark._jvm.System.gc()
