@@ -102,8 +102,11 @@ def release_shuffles(spark: SparkSession) -> None:
     """Free the executors' disks of finished shuffles now.
 
     Spark removes a shuffle's files when its plan is garbage-collected, which may otherwise take half an hour.
-    The listeners hold on to a plan until they have heard of its end.
+    The listeners hold on to a plan until they have heard of its end, and after that a finalizer does.
     """
     with suppress(Py4JJavaError):
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(LISTENER_WAIT_MS)
-    spark._jvm.System.gc()
+    system = spark._jvm.System
+    system.gc()
+    system.runFinalization()
+    system.gc()
