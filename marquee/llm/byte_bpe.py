@@ -55,3 +55,14 @@ class BytePairCodec:
             return vocabulary.decode(lists)
 
         return decode(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """The ``ids`` of a text and the bytes ``decoded`` from them, in one Python worker instead of two."""
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = vocabulary.encode(texts)
+            return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+        return round_trip.asNondeterministic()(text_or_empty(text))

@@ -136,12 +136,12 @@ def language_model_scores(spark: SparkSession, data_dir: str, depth: int = langu
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
     """Encode every document by byte-level BPE and decode it again; report the digests of both results."""
     codec = BytePairCodec(vocabulary_path(RANKS_FILE, tokenizer_dir))
-    encoded = read_corpus_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return docs.select("doc_id", codec.round_trip("text").alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
