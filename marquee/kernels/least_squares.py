@@ -7,42 +7,59 @@ vector of the other side. With explicit feedback the background is 0.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from marquee.kernels.arrays import Batches, array_column, matrix, numbers, pack, sum_by_id, unpack
-from marquee.kernels.rating_blocks import Side, chunks, open_block
+from marquee.kernels.rating_blocks import Side, chunks, open_block, subsets
 
 # Movie vectors addressed to this block are the record: one row for every movie.
 RECORD_BLOCK = -1
+# What an entry's rater, weight and target take in a shuffle.
+ENTRY_BYTES = 10
+# A slice adds up the equations that it has opened once they hold this many numbers.
+MERGE_NUMBERS = 8_000_000
 
 
-def start_equations(block: pa.Table, *, rank: int, seed: int, implicit: bool, slices: int) -> pa.Table:
+class Sharing(NamedTuple):
+    """What blocks send: to how many ``slices``, with the background if ``implicit``, and vectors of which ``dtype``."""
+
+    slices: int
+    implicit: bool
+    dtype: str
+
+
+def start_equations(block: pa.Table, *, rank: int, seed: int, sharing: Sharing) -> pa.Table:
     """A block's share of the movie equations, from random user vectors."""
     users, movies, _ = open_block(block)
-    return _movie_equations(block, movies, _random_vectors(users.ids, rank, seed), implicit, slices)
+    return _movie_equations(block, movies, _random_vectors(users.ids, rank, seed), sharing)
 
 
-def next_equations(block: pa.Table, inbox: pa.Table, *, reg_param: float, implicit: bool, slices: int) -> pa.Table:
+def next_equations(block: pa.Table, inbox: pa.Table, *, reg_param: float, sharing: Sharing) -> pa.Table:
     """Solve a block's users from the movie vectors in ``inbox``; return its share of the movie equations."""
     users, movies, _ = open_block(block)
     movie_vectors, _, background = _read_inbox(inbox, movies)
     user_vectors = _solve_side(users, movie_vectors, background, reg_param)
-    return _movie_equations(block, movies, user_vectors, implicit, slices)
+    return _movie_equations(block, movies, user_vectors, sharing)
 
 
 def solve_movies(shares: Batches, *, rank: int, reg_param: float, implicit: bool) -> Batches:
     """Add up all blocks' shares for a slice of movies, solve, and address the vectors back to the blocks."""
-    total, background, senders = [], 0, []
+    parts, unmerged, background, senders = [], 0, 0, []
     for batch in shares:
-        movie_ids, equations, backgrounds = zip(*map(unpack, batch["payload"]))
-        total = [sum_by_id([*total, *zip(movie_ids, equations)])]
-        background += sum(backgrounds)
-        senders += zip(batch["block"].to_pylist(), movie_ids)
+        for block, payload in zip(batch["block"].to_pylist(), batch["payload"]):
+            movie_ids, equations, own_background = _open_share(payload)
+            parts.append((movie_ids, equations))
+            senders.append((block, movie_ids))
+            background += own_background
+            unmerged += equations.size
+            if unmerged > MERGE_NUMBERS:
+                parts, unmerged = [sum_by_id(parts)], 0
     if not senders:
         return
-    ids, equations = total[0]
+    ids, equations = sum_by_id(parts)
     grams, moments, counts = _unfold(equations, rank)
     vectors = _solve(grams + background, moments, counts, reg_param)
     for block, wanted in [(RECORD_BLOCK, ids), *senders]:
@@ -105,22 +122,52 @@ def _predict(users: Side, user_vectors: np.ndarray, movie_vectors: np.ndarray) -
     return np.concatenate([(rated @ user_vectors[groups, :, None]).ravel() for groups, _, rated in runs])
 
 
-def _movie_equations(block: pa.Table, movies: Side, user_vectors: np.ndarray, implicit: bool, slices: int) -> pa.Table:
-    """The block's equations, in one row per slice of movies. Every slice must hear of the background."""
-    sums = _sums(movies, user_vectors)
-    equations = np.concatenate([_fold(grams, moments, movies.counts[groups]) for groups, grams, moments in sums])
-    background = user_vectors.T @ user_vectors if implicit else 0
+def _movie_equations(block: pa.Table, movies: Side, user_vectors: np.ndarray, sharing: Sharing) -> pa.Table:
+    """The block's share of the equations, in one row per slice of movies. Every slice must hear of the background.
+
+    A movie with few entries takes fewer bytes as those entries and its raters' vectors, so its slice sums it.
+    The vectors are rounded alike for the movies that are summed here, so the choice changes no result.
+    """
+    slices, implicit, dtype = sharing
+    sent = user_vectors.astype(dtype)
+    user_vectors, rank = sent.astype(np.float64), sent.shape[1]
+    # A rater's vector goes to a slice only once.
+    entry_bytes = ENTRY_BYTES + sent[0].nbytes * min(1, len(sent) * slices / len(movies.partners))
+    is_summed = movies.lengths * entry_bytes > user_vectors.itemsize * (rank + 1) * (rank + 2) / 2
     homes = (_scramble(movies.ids) % slices).astype(np.int32)
     receivers = np.arange(slices, dtype=np.int32) if implicit else np.unique(homes)
-    payloads = [pack(movies.ids[homes == one], equations[homes == one], background) for one in receivers]
+    choices = [is_summed, *(~is_summed & (homes == one) for one in receivers)]
+    summed, *unsummed = subsets(movies, map(np.flatnonzero, choices))
+    equations, background = _equations(summed, user_vectors), user_vectors.T @ user_vectors if implicit else 0
+    payloads = []
+    for receiver, entries in zip(receivers, unsummed):
+        raters, places = np.unique(entries.partners, return_inverse=True)
+        entries, own = entries._replace(partners=places.astype(raters.dtype)), homes[is_summed] == receiver
+        payloads.append(pack(summed.ids[own], equations[own], tuple(entries), sent[raters], background))
     senders = pa.repeat(block["block"][0], len(receivers))
     return pa.table({"slice": receivers, "block": senders, "payload": payloads})
 
 
+def _open_share(payload: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
+    """The movies of a row of :func:`_movie_equations`, the equations of them all, and the background."""
+    ids, equations, entries, raters, background = unpack(payload)
+    entries = Side(*entries)
+    return np.append(ids, entries.ids), np.vstack([equations, _equations(entries, np.float64(raters))]), background
+
+
+def _equations(side: Side, partner_vectors: np.ndarray) -> np.ndarray:
+    rank = partner_vectors.shape[1]
+    grams, moments = np.empty((len(side.ids), rank, rank)), np.empty((len(side.ids), rank))
+    for groups, *sums in _sums(side, partner_vectors):
+        grams[groups], moments[groups] = sums
+    return _fold(grams, moments, side.counts)
+
+
 def _fold(grams: np.ndarray, moments: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Equations as rows that can be added up. A gram is symmetric, so only its lower triangle is kept."""
-    triangle = np.flatnonzero(np.tri(moments.shape[1], dtype=bool))
-    return np.hstack([grams.reshape(len(grams), -1).take(triangle, axis=1), moments, counts[:, None]])
+    rank = moments.shape[1]
+    triangle = np.flatnonzero(np.tri(rank, dtype=bool))
+    return np.hstack([grams.reshape(len(grams), rank * rank).take(triangle, axis=1), moments, counts[:, None]])
 
 
 def _unfold(equations: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

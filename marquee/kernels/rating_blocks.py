@@ -4,7 +4,7 @@ A block is laid out once, grouped both by user and by movie, and is then reused
 the same length lie next to each other, so that NumPy can work on many of them in one call.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +44,15 @@ def open_block(block: pa.Table) -> tuple[Side, Side, list[np.ndarray]]:
     return Side(*users), Side(*movies), observed
 
 
+def subsets(side: Side, choices: Iterable[np.ndarray]) -> Iterator[Side]:
+    """For each ascending array of places, those groups with their entries."""
+    ends = np.cumsum(side.lengths)
+    for groups in choices:
+        lengths = side.lengths[groups]
+        entries = np.arange(lengths.sum()) + np.repeat(ends[groups] - np.cumsum(lengths), lengths)
+        yield Side(*(column[groups] for column in side[:3]), *(column[entries] for column in side[3:]))
+
+
 def chunks(side: Side, partner_vectors: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
     """Runs of equally long groups: their places, their entries, and their partners as (group, entry, rank)."""
     lengths, num_groups = np.unique(side.lengths, return_counts=True)

@@ -3,8 +3,8 @@
 Repeated ratings of a pair are first reduced to one weighted entry, so even an account with a third of all
 rows has at most one entry per movie. In an iteration, each block solves its own users and sends out one
 partial equation per movie; these are added up and solved by slices of movies, which send the new vectors
-back to the blocks that need them. A movie that everyone has rated costs one equation per block. Nothing is
-broadcast or collected, and the ratings are not shuffled again after they are laid out.
+back to the blocks that need them. A movie that everyone has rated costs one equation per block, and a rarely
+rated one only its few entries. Nothing is broadcast or collected.
 """
 
 from dataclasses import dataclass
@@ -57,10 +57,12 @@ class RatingMatrix:
     Rows with a true ``held_out`` column have no weight in a fit, and only count in :meth:`errors`.
 
     The state between iterations is the *inboxes*: every movie's vector once for each block that needs it.
+    User vectors are shuffled as ``dtype``; all sums are in double precision.
     """
 
-    def __init__(self, ratings: DataFrame, settings: AlsSettings):
+    def __init__(self, ratings: DataFrame, settings: AlsSettings, dtype: str = "float32"):
         self.implicit = settings.implicit
+        self._dtype = dtype
         limits = {"max_entries": MAX_BLOCK_ENTRIES, "max_movies": MAX_EQUATION_NUMBERS // settings.rank**2}
         rows = user_rows(_weighted_entries(ratings, settings.implicit).repartition("user_id"))
         packed = rows.mapInArrow(partial(rating_blocks.pack_blocks, **limits), PACKED_SCHEMA)
@@ -90,12 +92,12 @@ class RatingMatrix:
 
     def iterate(self, inboxes: DataFrame | None, settings: AlsSettings) -> DataFrame:
         """Solve the users from ``inboxes``, or draw them at random, and then the movies from the users."""
-        layout = {"implicit": self.implicit, "slices": self._num_slices}
+        sharing = kernel.Sharing(self._num_slices, self.implicit, self._dtype)
         if inboxes is None:
-            start = partial(kernel.start_equations, rank=settings.rank, seed=settings.seed, **layout)
+            start = partial(kernel.start_equations, rank=settings.rank, seed=settings.seed, sharing=sharing)
             equations = self._blocks.groupBy("block").applyInArrow(lambda block: start(block), EQUATIONS_SCHEMA)
         else:
-            step = partial(kernel.next_equations, reg_param=settings.reg_param, **layout)
+            step = partial(kernel.next_equations, reg_param=settings.reg_param, sharing=sharing)
             equations = self._with(inboxes).applyInArrow(step, EQUATIONS_SCHEMA)
         solve = partial(kernel.solve_movies, rank=settings.rank, reg_param=settings.reg_param, implicit=self.implicit)
         return equations.repartitionById(self._num_slices, "slice").mapInArrow(solve, INBOX_SCHEMA)

@@ -55,7 +55,7 @@ def refit_als(ratings: DataFrame, start: DataFrame, settings: AlsSettings, folde
     if done:
         log.info("Going on after iteration %d of the fit in %s", done, folder)
         start = spark.read.parquet(storage.join(progress, str(done)))
-    with RatingMatrix(rows, settings) as matrix:
+    with RatingMatrix(rows, settings, dtype="float64") as matrix:
         inboxes = {done: matrix.inboxes_from(start)}
         last = settings.max_iter
         for number, latest in checkpoints(matrix, settings, [last - 1], inboxes[done], done):
