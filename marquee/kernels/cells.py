@@ -1,47 +1,36 @@
-"""Placing vectors in the cells around a set of pivot directions, or of centres."""
+"""Placing vectors in the cells around a set of centres."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 
-from marquee.kernels.arrays import SIMILARITY_DECIMALS, Batches, array_column, matrix
+from marquee.kernels.arrays import Batches, array_column, matrix
 
-# Scores against pivots held at once.
+# Distances to centres held at once.
 CHUNK_SCORES = 1 << 20
 
 
-def distinct_directions(rows: pa.Table) -> np.ndarray:
-    """The different directions among some non-zero ``features``, as columns of length 1."""
-    vectors = matrix(rows)
-    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return np.unique(directions.round(SIMILARITY_DECIMALS), axis=0).T
-
-
-def nearest_cells(batches: Batches, *, pivots: Broadcast[np.ndarray], depth: int) -> Batches:
-    """Append ``cells`` to rows with ``features``: the ``depth`` nearest pivots by cosine, the nearest first."""
-    for rows in _chunks(batches, pivots.value):
-        cells = np.argpartition(-matrix(rows) @ pivots.value, [0, depth - 1], axis=1)[:, :depth]
-        yield rows.append_column("cells", array_column(cells.astype(np.int32)))
-
-
-def depth_needed(batches: Batches, *, pivots: Broadcast[np.ndarray]) -> Batches:
-    """How many of its nearest cells ``neighbour`` must be listed in, to be in the home cell of ``features``."""
-    for rows in _chunks(batches, pivots.value):
-        homes = (matrix(rows) @ pivots.value).argmax(axis=1, keepdims=True)
-        scores = matrix(rows, "neighbour") @ pivots.value
-        yield pa.record_batch({"depth": (scores >= np.take_along_axis(scores, homes, axis=1)).sum(axis=1)})
-
-
 def nearest_centre(batches: Batches, *, centres: np.ndarray) -> Batches:
     """Append ``segment`` to rows with ``features``: the nearest of ``centres`` by distance, counted from 1."""
-    for rows in _chunks(batches, centres.T):
-        # Unlike a matrix product, einsum rounds the same way in every row, so equal vectors stay together.
-        distances = np.square(centres).sum(axis=1) - 2 * np.einsum("nd,kd->nk", matrix(rows), centres)
-        yield rows.append_column("segment", pa.array(distances.argmin(axis=1) + 1, pa.int32()))
+    for rows, cells in _placed(batches, centres):
+        yield rows.append_column("segment", pa.array(cells + 1, pa.int32()))
+
+
+def cell_sums(batches: Batches, *, centres: np.ndarray, unit: float) -> Batches:
+    """For each ``cell``, its ``size`` in this partition and the ``sums`` of its vectors in whole ``unit``s."""
+    sizes, sums = np.zeros(len(centres), np.int64), np.zeros(centres.shape, np.int64)
+    for rows, cells in _placed(batches, centres):
+        sizes += np.bincount(cells, minlength=len(centres))
+        np.add.at(sums, cells, np.rint(matrix(rows) / unit).astype(np.int64))
+    yield pa.record_batch({"cell": np.arange(len(centres)), "size": sizes, "sums": array_column(sums)})
 
 
-def _chunks(batches: Batches, pivots: np.ndarray) -> Batches:
-    step = max(1, CHUNK_SCORES // pivots.shape[1])
+def _placed(batches: Batches, centres: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    step = max(1, CHUNK_SCORES // len(centres))
     for batch in batches:
         for start in range(0, batch.num_rows, step):
-            yield batch.slice(start, step)
+            rows = batch.slice(start, step)
+            # Unlike a matrix product, einsum rounds the same way in every row, so equal vectors stay together.
+            distances = np.square(centres).sum(axis=1) - 2 * np.einsum("nd,kd->nk", matrix(rows), centres)
+            yield rows, distances.argmin(axis=1)

@@ -5,29 +5,25 @@ that measures how much it may leave out. The scores that they return are exact.
 """
 
 import math
-from functools import partial
 
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.hashing import DEFAULT_SEED
 from marquee.functions.vectors import has_direction
-from marquee.kernels import cells as kernel
 from marquee.kernels.matching import COSINE, Search
 from marquee.model.factors import FactorModel
 from marquee.model.recommend import recommend_for_users
 from marquee.operators.lists import LIST_LENGTH
-from marquee.operators.matching import spread_vectors, top_matches, top_matches_among_many, top_matches_by_cell
+from marquee.operators.matching import top_matches, top_matches_among_many, top_matches_by_cell
 from marquee.plans.ranking import top_per_group
 from marquee.plans.totals import stack
-from marquee.plans.workspace import checkpoint
+from marquee.plans.workspace import checkpoint, materialize
 
-# Users that are answered exactly, to measure the recall of a cheaper search.
-MIN_PILOT_USERS = 256
-MAX_PILOT_USERS = 8192
-# Bounds the broadcast pivots, of which there is one per cell.
-MAX_CELLS = 65_536
+# The first pilot for a shortlist has this many users, times the square root of the number of all.
+PILOT_SCALE = 6
+# Users whose true neighbours are found, to measure the recall of the cheaper search.
+NEIGHBOUR_PILOT_USERS = 256
 
 
 def approx_recommendations(
@@ -35,19 +31,17 @@ def approx_recommendations(
 ) -> DataFrame:
     """Nearly every user's ``n`` best movies, from a shortlist of the movies that make anybody's list.
 
-    A pilot sample of users shows which movies those are. It grows until a shortlist is expected to hold
-    ``recall`` of the true entries; if that would take half of the users, all movies are scored instead.
+    A pilot sample of users shows which movies those are. It grows, to all users if it must, until a shortlist
+    is expected to hold ``recall`` of the true entries.
     """
-    num_users = model.user_factors.count()
-    pilot_size = min(max(MIN_PILOT_USERS, num_users // 16), MAX_PILOT_USERS)
-    while 2 * pilot_size < num_users:
-        pilot = _sample(model.user_factors, pilot_size / num_users, seed)
-        lists = recommend_for_users(FactorModel(pilot, model.movie_factors), n)
-        shortlist = _shortlist(checkpoint(lists.groupBy("movie_id").agg(F.count("*").alias("wins"))), n, recall)
-        if shortlist is not None:
-            return recommend_for_users(model, n, among=shortlist)
-        pilot_size *= 4
-    return recommend_for_users(model, n)
+    share = PILOT_SCALE / math.sqrt(model.user_factors.count() + 1)
+    while True:
+        lists = recommend_for_users(FactorModel(_sample(model.user_factors, share, seed), model.movie_factors), n)
+        wins = checkpoint(lists.groupBy("movie_id").agg(F.count("*").alias("wins")))
+        shortlist = _shortlist(wins, n, recall)
+        if shortlist is not None or share >= 1:
+            return recommend_for_users(model, n, among=wins if shortlist is None else shortlist)
+        share *= 4
 
 
 def approx_similar_users(
@@ -55,16 +49,25 @@ def approx_similar_users(
 ) -> DataFrame:
     """Nearly every user's ``k`` nearest other users by cosine. Zero vectors are left out.
 
-    About sqrt(n) sampled users are the pivots of as many cells. Everyone searches only their home cell, but
-    can be found in several: in as many as it takes for a pilot sample to meet ``recall`` of its neighbours.
+    Of n distinct vectors, the sqrt(n) with the lowest hashes are the pivots of as many cells. Everyone searches only
+    their home cell, but can be found in several: in as many as it takes for a pilot sample to meet ``recall`` of
+    its neighbours. Users meet the pivots in the exact blocked search, so the number of cells needs no limit.
     """
     users = user_factors.select("user_id", "features").filter(has_direction("features"))
     search = Search(k, COSINE, skip_self=True)
-    num_users = users.count()
-    if num_users <= 2 * MIN_PILOT_USERS:
-        nearest = top_matches(_as_queries(users), _as_candidates(users), search)
-    else:
-        nearest = _search_cells(users, num_users, search, recall, seed)
+    # Of many equal vectors only the first k + 1 can be anybody's neighbours.
+    copies = materialize(top_per_group(users, ["features"], ["user_id"], k + 1))
+    findable, distinct = copies.drop("list_rank"), copies.filter("list_rank = 1").drop("list_rank")
+    num_cells = max(1, math.isqrt(distinct.count()))
+    pivots = _as_candidates(_lowest_hashes(distinct, num_cells, seed))
+    pilot = _lowest_hashes(users, NEIGHBOUR_PILOT_USERS, seed + 1)
+    depths = _depths_needed(pilot, findable, pivots, num_cells, search)
+    listed = _in_nearest_cells(findable, pivots, depths.agg(F.percentile_approx("depth", recall)).first()[0] or 1)
+    # A few users are listed in every cell, so that even the loneliest one gets a full list.
+    few = findable.orderBy("user_id").limit(k + 1).agg(F.collect_list(F.struct(*users.columns)))
+    everywhere = pivots.select(F.col("match_id").alias("cell"), few.scalar().alias("few"))
+    candidates = stack(listed, everywhere.select("cell", F.inline("few")))
+    nearest = top_matches_by_cell(_as_queries(_in_nearest_cells(users, pivots, 1)), _as_candidates(candidates), search)
     return nearest.toDF("user_id", "list_rank", "similar_user_id", "similarity_score")
 
 
@@ -90,36 +93,29 @@ def _shortlist(wins: DataFrame, n: int, recall: float) -> DataFrame | None:
     return None if least_wins is None else wins.filter(f"wins >= {least_wins}")
 
 
-def _search_cells(users: DataFrame, num_users: int, search: Search, recall: float, seed: int) -> DataFrame:
-    drawn = _sample(users, min(math.isqrt(num_users), MAX_CELLS) / num_users, seed).limit(MAX_CELLS)
-    pivots = users.sparkSession.sparkContext.broadcast(kernel.distinct_directions(drawn.toArrow()))
-    # Of many equal vectors only the first k + 1 can be anybody's neighbours.
-    copies = top_per_group(users.withColumn("vector", F.xxhash64("features")), ["vector"], ["user_id"], search.k + 1)
-    findable = checkpoint(copies.select(*users.columns))
-    pilot = checkpoint(_sample(users, MIN_PILOT_USERS / num_users, seed + 1))
-    listed = _in_nearest_cells(findable, pivots, _depth_for_recall(pilot, findable, pivots, search, recall))
-    # A few users are listed in every cell, so that even the loneliest one gets a full list.
-    every_cell = f"explode(sequence(0, {pivots.value.shape[1] - 1})) AS cell"
-    everywhere = findable.orderBy("user_id").limit(search.k + 1).selectExpr("*", every_cell)
-    at_home = _in_nearest_cells(users, pivots, 1)
-    return top_matches_by_cell(_as_queries(at_home), _as_candidates(stack(listed, everywhere)), search)
+def _lowest_hashes(users: DataFrame, size: int, seed: int) -> DataFrame:
+    return materialize(users.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(size))
+
+
+def _nearest_cells(users: DataFrame, pivots: DataFrame, depth: int) -> DataFrame:
+    """Each ``user_id`` with its nearest cells, numbered from 1 in ``depth``."""
+    nearest = top_matches(_as_queries(users), pivots, Search(depth, COSINE))
+    return nearest.selectExpr("query_id AS user_id", "list_rank AS depth", "match_id AS cell")
 
 
-def _in_nearest_cells(users: DataFrame, pivots: Broadcast, depth: int) -> DataFrame:
+def _in_nearest_cells(users: DataFrame, pivots: DataFrame, depth: int) -> DataFrame:
     """Every user once for each ``cell`` among their ``depth`` nearest."""
-    place = partial(kernel.nearest_cells, pivots=pivots, depth=depth)
-    placed = checkpoint(spread_vectors(users).mapInArrow(place, f"{users.schema.toDDL()}, cells array<int>"))
-    return placed.selectExpr(*users.columns, "explode(cells) AS cell")
+    cells = _nearest_cells(users, pivots, depth).groupBy("user_id").agg(F.collect_list("cell").alias("cells"))
+    return materialize(users.join(cells, "user_id")).selectExpr(*users.columns, "explode(cells) AS cell")
 
 
-def _depth_for_recall(pilot: DataFrame, users: DataFrame, pivots: Broadcast, search: Search, recall: float) -> int:
-    """In how many cells every user must be listed for ``pilot`` to meet ``recall`` of its true neighbours."""
+def _depths_needed(pilot: DataFrame, users: DataFrame, pivots: DataFrame, num_cells: int, search: Search) -> DataFrame:
+    """For each true neighbour of a ``pilot`` user, the ``depth`` at which it is listed in that user's home cell."""
     truth = top_matches_among_many(_as_queries(pilot), _as_candidates(users), search)
-    neighbours = users.selectExpr("user_id AS match_id", "features AS neighbour")
-    pairs = neighbours.join(F.broadcast(truth.join(_as_queries(pilot), "query_id")), "match_id")
-    measure = partial(kernel.depth_needed, pivots=pivots)
-    depths = pairs.select("features", "neighbour").mapInArrow(measure, "depth bigint")
-    return depths.agg(F.percentile_approx("depth", recall)).first()[0]
+    homes = _as_queries(_nearest_cells(pilot, pivots, 1))
+    wanted = F.broadcast(materialize(truth.join(homes, "query_id").selectExpr("match_id AS user_id", "cell")))
+    neighbours = users.join(wanted, "user_id", "left_semi")
+    return _nearest_cells(neighbours, pivots, num_cells).join(wanted, ["user_id", "cell"])
 
 
 def _as_queries(users: DataFrame) -> DataFrame:

@@ -1,63 +1,67 @@
 """Segments of users with similar taste."""
 
+import math
 from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.hashing import DEFAULT_SEED
 from marquee.functions.vectors import distance, mean_vector
 from marquee.kernels import cells as kernel
-from marquee.plans.sizing import partitions_for
 from marquee.plans.workspace import cached
 
-VECTOR_BYTES_PER_TASK = 32 << 20
-# The first clustering has this many clusters per segment, and needs to be only roughly right.
+# The first clustering has this many clusters per segment.
 FINE_CLUSTERS_PER_SEGMENT = 8
-FINE_ITERATIONS = 4
+# K-means has converged when a step adds less than this share to the variance that its clusters explain.
+TOLERANCE = 1e-3
+# Vectors are summed as whole numbers of this many bits, so that no sum depends on the order of its terms.
+FIXED_POINT_BITS = 24
 
 SEGMENTS_SCHEMA = "user_id bigint, segment int, segment_size bigint, distance double"
 
 
-def taste_segments(user_factors: DataFrame, k: int = 12, refinements: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
+def taste_segments(
+    user_factors: DataFrame, k: int = 12, tolerance: float = TOLERANCE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Divide the users into at most ``k`` segments: each one's segment, its size and the distance to its mean.
 
     A single run of k-means often puts two centres in one group and none in another. So the users are first
-    clustered much more finely, those clusters are merged into ``k``, and k-means steps refine the result.
+    clustered much more finely, those clusters are merged into ``k``, and k-means refines the result. It starts from
+    the vectors of the users with the lowest hashes, so the segments are the same on any cluster.
     """
     users = user_factors.select("user_id", "features")
-    first = users.first()
-    if first is None:
+    draws = users.groupBy("features").agg(F.min(F.xxhash64(F.lit(seed), "user_id")).alias("draw"))
+    starts = np.array([row.features for row in draws.orderBy("draw").take(k * FINE_CLUSTERS_PER_SEGMENT)])
+    if not len(starts):
         return users.sparkSession.createDataFrame([], SEGMENTS_SCHEMA)
-    # MLlib cannot cluster a single distinct vector.
-    all_equal = users.filter(F.col("features") != F.lit(first.features)).isEmpty()
-    centres = np.array([first.features]) if all_equal else _fit_centres(users, k, refinements, seed)
+    with cached(users.select("features")) as points:
+        largest = points.selectExpr("max(greatest(array_max(features), -array_min(features)))").first()[0]
+        converge = partial(_k_means, points, math.ldexp(largest or 1.0, -FIXED_POINT_BITS), tolerance)
+        centres, _ = converge(_merge_clusters(*converge(starts), k))
     members, rank = _assign(users, centres), centres.shape[1]
     return members.join(F.broadcast(_means(members, rank)), "segment").select(
         "user_id", "segment", "segment_size", distance("features", "mean", rank).alias("distance")
     )
 
 
-def _fit_centres(users: DataFrame, k: int, refinements: int, seed: int) -> np.ndarray:
-    # MLlib draws its start by position, so a rerun gives the same segments only if the rows lie the same way.
-    dealt = users.repartition(partitions_for(users, VECTOR_BYTES_PER_TASK), "user_id")
-    with cached(dealt.sortWithinPartitions("user_id")) as points:
-        fine = KMeans(k=k * FINE_CLUSTERS_PER_SEGMENT, maxIter=FINE_ITERATIONS, seed=seed)
-        clusters = fine.fit(points.select(array_to_vector("features").alias("features")))
-        centres = _merge_clusters(np.array(clusters.clusterCenters()), clusters.summary.clusterSizes, k)
-        for _ in range(refinements):
-            means = _means(_assign(points, centres), centres.shape[1])
-            centres = np.array([row.mean for row in sorted(means.collect())])
-    return centres
+def _k_means(points: DataFrame, unit: float, tolerance: float, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's iteration from ``centres`` until it has converged: the centres and the sizes of the occupied cells."""
+    totals = [F.sum("size"), *(F.sum(F.col("sums")[place]) for place in range(centres.shape[1]))]
+    explained = -math.inf
+    while True:
+        add_up = partial(kernel.cell_sums, centres=centres, unit=unit)
+        shares = points.mapInArrow(add_up, "cell bigint, size bigint, sums array<bigint>").filter("size > 0")
+        cells = np.array(sorted(shares.groupBy("cell").agg(*totals).collect()), dtype=float)
+        sizes, centres = cells[:, 1], cells[:, 2:] * unit / cells[:, [1]]
+        earlier, explained = explained, sizes @ np.square(centres - np.average(centres, 0, sizes)).sum(axis=1)
+        if explained - earlier <= tolerance * explained:
+            return centres, sizes
 
 
-def _merge_clusters(centres: np.ndarray, sizes: list[int], k: int) -> np.ndarray:
+def _merge_clusters(centres: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     """Ward's method: join the two clusters that add least to the squared error, until ``k`` are left."""
-    occupied = np.flatnonzero(sizes)
-    centres, weights = centres[occupied], np.array(sizes, dtype=float)[occupied]
     while len(centres) > k:
         cost = np.square(centres[:, None] - centres).sum(axis=2) / (1 / weights[:, None] + 1 / weights)
         np.fill_diagonal(cost, np.inf)

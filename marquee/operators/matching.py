@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from marquee.kernels import matching as kernel
 from marquee.kernels.matching import Search
+from marquee.plans.joins import lookup
 from marquee.plans.ranking import top_per_group
 from marquee.plans.sizing import partitions_for, spread
 from marquee.plans.totals import stack
+from marquee.plans.workspace import materialize
 
 # The most vectors that are sent to every task: about 10 MB at rank 20.
 MAX_BROADCAST_VECTORS = 100_000
@@ -61,16 +63,16 @@ def top_matches_by_cell(queries: DataFrame, candidates: DataFrame, search: Searc
     """The best candidates for each query among those with the same ``cell``.
 
     A cell of any size is cut into a grid of query blocks by candidate blocks, and a task holds one square
-    of the grid at a time. There must be few enough cells to broadcast their sizes.
+    of the grid at a time.
     """
     members = stack(queries.selectExpr("cell", "1 AS query"), candidates.selectExpr("cell", "1 AS candidate"))
     grids = members.groupBy("cell").agg(
         F.expr(f"int(ceil(count(query) / {BLOCK_VECTORS})) AS grid_rows"),
         F.expr(f"int(ceil(count(candidate) / {BLOCK_VECTORS})) AS grid_columns"),
     )
-    grids = F.broadcast(grids.filter("grid_rows > 0 AND grid_columns > 0"))
+    grids = {"cell": materialize(grids.filter("grid_rows > 0 AND grid_columns > 0"))}
     tasks = partitions_for(queries, VECTOR_BYTES_PER_TASK)
-    return _in_grids(queries.join(grids, "cell"), candidates.join(grids, "cell"), search, tasks)
+    return _in_grids(lookup(queries, grids), lookup(candidates, grids), search, tasks)
 
 
 def _in_one_grid(queries: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
