@@ -12,27 +12,30 @@ from types import ModuleType
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from marquee.jobs import archives, dashboard, ingest, recommender, served_lists, training
+from marquee.jobs import archives, bundle_pages, dashboard, ingest, list_updates, recommender, served_lists, training
 from marquee.queries import accuracy, deliveries, lists, movies, pages, ratings, recommendations, users
 from marquee.session import get_session
 from marquee.sources.tables import write_table
 from marquee.streaming import statistics, tables
 
+# A command returns one table, or several by name.
+Command = Callable[..., DataFrame | dict[str, DataFrame]]
+
 QUERY_MODULES = (deliveries, ratings, movies, users, lists, pages, recommendations, accuracy)
-JOB_MODULES = (recommender, archives, ingest, training, served_lists, dashboard, statistics, tables)
-MODULES = (*JOB_MODULES, *QUERY_MODULES)
-FOLDER_PARAMETERS = ("spark", "data_dir", "output_dir")
+JOB_MODULES = (recommender, archives, ingest, training, served_lists, list_updates, dashboard, bundle_pages)
+MODULES = (*JOB_MODULES, statistics, tables, *QUERY_MODULES)
+FOLDER_PARAMETERS = ("spark", "data_dir", "bundle_dir", "output_dir")
 
 
-def commands(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``modules`` that takes a session and an input folder, by name."""
+def commands(modules: Sequence[ModuleType] = MODULES, folder: str = "data_dir") -> dict[str, Command]:
+    """Every public function of ``modules`` that takes a session and such a ``folder``, by name."""
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", folder]
     }
 
 
@@ -40,10 +43,11 @@ def build_parser(modules: Sequence[ModuleType] = MODULES, program: str = "marque
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog=program, description="Run one query or job on a folder of tables.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in commands(modules).items():
+    for name, function in (commands(modules) | commands(modules, "bundle_dir")).items():
         description = inspect.getdoc(function).replace("``", "")
         command = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--input", required=True, help="the folder of input tables or delivered files")
+        command.set_defaults(function=function)
+        command.add_argument("--input", required=True, help="the folder of input tables, delivered files or a bundle")
         command.add_argument("--output", help="the folder for a job's outputs, or for a query's result")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
@@ -63,27 +67,28 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODU
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("marquee").setLevel(logging.INFO)
     try:
-        _run(commands(modules)[args.command], args)
+        _run(args.function, args)
     except (FileExistsError, FileNotFoundError, PySparkException, ValueError) as error:
         print(f"marquee: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _run(function: Callable[..., DataFrame], args: argparse.Namespace) -> None:
+def _run(function: Command, args: argparse.Namespace) -> None:
     options = {parameter.name: _value_of(parameter, args) for parameter in _options_of(function)}
     is_job = "output_dir" in inspect.signature(function).parameters
     if is_job:
         options["output_dir"] = args.output
     spark = get_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     result = function(spark, args.input, **options)
-    if args.output and not is_job:
-        result = write_table(result, args.output, args.command)
-    if args.show:
-        result.show(args.show, truncate=60)
+    for name, table in result.items() if isinstance(result, dict) else [(args.command, result)]:
+        if args.output and not is_job:
+            table = write_table(table, args.output, name)
+        if args.show:
+            table.show(args.show, truncate=60)
 
 
-def _options_of(function: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _options_of(function: Command) -> list[inspect.Parameter]:
     parameters = inspect.signature(function).parameters.values()
     return [parameter for parameter in parameters if parameter.name not in FOLDER_PARAMETERS]
 
@@ -92,6 +97,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
     flag = "--" + name.replace("_", "-")
     if kind is bool:
         command.add_argument(flag, action="store_true")
+    elif default is inspect.Parameter.empty:
+        command.add_argument(flag, type=kind, required=True)
     elif typing.get_origin(kind) is Sequence:
         command.add_argument(flag, type=typing.get_args(kind)[0], nargs="+", default=default)
     else:

@@ -30,3 +30,8 @@ def mean_vector(vector: str, rank: int) -> Column:
 def has_direction(vector: str) -> Column:
     """Whether an array column has a component other than zero, which a cosine needs."""
     return F.expr(f"array_max({vector}) > 0 OR array_min({vector}) < 0")
+
+
+def six_decimals(value: str) -> Column:
+    """A computed ``value`` rounded half up. An exact half that arithmetic left a hair short still goes up."""
+    return F.expr(f"signum({value}) * floor(abs({value}) * 1e6 + (0.5D + 1e-9)) / 1e6 + 0D")

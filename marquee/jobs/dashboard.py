@@ -63,9 +63,9 @@ def model_run_report(
     """
     output_dir = output_folder(spark, output_dir, "bundle")
     inputs = Inputs(spark, data_dir)
-    _, test = splits.train_test_split(inputs.ratings)
+    train, test = splits.train_test_split(inputs.ratings)
     summary = rating_stats.dataset_summary(inputs.ratings, inputs.table("movies"), inputs.users)
-    record = evaluation.model_report(inputs.model, inputs.ratings, test, summary, settings)
+    record = evaluation.model_report(inputs.model, train, test, summary, settings)
     write_results({"model_metrics": record}, output_dir)
     return read_results(spark, output_dir, ["model_metrics"])["model_metrics"]
 

@@ -8,20 +8,21 @@ from marquee import schemas
 from marquee.inputs import Inputs
 from marquee.operators import merging, quality
 from marquee.plans.parallel import run_together
-from marquee.plans.workspace import checkpoint, output_folder
+from marquee.plans.workspace import Scratch, checkpoint, materialize, output_folder
 from marquee.sources import storage
 from marquee.sources.delimited import RATING_FORMAT, USER_FORMAT, delivered_lines
 from marquee.sources.tables import write_tables
-from marquee.sources.versioned import KeyedTable, VersionedTable
+from marquee.sources.versioned import BUCKETS, KeyedTable, PartitionedTable
 from marquee.sql_terms import RATING_LINES, USER_LINES
 
 QUARANTINE_SCHEMA = "file_name string, line_id bigint, line_text string, reason string"
+QUARANTINE_PARTITIONS = 8
 
 
-def current_ratings_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def current_ratings_table(spark: SparkSession, output_dir: str, buckets: int = BUCKETS) -> KeyedTable:
     """The table that :func:`merge_rating_deliveries` keeps."""
     folder = storage.join(output_dir, "current_ratings")
-    return KeyedTable(spark, folder, f"{schemas.RATINGS}, outcome string", ["user_id", "movie_id"])
+    return KeyedTable(spark, folder, f"{schemas.RATINGS}, outcome string", schemas.PAIR, buckets)
 
 
 def profiles_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -29,41 +30,51 @@ def profiles_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, storage.join(output_dir, "profiles"), schemas.USERS, ["user_id"])
 
 
-def quarantine_table(spark: SparkSession, output_dir: str, name: str) -> VersionedTable:
+def quarantine_table(spark: SparkSession, output_dir: str, name: str) -> PartitionedTable:
     """The lines that were turned away on their way into table ``name``."""
-    return VersionedTable(spark, storage.join(output_dir, f"{name}_quarantine"), QUARANTINE_SCHEMA)
+    folder = storage.join(output_dir, f"{name}_quarantine")
+    return PartitionedTable(spark, folder, QUARANTINE_SCHEMA, f"pmod(xxhash64(file_name), {QUARANTINE_PARTITIONS})")
 
 
 def validate_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every delivered rating file, and report on each.
 
     Writes the good lines as the typed table ``valid_ratings``, and the bad ones with their file, line id
-    and reason as ``quarantine``.
+    and reason as ``quarantine``. The lines are read and checked once.
     """
     output_dir = output_folder(spark, output_dir, "validation")
-    lines = delivered_lines(spark, data_dir, RATING_FORMAT)
-    outputs = {"valid_ratings": quality.accepted_ratings(lines), "quarantine": quality.rejected_rating_lines(lines)}
+    checked = materialize(quality.checked_rating_lines(delivered_lines(spark, data_dir, RATING_FORMAT)))
+    outputs = {
+        "valid_ratings": checked.filter("row IS NOT NULL").select("row.*"),
+        "quarantine": checked.filter("line_text IS NOT NULL").drop("row").withColumnRenamed("class", "reason"),
+    }
     write_tables(outputs, output_dir)
-    return quality.rating_file_report(lines)
+    return quality.rating_file_report(checked)
 
 
-def merge_rating_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_rating_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """Merge the delivered ratings into the table of current ratings, which has one per user and movie.
 
-    The first run builds the table from the rating history. Later runs write only the rows that change, and
-    merging a delivery twice changes none. Bad lines are quarantined.
+    The first run builds the table from the rating history, in ``buckets`` of users. Later runs read only the
+    buckets of the delivery's users and write only the rows that change; merging a delivery twice changes none.
+    Bad lines are quarantined.
     """
     output_dir = output_folder(spark, output_dir, "current-ratings")
-    lines = delivered_lines(spark, data_dir, RATING_FORMAT)
-    table = current_ratings_table(spark, output_dir)
+    lines = delivered_lines(spark, data_dir, RATING_FORMAT, per_file=True)
+    table = current_ratings_table(spark, output_dir, buckets)
 
-    def merge() -> None:
+    def build() -> None:
         if table.last_version() is None:
             table.replace(merging.current_ratings(Inputs(spark, data_dir).ratings))
-        table.upsert(merging.rating_changes(table.read(), quality.accepted_ratings(lines)))
 
     quarantine = quarantine_table(spark, output_dir, "current_ratings")
-    run_together([merge, partial(_quarantine, quarantine, quality.rejected_rating_lines(lines))])
+    with Scratch(spark) as scratch:
+        parse = partial(scratch.store, quality.accepted_ratings(lines))
+        set_aside = partial(_quarantine, quarantine, quality.rejected_rating_lines(lines))
+        delivered = run_together([parse, build, set_aside])[0]
+        table.upsert(merging.rating_changes(table.read_matching(delivered), delivered))
     return table.read()
 
 
@@ -84,12 +95,13 @@ def upsert_user_profiles(spark: SparkSession, data_dir: str, output_dir: str | N
         return profiles
 
     quarantine = quarantine_table(spark, output_dir, "profiles")
-    return run_together([upsert, partial(_quarantine, quarantine, merging.rejected_profile_lines(lines))])[0]
+    rejected = merging.rejected_profile_lines(delivered_lines(spark, data_dir, USER_FORMAT, per_file=True))
+    return run_together([upsert, partial(_quarantine, quarantine, rejected)])[0]
 
 
-def _quarantine(table: VersionedTable, rejected: DataFrame) -> None:
-    """Add the lines that an earlier run has not put there. Line ids are no guide: they shift as files arrive."""
-    table.append(rejected.join(table.read(), ["file_name", "line_text"], "left_anti"))
+def _quarantine(table: PartitionedTable, rejected: DataFrame) -> None:
+    """Add the lines that an earlier run has not put there. A line's id tells it from equal lines."""
+    table.append(rejected.join(table.read_around(rejected), ["file_name", "line_id", "line_text"], "left_anti"))
 
 
 VALIDATE_RATING_FILES_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.inputs import Inputs
 from marquee.jobs.dashboard import bundle_tables
+from marquee.kernels.matching import FLOAT_DOT
 from marquee.model import evaluation, recommend, training
 from marquee.model.factors import FactorModel
 from marquee.model.matrix import AlsSettings
@@ -38,20 +39,20 @@ def batch_recommender_job(
 
     ``data_dir`` holds the rating, catalogue and profile files, or their landing tables. If one is missing,
     ``FileNotFoundError`` is raised before any work is done. Of several lines for a movie or a user, the
-    last one counts. Lists are drawn from the catalogued movies, so that every entry has a title and genres.
+    last one counts. All trained movies compete for a list; those without a catalogue line drop out after the cut.
     """
     output_dir = output_folder(spark, output_dir, "bundle")
-    parsed = (
-        splits.complete_ratings(read_ratings(spark, data_dir)),
-        movie_catalog(_newest_records(spark, data_dir, MOVIE_FORMAT, "movie_id")),
-        _newest_records(spark, data_dir, USER_FORMAT, "user_id"),
+    loads = (
+        partial(splits.random_split, splits.complete_ratings(read_ratings(spark, data_dir)), seed=settings.seed),
+        partial(materialize, movie_catalog(_newest_records(spark, data_dir, MOVIE_FORMAT, "movie_id"))),
+        partial(materialize, _newest_records(spark, data_dir, USER_FORMAT, "user_id")),
     )
-    ratings, catalog, users = run_together([partial(materialize, rows) for rows in parsed])
-    train, test = splits.random_split(ratings, seed=settings.seed)
+    (train, test), catalog, users = run_together(loads)
+    ratings = train.unionByName(test)
     model, seconds = _timed_fit(train, settings, output_dir)
     summary = rating_stats.dataset_summary(ratings, catalog, users)
-    record = evaluation.model_report(model, ratings, test, summary, settings, seconds)
-    recs = materialize(recommend.recommend_for_users(model, n, among=catalog, single_precision=True))
+    record = evaluation.model_report(model, train, test, summary, settings, seconds)
+    recs = materialize(recommend.recommend_for_users(model, n, score=FLOAT_DOT))
     write_results({"model_metrics": record, **bundle_tables(ratings, catalog, users, recs)}, output_dir)
     return read_results(spark, output_dir, ["model_metrics"])["model_metrics"]
 
@@ -77,10 +78,10 @@ def research_study_job(
     train, test = splits.train_test_split(ratings)
     model, seconds = _timed_fit(train, settings, output_dir)
     summary = rating_stats.dataset_summary(ratings, catalog, users)
-    recs = materialize(recommend.recommend_for_users(model, n, single_precision=True))
+    recs = materialize(recommend.recommend_for_users(model, n, score=FLOAT_DOT))
     bundle = bundle_tables(ratings, catalog, users, recs, STUDY_TOP_MOVIES)
     reports = {
-        "model_metrics": evaluation.model_report(model, ratings, test, summary, settings, seconds),
+        "model_metrics": evaluation.model_report(model, train, test, summary, settings, seconds),
         "dataset_summary": rating_stats.model_shape(summary, settings.rank),
         "user_activity_summary": activity.user_activity_summary(bundle["user_stats"]),
         "activity_histogram": activity.activity_histogram(bundle["user_stats"]),

@@ -8,12 +8,12 @@ from marquee.operators import lists
 from marquee.operators.lists import LIST_LENGTH
 from marquee.plans.workspace import output_folder
 from marquee.sources import storage
-from marquee.sources.results import RESULT_SCHEMAS, read_csv, write_csv
+from marquee.sources.results import LIST_ENTRY, read_csv, write_csv
 from marquee.sources.tables import write_table
 from marquee.sources.versioned import VersionedTable
 from marquee.sql_terms import CATALOG, LIST_RANK, SCORES
 
-EXPORT_SCHEMA = f"{RESULT_SCHEMAS['all_recommendations']}, list_rank int"
+EXPORT_SCHEMA = f"{LIST_ENTRY}, predicted_rating float, list_rank int"
 
 
 def served_lists_table(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -31,7 +31,7 @@ def recommend_for_users(
     """
     best = recommend.recommend_for_users(Inputs(spark, data_dir).model, n)
     output_dir = output_folder(spark, output_dir, "recommendations")
-    return lists.flatten_recs(write_table(lists.nest_recs(best, n), output_dir, "nested_recommendations"))
+    return lists.flatten_recs(write_table(lists.nest_recs(best), output_dir, "nested_recommendations"))
 
 
 def refresh_stored_lists(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.vectors import norm
 from marquee.inputs import Inputs
+from marquee.kernels.matching import FLOAT_DOT
 from marquee.model import baselines, evaluation, recommend, resumable, training
 from marquee.model.matrix import AlsSettings
 from marquee.operators import splits
@@ -73,7 +74,7 @@ def retrain_and_recommend_unseen(
     folder = resumable.fit_folder(storage.join(output_dir, "fits"), settings, rows)
     model = resumable.train_once(rows, settings, folder)
     metrics = evaluation.regression_metrics(model.predict(rows)).withColumn("model_folder", F.lit(folder))
-    best = recommend.recommend_for_users(model, n, among=inputs.catalog, seen=rows, single_precision=True)
+    best = recommend.recommend_for_users(model, n, among=inputs.catalog, seen=rows, score=FLOAT_DOT)
     table = unseen_lists_table(spark, output_dir)
     run_together([lambda: table.replace(best), lambda: write_csv(metrics, output_dir, "training_metrics")])
     return table.read()

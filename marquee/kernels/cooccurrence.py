@@ -64,7 +64,8 @@ def _source_sums(batches: Batches, stripes: int, cosine: bool) -> Iterator[Sourc
     movie_ids, movies, audiences = np.unique(elements(rows, "movie_id"), return_inverse=True, return_counts=True)
     movies = movies.astype(np.min_scalar_type(len(movie_ids)))
     entries_by_movie = np.split(np.argsort(movies, kind="stable"), np.cumsum(audiences)[:-1])
-    for source in range(numbers(rows, "stripe")[0], len(movie_ids), stripes):
+    sources = np.unique(movies[elements(rows, "is_source")] if "is_source" in rows.column_names else movies)
+    for source in sources[numbers(rows, "stripe")[0] :: stripes]:
         entries, parts = entries_by_movie[source], []
         for own in _chunks(entries, lengths[users[entries]]):
             # The places of all entries in the rows of the source's users, one row after another.
@@ -110,8 +111,8 @@ def _best_partners(totals: Iterable[SourceSums], k: int, cosine: bool) -> Batche
 
 def _rank_source(source: int, ids: np.ndarray, sums: np.ndarray, k: int, cosine: bool) -> tuple[np.ndarray, ...]:
     shared = sums[:, 0].astype(np.int64)
-    totals = rounded_similarity(sums[:, 1]) if cosine else sums[:, 1]
-    scores = totals if cosine else shared
+    totals = sums[:, 1]
+    scores = rounded_similarity(totals) if cosine else shared
     floor = np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else -np.inf
     best = np.flatnonzero((scores >= floor) & (ids != source))
     best = best[np.argsort(-scores[best], kind="stable")[:k]]

@@ -28,6 +28,7 @@ from marquee.kernels.arrays import (
 # The kinds of score. Pairs are ranked by the score as it is reported, that is, after any rounding.
 DOT = "dot"
 FLOAT_DOT = "float_dot"
+ROUNDED_DOT = "rounded_dot"
 COSINE = "cosine"
 
 # Rough scores held at once.
@@ -72,7 +73,7 @@ class Candidates:
             rough = self._rough_scores(vectors[chunk], norms[chunk], None if masks is None else masks[chunk])
             banned = slice(*np.searchsorted(banned_rows, [start, start + step]))
             rough[banned_rows[banned] - start, banned_columns[banned]] = -np.inf
-            rows, columns = self._contenders(rough)
+            rows, columns = self._contenders(rough, norms[chunk])
             scores = self._exact_scores(vectors[chunk], norms[chunk], rows, columns)
             found.append(keep_best(rows + start, self.ids[columns], scores, self.search.k))
         rows, match_ids, scores = map(np.concatenate, zip(*found))
@@ -103,9 +104,12 @@ class Candidates:
             rough[:, : len(self.ids)] += np.where(accepted, 0, -np.inf).astype(np.float32).take(self.tags, axis=1)
         return rough
 
-    def _contenders(self, rough: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _contenders(self, rough: np.ndarray, norms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lane_best = rough.reshape(len(rough), -1, self.lanes).max(axis=1)
         floor = np.partition(lane_best, -self.search.k, axis=1)[:, -self.search.k] - np.float32(self.slack)
+        if self.search.score == ROUNDED_DOT:
+            # The shorter the vectors, the more of their scores round to a tie.
+            floor -= 1 / np.maximum(norms * self.norms.max() * 10.0**SIMILARITY_DECIMALS, 0.5)
         floor = np.maximum(floor, np.finfo(np.float32).min)
         return np.divmod(np.flatnonzero(rough >= floor[:, None]), rough.shape[1])
 
@@ -118,6 +122,8 @@ class Candidates:
             scores += query_part[rows] * candidate_part[columns]
         if self.search.score == COSINE:
             return rounded_similarity(scores / (norms[rows] * self.norms[columns]))
+        if self.search.score == ROUNDED_DOT:
+            return rounded_similarity(scores)
         return scores.astype(np.float32).astype(np.float64) if self.search.score == FLOAT_DOT else scores
 
 

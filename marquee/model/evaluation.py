@@ -113,24 +113,28 @@ def model_comparison(model: FactorModel, train: DataFrame, test: DataFrame) -> D
     return compare_methods(predictions, baseline="global_mean")
 
 
+def holdout_metrics(model: FactorModel, train: DataFrame, test: DataFrame) -> DataFrame:
+    """The sizes of a split, the model's errors on the test rows it can score, and the RMSE of the mean on those."""
+    scored = baseline_global_mean(train, test).withColumnRenamed("prediction", "mean")
+    sums = [F.expr("count(*) AS test_rows"), F.expr("count(prediction) AS num_scored"), *error_metrics()]
+    baseline = F.expr("sqrt(avg(if(prediction IS NULL, NULL, pow(mean - rating, 2)))) AS baseline_rmse")
+    errors = model.predict(scored, keep_cold=True).agg(*sums, baseline)
+    return side_by_side(train.selectExpr("count(*) AS train_rows"), errors)
+
+
 def model_report(
     model: FactorModel,
-    ratings: DataFrame,
+    train: DataFrame,
     test: DataFrame,
     summary: DataFrame,
     settings: AlsSettings,
     seconds: float | None = None,
 ) -> DataFrame:
-    """The one-row record of a run: test errors, the counts of ``summary``, the split, settings and fit time.
-
-    The training rows are the complete ``ratings`` that are not in ``test``, so they need no pass of their own.
-    """
+    """The one-row record of a run: test errors, the counts of ``summary``, the split, settings and fit time."""
     metrics = regression_metrics(model.predict(test, keep_cold=True))
-    usable = complete_ratings(ratings).selectExpr("count(*) AS num_usable")
-    return side_by_side(metrics, summary, usable).select(
+    return side_by_side(metrics, summary, train.selectExpr("count(*) AS train_ratings")).select(
         *(F.bround(name, 4).alias(name) for name in ("rmse", "mae", "r2")),
-        *("num_users", "num_movies", "num_ratings"),
-        F.expr("num_usable - num_scored - num_dropped AS train_ratings"),
+        *("num_users", "num_movies", "num_ratings", "train_ratings"),
         F.expr("num_scored + num_dropped AS test_ratings"),
         F.lit(settings.rank).alias("rank"),
         F.lit(settings.max_iter).alias("max_iter"),

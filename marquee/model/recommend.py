@@ -13,9 +13,8 @@ from marquee.operators.catalog import with_movies
 from marquee.operators.lists import LIST_LENGTH
 from marquee.operators.matching import top_matches, top_matches_among_many
 from marquee.operators.serving import MAX_TOP_N, recommendation_requests
-from marquee.plans.joins import lookup
+from marquee.plans.joins import lookup, only_keys
 from marquee.plans.ranking import number_rows
-from marquee.plans.sizing import fits_broadcast
 from marquee.plans.workspace import materialize
 
 
@@ -24,13 +23,13 @@ def recommend_for_users(
     n: int = LIST_LENGTH,
     among: DataFrame | None = None,
     seen: DataFrame | None = None,
-    single_precision: bool = False,
+    score: str = DOT,
 ) -> DataFrame:
     """Every user's ``n`` best movies as ``user_id, list_rank, movie_id, predicted_rating``.
 
     ``among`` limits the choice to the movies of that table, and ``seen`` rules out its pairs of user and
-    movie. Both apply before the cut, so even the heaviest rater gets a full list. With ``single_precision``,
-    the scores are ranked and returned as floats.
+    movie. Both apply before the cut, so even the heaviest rater gets a full list. With a ``score`` of
+    ``FLOAT_DOT`` or ``ROUNDED_DOT``, scores are ranked and returned as floats or to six decimals.
     """
     users = model.user_factors.selectExpr("user_id AS query_id", "features")
     movies = model.movie_factors
@@ -38,10 +37,9 @@ def recommend_for_users(
         movies = movies.join(among, "movie_id", "left_semi")
     if seen is not None:
         users = users.join(_exclusions(seen, movies), "query_id", "left")
-    search = Search(n, FLOAT_DOT if single_precision else DOT)
-    best = top_matches(users, movies.selectExpr("movie_id AS match_id", "features"), search)
-    score = "float(score)" if single_precision else "score"
-    return best.selectExpr("query_id AS user_id", "list_rank", "match_id AS movie_id", f"{score} AS predicted_rating")
+    best = top_matches(users, movies.selectExpr("movie_id AS match_id", "features"), Search(n, score))
+    value = "float(score)" if score == FLOAT_DOT else "score"
+    return best.selectExpr("query_id AS user_id", "list_rank", "match_id AS movie_id", f"{value} AS predicted_rating")
 
 
 def recommend_unseen(
@@ -61,9 +59,7 @@ def answer_from_model(
     Each distinct pair of user and filter is scored once, however often it is asked for. If there are few
     requests, the ratings of all other users are dropped at the scan.
     """
-    askers = page_requests.select("user_id")
-    if fits_broadcast(askers):
-        ratings = ratings.join(F.broadcast(askers), "user_id", "left_semi")
+    ratings = only_keys(ratings.select("user_id", "movie_id").distinct(), page_requests, "user_id")
     requests = recommendation_requests(page_requests)
     asks = requests.select("user_id", "mask").distinct()
     movies = with_movies(model.movie_factors, catalog, "primary_genre")

@@ -84,15 +84,17 @@ def fit_errors(matrix: RatingMatrix, history: DataFrame, settings: AlsSettings)
 
 
 def fold_in_users(ratings: DataFrame, model: FactorModel, reg_param: float = 0.1) -> DataFrame:
-    """Vectors for the users whom ``model`` does not know, from their ratings of movies that it does.
+    """:func:`solve_users` for the users whom ``model`` does not know."""
+    known = {"user_id": model.user_factors.selectExpr("user_id", "true AS known_user")}
+    return solve_users(lookup(complete_ratings(ratings), known, "left").filter("known_user IS NULL"), model, reg_param)
+
+
+def solve_users(ratings: DataFrame, model: FactorModel, reg_param: float = 0.1) -> DataFrame:
+    """Vectors for the users of ``ratings``, from their ratings of the movies that ``model`` knows.
 
     This is half an iteration with the movie vectors held fixed: ``user_id, num_ratings, features``.
     """
-    known = {
-        "user_id": model.user_factors.selectExpr("user_id", "true AS known_user"),
-        "movie_id": model.movie_factors.selectExpr("movie_id", "true AS known_movie"),
-    }
-    rows = lookup(complete_ratings(ratings), known, "left").filter("known_user IS NULL AND known_movie")
+    rows = lookup(complete_ratings(ratings), {"movie_id": model.movie_factors.select("movie_id")})
     settings = AlsSettings(rank=model.rank, reg_param=reg_param)
     matrix = RatingMatrix(rows, settings)
     return matrix.user_factors(matrix.inboxes_from(model.movie_factors), settings)

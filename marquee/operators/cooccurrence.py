@@ -11,27 +11,33 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.vectors import six_decimals
 from marquee.kernels import cooccurrence as kernel
 from marquee.operators.catalog import with_movies
 from marquee.operators.splits import complete_ratings
 from marquee.plans.joins import lookup
-from marquee.plans.ranking import top_rows
+from marquee.plans.ranking import top_per_group, top_rows
 from marquee.plans.sizing import num_cores
 from marquee.plans.sparse import by_user, user_rows
 from marquee.plans.workspace import cached, checkpoint, materialize
+from marquee.schemas import PAIR
 
 # The entries that one task holds, and the number of products that is worth a task of its own.
 MAX_SHARD_ENTRIES = 4_000_000
 MIN_TASK_PRODUCTS = 250_000
 
 
-def co_recommended(recs: DataFrame, catalog: DataFrame, k: int = 15) -> DataFrame:
-    """For every catalogued movie, the ``k`` others that are most often in the same users' lists.
+def co_recommended(recs: DataFrame, catalog: DataFrame, k: int = 15, seeds: DataFrame | None = None) -> DataFrame:
+    """For every catalogued movie, or those in ``seeds``, the ``k`` others that are most often in the same users' lists.
 
     ``audience`` counts the lists with the seed, ``co_count`` those that also hold the other movie, and
     ``avg_pred`` is the other movie's mean score in them.
     """
-    entries = with_movies(recs, catalog).selectExpr("user_id", "movie_id", "double(predicted_rating) AS value")
+    movies = catalog.select("movie_id")
+    if seeds is not None:
+        marks = seeds.selectExpr("movie_id", "true AS is_source").distinct()
+        movies = materialize(movies.join(marks, "movie_id", "left").fillna(False))
+    entries = lookup(recs.selectExpr("user_id", "movie_id", "double(predicted_rating) AS value"), {"movie_id": movies})
     partners = top_partners(entries.repartition("user_id"), k, cosine=False)
     details = {
         "seed_movie_id": catalog.selectExpr("movie_id AS seed_movie_id", "title AS seed_title"),
@@ -65,18 +71,41 @@ def similar_by_ratings(ratings: DataFrame, k: int = 10) -> DataFrame:
 
     A movie's vector has each user's mean rating of it. Vectors of all zeros are left out.
     """
-    means = complete_ratings(ratings).groupBy("user_id", "movie_id").agg(F.avg("rating").alias("mean"))
-    with cached(by_user(means)) as means:
-        norms = means.groupBy("movie_id").agg(F.expr("sqrt(sum(mean * mean)) AS norm")).filter("norm > 0")
-        scaled = lookup(means, {"movie_id": materialize(norms)})
-        partners = top_partners(scaled.selectExpr("user_id", "movie_id", "mean / norm AS value"), k, cosine=True)
-    return partners.selectExpr(
-        "source_id AS source_movie_id",
-        "list_rank",
-        "movie_id AS similar_movie_id",
-        "shared_users AS co_raters",
-        "total AS similarity_score",
-    )
+    with cached(_mean_ratings(ratings)) as means:
+        partners = _nearest_by_cosine(means, k)
+    columns = ["source_id AS source_movie_id", "list_rank", "movie_id AS similar_movie_id", "shared_users AS co_raters"]
+    return partners.select(*map(F.expr, columns), six_decimals("total").alias("similarity_score"))
+
+
+def recommend_by_neighbours(ratings: DataFrame, n: int = 10, k: int = 10) -> DataFrame:
+    """Every user's ``n`` best unrated movies among the ``k`` nearest, with a positive cosine, of those they rated.
+
+    A rated movie contributes the user's mean rating of it times the cosine. ``score`` adds up the ``num_sources``
+    contributions, and ``because_movie_id`` made the largest. A user's rows are reduced to one per movie first, so
+    the catalogue bounds their work.
+    """
+    with cached(_mean_ratings(ratings)) as means:
+        nearest = _nearest_by_cosine(means, k).filter(six_decimals("total") > 0)
+        per_movie = nearest.groupBy("source_id").agg(F.collect_list(F.struct("movie_id", "total")).alias("nearest"))
+        sources = lookup(means.withColumnRenamed("movie_id", "source_id"), {"source_id": materialize(per_movie)})
+        offers = sources.select("user_id", "source_id", "mean", F.inline("nearest"))
+        candidates = offers.groupBy(*PAIR).agg(
+            six_decimals("sum(mean * total)").alias("score"),
+            F.count("*").alias("num_sources"),
+            F.min_by("source_id", F.struct(-six_decimals("mean * total"), "source_id")).alias("because_movie_id"),
+        )
+        best = top_per_group(candidates.join(means, PAIR, "left_anti"), ["user_id"], [F.desc("score"), "movie_id"], n)
+        return materialize(best.select("user_id", "list_rank", *candidates.columns[1:]))
+
+
+def _mean_ratings(ratings: DataFrame) -> DataFrame:
+    return by_user(complete_ratings(ratings).groupBy(*PAIR).agg(F.avg("rating").alias("mean")))
+
+
+def _nearest_by_cosine(means: DataFrame, k: int) -> DataFrame:
+    norms = means.groupBy("movie_id").agg(F.expr("sqrt(sum(mean * mean)) AS norm")).filter("norm > 0")
+    scaled = lookup(means, {"movie_id": materialize(norms)})
+    return top_partners(scaled.selectExpr(*PAIR, "mean / norm AS value"), k, cosine=True)
 
 
 def top_partners(entries: DataFrame, k: int, cosine: bool) -> DataFrame:
@@ -85,6 +114,7 @@ def top_partners(entries: DataFrame, k: int, cosine: bool) -> DataFrame:
     With ``cosine``, partners are ranked by the ``total`` of both values' products over their shared users.
     Otherwise they are ranked by ``shared_users``, and ``total`` adds up the partner's values.
 
+    If ``entries`` has a column ``is_source``, only the movies marked there get partners.
     Where there are fewer shards than cores, each shard is also divided into stripes of source movies.
     """
     rows = checkpoint(user_rows(entries))

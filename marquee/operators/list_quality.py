@@ -6,7 +6,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.vectors import has_direction, norm, six_decimals
+from marquee.model.factors import vector_length
 from marquee.operators.lists import LIST_LENGTH, user_top_recs
+from marquee.plans.joins import lookup
 from marquee.plans.ranking import top_rows
 from marquee.plans.totals import share_pct
 from marquee.schemas import PAIR
@@ -79,3 +82,18 @@ def ranking_quality(recs: DataFrame, held_out: DataFrame, k: int = LIST_LENGTH)
 
 def _entries_per_movie(recs: DataFrame) -> DataFrame:
     return recs.groupBy("movie_id").agg(F.count("*").alias("rec_count"))
+
+
+def list_diversity(recs: DataFrame, movie_factors: DataFrame) -> DataFrame:
+    """Per list, the mean cosine over all pairs of its movies that have a non-zero vector, and 1 minus that.
+
+    No pair is formed: the squared length of a sum of n unit vectors is n plus twice the sum of their cosines.
+    """
+    rank = vector_length(movie_factors) or 1
+    vectors = movie_factors.filter(has_direction("features")).withColumn("length", norm("features", rank))
+    squared_length = " + ".join(f"pow(sum(features[{place}] / length), 2)" for place in range(rank))
+    sums = ["count(*) AS num_listed", "count(length) AS num_compared", f"{squared_length} AS squared"]
+    lists = lookup(recs, {"movie_id": vectors}, "left").groupBy("user_id").agg(*map(F.expr, sums))
+    mean = "try_divide(squared - num_compared, num_compared * (num_compared - 1))"
+    figures = {"avg_similarity": six_decimals(mean), "diversity": six_decimals(f"1 - {mean}")}
+    return lists.withColumns(figures).drop("squared")

@@ -53,10 +53,10 @@ def user_top_recs(
     return top_per_group(recs, ["user_id"], best_first(), n)
 
 
-def nest_recs(recs: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """Ranked entries as one row per user, with the first ``n`` in order in the array ``recommendations``."""
+def nest_recs(recs: DataFrame) -> DataFrame:
+    """Ranked entries as one row per user, in order in the array ``recommendations``."""
     entries = F.expr("sort_array(collect_list(struct(list_rank, struct(movie_id, predicted_rating) AS entry)))")
-    lists = recs.filter(f"list_rank <= {n:d}").groupBy("user_id").agg(entries.alias("entries"))
+    lists = recs.groupBy("user_id").agg(entries.alias("entries"))
     return lists.selectExpr("user_id", "entries.entry AS recommendations")
 
 

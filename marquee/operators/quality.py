@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.plans.runs import count_runs
 from marquee.plans.totals import stack
+from marquee.plans.workspace import materialize
+from marquee.schemas import PAIR, RATINGS, columns_of
 from marquee.sources.delimited import BLANK_PATTERN, NUMBER_PATTERNS, RATING_FORMAT, line_matches, parse_lines
 
 GOOD = "good"
@@ -44,11 +47,23 @@ def rejected_rating_lines(lines: DataFrame) -> DataFrame:
     return rejected.withColumn("reason", rating_line_class())
 
 
-def rating_file_report(lines: DataFrame) -> DataFrame:
-    """Per file: its lines of each class, its first bad line, and whether a strict reader would take it."""
+def checked_rating_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``class``. A good one has its typed ``row``, and only a bad one keeps its ``line_text``."""
+    fields = F.split("line_text", "\t")
+    row = F.struct(*(fields[at].cast(kind).alias(name) for at, (name, kind) in enumerate(columns_of(RATINGS).items())))
+    return lines.withColumn("class", rating_line_class()).select(
+        "line_id",
+        "file_name",
+        F.when(~F.col("class").isin(GOOD, BLANK), F.col("line_text")).alias("line_text"),
+        "class",
+        F.when(F.col("class") == GOOD, row).alias("row"),
+    )
+
+
+def rating_file_report(checked: DataFrame) -> DataFrame:
+    """Per file: its ``checked`` lines of each class, its first bad line, and whether a strict reader would take it."""
     classes = (BLANK, BAD_SHAPE, BAD_VALUE, OFF_SCALE, GOOD)
-    files = lines.withColumn("class", rating_line_class()).groupBy("file_name")
-    report = files.agg(
+    report = checked.groupBy("file_name").agg(
         F.expr("count(*) AS num_lines"),
         *(F.expr(f"count_if(class = '{name}') AS num_{name}") for name in classes),
         F.expr(f"min(line_id) FILTER (WHERE class NOT IN ('{GOOD}', '{BLANK}')) AS first_bad_line_id"),
@@ -57,21 +72,29 @@ def rating_file_report(lines: DataFrame) -> DataFrame:
 
 
 def audit_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
-    """Twelve independent counts of missing values, odd ratings, repeats and ids that match nothing."""
-    values = ratings.selectExpr(
-        "count_if(user_id IS NULL) AS null_user",
-        "count_if(movie_id IS NULL) AS null_movie",
-        "count_if(rating IS NULL) AS null_rating",
-        "count_if(rated_at IS NULL) AS null_time",
-        "count_if(rating NOT BETWEEN 1 AND 5) AS off_scale",
-        "count_if(rating != rint(rating)) AS fractional",
-    )
+    """Twelve independent counts of missing values, odd ratings, repeats and ids that match nothing.
+
+    One scan reduces the ratings to a row per pair of user and movie, and all counts come from those.
+    """
+    faults = {
+        "null_rating": "rating IS NULL",
+        "null_time": "rated_at IS NULL",
+        "off_scale": "rating NOT BETWEEN 1 AND 5",
+        "fractional": "rating != rint(rating)",
+    }
+    sums = [f"sum(if({fault}, _copies, 0)) AS {name}" for name, fault in faults.items()]
+    per_pair = map(F.expr, ["sum(_copies) AS n", "sum(_copies - 1) AS repeated_row", *sums])
+    pairs = materialize(count_runs(ratings).groupBy(*PAIR).agg(*per_pair))
+    terms = {
+        "null_user": "if(user_id IS NULL, n, 0)",
+        "null_movie": "if(movie_id IS NULL, n, 0)",
+        **{name: name for name in (*faults, "repeated_row")},
+        "repeated_pair": "if(user_id IS NULL OR movie_id IS NULL, 0, n - 1)",
+    }
     findings = (
-        values,
-        _repeats(ratings, "repeated_row"),
-        _repeats(ratings.select("user_id", "movie_id").dropna(), "repeated_pair"),
-        _unmatched(ratings, users, "user_id", "unknown_user", "idle_user"),
-        _unmatched(ratings, movies, "movie_id", "unknown_movie", "unrated_movie"),
+        pairs.selectExpr(*(f"coalesce(sum({term}), 0) AS {name}" for name, term in terms.items())),
+        _unmatched(pairs, users, "user_id", "unknown_user", "idle_user"),
+        _unmatched(pairs, movies, "movie_id", "unknown_movie", "unrated_movie"),
     )
     return stack(*(counts.unpivot([], counts.columns, "check_name", "num_found") for counts in findings))
 
@@ -81,13 +104,9 @@ def _has_rating_fields(rating_pattern: str) -> Column:
     return line_matches(r"\t".join([integer, integer, rating_pattern, integer]))
 
 
-def _repeats(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(*rows.columns).count().selectExpr(f"coalesce(sum(count - 1), 0) AS {name}")
-
-
-def _unmatched(ratings: DataFrame, table: DataFrame, key: str, unknown: str, unused: str) -> DataFrame:
+def _unmatched(pairs: DataFrame, table: DataFrame, key: str, unknown: str, unused: str) -> DataFrame:
     """How many ratings have an id that ``table`` lacks, and how many of its ids have no rating."""
-    used = ratings.filter(f"{key} IS NOT NULL").groupBy(key).count()
+    used = pairs.filter(f"{key} IS NOT NULL").groupBy(key).agg(F.sum("n").alias("count"))
     both = used.join(table.selectExpr(key, "true AS listed"), key, "full")
     return both.selectExpr(
         f"coalesce(sum(count) FILTER (WHERE listed IS NULL), 0) AS {unknown}",

@@ -44,7 +44,14 @@ def request_profiles(page_requests: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def answer_from_lists(page_requests: DataFrame, recs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each request's ``top_n`` stored entries that pass its genre filter, with display score and stars.
+    """:func:`pick_from_lists` as the page shows it, with display score and stars."""
+    picked = pick_from_lists(page_requests, recs, catalog)
+    shown = picked.withColumn("display_score", display_score(F.col("score"))).drop("score")
+    return shown.withColumn("stars", star_rating(F.col("display_score")))
+
+
+def pick_from_lists(page_requests: DataFrame, recs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each request's ``top_n`` stored entries that pass its genre filter, with their ``score`` and details.
 
     No request can reach beyond a user's best 15 of a genre, so only those are put in the user's array,
     from which every request then picks without a further shuffle.
@@ -59,14 +66,13 @@ def answer_from_lists(page_requests: DataFrame, recs: DataFrame, catalog: DataFr
         .selectExpr("request_id", f"posexplode({picked}) AS (place, entry)")
         .selectExpr("request_id", "place + 1 AS list_rank", "entry.movie_id", "-entry.cost AS score")
     )
-    shown = with_movies(answers, catalog, "title", "primary_genre", "genres")
-    shown = shown.withColumn("display_score", display_score(F.col("score"))).drop("score")
-    return shown.withColumn("stars", star_rating(F.col("display_score")))
+    return with_movies(answers, catalog, "title", "primary_genre", "genres")
 
 
 def answer_similar(page_requests: DataFrame, recs: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """For each request's title, the ``k`` movies that are most often recommended together with it."""
-    partners = co_recommended(recs, catalog, k).select(
+    asked = materialize(similar_movie_requests(page_requests, catalog).drop("title"))
+    partners = co_recommended(recs, catalog, k, seeds=asked.selectExpr("seed_movie_id AS movie_id")).select(
         "list_rank",
         "seed_movie_id",
         "movie_id",
@@ -76,5 +82,4 @@ def answer_similar(page_requests: DataFrame, recs: DataFrame, catalog: DataFrame
         "avg_pred",
         similarity_pct(F.col("co_count"), F.col("audience")).alias("similarity_pct"),
     )
-    asked = similar_movie_requests(page_requests, catalog).drop("title")
     return lookup(asked, {"seed_movie_id": materialize(partners)}).select("request_id", *partners.columns)

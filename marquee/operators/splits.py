@@ -1,5 +1,6 @@
 """Ways to divide the ratings into training and test rows."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from marquee.functions.hashing import DEFAULT_SEED, NUM_BUCKETS, pair_bucket, pair_digest
 from marquee.plans.joins import hot_keys
-from marquee.plans.sizing import num_cores
+from marquee.plans.ranking import exact_quantile
+from marquee.plans.runs import count_runs, expand_runs
 from marquee.plans.totals import stack
-from marquee.plans.workspace import checkpoint
+from marquee.plans.workspace import checkpoint, materialize
 
 TRAIN = "train"
 TEST = "test"
@@ -19,8 +21,6 @@ RATING_COLUMNS = ("user_id", "movie_id", "rating")
 
 # A hot stratum is cut by this many leading hex digits of the digest, which keeps its order.
 SLICE_DIGITS = 3
-# The most copies of one row that a task writes out at a time.
-COPIES_PER_CHUNK = 100_000
 
 
 def complete_ratings(ratings: DataFrame) -> DataFrame:
@@ -29,9 +29,12 @@ def complete_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def in_train(train_fraction: float = TRAIN_FRACTION, seed: int = DEFAULT_SEED) -> Column:
-    """Whether a row's pair of user and movie is for training. The fraction is taken in whole percent."""
+    """Whether a row's pair of user and movie is for training. The fraction must be a whole percentage."""
     _check_fraction(train_fraction)
-    return pair_bucket(seed) < round(train_fraction * NUM_BUCKETS)
+    buckets = round(train_fraction * NUM_BUCKETS)
+    if not math.isclose(buckets, train_fraction * NUM_BUCKETS):
+        raise ValueError(f"The training fraction must be a whole percentage, not {train_fraction}")
+    return pair_bucket(seed) < buckets
 
 
 def with_side(ratings: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -51,13 +54,39 @@ def train_test_split(
     return rows.filter(chosen), rows.filter(~chosen)
 
 
+def with_random_side(rows: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
+    """All rows, each with a ``side`` that is drawn for it alone.
+
+    The draw is a hash of the seed, the row's values and its number among equal rows. It does not depend on where
+    a row lies, so it is the same on any cluster, and when the cluster changes between two reads.
+    """
+    _check_fraction(train_fraction)
+    # A hash skips nulls, and so must be told where they are.
+    values = [part for name in rows.columns for part in (F.col(name), F.col(name).isNull())]
+    draw = F.xxhash64(F.lit(seed), "_copy", *values) / 2.0**64 + 0.5
+    numbered = expand_runs(count_runs(rows), "_copy")
+    return numbered.select(*rows.columns, F.when(draw < train_fraction, TRAIN).otherwise(TEST).alias("side"))
+
+
 def random_split(
     rows: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """Draw a side for every row by itself. The draw repeats only while the input keeps its partitioning."""
+    """The two sides of :func:`with_random_side`, which is computed once for both."""
+    drawn = materialize(with_random_side(rows, train_fraction, seed))
+    return drawn.filter(F.col("side") == TRAIN).drop("side"), drawn.filter(F.col("side") == TEST).drop("side")
+
+
+def temporal_split(
+    ratings: DataFrame, train_fraction: float = TRAIN_FRACTION
+) -> tuple[DataFrame, DataFrame, int | None]:
+    """The earlier and the later of the ratings without nulls, and the last second of the earlier ones.
+
+    That second is the first by which ``train_fraction`` of the rows had been given, and all its rows are for training.
+    """
     _check_fraction(train_fraction)
-    train, test = rows.randomSplit([train_fraction, 1.0 - train_fraction], seed)
-    return train, test
+    rows = ratings.dropna(subset=[*RATING_COLUMNS, "rated_at"])
+    cutoff = exact_quantile(rows, "rated_at", Fraction(train_fraction).limit_denominator(10_000))
+    return rows.filter(F.col("rated_at") <= cutoff), rows.filter(F.col("rated_at") > cutoff), cutoff
 
 
 def split_summary(sides: DataFrame) -> DataFrame:
@@ -103,23 +132,18 @@ def _number_strata(rows: DataFrame, by: str, seed: int) -> DataFrame:
 
 def _number_hot_strata(rows: DataFrame, by: str, seed: int) -> DataFrame:
     """Number runs of equal rows within slices of the hash order, then write the runs out again in chunks."""
-    runs = rows.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("copies")).withColumn("digest", pair_digest(seed))
+    runs = count_runs(rows).withColumn("digest", pair_digest(seed))
     runs = checkpoint(runs.withColumn("slice", F.substring("digest", 1, SLICE_DIGITS)))
-    slices = runs.groupBy(by, "slice").agg(F.sum("copies").alias("n"))
+    slices = runs.groupBy(by, "slice").agg(F.sum("_copies").alias("n"))
     offsets = slices.selectExpr(
         by,
         "slice",
         f"sum(n) OVER (PARTITION BY {by} ORDER BY slice) - n AS rows_before",
         f"sum(n) OVER (PARTITION BY {by}) AS stratum_rows",
     )
-    within_slice = F.sum("copies").over(Window.partitionBy(by, "slice").orderBy("digest", *RATING_COLUMNS))
+    within_slice = F.sum("_copies").over(Window.partitionBy(by, "slice").orderBy("digest", *RATING_COLUMNS))
     placed = runs.join(offsets, [by, "slice"]).withColumn("last", F.col("rows_before") + within_slice)
-    chunks = placed.selectExpr("*", f"explode(sequence(last - copies + 1, last, {COPIES_PER_CHUNK})) AS first")
-    return chunks.repartition(num_cores(rows), by, "first").selectExpr(
-        *RATING_COLUMNS,
-        "stratum_rows",
-        f"explode(sequence(first, least(first + {COPIES_PER_CHUNK - 1}, last))) AS row_no",
-    )
+    return expand_runs(placed, "copy").selectExpr(*RATING_COLUMNS, "stratum_rows", "last - copy + 1 AS row_no")
 
 
 def _check_fraction(train_fraction: float) -> None:

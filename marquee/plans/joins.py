@@ -14,6 +14,8 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 # Bounds the broadcast list of hot keys. A key that misses the list has at most about 1/10,000 of the rows,
 # and is processed whole like any other.
 MAX_HOT_KEYS = 10_000
+# The most ids that are broadcast to filter a table at its scan.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def hot_keys(facts: DataFrame, key: str) -> DataFrame:
@@ -44,6 +46,15 @@ def lookup(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner"
     return joined
 
 
+def only_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose id in column ``key`` occurs in ``wanted``.
+
+    The distinct ids are counted. If they are few they are broadcast, and no other row of ``table`` is shuffled.
+    """
+    keys = wanted.select(key).distinct()
+    return table.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, key, "left_semi")
+
+
 def salted_join(facts: DataFrame, table: DataFrame, key: str, hot: DataFrame, how: str) -> DataFrame:
     """Spread the facts of each ``hot`` key over several tasks, and copy its rows of ``table`` to them all.
 

@@ -1,6 +1,8 @@
 """Top-k and numbering that never sort a whole table in one task. Every order must end in a tie-break."""
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from marquee.plans.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+SELECTION_BINS = 4096
+
 
 def top_rows(frame: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows, numbered from 1 in a leading ``list_rank``.
@@ -45,13 +49,32 @@ def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
     return number_across_parts(checkpoint(placed), ["_part"], name).drop("_part")
 
 
-def number_across_parts(placed: DataFrame, part: Sequence[str], name: str) -> DataFrame:
+def number_across_parts(placed: DataFrame, part: Sequence[str], name: str, anew: Sequence[str] = ()) -> DataFrame:
     """Turn ``_serial``, which is consecutive within each part, into one numbering in the order of the parts.
 
     A part is a partition or a file split, so the table of offsets is no larger than Spark's list of them.
+    The numbering starts ``anew`` for each value of those columns of ``part``.
     """
     sizes = placed.groupBy(*part).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-    rows_before = F.sum("_rows").over(Window.orderBy(*part)) - F.col("_rows")
+    rows_before = F.sum("_rows").over(Window.partitionBy(*anew).orderBy(*part)) - F.col("_rows")
     shifts = sizes.select(*part, (rows_before + 1 - F.col("_first")).alias("_shift"))
     shifted = placed.join(F.broadcast(shifts), list(part), "left")
     return shifted.withColumn(name, F.expr("_serial + _shift")).drop("_serial", "_shift")
+
+
+def exact_quantile(frame: DataFrame, name: str, share: Fraction) -> int | None:
+    """Value number ceil(share * n) of the n non-null values of an integer column; None if there are none.
+
+    Each pass counts the values in a fixed number of bins and goes on with the bin that holds the wanted one.
+    """
+    count, low, high = frame.agg(F.count(name), F.min(name), F.max(name)).first()
+    wanted = math.ceil(share * count)
+    while low != high:
+        bins = frame.filter(F.col(name).between(low, high)).groupBy(
+            F.shiftright(name, ((high - low) // SELECTION_BINS).bit_length())
+        )
+        for _, count, low, high in sorted(bins.agg(F.count(name), F.min(name), F.max(name)).collect()):
+            if wanted <= count:
+                break
+            wanted -= count
+    return low

@@ -3,11 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.inputs import Inputs
 from marquee.model import baselines, evaluation, training, tuning
 from marquee.model.matrix import AlsSettings
-from marquee.operators.splits import RATING_COLUMNS, TRAIN_FRACTION, complete_ratings, in_train, train_test_split
+from marquee.operators.splits import (
+    RATING_COLUMNS,
+    TRAIN_FRACTION,
+    complete_ratings,
+    in_train,
+    temporal_split,
+    train_test_split,
+)
 from marquee.sql_terms import CATALOG, PREDICTED, SPLIT
 
 _COMPLETE = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL"
@@ -136,6 +144,18 @@ def holdout_predictions(spark: SparkSession, data_dir: str, settings: AlsSetting
     return predictions.selectExpr(*RATING_COLUMNS, "float(prediction) AS prediction")
 
 
+def temporal_holdout_metrics(
+    spark: SparkSession, data_dir: str, train_fraction: float = TRAIN_FRACTION, settings: AlsSettings = AlsSettings()
+) -> DataFrame:
+    """A model that is trained on the ratings up to a ``cutoff`` time, measured on the later ones.
+
+    This is how a model is used in service, so its errors are a more honest forecast than those of a random split.
+    """
+    train, test, cutoff = temporal_split(Inputs(spark, data_dir).ratings, train_fraction)
+    metrics = evaluation.holdout_metrics(training.train_als(train, settings), train, test)
+    return metrics.select(F.lit(cutoff).cast("bigint").alias("cutoff"), "*")
+
+
 def model_comparison(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """A freshly trained model against the three baselines, on the same held-out rows.
 

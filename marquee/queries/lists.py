@@ -30,13 +30,15 @@ FROM stored_recs JOIN {CATALOG} USING (movie_id)
 WHERE user_id IN (1, 42, 100, 250, 500)"""
 
 
-def user_top_recs(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, genres: Sequence[str] = ()) -> DataFrame:
-    """Every user's best stored entries with title and genres, optionally only those of some primary genres.
+def user_top_recs(
+    spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, genres: Sequence[str] = (), user_ids: Sequence[int] = ()
+) -> DataFrame:
+    """Every user's best stored entries with title and genres, optionally only of some users and primary genres.
 
     The filter can only thin out what is stored. ``recommend_unseen`` fills filtered lists from the model.
     """
     inputs = Inputs(spark, data_dir)
-    return lists.user_top_recs(lists.enrich_recs(inputs.stored_recs, inputs.catalog), genres=genres, n=n)
+    return lists.user_top_recs(lists.enrich_recs(inputs.stored_recs, inputs.catalog), user_ids or None, genres, n)
 
 
 USER_TOP_RECS_SQL = f"""
@@ -144,3 +146,25 @@ SELECT count(*) AS num_users, avg(hits / 10) AS precision_at_10, avg(hits / like
        avg((hits > 0)::INT) AS hit_rate,
        avg(gain / (SELECT sum(1 / log2(p + 1)) FROM range(1, 11) AS t (p) WHERE p <= liked)) AS ndcg_at_10
 FROM per_user"""
+
+
+def recommendation_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the movies within each stored list are, by the mean cosine of their stored vectors.
+
+    A ``diversity`` near 0 marks a list of near twins. It is null with fewer than two movies that have a direction.
+    """
+    inputs = Inputs(spark, data_dir)
+    return list_quality.list_diversity(inputs.stored_recs, inputs.table("movie_factors"))
+
+
+RECOMMENDATION_DIVERSITY_SQL = """
+WITH compared AS (
+    SELECT user_id, movie_id, features::DOUBLE[] AS v FROM stored_recs JOIN movie_factors USING (movie_id)
+    WHERE list_dot_product(v, v) > 0),
+means AS (
+    SELECT a.user_id, avg(list_cosine_similarity(a.v, b.v)) AS mean
+    FROM compared a JOIN compared b ON a.user_id = b.user_id AND a.movie_id < b.movie_id GROUP BY a.user_id)
+SELECT user_id, count(*) AS num_listed, count(v) AS num_compared, round(min(mean), 6) AS avg_similarity,
+       round(1 - min(mean), 6) AS diversity
+FROM stored_recs LEFT JOIN compared USING (user_id, movie_id) LEFT JOIN means USING (user_id)
+GROUP BY user_id"""

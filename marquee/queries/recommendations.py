@@ -4,8 +4,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.inputs import Inputs
+from marquee.kernels.matching import FLOAT_DOT
 from marquee.model import approximate, recommend, segments, training
 from marquee.model.matrix import AlsSettings
 from marquee.operators import cooccurrence, rating_stats, splits
@@ -17,14 +19,16 @@ row_number() OVER (PARTITION BY source_movie_id ORDER BY similarity_score DESC,
 
 
 def recommend_unseen(
-    spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, genres: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, genres: Sequence[str] = (), user_ids: Sequence[int] = ()
 ) -> DataFrame:
-    """Every user's best catalogued movies that they have not rated, from the stored model.
+    """The best catalogued movies that every user, or each of ``user_ids``, has not rated, from the stored model.
 
     Rated movies are ruled out before the list is cut, so heavy raters get full lists too.
     """
     inputs = Inputs(spark, data_dir)
-    return recommend.recommend_unseen(inputs.model, inputs.ratings, inputs.catalog, n, genres)
+    chosen = F.col("user_id").isin(list(user_ids)) if user_ids else F.lit(True)
+    model = replace(inputs.model, user_factors=inputs.model.user_factors.filter(chosen))
+    return recommend.recommend_unseen(model, inputs.ratings.filter(chosen), inputs.catalog, n, genres)
 
 
 RECOMMEND_UNSEEN_SQL = f"""
@@ -74,7 +78,7 @@ def implicit_feedback_recommendations(
     """
     train, _ = splits.train_test_split(Inputs(spark, data_dir).ratings.filter("rating > 0"))
     model = training.train_als(train, replace(settings, implicit=True))
-    lists = recommend.recommend_for_users(model, n, seen=train, single_precision=True)
+    lists = recommend.recommend_for_users(model, n, seen=train, score=FLOAT_DOT)
     return lists.withColumnRenamed("predicted_rating", "score")
 
 
@@ -146,6 +150,33 @@ FROM (SELECT a.movie_id AS source_movie_id, b.movie_id AS similar_movie_id, coun
 QUALIFY list_rank <= 10"""
 
 
+def recommend_by_movie_neighbours(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, k: int = 10) -> DataFrame:
+    """For every user, unrated movies that resemble those they rated, each with the rated movie behind it.
+
+    It needs no model, and ``because_movie_id`` lets the page say why a movie is recommended.
+    """
+    return cooccurrence.recommend_by_neighbours(Inputs(spark, data_dir).ratings, n, k)
+
+
+RECOMMEND_BY_MOVIE_NEIGHBOURS_SQL = f"""
+WITH entries AS MATERIALIZED (
+    SELECT *, sqrt(sum(v * v) OVER (PARTITION BY movie_id)) AS norm
+    FROM (SELECT user_id, movie_id, avg(rating) AS v FROM {SPLIT} GROUP BY ALL)),
+neighbours AS (
+    SELECT a.movie_id AS source, b.movie_id, sum(a.v * b.v) / (min(a.norm) * min(b.norm)) AS cosine
+    FROM entries a JOIN entries b ON a.user_id = b.user_id AND a.movie_id != b.movie_id
+    WHERE a.norm > 0 AND b.norm > 0 GROUP BY a.movie_id, b.movie_id HAVING round(cosine, 6) > 0
+    QUALIFY row_number() OVER (PARTITION BY source ORDER BY round(cosine, 6) DESC, b.movie_id) <= 10),
+candidates AS (
+    SELECT user_id, n.movie_id, round(sum(v * cosine), 6) AS score, count(*) AS num_sources,
+           first(source ORDER BY round(v * cosine, 6) DESC, source) AS because_movie_id
+    FROM entries e JOIN neighbours n ON e.movie_id = n.source GROUP BY user_id, n.movie_id)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id)::INT AS list_rank,
+       movie_id, score, num_sources, because_movie_id
+FROM candidates ANTI JOIN entries USING (user_id, movie_id)
+QUALIFY list_rank <= 10"""
+
+
 def approx_similar_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Users of similar taste for every user, without comparing all pairs.
 

@@ -20,7 +20,11 @@ def new_attempt(spark: SparkSession, folder: str) -> Iterator[str]:
     storage.commit(spark, attempt)
 
 
+def finished_attempts(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of the finished attempts in ``folder``, from the newest to the oldest."""
+    return (storage.join(folder, name) for name in storage.committed_children(spark, folder) if name.startswith(PREFIX))
+
+
 def finished_attempt(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest finished attempt in ``folder``, if there is one."""
-    names = (name for name in storage.committed_children(spark, folder) if name.startswith(PREFIX))
-    return next((storage.join(folder, name) for name in names), None)
+    return next(finished_attempts(spark, folder), None)

@@ -6,6 +6,7 @@ Spark's CSV reader is not used, because it trims numbers, accepts forms such as
 misreads quotes in the middle of a field.
 """
 
+import logging
 import re
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from marquee.plans.ranking import number_across_parts
 from marquee.sources import storage
 from marquee.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 # How a number of each type is written. The digit limits rule out an overflow.
 NUMBER_PATTERNS = {
     "bigint": r"-?[0-9]{1,18}",
@@ -75,22 +78,28 @@ def _read(spark: SparkSession, path: str, line_format: LineFormat, strict: bool,
     return parse_lines(lines, line_format, strict).select(*line_format.columns)
 
 
-def delivered_lines(spark: SparkSession, path: str, line_format: LineFormat, files: str | None = None) -> DataFrame:
+def delivered_lines(
+    spark: SparkSession, path: str, line_format: LineFormat, files: str | None = None, per_file: bool = False
+) -> DataFrame:
     """The lines of one format at ``path``, as ``line_id, file_name, line_text``.
 
     They come from the format's landing table if ``path`` holds one, and otherwise from all files with the
     format's name at any depth. ``files`` is a pattern such as ``*.tsv`` for files that are named otherwise.
+    With ``per_file``, a file's lines count from 1, so their ids stay the same as other files arrive.
     Raises ``FileNotFoundError`` if there is nothing to read.
     """
     if not files and storage.exists(spark, table_path(path, line_format.landing_table)):
+        log.info("Reading %s in %s, and no file named %s", line_format.landing_table, path, line_format.file_name)
         lines = read_table(spark, path, line_format.landing_table)
         if "line_bytes" in lines.columns:
             lines = lines.withColumn("line_text", F.decode("line_bytes", line_format.encoding))
         return lines.select("line_id", "file_name", "line_text")
-    return read_lines(spark, path, files or line_format.file_name, line_format.encoding)
+    return read_lines(spark, path, files or line_format.file_name, line_format.encoding, per_file)
 
 
-def read_lines(spark: SparkSession, path: str, file_pattern: str = "*", encoding: str = "UTF-8") -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, file_pattern: str = "*", encoding: str = "UTF-8", per_file: bool = False
+) -> DataFrame:
     """The lines of the text files under ``path``. ``line_id`` counts through them in order of file name.
 
     Large files are split between tasks. Spark skips the pass that numbers the lines if nobody uses the ids.
@@ -99,6 +108,8 @@ def read_lines(spark: SparkSession, path: str, file_pattern: str = "*", encoding
     files = reader.text(path) if storage.exists(spark, path) else None
     if files is None or not files.inputFiles():
         raise FileNotFoundError(f"No file named {file_pattern} under {path}")
+    if skipped := len(reader.option("pathGlobFilter", "*").text(path).inputFiles()) - len(files.inputFiles()):
+        log.info("Skipping %d files under %s that are not named %s", skipped, path, file_pattern)
     # The text reader hands over the bytes unchecked, so they can still be decoded as something else.
     text = "value" if encoding == "UTF-8" else f"decode(binary(value), '{encoding}')"
     placed = files.selectExpr(
@@ -107,7 +118,7 @@ def read_lines(spark: SparkSession, path: str, file_pattern: str = "*", encoding
         "monotonically_increasing_id() AS _serial",
         f"{text} AS line_text",
     )
-    numbered = number_across_parts(placed, ["file_name", "_offset"], "line_id")
+    numbered = number_across_parts(placed, ["file_name", "_offset"], "line_id", ["file_name"] if per_file else [])
     return numbered.select("line_id", "file_name", "line_text")
 
 

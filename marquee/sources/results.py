@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee import schemas
 from marquee.plans.parallel import run_together
 from marquee.sources import storage
+from marquee.sources.attempts import finished_attempts, new_attempt
 from marquee.sources.tables import conform
 
-_RECOMMENDATIONS = (
-    "user_id bigint, movie_id bigint, title string, primary_genre string, genres string, "
-    "predicted_rating float"
-)
+LIST_ENTRY = "user_id bigint, movie_id bigint, title string, primary_genre string, genres string"
+_RECOMMENDATIONS = f"{LIST_ENTRY}, predicted_rating double"
 
 # The result bundle: the name and the columns of every table that the dashboard may read.
 RESULT_SCHEMAS = {
@@ -64,18 +63,26 @@ def read_csv(spark: SparkSession, folder: str, name: str, schema: str) -> DataFr
 
 
 def write_results(tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write several CSV tables at once. Those of the result bundle get exactly their declared columns."""
+    """Publish several CSV tables in one step. Those of the result bundle get exactly their declared columns.
+
+    They go to a new ``run-<number>`` inside ``folder``, which readers ignore until all of them are written. A stop
+    therefore leaves the earlier bundle whole.
+    """
     declared = {name: conform(tables[name], schema) for name, schema in RESULT_SCHEMAS.items() if name in tables}
-    run_together([partial(write_csv, table, folder, name) for name, table in {**tables, **declared}.items()])
+    with new_attempt(next(iter(tables.values())).sparkSession, folder) as run:
+        run_together([partial(write_csv, table, run, name) for name, table in {**tables, **declared}.items()])
 
 
-def read_results(
-    spark: SparkSession, folder: str, required: Iterable[str] | None = None
-) -> dict[str, DataFrame]:
+def read_results(spark: SparkSession, folder: str, required: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """Load the ``required`` tables of a result bundle, or by default whichever tables it has.
 
-    A missing required table raises ``FileNotFoundError`` with its name.
+    Each comes from the newest finished run that wrote it, or else from ``folder`` itself, which may thus be a
+    single run or a copy of one. A missing required table raises ``FileNotFoundError`` with its name.
     """
-    if required is None:
-        required = [name for name in RESULT_SCHEMAS if storage.exists(spark, storage.join(folder, name))]
-    return {name: read_csv(spark, folder, name, RESULT_SCHEMAS[name]) for name in required}
+    places = [*finished_attempts(spark, folder), folder]
+    homes = {
+        name: next((place for place in places if storage.exists(spark, storage.join(place, name))), None)
+        for name in (RESULT_SCHEMAS if required is None else required)
+    }
+    wanted = (name for name, home in homes.items() if home or required is not None)
+    return {name: read_csv(spark, homes[name] or folder, name, RESULT_SCHEMAS[name]) for name in wanted}

@@ -5,15 +5,17 @@ changed in place, so readers never see half of a write, and a DataFrame keeps sh
 from. A table has one writer at a time.
 """
 
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.plans.joins import only_keys
 from marquee.plans.ranking import first_per_group
-from marquee.plans.totals import stack
 from marquee.schemas import columns_of
 from marquee.sources import storage
 from marquee.sources.tables import conform
@@ -21,10 +23,12 @@ from marquee.sources.tables import conform
 FULL = "full"
 CHANGES = "changes"
 
-# After this many change sets a keyed table is written in full again, which bounds the cost of reading it.
+# After this many change sets a partition is written whole again, which bounds the cost of reading it.
 MAX_CHANGE_SETS = 8
 # The full versions, with their changes, that a writer leaves for readers who are still at work on them.
 KEPT_FULL_VERSIONS = 10
+# The default for tables that grow with the users. Aim at a few hundred megabytes per bucket.
+BUCKETS = 32
 
 
 class Version(NamedTuple):
@@ -35,6 +39,15 @@ class Version(NamedTuple):
     path: str
 
 
+class Piece(NamedTuple):
+    """What one version holds of one partition: all its rows, or changes to the pieces before."""
+
+    partition: str
+    whole: bool
+    version: int
+    path: str
+
+
 class VersionedTable:
     """A table that can be replaced or appended to, each in one step."""
 
@@ -84,13 +97,16 @@ class VersionedTable:
                 break
         return live[::-1]
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+    def _scan(self, versions: Sequence[Version | Piece]) -> DataFrame:
         if not versions:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns_of(self.schema).items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+        self._commit(conform(rows, self.schema).write, kind, version)
+
+    def _commit(self, writer: DataFrameWriter, kind: str, version: int | None) -> None:
         last = self.last_version()
         if version is None:
             version = 0 if last is None else last + 1
@@ -98,46 +114,118 @@ class VersionedTable:
             raise ValueError(f"{self.folder} is at version {last}; cannot write version {version}")
         # The random suffix keeps a second attempt apart from what a stopped one left behind.
         path = storage.join(self.folder, f"{version:012d}-{kind}-{uuid.uuid4().hex[:8]}")
-        conform(rows, self.schema).write.parquet(path)
+        writer.parquet(path)
         storage.commit(self.spark, path)
         self._written_here.append(Version(version, kind, path))
-        self._expire_own_versions()
+        # A long-running writer must not fill the disk. Only folders that this object made are removed.
+        for expired in self._expired():
+            self._written_here.remove(expired)
+            file_system, made_here = storage.resolve(self.spark, expired.path)
+            file_system.delete(made_here, True)
 
-    def _expire_own_versions(self) -> None:
-        """Keep a long-running writer from filling the disk. Only folders that this object made are removed."""
+    def _expired(self) -> list[Version]:
         full = [place for place, version in enumerate(self._written_here) if version.kind == FULL]
-        for _ in range(full[-KEPT_FULL_VERSIONS] if len(full) >= KEPT_FULL_VERSIONS else 0):
-            file_system, made_here = storage.resolve(self.spark, self._written_here.pop(0).path)
-            file_system.delete(made_here, True)
+        return self._written_here[: full[-KEPT_FULL_VERSIONS]] if len(full) >= KEPT_FULL_VERSIONS else []
 
 
-class KeyedTable(VersionedTable):
-    """A table with one current row per key. An upsert writes only the changed rows."""
+class PartitionedTable(VersionedTable):
+    """A growing table whose versions are partitioned by the SQL expression ``partition``, which has few values.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
+    A batch reads only the partitions that it falls into. A partition that has been added to too often is written
+    whole with the next version, so the files behind it stay few, and the other partitions are left alone.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: str):
         super().__init__(spark, folder, schema)
-        self.key = list(key)
+        self._partition_by = partition
+        self._listed: dict[Version, list[Piece]] = {}
 
     def read(self) -> DataFrame:
-        """The newest row of every key."""
-        versions = self._live_versions()
-        if len(versions) <= 1:
-            return self._scan(versions)
-        return self._overlay(self._scan(versions[:1]), self._newest(versions[1:]))
+        """The current rows; none if nothing has been written."""
+        return self._assemble(self._partitions().values())
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that ``rows`` fall into."""
+        partitions = self._partitions()
+        touched = rows.select(self._partition()).distinct().collect() if partitions else []
+        return self._assemble([partitions[name] for (name,) in touched if name in partitions])
+
+    def _partition(self) -> Column:
+        return F.expr(self._partition_by).cast("string")
+
+    def _assemble(self, partitions: Collection[list[Piece]]) -> DataFrame:
+        return self._scan([piece for pieces in partitions for piece in pieces])
+
+    def _overlay(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        return added.unionByName(stored)
+
+    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+        partitions = self._partitions() if kind == CHANGES else {}
+        crowded = {name: pieces for name, pieces in partitions.items() if len(pieces) > MAX_CHANGE_SETS}
+        rows = conform(rows, self.schema)
+        if crowded:
+            rows = self._overlay(self._assemble(crowded.values()), rows)
+        placed = rows.withColumn("part", self._partition()).withColumn("whole", F.col("part").isin(*crowded))
+        # Unlike a plain repartitioning, this divides a large partition among several tasks.
+        placed = placed.hint("rebalance", "part").sortWithinPartitions("part", "whole", *rows.columns)
+        self._commit(placed.write.partitionBy("part", "whole"), kind, version)
+
+    def _partitions(self) -> dict[str, list[Piece]]:
+        """The live pieces of every partition, oldest first. A version never changes, so it is listed only once."""
+        listed = self._listed
+        self._listed = {one: listed[one] if one in listed else self._pieces_of(one) for one in self._live_versions()}
+        partitions = {}
+        for piece in chain.from_iterable(self._listed.values()):
+            partitions[piece.partition] = [piece] if piece.whole else [*partitions.get(piece.partition, ()), piece]
+        return partitions
+
+    def _pieces_of(self, version: Version) -> list[Piece]:
+        pieces = set()
+        for file in self._scan([version]).inputFiles():
+            if not (place := re.search("part=([^/]+)/whole=(true|false)(?=/[^/]+$)", file)):
+                raise ValueError(f"{self.folder} is not partitioned; build the table again in a new folder")
+            pieces.add(Piece(place[1], place[2] == "true", version.number, storage.join(version.path, place[0])))
+        return list(pieces)
+
+    def _expired(self) -> list[Version]:
+        kept = KEPT_FULL_VERSIONS * MAX_CHANGE_SETS
+        if len(self._written_here) <= kept:
+            return []
+        in_use = {piece.version for pieces in self._partitions().values() for piece in pieces}
+        self._written_here.sort(key=lambda version: version.number in in_use)
+        return [version for version in self._written_here if version.number not in in_use][:-kept]
+
+
+class KeyedTable(PartitionedTable):
+    """A table with one current row per key, in hash buckets of the key's first column.
+
+    An upsert writes only the changed rows. ``buckets`` applies to a new table; an existing one keeps its own number.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], buckets: int = 1):
+        super().__init__(spark, folder, schema, f"xxhash64({key[0]})")
+        self.key = list(key)
+        self._buckets = buckets
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows that agree with one of ``rows`` in the first column of the key."""
+        return only_keys(self.read_around(rows), rows, self.key[0])
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace the rows of ``changes``, which has one row per key and no null keys."""
-        if len(self._live_versions()) > MAX_CHANGE_SETS:
-            self.replace(self._overlay(self.read(), changes), version)
-        else:
-            self.append(changes, version)
-
-    def _newest(self, change_sets: Sequence[Version]) -> DataFrame:
-        if len(change_sets) == 1:
-            return self._scan(change_sets)
-        numbered = (self._scan([one]).withColumn("_version", F.lit(one.number)) for one in change_sets)
-        return first_per_group(stack(*numbered), self.key, [F.desc("_version")])
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        return changes.select(*base.columns).unionByName(untouched)
+        self.append(changes, version)
+
+    def _partition(self) -> Column:
+        buckets = next((int(name.partition("of")[2]) for name in self._partitions()), self._buckets)
+        return F.expr(f"concat(pmod({self._partition_by}, {buckets}), 'of{buckets}')")
+
+    def _assemble(self, partitions: Collection[list[Piece]]) -> DataFrame:
+        oldest = self._scan([pieces[0] for pieces in partitions])
+        if not (later := [piece for pieces in partitions for piece in pieces[1:]]):
+            return oldest
+        # A path begins with the number of its version.
+        changes = self._scan(later).withColumn("_path", F.col("_metadata.file_path"))
+        return self._overlay(oldest, first_per_group(changes, self.key, [F.desc("_path")]).drop("_path"))
+
+    def _overlay(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        return added.unionByName(stored.join(added.select(*self.key), self.key, "left_anti"))

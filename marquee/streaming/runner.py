@@ -1,21 +1,16 @@
 """File streams, and running one into a versioned table exactly once."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from marquee.plans.sizing import shuffle_partitions
 from marquee.schemas import TABLES
 from marquee.sources import storage
 from marquee.sources.delimited import RATING_FORMAT
 from marquee.sources.tables import table_path
 
-_STARTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -46,46 +41,38 @@ def rating_line_stream(spark: SparkSession, folder: str, pace: Pace) -> DataFram
     )
 
 
-def run_stream(
-    stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    pace: Pace,
-    max_partitions: int | None = None,
-) -> None:
+def run_stream(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace) -> None:
     """Hand every batch of new or changed rows to ``apply_batch``, with a version number counted from 1.
 
     After a stop, Spark repeats the unfinished batch with the same rows and number. ``apply_batch`` writes
     that version of its tables unless they already have it, so every row takes effect exactly once.
-
-    Every shuffle partition has a state store that is committed in every batch. ``max_partitions`` spares a
-    stream with little state the thousands that the session may use for batch jobs.
     """
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-    writer = (
+    query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id + 1))
+        .start()
     )
-    with _at_most_partitions(stream, max_partitions):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _at_most_partitions(stream: DataFrame, limit: int | None) -> Iterator[None]:
-    """Lower the session's shuffle partitions while a query starts, which is when it copies the settings."""
-    with _STARTING:
-        conf, usual = stream.sparkSession.conf, shuffle_partitions(stream)
-        conf.set("spark.sql.shuffle.partitions", min(usual, limit or usual))
-        try:
-            yield
-        finally:
-            conf.set("spark.sql.shuffle.partitions", usual)
+def session_for_state(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session with the settings of ``spark``, whose streams keep their state in this many ``partitions``.
+
+    Each is committed in every batch, so little state should not get the thousands that batch jobs may use. A
+    checkpoint keeps the number that it was started with.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
 
 
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:

@@ -1,10 +1,11 @@
 """Statistics that are kept current from the stream of ratings.
 
 There are no watermarks: a late row corrects its own movie, user or day, however late it is. Spark's state
-store holds only what the catalogue and the calendar bound; what grows with the ratings is kept in tables.
+store holds only what the catalogue bounds; everything else is kept in tables.
 Each job returns its table when the stream ends, and goes on from ``output_dir`` when it is run again.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,18 +14,19 @@ from pyspark.sql import functions as F
 from marquee.functions.aggregates import error_sums, rating_moments
 from marquee.inputs import Inputs
 from marquee.model.evaluation import with_errors
-from marquee.operators.merging import newer_ratings
+from marquee.operators.merging import latest_ratings, newer_ratings
+from marquee.plans.joins import only_keys
 from marquee.plans.totals import stack
-from marquee.plans.workspace import output_folder
+from marquee.plans.workspace import cached, output_folder
 from marquee.schemas import PAIR, RATINGS
 from marquee.sources import storage
-from marquee.sources.versioned import KeyedTable
+from marquee.sources.versioned import BUCKETS, KeyedTable
 from marquee.sql_terms import CATALOG, PREDICTED
-from marquee.streaming.runner import Pace, run_stream, table_stream
+from marquee.streaming.runner import Pace, run_stream, session_for_state, table_stream
 
 SECONDS_PER_DAY = 86_400
-# Enough for one row of state per movie, or per day and genre. The ratings are reduced before they get there.
-STATE_PARTITIONS = 16
+# Enough for one row of state per movie. The ratings are reduced before they get there.
+STATE_PARTITIONS = 8
 
 # The columns and the key of every table that these jobs keep.
 LIVE_TABLES = {
@@ -33,7 +35,7 @@ LIVE_TABLES = {
         ["movie_id"],
     ),
     "daily_genre_ratings": (
-        "rating_date date, primary_genre string, num_ratings bigint, avg_rating double",
+        "rating_date date, primary_genre string, num_ratings bigint, avg_rating double, rating_sum double",
         ["rating_date", "primary_genre"],
     ),
     "daily_model_error": (
@@ -46,35 +48,48 @@ LIVE_TABLES = {
 }
 
 
-def live_table(spark: SparkSession, output_dir: str, name: str) -> KeyedTable:
+def live_table(spark: SparkSession, output_dir: str, name: str, buckets: int = 1) -> KeyedTable:
     """One of :data:`LIVE_TABLES`. It can be read while its job runs."""
-    return KeyedTable(spark, storage.join(output_dir, f"live_{name}"), *LIVE_TABLES[name])
+    return KeyedTable(spark, storage.join(output_dir, f"live_{name}"), *LIVE_TABLES[name], buckets)
 
 
 def stream_movie_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep the count, mean, spread and latest time of every movie's ratings current."""
     table = live_table(spark, output_folder(spark, output_dir, "stream"), "movie_stats")
-    ratings = table_stream(spark, data_dir, "ratings", pace).dropna(subset=["movie_id", "rating"])
-    stats = ratings.groupBy("movie_id").agg(*rating_moments(), F.max("rated_at").alias("last_rated_at"))
-    run_stream(stats, partial(_upsert_changed_groups, table), table.checkpoint, pace, STATE_PARTITIONS)
+    arriving = table_stream(session_for_state(spark, state_partitions), data_dir, "ratings", pace)
+    by_movie = arriving.dropna(subset=["movie_id", "rating"]).groupBy("movie_id")
+    stats = by_movie.agg(*rating_moments(), F.max("rated_at").alias("last_rated_at"))
+    run_stream(stats, partial(_upsert_changed_groups, table), table.checkpoint, pace)
     return table.read()
 
 
 def stream_daily_genre_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the number and mean of the ratings per UTC day and primary genre current."""
+    """Keep the number and mean of the ratings per UTC day and primary genre current.
+
+    A batch is summed by day and movie before it meets the catalogue, so a popular movie is no hot key.
+    """
     table = live_table(spark, output_folder(spark, output_dir, "stream"), "daily_genre_ratings")
+    genres = Inputs(spark, data_dir).catalog.select("movie_id", "primary_genre")
+
+    def add_batch(ratings: DataFrame, version: int) -> None:
+        if table.has_version(version):
+            return
+        sums = [F.count("*").alias("num_ratings"), F.sum("rating").alias("rating_sum")]
+        arrived = ratings.groupBy(_rating_date(), "movie_id").agg(*sums).join(genres, "movie_id")
+        days = _added_to(table, arrived, ["num_ratings", "rating_sum"])
+        table.replace(days.selectExpr("*", "rating_sum / num_ratings AS avg_rating"), version)
+
     ratings = table_stream(spark, data_dir, "ratings", pace).dropna(subset=["rating", "rated_at"])
-    days = (
-        ratings.join(Inputs(spark, data_dir).catalog.select("movie_id", "primary_genre"), "movie_id")
-        .groupBy(_rating_date(), "primary_genre")
-        .agg(F.count("*").alias("num_ratings"), F.avg("rating").alias("avg_rating"))
-    )
-    run_stream(days, partial(_upsert_changed_groups, table), table.checkpoint, pace, STATE_PARTITIONS)
-    return table.read()
+    run_stream(ratings, add_batch, table.checkpoint, pace)
+    return table.read().drop("rating_sum")
 
 
 def stream_model_error(
@@ -82,19 +97,19 @@ def stream_model_error(
 ) -> DataFrame:
     """Keep the stored model's error, and the number of ratings it cannot score, current per UTC day.
 
-    The user vectors may be too many to broadcast, so each batch is scored by the skew-safe batch join, and
-    its sums are added to those of its days.
+    The user vectors may be too many to broadcast. Those of a batch's users are picked out at the scan and joined
+    by the skew-safe batch join, and the batch's sums are added to those of its days.
     """
     table = live_table(spark, output_folder(spark, output_dir, "stream"), "daily_model_error")
     model = Inputs(spark, data_dir).model
-    totals = ["num_scored", "num_cold", "squared_error_sum", "absolute_error_sum"]
 
     def add_batch(ratings: DataFrame, version: int) -> None:
         if table.has_version(version):
             return
-        arrived = with_errors(ratings, model).groupBy(_rating_date()).agg(*error_sums())
+        of_batch = replace(model, user_factors=only_keys(model.user_factors, ratings, "user_id"))
+        arrived = with_errors(ratings, of_batch).groupBy(_rating_date()).agg(*error_sums())
         arrived = arrived.withColumn("num_cold", F.expr("num_rows - num_scored"))
-        days = stack(arrived, table.read()).groupBy("rating_date").agg(*(F.sum(name).alias(name) for name in totals))
+        days = _added_to(table, arrived, ["num_scored", "num_cold", "squared_error_sum", "absolute_error_sum"])
         rmse = "sqrt(try_divide(squared_error_sum, num_scored)) AS rmse"
         mae = "try_divide(absolute_error_sum, num_scored) AS mae"
         table.replace(days.selectExpr("*", rmse, mae), version)
@@ -104,29 +119,34 @@ def stream_model_error(
 
 
 def stream_current_user_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep every user's statistics current, with a later rating of a movie replacing their earlier one.
 
-    A batch first updates the table of latest ratings, and then recomputes the users who occur in it.
+    The latest ratings are kept in ``buckets`` of users. A batch reads those of its own users once, and from them
+    works out both the ratings that change and these users' new statistics.
     """
     output_dir = output_folder(spark, output_dir, "stream")
-    latest, table = (live_table(spark, output_dir, name) for name in ("latest_ratings", "user_stats"))
+    latest, table = (live_table(spark, output_dir, name, buckets) for name in ("latest_ratings", "user_stats"))
+    figures = ["count(*) AS num_movies", "avg(rating) AS avg_rating", "max(rated_at) AS last_rated_at"]
 
     def apply_batch(ratings: DataFrame, version: int) -> None:
-        def of_active_users() -> DataFrame:
-            return latest.read().join(ratings.select("user_id").distinct(), "user_id", "left_semi")
-
-        if not latest.has_version(version):
-            latest.upsert(newer_ratings(of_active_users(), ratings), version)
-        if not table.has_version(version):
-            figures = ["count(*) AS num_movies", "avg(rating) AS avg_rating", "max(rated_at) AS last_rated_at"]
-            table.upsert(of_active_users().groupBy("user_id").agg(*map(F.expr, figures)), version)
+        if table.has_version(version):
+            return
+        with cached(latest.read_matching(ratings)) as stored:
+            if not latest.has_version(version):
+                latest.upsert(newer_ratings(stored, ratings), version)
+            table.upsert(latest_ratings(stack(stored, ratings)).groupBy("user_id").agg(*map(F.expr, figures)), version)
 
     run_stream(table_stream(spark, data_dir, "ratings", pace).dropna(), apply_batch, table.checkpoint, pace)
     return table.read()
 
 
+def _added_to(table: KeyedTable, arrived: DataFrame, totals: list[str]) -> DataFrame:
+    """The ``totals`` of a table that the calendar bounds, with those of a batch added."""
+    return stack(arrived, table.read()).groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in totals))
+
+
 def _rating_date() -> Column:
     """The UTC date of ``rated_at``, whatever the session's time zone."""
     return F.expr(f"date_from_unix_date(int(floor(rated_at / {SECONDS_PER_DAY}))) AS rating_date")

@@ -13,23 +13,23 @@ from marquee.plans.totals import stack
 from marquee.plans.workspace import cached, output_folder
 from marquee.schemas import PAIR, RATINGS, TABLES
 from marquee.sources import storage
-from marquee.sources.versioned import KeyedTable, VersionedTable
+from marquee.sources.versioned import BUCKETS, KeyedTable, PartitionedTable
 from marquee.sql_terms import LIST_RANK, RATING_LINES
 from marquee.streaming.runner import Pace, rating_line_stream, run_stream, table_stream
 
-SECONDS_PER_WEEK = 7 * 86_400
-MAX_FILTERED_WEEKS = 100
+# The week of a rating, counted from 1970. Times before that, or after 2160, share a partition at either end.
+WEEK = "greatest(-1, least(floor(rated_at / (7 * 86400)), 9999))"
 
 
-def ingested_ratings_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+def ingested_ratings_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
     """The table that :func:`stream_rating_ingest` appends to."""
-    return VersionedTable(spark, storage.join(output_dir, "ingested_ratings"), RATINGS)
+    return PartitionedTable(spark, storage.join(output_dir, "ingested_ratings"), RATINGS, WEEK)
 
 
-def live_lists_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def live_lists_table(spark: SparkSession, output_dir: str, buckets: int = BUCKETS) -> KeyedTable:
     """The table that :func:`stream_unseen_lists` keeps. An entry that was taken off has no ``list_rank``."""
     schema = f"{TABLES['stored_recs']}, list_rank int"
-    return KeyedTable(spark, storage.join(output_dir, "live_lists"), schema, PAIR)
+    return KeyedTable(spark, storage.join(output_dir, "live_lists"), schema, PAIR, buckets)
 
 
 def stream_rating_ingest(
@@ -38,7 +38,7 @@ def stream_rating_ingest(
     """Append arriving rating lines to a typed table, without resent rows; quarantine the bad lines.
 
     A row may be resent at any later time, so the table itself is the memory of what has been seen. A resent
-    row has the same ``rated_at``, so only the weeks that occur in a batch are read back.
+    row has the same ``rated_at``, so the table is partitioned by week and a batch reads back only its own weeks.
     """
     output_dir = output_folder(spark, output_dir, "stream")
     table = ingested_ratings_table(spark, output_dir)
@@ -47,49 +47,39 @@ def stream_rating_ingest(
     def ingest(lines: DataFrame, version: int) -> None:
         if not quarantine.has_version(version):
             quarantine.append(quality.rejected_rating_lines(lines), version)
-        if table.has_version(version):
-            return
-        fresh = quality.accepted_ratings(lines).distinct()
-        if table.last_version() is not None:
-            fresh = fresh.join(_of_the_same_weeks(table.read(), fresh), fresh.columns, "left_anti")
-        table.append(fresh.sortWithinPartitions("rated_at"), version)
+        if not table.has_version(version):
+            with cached(quality.accepted_ratings(lines).distinct()) as arrived:
+                table.append(arrived.join(table.read_around(arrived), arrived.columns, "left_anti"), version)
 
     run_stream(rating_line_stream(spark, data_dir, pace), ingest, table.checkpoint, pace)
     return table.read()
 
 
 def stream_unseen_lists(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), buckets: int = BUCKETS
 ) -> DataFrame:
     """Take movies off a copy of the stored lists as their users rate them, and close the gaps.
 
-    A batch rewrites only the lists that lose an entry.
+    The lists are kept in ``buckets`` of users. A batch reads those of its own users once, and rewrites only the
+    lists that lose an entry.
     """
-    table = live_lists_table(spark, output_folder(spark, output_dir, "stream"))
+    table = live_lists_table(spark, output_folder(spark, output_dir, "stream"), buckets)
     if table.last_version() is None:
         table.replace(rank_recs(Inputs(spark, data_dir).stored_recs), version=0)
 
     def take_off(ratings: DataFrame, version: int) -> None:
         if table.has_version(version):
             return
-        listed = table.read().filter("list_rank IS NOT NULL").drop("list_rank")
-        with cached(listed.join(ratings.select(*PAIR).distinct(), PAIR, "left_semi")) as rated:
-            shortened = listed.join(rated, "user_id", "left_semi").join(rated, PAIR, "left_anti")
+        listed = table.read_matching(ratings).filter("list_rank IS NOT NULL").drop("list_rank")
+        with cached(listed.join(ratings.selectExpr(*PAIR, "true AS rated").distinct(), PAIR, "left")) as entries:
+            rated = entries.filter("rated")
+            shortened = entries.filter("rated IS NULL").join(rated, "user_id", "left_semi")
             table.upsert(stack(rank_recs(shortened), rated), version)
 
     run_stream(table_stream(spark, data_dir, "ratings", pace), take_off, table.checkpoint, pace)
     return table.read().filter("list_rank IS NOT NULL")
 
 
-def _of_the_same_weeks(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow ``stored`` with ranges by which Parquet can skip files, unless ``batch`` is all over the calendar."""
-    weeks = batch.selectExpr(f"rated_at - pmod(rated_at, {SECONDS_PER_WEEK})").distinct().take(MAX_FILTERED_WEEKS + 1)
-    if len(weeks) > MAX_FILTERED_WEEKS:
-        return stored
-    ranges = [f"rated_at >= {start} AND rated_at < {start + SECONDS_PER_WEEK}" for (start,) in weeks]
-    return stored.filter(" OR ".join(ranges) or "false")
-
-
 STREAM_RATING_INGEST_SQL = f"""
 SELECT DISTINCT user_id, movie_id, rating, rated_at FROM {RATING_LINES} WHERE line_class = 'good'"""
 
