@@ -1,14 +1,15 @@
 """Making small inputs take the paths that are meant for very large ones."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 LIMITS = {
     "marquee.plans.joins.HOT_KEY_ROWS": 10,
-    "marquee.operators.splits.COPIES_PER_CHUNK": 7,
+    "marquee.plans.joins.MAX_BROADCAST_KEYS": 3,
+    "marquee.plans.runs.COPIES_PER_CHUNK": 7,
     "marquee.operators.matching.MAX_BROADCAST_VECTORS": 5,
     "marquee.operators.matching.BLOCK_VECTORS": 12,
     "marquee.operators.cooccurrence.MAX_SHARD_ENTRIES": 100,
@@ -18,6 +19,7 @@ LIMITS = {
     "marquee.kernels.archives.CHUNK_BYTES": 16,
     "marquee.kernels.archives.BATCH_BYTES": 64,
     "marquee.kernels.rating_blocks.CHUNK_ENTRIES": 8,
+    "marquee.kernels.least_squares.MERGE_NUMBERS": 1000,
     "marquee.model.matrix.MAX_BLOCK_ENTRIES": 60,
     "marquee.model.matrix.MAX_EQUATION_NUMBERS": 30 * 20 * 20,
     "marquee.model.matrix.MAX_SLICES": 5,
@@ -33,14 +35,29 @@ CONF = {
 @contextmanager
 def lowered_limits(spark: SparkSession) -> Iterator[None]:
     """Lower every size limit of the library, and keep Spark from broadcasting or merging partitions."""
-    before = {key: spark.conf.get(key) for key in CONF}
-    with pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, CONF):
         for name, value in LIMITS.items():
             patch.setattr(name, value)
-        for key, value in CONF.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
+        yield
+
+
+def cluster_of(spark: SparkSession, cores: int) -> AbstractContextManager[None]:
+    """Plan scans and shuffles as for a cluster of this size."""
+    sizes = dict.fromkeys(["spark.sql.leafNodeDefaultParallelism", "spark.sql.shuffle.partitions"], str(cores))
+    return session_settings(spark, {**sizes, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@contextmanager
+def session_settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)

@@ -72,5 +72,6 @@ def test_the_result_is_what_the_statement_says(comparisons, query):
 
 @pytest.mark.parametrize("query", WITHOUT_STATEMENT)
 def test_the_other_queries_cope_with_empty_tables(sizes_without_input, query):
-    fixed_rows = {"batch_recommender_job": 1, "random_split_summary": 2, "model_comparison": 4, "tune_factor_model": 4}
+    fixed_rows = {"random_split_summary": 2, "model_comparison": 4, "tune_factor_model": 4}
+    fixed_rows |= {"batch_recommender_job": 1, "temporal_holdout_metrics": 1}
     assert sizes_without_input[query].result() == fixed_rows.get(query, 0)

@@ -74,7 +74,7 @@ def test_the_study_writes_its_reports_and_only_catalogued_lists(spark, awkward_d
     catalogued = {row[0] for row in read_rows(awkward_dir, "movies")}
     assert all((movie_id in catalogued) == bool(genres) for movie_id, genres in rows(result, "movie_id", "genres"))
 
-    tables = {folder.name: csv_rows(folder) for folder in tmp_path.iterdir()}
+    tables = {folder.name: csv_rows(folder) for folder in (tmp_path / "run-000001").iterdir()}
     assert len(tables["all_recommendations"]) == result.filter("genres IS NOT NULL").count() < result.count()
     sizes = {"top_movies": 15, "activity_histogram": 40, "age_histogram": 20, "top_occupations": 10}
     assert {name: len(tables[name]) for name in sizes} == sizes
@@ -82,7 +82,10 @@ def test_the_study_writes_its_reports_and_only_catalogued_lists(spark, awkward_d
     assert int(tables["dataset_summary"][0]["latent_parameters"]) == 20 * len(samples.USER_IDS + samples.MOVIE_IDS)
     assert tables["studied_movie"] == [{"movie_id": "50", "title": "Feature 19"}]
     assert all(tables[name] for name in (*RESULT_SCHEMAS, "gender_split", "genre_coverage"))
-    assert "recommended_with_studied_movie" in tables
+    listed = [(row["user_id"], int(row["movie_id"])) for row in tables["all_recommendations"]]
+    partners = Counter(movie_id for user_id, movie_id in listed if (user_id, 50) in listed and movie_id != 50)
+    reported = [(int(row["movie_id"]), int(row["co_count"])) for row in tables["recommended_with_studied_movie"]]
+    assert reported and reported == sorted(partners.items(), key=lambda pair: (-pair[1], pair[0]))[:15]
 
 
 def test_the_export_is_sorted_and_replaces_the_last(spark, awkward_dir, small_dir, tmp_path, as_if_huge):
@@ -166,6 +169,15 @@ def test_a_bad_line_is_quarantined_once_as_more_files_arrive(spark, tmp_path):
     assert ingest.quarantine_table(spark, output_dir, "current_ratings").read().count() == 2
 
 
+def test_a_later_repeat_of_a_bad_line_is_quarantined_too(spark, tmp_path):
+    data_dir, output_dir = write_tables(tmp_path / "in", ratings=[]), str(tmp_path / "out")
+    for copies in (1, 3, 3):
+        # This line is cut short on purpose.
+        (tmp_path / "in" / "u.data").write_text("1\t2\n" * copies)
+        ingest.merge_rating_deliveries(spark, data_dir, output_dir)
+    assert rows(ingest.quarantine_table(spark, output_dir, "current_ratings").read(), "line_id") == [(1,), (2,), (3,)]
+
+
 def test_applying_profiles_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = ingest.upsert_user_profiles(spark, awkward_dir, str(tmp_path))
     second = ingest.upsert_user_profiles(spark, awkward_dir, str(tmp_path))

@@ -14,6 +14,7 @@ from marquee.operators import cooccurrence, matching
 from marquee.queries import recommendations
 from tests import brute_force
 from tests.comparing import rows
+from tests.limits import cluster_of, lowered_limits
 from tests.samples import write_tables
 
 
@@ -98,7 +99,7 @@ def test_one_seed_gets_the_same_partners_as_in_the_table_of_all(spark, awkward_d
     assert rows(one) == rows(all_seeds.filter("seed_movie_id = 50"), *one.columns)
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir", "shapeless_dir"])
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "medium_dir", "shapeless_dir"])
 def test_approximate_lists_hold_nine_in_ten_of_the_best_movies(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     users, movies = (brute_force.vectors(data_dir, table) for table in ("user_factors", "movie_factors"))
@@ -108,7 +109,8 @@ def test_approximate_lists_hold_nine_in_ten_of_the_best_movies(spark, request, f
     assert recall(lists, lambda user_id: dict(zip(movies, matrix @ users[user_id]))) >= 0.9
 
 
-def test_approximate_lists_score_a_fraction_of_the_catalogue(spark, medium_dir, monkeypatch):
+@pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
+def test_approximate_lists_score_a_fraction_of_the_catalogue(spark, request, folder, monkeypatch):
     shortlists = []
 
     def recording(model, n, among=None):
@@ -116,12 +118,12 @@ def test_approximate_lists_score_a_fraction_of_the_catalogue(spark, medium_dir,
         return recommend.recommend_for_users(model, n, among)
 
     monkeypatch.setattr(approximate, "recommend_for_users", recording)
-    model = Inputs(spark, medium_dir).model
+    model = Inputs(spark, request.getfixturevalue(folder)).model
     approximate.approx_recommendations(model)
     assert shortlists[-1].count() < model.movie_factors.count() / 5
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir", "shapeless_dir"])
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "medium_dir", "shapeless_dir"])
 def test_approximate_neighbours_hold_eight_in_ten_of_the_nearest_users(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     vectors = brute_force.vectors(data_dir, "user_factors")
@@ -136,6 +138,21 @@ def test_approximate_neighbours_hold_eight_in_ten_of_the_nearest_users(spark, re
     assert recall(lists, cosines) >= 0.8
 
 
+def test_approximate_neighbours_are_the_same_when_the_pivots_cannot_be_broadcast(spark):
+    users = frame_of(spark, np.random.default_rng(4).normal(size=(60, 4)), "user_id")
+    with lowered_limits(spark):
+        in_blocks = rows(approximate.approx_similar_users(users.repartition(3), k=3))
+    assert in_blocks == rows(approximate.approx_similar_users(users, k=3))
+
+
+def test_segments_do_not_depend_on_the_cluster(spark):
+    users, results = frame_of(spark, np.random.default_rng(6).normal(size=(600, 5)), "user_id"), []
+    for cores in (2, 5):
+        with cluster_of(spark, cores):
+            results.append(rows(taste_segments(users.repartition(cores)), "user_id", "segment", "segment_size"))
+    assert results[0] == results[1]
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_segments_find_twelve_separate_groups_of_very_different_sizes(spark, seed):
     draw = np.random.default_rng(seed)

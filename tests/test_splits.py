@@ -11,9 +11,11 @@ from marquee.jobs import training
 from marquee.model import baselines
 from marquee.operators import splits
 from marquee.queries import accuracy
+from marquee.schemas import RATINGS
 from marquee.sources.results import read_csv
 from tests import brute_force
 from tests.comparing import rows
+from tests.limits import cluster_of
 from tests.samples import read_rows
 
 
@@ -32,6 +34,34 @@ def test_the_random_split_is_complete_and_repeatable(spark, medium_dir, tmp_path
     assert rows(training.random_split_summary(spark, medium_dir, str(tmp_path))) == summary
 
 
+def test_the_random_split_does_not_depend_on_the_layout(spark, awkward_dir):
+    ratings, results = Inputs(spark, awkward_dir).ratings, []
+    for cores in (4, 3):
+        with cluster_of(spark, cores):
+            results.append([rows(side) for side in splits.random_split(ratings.repartition(cores))])
+    assert results[0] == results[1] != [rows(side) for side in splits.random_split(ratings, seed=1)]
+    assert Counter(results[0][0] + results[1][1]) == Counter(rows(ratings))
+
+
+def test_copies_of_a_row_draw_their_sides_independently(spark):
+    copies = spark.range(250_000).selectExpr("1 AS user_id", "int(NULL) AS movie_id")
+    summary = dict(rows(splits.split_summary(splits.with_random_side(copies)), "side", "num_rows"))
+    assert sum(summary.values()) == 250_000 and abs(summary["test"] - 50_000) <= 1000
+
+
+def test_the_hash_split_refuses_a_fraction_that_it_would_have_to_round(spark, awkward_dir):
+    with pytest.raises(ValueError, match="whole percentage"):
+        splits.train_test_split(Inputs(spark, awkward_dir).ratings, 0.999)
+
+
+@pytest.mark.parametrize("times", [[5], [3, 3, 3, 3, 9], [-(2**63), *range(0, 10**7, 997), 2**63 - 1]], ids=len)
+def test_the_temporal_split_cuts_at_the_exact_row(spark, times):
+    ratings = spark.createDataFrame([*((1, 1, 3.0, time) for time in times), (1, 1, None, 0)], RATINGS)
+    train, test, cutoff = splits.temporal_split(ratings)
+    assert cutoff == times[-(-4 * len(times) // 5) - 1]
+    assert (train.count(), test.count()) == (sum(time <= cutoff for time in times), sum(time > cutoff for time in times))
+
+
 @pytest.mark.parametrize("by", ["user_id", "movie_id"])
 def test_every_stratum_gets_its_exact_share(spark, awkward_dir, either_size, by):
     strata = defaultdict(list)

@@ -48,6 +48,25 @@ def test_results_keep_postal_codes_and_name_a_missing_table(spark, tmp_path):
             results.read_results(spark, str(tmp_path), required=["users", absent])
 
 
+def test_a_stopped_publication_leaves_the_earlier_bundle_whole(spark, tmp_path):
+    def publish(number, age="30"):
+        users = spark.range(1).selectExpr(f"{number} AS user_id", f"{age} AS age", "'F' AS gender", "'' AS occupation")
+        counts = spark.range(1).selectExpr("1 AS rating", f"{number} AS count")
+        tables = {"rating_distribution": counts, "users": users.withColumn("zip", F.lit("1"))}
+        results.write_results(tables, str(tmp_path))
+
+    def published(folder):
+        bundle = results.read_results(spark, str(folder))
+        return rows(bundle["users"], "user_id") + rows(bundle["rating_distribution"], "count")
+
+    publish(1)
+    with pytest.raises(PySparkException):
+        publish(2, age="if(id = 0, raise_error('stop'), 30)")
+    assert published(tmp_path) == [(1,), (1,)]
+    publish(3)
+    assert (published(tmp_path), published(tmp_path / "run-000001")) == ([(3,), (3,)], [(1,), (1,)])
+
+
 def test_a_wrong_header_is_refused(spark, tmp_path):
     results.write_csv(spark.range(3).toDF("number"), str(tmp_path), "ids")
     with pytest.raises(Exception, match="header does not conform"):
@@ -66,6 +85,21 @@ def test_upserts_keep_one_row_per_key_across_compactions(spark, tmp_path, monkey
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_compaction_and_expiry_leave_untouched_buckets_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(versioned, "KEPT_FULL_VERSIONS", 1)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], buckets=8)
+    table.replace(spark.range(100).selectExpr("id", "'old' AS text"))
+    before = set(table.read().inputFiles())
+    for step in range(9):
+        table.upsert(spark.range(1).selectExpr("id", f"'step {step}' AS text"))
+    # A table keeps its buckets, whatever a later writer asks for.
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], buckets=3).upsert(spark.createDataFrame([(1, "late")], SCHEMA))
+    assert rows(table.read()) == [(0, "step 8"), (1, "late"), *((n, "old") for n in range(2, 100))]
+    assert len({Path(file).parent for file in before - set(table.read().inputFiles())}) == 1
+    assert len(list(tmp_path.iterdir())) <= 6
+
+
 def test_a_failed_write_is_invisible_and_a_reader_keeps_its_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     table.replace(spark.createDataFrame([(1, "old")], SCHEMA))

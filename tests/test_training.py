@@ -1,6 +1,7 @@
 """The factor model, against plain least squares and against MLlib's implementation of the same objective."""
 
 from collections import Counter, defaultdict
+from contextlib import ExitStack
 
 import numpy as np
 import pytest
@@ -9,17 +10,21 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS
 
 from marquee.inputs import Inputs
+from marquee.jobs import recommender
 from marquee.jobs import training as jobs
 from marquee.kernels import least_squares, rating_blocks
 from marquee.model import evaluation, recommend, training
 from marquee.model.factors import FactorModel
 from marquee.model.matrix import AlsSettings, RatingMatrix
-from marquee.operators.splits import complete_ratings
+from marquee.operators.splits import complete_ratings, random_split
 from marquee.queries import accuracy, recommendations
+from marquee.sources.delimited import read_ratings
+from marquee.sources.results import read_results
 from tests import brute_force
 from tests.brute_force import errors, rmse
 from tests.comparing import rows
-from tests.samples import read_rows, write_tables
+from tests.limits import cluster_of
+from tests.samples import read_rows, write_delivered_files, write_tables
 
 
 def vectors_of(model: FactorModel) -> list[dict]:
@@ -270,3 +275,68 @@ def test_metrics_agree_with_mllibs_evaluator(spark, awkward_dir):
 def test_settings_are_checked(settings):
     with pytest.raises(ValueError):
         AlsSettings(**settings)
+
+
+def lift(listed: list[tuple], users: dict, movies: dict) -> float:
+    """How far a fit scores the listed pairs above the mean of all its pairs."""
+    overall = np.mean(list(users.values()), axis=0) @ np.mean(list(movies.values()), axis=0)
+    return np.mean([users[user_id] @ movies[movie_id] for user_id, movie_id in listed]) - overall
+
+
+def test_the_study_and_the_learning_curve_agree_with_mllib(spark, medium_dir, split, mllib_fit, tmp_path):
+    listed = rows(recommender.research_study_job(spark, medium_dir, str(tmp_path)), "user_id", "movie_id")
+    theirs = [rmse(errors(side, *mllib_fit)) for side in split]
+    assert read_results(spark, str(tmp_path))["model_metrics"].first().rmse == pytest.approx(theirs[1], rel=0.05)
+    assert lift(listed, *mllib_fit) >= 1
+    curve = rows(accuracy.learning_curve(spark, medium_dir), "iteration", "train_rmse", "test_rmse")
+    assert curve[-1] == pytest.approx((15, *theirs), rel=0.05) and curve[-1][1] < curve[0][1] and len(curve) == 15
+
+
+def test_retraining_agrees_with_mllib(spark, medium_dir, split, tmp_path):
+    ratings = [*split[0], *split[1]]
+    theirs = mllib_vectors(spark, ratings)
+    listed = rows(jobs.retrain_and_recommend_unseen(spark, medium_dir, str(tmp_path)), "user_id", "movie_id")
+    reported = float(spark.read.csv(str(tmp_path / "training_metrics"), header=True).first().rmse)
+    assert reported == pytest.approx(rmse(errors(ratings, *theirs)), rel=0.05) and lift(listed, *theirs) >= 1
+
+
+def test_the_temporal_holdout_agrees_with_mllib(spark, medium_dir):
+    timed = sorted((row for row in read_rows(medium_dir, "ratings") if None not in row), key=lambda row: row[3])
+    cutoff = timed[-(-4 * len(timed) // 5) - 1][3]
+    train, test = ([row[:3] for row in timed if (row[3] > cutoff) == is_later] for is_later in (False, True))
+    users, movies = mllib_vectors(spark, train)
+    scored = np.array([rating for user_id, movie_id, rating in test if user_id in users and movie_id in movies])
+    misses, report = errors(test, users, movies), accuracy.temporal_holdout_metrics(spark, medium_dir).first()
+    assert report[:4] == (cutoff, len(train), len(test), len(scored))
+    assert (report.rmse, report.mae) == pytest.approx((rmse(misses), np.abs(misses).mean()), rel=0.05)
+    assert report.r2 == pytest.approx(1 - report.rmse**2 / scored.var())
+    assert report.baseline_rmse == pytest.approx(rmse(scored - np.mean([rating for _, _, rating in train])))
+
+
+def test_the_batch_job_holds_when_the_cluster_shrinks_after_the_fit(spark, medium_dir, tmp_path, monkeypatch):
+    for table in ("rating_lines", "movie_lines", "user_lines"):
+        write_delivered_files(medium_dir, table, tmp_path / "in")
+    train_als = training.train_als
+    with ExitStack() as cluster:
+
+        def fit_and_shrink(*arguments):
+            model = train_als(*arguments)
+            cluster.enter_context(cluster_of(spark, 2))
+            return model
+
+        monkeypatch.setattr(training, "train_als", fit_and_shrink)
+        record = recommender.batch_recommender_job(spark, str(tmp_path / "in"), str(tmp_path / "out")).first()
+
+    train, test = map(rows, random_split(complete_ratings(read_ratings(spark, medium_dir))))
+    users, movies = vectors_of(FactorModel.load(spark, str(tmp_path / "out" / "model")))
+    misses = errors(test, *mllib_vectors(spark, train))
+    assert (record.train_ratings, record.test_ratings) == (len(train), len(test))
+    assert record.rmse == pytest.approx(rmse(errors(test, users, movies)), abs=1e-4)
+    assert (record.rmse, record.mae) == pytest.approx((rmse(misses), np.abs(misses).mean()), rel=0.05)
+
+    bundle = read_results(spark, str(tmp_path / "out"))
+    catalogued, movie_ids = dict(rows(bundle["movies"], "movie_id", "title")), sorted(movies)
+    matrix = np.array([movies[movie_id] for movie_id in movie_ids])
+    best = {user: np.argsort(-np.float32(matrix @ vector), kind="stable")[:10] for user, vector in users.items()}
+    expected = [(user, movie_ids[at]) for user, places in best.items() for at in places if movie_ids[at] in catalogued]
+    assert rows(bundle["all_recommendations"], "user_id", "movie_id") == sorted(expected)
