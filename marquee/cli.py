@@ -34,6 +34,7 @@ def commands(modules: Sequence[ModuleType] = MODULES, folder: str = "data_dir")
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", folder]
     }
