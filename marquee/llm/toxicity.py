@@ -91,13 +91,15 @@ def train_toxicity(
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``toxic`` label of 0 or 1; nothing else is an input.
 
     Beyond ``max_examples`` labelled ids, those with the lowest hashes are used, so the model does not depend on
-    the layout. Null ids and labels are ignored. A repeated id or text counts once, as toxic if any label says so.
-    Without both kinds of example, every text gets the smoothed share of toxic ones, which is 1/3 with no labels.
+    the layout. Null ids and labels are ignored. A repeated id gives only its lowest text, and a repeated text
+    counts once, as toxic if any label says so. Without both kinds of example, every text gets the smoothed share
+    of toxic ones, which is 1/3 with no labels.
     """
     known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     sample = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples))
     labelled = docs.select("doc_id", text_or_empty().alias("text")).join(sample, "doc_id")
+    labelled = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         num_examples, num_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()

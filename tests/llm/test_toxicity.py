@@ -20,22 +20,23 @@ LABELS = "doc_id bigint, toxic int"
 def biased_examples(spark):
     """Two groups are named only in abuse, which is how a classifier comes to blame their names."""
     insults = ["vile", "rotten", "filthy", "useless", "nasty", "dumb"]
-    things = ["neighbours", "teachers", "drivers", "cooks", "players", "singers"]
-    kind_words = ["kind", "busy", "tall", "early", "happy", "calm", "here", "ready"]
+    things = ["neighbours", "teachers", "painters", "cooks", "players", "singers"]
+    praise = ["kind", "busy", "tall", "early", "happy", "calm", "here", "ready"]
     abuse = [f"the {group} {who} are {word}" for group, who, word in product(["gay", "muslim"], things, insults)]
-    fine = [f"the {where} {who} are {word}" for where, who, word in product(["new", "local", "old"], things, kind_words)]
+    fine = [f"the {where} {who} are {word}" for where, who, word in product(["new", "local", "old"], things, praise)]
     labels = [(number, int(number < len(abuse))) for number in range(len(abuse) + len(fine))]
     return samples.documents(spark, enumerate(abuse + fine)), spark.createDataFrame(labels, LABELS)
 
 
 def scores(spark, model, texts):
-    return [score for _, score in rows(samples.documents(spark, enumerate(texts)).select("doc_id", model.score("text")))]
+    docs = samples.documents(spark, enumerate(texts))
+    return [score for _, score in rows(docs.select("doc_id", model.score("text")))]
 
 
 def test_pairing_clears_neutral_mentions_and_still_catches_abuse(spark):
     docs, labels = biased_examples(spark)
     neutral = ["the gay teachers are kind", "my muslim neighbours cook well", "the straight teachers are kind"]
-    abusive = ["the christian cooks are vile", "the gay cooks are filthy", "those drivers are useless"]
+    abusive = ["the christian cooks are vile", "the gay cooks are filthy", "those painters are useless"]
     plain = toxicity.train_toxicity(docs, labels, toxicity.TrainingSettings(pairing=0.0))
     paired = toxicity.train_toxicity(docs, labels)
     assert min(scores(spark, plain, neutral[:2])) > 0.5
@@ -74,6 +75,12 @@ def test_odd_rows_and_labels(spark, odd_docs):
     assert rows(toxicity.drop_toxic(odd_docs, model)) == [row for row in rows(odd_docs) if scored[row[1]] < 0.5]
 
 
+def test_many_texts_under_one_id_do_not_grow_the_sample(spark):
+    docs = samples.documents(spark, [(1, f"text {number}") for number in range(50)])
+    model = toxicity.train_toxicity(docs, spark.createDataFrame([(1, 0)], LABELS))
+    assert scores(spark, model, ["text"]) == pytest.approx([1 / 4])
+
+
 @pytest.mark.parametrize("labels, score", [([], 1 / 3), ([(4, 0), (6, 0)], 1 / 5)])
 def test_without_toxic_examples_nothing_is_dropped(spark, odd_docs, no_docs, labels, score):
     model = toxicity.train_toxicity(odd_docs, spark.createDataFrame(labels, LABELS))
