@@ -20,7 +20,9 @@ PADDING = " \t\x0b\x0c\r"
 
 def host_of(address: Column | str) -> Column:
     """The lower-cased host of a URL. Anything else, such as the name of a source, stands for itself."""
-    return F.coalesce(F.lower(F.try_parse_url(address, F.lit("HOST"))), address)
+    # Crawled addresses are often too sloppy for parse_url.
+    host = F.regexp_extract(address, r"^\w+://(?:[^/?#]*@)?([^/?#:]+)", 1)
+    return F.coalesce(F.nullif(F.lower(host), F.lit("")), address)
 
 
 def strip_boilerplate(

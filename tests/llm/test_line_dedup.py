@@ -25,7 +25,7 @@ def test_odd_and_empty_tables(request, table):
 
 
 def test_a_line_is_judged_by_the_share_of_its_own_host(spark):
-    small = [(n, f"own {n}\n  Menu\r\n\nown {n}\nMenu", f"https://Small.example/{n}") for n in range(3)]
+    small = [(n, f"own {n}\n  Menu\r\n\nown {n}\nMenu", f"https://Small.example/page {n}") for n in range(3)]
     large = [(10 + n, f"own {n}" + "\nMenu\nMenu" * (n < 3), "large") for n in range(6)]
     docs = samples.with_clashing_columns(samples.documents(spark, [*small, *large, (20, "Menu", "single")]))
     cleaned = line_dedup.remove_boilerplate(docs, max_ratio=0.5)
