@@ -34,7 +34,7 @@ def odd_rows() -> list[tuple]:
         (5, prose(3, 40), "b"),
         (5, prose(3, 40), "b"),
         (5, prose(4, 40), "b"),
-        (-(2**63), "Ünï 世界 😀 x  y\x00z \x85 \x1c <|endoftext|> it's  \n\n two", "b"),
+        (-(2**63), "Ünï 世界 😀\xa0x\u2003 y\x00z \x85 \x1c <|endoftext|> it's  \n\n two", "b"),
         (2**63 - 1, "one", ""),
         (6, prose(5, 30_000), "a"),
         (7, "a" * 100_001, "a"),

@@ -18,7 +18,7 @@ from tests.comparing import rows
 from tests.llm import samples
 
 BYTES = [bytes([value]) for value in range(256)]
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　'a.1=é世😀\x00", "  ", "'s", "'ll", "the", "aaaa", "ing", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'a.1=é世😀\x00", "  ", "'s", "'ll", "the", "aaaa", "ing", "<|endoftext|>"]
 
 
 def library_encoder(tokens):
@@ -64,7 +64,8 @@ def test_every_assigned_character(encoders):
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     path = vocabulary_path(queries.RANKS_FILE)
     codec, encode = BytePairCodec(path), library_encoder(read_ranks(path))
-    for text, ids, decoded in odd_docs.select("text", codec.encode("text"), codec.decode(codec.encode("text"))).collect():
+    encoded = odd_docs.select("text", codec.encode("text").alias("ids"))
+    for text, ids, decoded in encoded.select("*", codec.decode("ids")).collect():
         assert (ids, decoded) == (encode(text or ""), (text or "").encode())
     assert no_docs.select(codec.encode("text")).isEmpty()
     lists = spark.createDataFrame([(None,), ([],), ([64, None],), ([-1],), ([50_256],), ([64],)], "ids array<int>")

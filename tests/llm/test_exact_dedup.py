@@ -25,7 +25,7 @@ def test_odd_and_empty_tables(request, table):
 
 
 def test_the_longest_text_stays_and_then_the_lowest_id(spark):
-    docs = samples.documents(spark, [(1, "ab"), (3, "a b"), (2, "a\tb"), (None, "ab "), (4, "a b"), (5, "AB")])
+    docs = samples.documents(spark, [(1, "ab"), (3, "a b"), (2, "a\tb"), (None, "ab "), (4, "a\xa0b"), (5, "AB")])
     groups = rows(exact_dedup.exact_duplicate_groups(docs), "doc_id", "keep_id", "group_size", "kept")
     of_ab = [(None, 2, 4, False), (1, 2, 4, False), (2, 2, 4, True), (3, 2, 4, False)]
     assert groups == [*of_ab, (4, 4, 1, True), (5, 5, 1, True)]

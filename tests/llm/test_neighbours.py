@@ -32,7 +32,8 @@ def recall_of(result, vectors, query_ids, k=10):
 
 def test_the_sample_embeddings(spark, medium_dir):
     vectors = dict(rows(read_corpus_table(spark, medium_dir, "embeddings"), "vec_id", "embedding"))
-    assert recall_of(queries.similar_embeddings(spark, medium_dir), vectors, [n for n in vectors if n % 100 == 0]) >= 0.9
+    query_ids = [n for n in vectors if n % 100 == 0]
+    assert recall_of(queries.similar_embeddings(spark, medium_dir), vectors, query_ids) >= 0.9
 
 
 def test_recall_holds_for_uncalibrated_queries_with_few_leaves_visited(spark, caplog):

@@ -24,7 +24,7 @@ PATTERNS = {
 FRAGMENTS = [
     *"a@.+-_ ()é\n0",
     *("1", "25", "256", "4111", "4111111111111111", "1.2.3.4", "+4930", "ann@x.org", ".com", "de"),
-    *(" at ", " AT ", "[at]", " dot ", "(.)", "one", "Two ", "un", "plus ", "４", "о", "​", "＠", "😀"),
+    *(" at ", " AT ", "[at]", " dot ", "(.)", "one", "Two ", "un", "plus ", "４", "о", "\u200b", "＠", "😀"),
 ]
 mixtures = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
@@ -71,18 +71,18 @@ def test_plain_spans_always_stay_and_the_quick_pass_hides_nothing(text):
         ("email", "ann.lee at example.com"),
         ("email", "ana arroba ejemplo punto es"),
         ("email", "аnn＠ехаmрlе．соm"),
-        ("email", "a​nn@exa­mple‍.com"),
+        ("email", "a\u200bnn@exa\xadmple\u200d.com"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("card", "four one one one 1111 1111 one, one, one, one"),
-        ("card", "４１１１ 𝟏𝟏𝟏𝟏–١١١١ ①①①①"),
+        ("card", "４１１１\xa0𝟏𝟏𝟏𝟏–١١١١ ①①①①"),
         ("phone", "plus one five five five 010 zero one two three"),
         ("phone", "+49 drei null eins zwei drei vier FÜNF sechs"),
         ("phone", "+1 555 оnеtwothree 4567"),
     ],
 )
 def test_a_disguised_identifier_is_found_at_its_source_characters(kind, disguise):
-    text = f"😀 seven​ eight [dot] write: {disguise}; nine (at) last"
+    text = f"😀 seven\u200b eight [dot] write: {disguise}; nine (at) last"
     assert [(span.kind, text[span.start : span.end]) for span in identifiers.find_spans(text)] == [(kind, disguise)]
     assert identifiers.redact(text) == text.replace(disguise, f"[{kind.upper()}]")
 

@@ -53,6 +53,6 @@ def test_an_empty_corpus(spark, tmp_path, no_docs):
 
 
 def test_the_command_line_runs_an_operator(spark, small_dir, tmp_path):
-    arguments = ["boilerplate_lines", "--input", small_dir, "--output", str(tmp_path), "--min-pages", "2", "--show", "0"]
+    arguments = ["boilerplate_lines", "--input", small_dir, "--output", str(tmp_path), "--min-pages", "2"]
     assert cli.main(arguments, [queries]) == 0
     assert spark.read.parquet(str(tmp_path / "boilerplate_lines.parquet")).filter("n_removed > 0").count() > 0
