@@ -192,6 +192,9 @@ class PartitionedTable(VersionedTable):
         if len(self._written_here) <= kept:
             return []
         in_use = {piece.version for pieces in self._partitions().values() for piece in pieces}
+        # The oldest live version hides all before it, even once it has no live piece.
+        in_use.add(min(self._listed).number)
+        # A stable sort keeps the superseded versions in the order in which they fell out of use.
         self._written_here.sort(key=lambda version: version.number in in_use)
         return [version for version in self._written_here if version.number not in in_use][:-kept]
 

@@ -37,7 +37,7 @@ def test_one_users_page(spark, bundle_dir, tmp_path):
     options = ["--user-id", str(user_id), "--n", "2", "--genres", *genres, "--show", "0"]
     assert cli.main(["user_page", "--input", bundle_dir, "--output", str(tmp_path), *options]) == 0
     shown = sorted(read_rows(str(tmp_path), "recommendations"))
-    assert [row[:3] for row in shown] == [(place, entry.movie_id, entry.title) for place, entry in enumerate(expected, 1)]
+    assert [row[:3] for row in shown] == [(n, entry.movie_id, entry.title) for n, entry in enumerate(expected, 1)]
     assert [row[4] for row in shown] == pytest.approx([min(entry.predicted_rating, 5) for entry in expected], abs=0.005)
     assert all(row[5] == ("★" * round(row[4])).ljust(5, "☆") for row in shown)
     assert [row[:2] for row in read_rows(str(tmp_path), "profile")] == [(user_id, age)]

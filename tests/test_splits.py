@@ -59,7 +59,7 @@ def test_the_temporal_split_cuts_at_the_exact_row(spark, times):
     ratings = spark.createDataFrame([*((1, 1, 3.0, time) for time in times), (1, 1, None, 0)], RATINGS)
     train, test, cutoff = splits.temporal_split(ratings)
     assert cutoff == times[-(-4 * len(times) // 5) - 1]
-    assert (train.count(), test.count()) == (sum(time <= cutoff for time in times), sum(time > cutoff for time in times))
+    assert train.count() == len(times) - test.count() == sum(time <= cutoff for time in times)
 
 
 @pytest.mark.parametrize("by", ["user_id", "movie_id"])

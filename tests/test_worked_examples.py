@@ -91,7 +91,8 @@ def test_genre_taste_by_demographic(spark, club):
 
 def test_similar_movies_by_ratings(spark, club):
     # The vectors (4, 3) and (2.5, 6) have the lengths 5 and 6.5, and the product 28.
-    assert rows(recommendations.similar_movies_by_ratings(spark, club)) == [(1, 1, 2, 2, 0.861538), (2, 1, 1, 2, 0.861538)]
+    expected = [(1, 1, 2, 2, 0.861538), (2, 1, 1, 2, 0.861538)]
+    assert rows(recommendations.similar_movies_by_ratings(spark, club)) == expected
 
 
 def test_serve_similar_movie_requests(spark, club):
