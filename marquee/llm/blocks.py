@@ -14,21 +14,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.kernels import counting
+from marquee.llm.kernels.counting import BlockCounter, deal_counts, total_counts
+from marquee.plans.sizing import shuffle_partitions
 
 BLOCK_BYTES = 32 << 20
 # A shard adds up about as many keys as this much text holds.
 SHARD_BYTES = 12 << 20
-BLOCKS_PER_PARTITION = 1 << 24
+# A prime above any number of partitions, so that a partition's blocks get new numbers and go to different tasks.
+BLOCK_STRIDE = 10_000_019
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """A stored table of ``num_texts`` rows with a ``text`` and the number of its ``block``."""
+    """A stored table of ``rows`` with a ``text`` and the number of its ``block``."""
 
     rows: DataFrame
     num_texts: int
     num_bytes: int
+    num_blocks: int
 
     @classmethod
     def of(cls, texts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> "Blocks":
@@ -42,30 +45,35 @@ class Blocks:
                 yield pa.array((before + np.cumsum(batch) - batch) // block_bytes)
                 before += batch.sum()
 
-        first_block = F.spark_partition_id().cast("bigint") * BLOCKS_PER_PARTITION
         # An empty text takes some memory too.
         sized = texts.withColumn("size", F.octet_length("text").cast("bigint") + 64)
-        rows = store(sized.withColumn("block", first_block + block_in_partition.asNondeterministic()("size")))
-        num_texts, num_bytes = rows.agg(F.count("*"), F.sum("size")).first()
-        return cls(rows, num_texts, num_bytes or 0)
+        block = F.spark_partition_id() + block_in_partition.asNondeterministic()("size") * BLOCK_STRIDE
+        rows = store(sized.withColumn("block", (block % 2**31).cast("int")))
+        return cls(rows, *rows.agg(F.count("*"), F.zeroifnull(F.sum("size")), F.count_distinct("block")).first())
 
-    def totals(self, count: counting.BlockCounter, columns: list[str], at_least: int) -> DataFrame:
+    def totals(self, count: BlockCounter, columns: list[str], at_least: int) -> DataFrame:
         """For each block, the corpus totals of the keys that ``count`` finds in its ``columns``.
 
         Totals below ``at_least`` are left out. ``new_keys`` adds up to the number of distinct keys that remain.
         """
-        deal = partial(counting.deal_counts, count=count, shards=self.num_bytes // SHARD_BYTES + 1)
-        dealt = self.rows.select("block", *columns).mapInArrow(
-            deal, "shard bigint, block bigint, keys binary, counts binary"
-        )
-        add_up = partial(counting.total_counts, at_least=at_least)
-        return dealt.groupBy("shard").applyInArrow(
-            lambda shard: add_up(shard), "block bigint, keys binary, values binary, new_keys bigint"
+        shards = self.num_bytes // SHARD_BYTES + 1
+        deal = partial(deal_counts, count=count, shards=shards)
+        dealt = self.rows.select("block", *columns).mapInArrow(deal, "shard int, block int, keys binary, counts binary")
+        by_shard = deal_evenly(dealt, "shard", shards).groupBy("shard")
+        return by_shard.applyInArrow(
+            lambda shard: total_counts(shard, at_least),
+            "block int, keys binary, values binary, new_keys bigint",
         )
 
     def meet(
         self, columns: list[str], answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Run ``work`` on each block's ``columns`` together with its rows of ``answers``."""
-        blocks = self.rows.select("block", *columns).groupBy("block")
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(lambda rows, told: work(rows, told), schema)
+        sides = (self.rows.select("block", *columns), answers)
+        texts, told = (deal_evenly(side, "block", self.num_blocks).groupBy("block") for side in sides)
+        return texts.cogroup(told).applyInArrow(work, schema)
+
+
+def deal_evenly(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Partition by a ``number`` that runs up to ``count``. Hashing so few keys would leave the tasks uneven."""
+    return rows.repartitionById(max(1, min(count, shuffle_partitions(rows))), number)

@@ -44,7 +44,7 @@ def count_grams(batches: Batches, depth: int) -> Batches:
     """Every gram of each block, with its count in the training texts."""
     for block, rows in blocks_in(batches):
         keys, counts = _count(rows, partial(grams, depth=depth))
-        yield pa.record_batch({"block": np.full(len(keys), block), "gram": keys, "n": counts.astype(np.int64)})
+        yield pa.record_batch({"block": np.full(len(keys), block, np.int32), "gram": keys, "n": np.int64(counts)})
 
 
 def score(block: pa.Table, answers: pa.Table, depth: int) -> pa.Table:

@@ -30,12 +30,12 @@ def merge_tallies(parts: Iterable[Tally]) -> Tally:
     return distinct, np.bincount(codes, counts, len(distinct)).astype(np.uint32)
 
 
-def blocks_in(batches: Batches) -> Iterator[tuple[int, Batches]]:
-    """The stretches of rows that have the same ``block``."""
+def blocks_in(batches: Batches, number: str = "block") -> Iterator[tuple[int, Batches]]:
+    """The stretches of rows that have the same value in column ``number``."""
 
     def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
-            blocks = numbers(batch, "block")
+            blocks = numbers(batch, number)
             for first, last in pairwise([*run_starts(blocks), len(blocks)]):
                 yield int(blocks[first]), batch[first:last]
 
@@ -48,9 +48,9 @@ def deal_counts(batches: Batches, count: BlockCounter, shards: int) -> Batches:
     for block, rows in blocks_in(batches):
         keys, counts = count(rows)
         bounds = np.append(np.searchsorted(keys, lowest_keys), len(keys))
-        filled = np.flatnonzero(np.diff(bounds))
+        filled = np.flatnonzero(np.diff(bounds)).astype(np.int32)
         bounds = np.append(bounds[filled], len(keys))
-        columns = [filled, np.full(len(filled), block), binary_column(keys, bounds), binary_column(counts, bounds)]
+        columns = [filled, np.full_like(filled, block), binary_column(keys, bounds), binary_column(counts, bounds)]
         yield pa.record_batch(columns, ["shard", "block", "keys", "counts"])
 
 

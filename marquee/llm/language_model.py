@@ -68,7 +68,7 @@ def _gram_prices(blocks: Blocks, depth: int, keep: Scratch) -> DataFrame:
     """Per ``block``, its distinct ``grams`` and the ``bits`` that each costs. A gram has one row per block."""
     spark = blocks.rows.sparkSession
     count = partial(contexts.count_grams, depth=depth)
-    counted = blocks.rows.select("block", "text", "trains").mapInArrow(count, "block bigint, gram bigint, n bigint")
+    counted = blocks.rows.select("block", "text", "trains").mapInArrow(count, "block int, gram bigint, n bigint")
     with Scratch(spark) as scratch:
         uses = scratch.store(counted)
         grams = scratch.store(uses.groupBy("gram").agg(F.sum("n").alias("n")))
