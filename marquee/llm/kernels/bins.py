@@ -6,11 +6,11 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from marquee.kernels.arrays import Batches
 from marquee.llm.kernels.chunks import BLOCK_BYTES, encode_by_chunks
+from marquee.llm.kernels.counting import blocks_in
 from marquee.llm.kernels.texts import binary_column, bounds_of, ranges, slices
 
 SEQUENCES_PER_SHARD = 1 << 32
@@ -91,9 +91,13 @@ def _byte_lengths(definition: dict) -> np.ndarray | None:
     return lengths if np.count_nonzero(lengths == 1) == 256 else None
 
 
-def pack_shard(batches: Batches, encoder: TextEncoder, capacity: int, end_id: int, open_bins: int) -> Batches:
-    """The placed pieces of the documents of one partition."""
-    bins = BestFit(capacity, open_bins, TaskContext.get().partitionId() * SEQUENCES_PER_SHARD)
+def pack_shards(batches: Batches, encoder: TextEncoder, capacity: int, end_id: int, open_bins: int) -> Batches:
+    """The placed pieces of documents that are sorted by ``shard``. Each shard has its own sequences."""
+    for shard, rows in blocks_in(batches, "shard"):
+        yield from _pack(rows, encoder, BestFit(capacity, open_bins, shard * SEQUENCES_PER_SHARD), capacity, end_id)
+
+
+def _pack(batches: Batches, encoder: TextEncoder, bins: BestFit, capacity: int, end_id: int) -> Batches:
     for batch in batches:
         done = 0
         for texts in slices(batch["text"], BLOCK_BYTES):

@@ -4,8 +4,8 @@ A piece goes into the open sequence that it fills best. At most a fixed number o
 fullest closes first, so a task's state does not grow with its input.
 
 Documents are dealt to shards, and ordered within them, by a hash of id and text. That mixes long and short ones,
-which an online packer needs, and spreads a hot source or a group of copies. It also makes the result the same for
-any layout of the input, and when a lost task is run again.
+which an online packer needs, and spreads a hot source or a group of copies. It also makes the result the same when
+a lost task is run again, and for any layout of the input unless one id has more rows than a shard.
 """
 
 from pathlib import Path
@@ -13,8 +13,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.blocks import deal_evenly
 from marquee.llm.corpus import text_or_empty
-from marquee.llm.kernels.bins import TextEncoder, pack_shard
+from marquee.llm.kernels.bins import TextEncoder, pack_shards
+from marquee.plans.joins import lookup
+from marquee.plans.workspace import materialize
 
 CAPACITY = 1024
 END_ID = 2
@@ -42,15 +45,12 @@ def pack_documents(
     if Path(tokenizer_path).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{tokenizer_path} is too large for a tokenizer")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    shards = docs.count() // DOCUMENTS_PER_SHARD + 1
-    texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("draw", F.xxhash64("doc_id", "text"))
-    dealt = texts.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int")).sortWithinPartitions("draw")
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start bigint, length bigint, "
         "sequence_id bigint, offset bigint, ids binary"
     )
-    return dealt.mapInArrow(
-        lambda batches: pack_shard(batches, TextEncoder(definition.value), capacity, end_id, open_bins), schema
+    return _deal(docs).mapInArrow(
+        lambda batches: pack_shards(batches, TextEncoder(definition.value), capacity, end_id, open_bins), schema
     )
 
 
@@ -67,3 +67,16 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
             F.col("parts.offset").alias("offsets"),
         )
     )
+
+
+def _deal(docs: DataFrame) -> DataFrame:
+    """The texts in order of ``shard``. Equal rows hash alike, so those of a hot id are salted by their partition."""
+    shards = docs.count() // DOCUMENTS_PER_SHARD + 1
+    texts = docs.select("doc_id", text_or_empty().alias("text"), F.xxhash64("doc_id").alias("key"))
+    hot = materialize(texts.groupBy("key").count().filter(F.col("count") > DOCUMENTS_PER_SHARD))
+    draw = F.xxhash64("doc_id", "text")
+    if not hot.isEmpty():
+        texts = lookup(texts.withColumn("origin", F.spark_partition_id()), {"key": hot}, "left")
+        draw = F.when(F.col("count").isNull(), draw).otherwise(F.xxhash64(draw, "origin"))
+    drawn = texts.select("doc_id", "text", draw.alias("draw")).withColumn("shard", F.expr(f"int(pmod(draw, {shards}))"))
+    return deal_evenly(drawn, "shard", shards).sortWithinPartitions("shard", "draw")

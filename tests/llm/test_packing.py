@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from marquee.llm import packing, queries
 from marquee.llm.corpus import read_corpus_table, vocabulary_path
-from marquee.llm.kernels.bins import BestFit, TextEncoder
+from marquee.llm.kernels.bins import SEQUENCES_PER_SHARD, BestFit, TextEncoder
 from tests.comparing import rows
 from tests.llm import samples
 
@@ -60,6 +60,14 @@ def test_odd_rows_in_many_shards_and_any_layout(odd_docs, no_docs, as_if_huge_co
     assert packing.pack_documents(no_docs, path).isEmpty()
 
 
+def test_a_row_that_fills_the_table_is_spread_over_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "DOCUMENTS_PER_SHARD", 100)
+    docs = spark.range(0, 700, numPartitions=20).selectExpr("if(id % 7 = 0, id, NULL) AS doc_id", "'again' AS text")
+    pieces = packing.pack_documents(docs, vocabulary_path(queries.TOKENIZER_FILE))
+    shards = Counter(sequence_id // SEQUENCES_PER_SHARD for (sequence_id,) in rows(pieces, "sequence_id"))
+    assert shards.total() == 700 and max(shards.values()) < 300
+
+
 def test_a_document_is_cut_only_when_it_is_too_long(spark):
     docs = samples.documents(spark, [(count, " a" * (count - 1)) for count in (4, 5, 8)])
     pieces = packing.pack_documents(docs, vocabulary_path(queries.TOKENIZER_FILE), capacity=4)
@@ -82,7 +90,7 @@ def test_the_bitset_places_items_as_a_search_of_all_open_bins_does(lengths, max_
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_encoding_each_word_once_changes_no_id(name):
-    draw, fragments = random.Random(1), [*" \n\t\r\x0c\x1c\x85\xa0 　'a.1é世", "  ", "'s", "The", "<|endoftext|>"]
+    draw, fragments = random.Random(1), [*" \n\t\r\x0c\x1c\x85\xa0\u2003\u3000'a.1é世", "  ", "'s", "The", "<|endoftext|>"]
     texts = ["".join(draw.choices(fragments, k=draw.randrange(12))) for _ in range(3000)]
     with open(vocabulary_path(name), encoding="utf-8") as definition:
         ids, bounds = TextEncoder(definition.read()).encode(pa.array(texts))
