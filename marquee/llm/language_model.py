@@ -18,6 +18,8 @@ from marquee.plans.totals import stack
 from marquee.plans.workspace import Scratch, materialize, release_shuffles
 
 DEPTH = 4
+# In random text nearly every gram is distinct, and a block's prices would be too many for one row.
+PRICE_ROWS_PER_BLOCK = 61
 
 
 def score_documents(docs: DataFrame, trains: Column, depth: int = DEPTH) -> DataFrame:
@@ -65,7 +67,7 @@ def score_documents(docs: DataFrame, trains: Column, depth: int = DEPTH) -> Data
 
 
 def _gram_prices(blocks: Blocks, depth: int, keep: Scratch) -> DataFrame:
-    """Per ``block``, its distinct ``grams`` and the ``bits`` that each costs. A gram has one row per block."""
+    """Each ``block``'s distinct ``grams`` and the ``bits`` that they cost. Even the commonest has a row per block."""
     spark = blocks.rows.sparkSession
     count = partial(contexts.count_grams, depth=depth)
     counted = blocks.rows.select("block", "text", "trains").mapInArrow(count, "block int, gram bigint, n bigint")
@@ -73,7 +75,8 @@ def _gram_prices(blocks: Blocks, depth: int, keep: Scratch) -> DataFrame:
         uses = scratch.store(counted)
         grams = scratch.store(uses.groupBy("gram").agg(F.sum("n").alias("n")))
         priced = uses.join(scratch.store(context_tree.code_lengths(grams, depth, scratch)), "gram")
-        per_block = priced.groupBy("block").agg(F.collect_list(F.struct("gram", "bits")).alias("prices"))
-        prices = keep.store(per_block.selectExpr("block", "prices.gram AS grams", "prices.bits AS bits"))
+        parts = priced.groupBy("block", F.col("gram") % PRICE_ROWS_PER_BLOCK)
+        lists = parts.agg(F.collect_list(F.struct("gram", "bits")).alias("prices"))
+        prices = keep.store(lists.selectExpr("block", "prices.gram AS grams", "prices.bits AS bits"))
     release_shuffles(spark)
     return prices
