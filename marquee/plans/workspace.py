@@ -4,7 +4,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from marquee.sources import storage
 log = logging.getLogger(__name__)
 
 LISTENER_WAIT_MS = 5000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -110,3 +111,16 @@ def release_shuffles(spark: SparkSession) -> None:
     system.gc()
     system.runFinalization()
     system.gc()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each query's shuffle files when it ends, unless the session has a choice of its own.
+
+    Otherwise they stay until the plan is garbage-collected, and the steps of a long operator add up on the disks.
+    """
+    with ExitStack() as undo:
+        if spark.conf.get(SHUFFLE_CLEANUP, None) is None:
+            spark.conf.set(SHUFFLE_CLEANUP, True)
+            undo.callback(spark.conf.unset, SHUFFLE_CLEANUP)
+        yield
