@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.llm import line_dedup, near_dedup, packing, personal_data, toxicity
 from marquee.llm.corpus import read_corpus_table, vocabulary_path
 from marquee.llm.queries import TOKENIZER_FILE
-from marquee.plans.workspace import output_folder, release_shuffles
+from marquee.plans.workspace import freeing_shuffles, output_folder
 from marquee.session import get_session
 from marquee.sources.attempts import finished_attempt, new_attempt
 
@@ -64,9 +64,8 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
     docs = read_corpus_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         if not finished_attempt(spark, f"{folder}/{name}"):
-            with new_attempt(spark, f"{folder}/{name}") as attempt:
+            with freeing_shuffles(spark), new_attempt(spark, f"{folder}/{name}") as attempt:
                 stage(spark, docs, data_dir).write.parquet(attempt)
-            release_shuffles(spark)
         docs = spark.read.parquet(finished_attempt(spark, f"{folder}/{name}"))
     return docs
 
