@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marquee.llm.corpus import lowest_first, text_or_empty, whole_row
 from marquee.plans.joins import lookup
 from marquee.plans.runs import count_runs, expand_runs
-from marquee.plans.workspace import materialize, release_shuffles
+from marquee.plans.workspace import freeing_shuffles, materialize
 
 SALTS = 64
 
@@ -42,9 +42,9 @@ def exact_duplicate_groups(
     texts = _with_content(docs.select("doc_id", "text"), normalise, digest)
     variant = F.row_number().over(Window.partitionBy("digest").orderBy("content"))
     groups = _combine(texts).withColumn("variant", variant)
-    # The first content of a digest is known by the digest alone, so only colliding contents are stored.
-    groups = materialize(groups.withColumn("content", F.when(F.col("variant") > 1, F.col("content"))))
-    release_shuffles(docs.sparkSession)
+    with freeing_shuffles(docs.sparkSession):
+        # The first content of a digest is known by the digest alone, so only colliding contents are stored.
+        groups = materialize(groups.withColumn("content", F.when(F.col("variant") > 1, F.col("content"))))
 
     group = F.concat_ws(":", "digest", F.coalesce("variant", F.lit(1))).alias("group")
     collided = groups.filter("variant > 1").select("content", "variant")

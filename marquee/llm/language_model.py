@@ -15,7 +15,7 @@ from marquee.llm.blocks import Blocks
 from marquee.llm.corpus import text_or_empty
 from marquee.llm.kernels import contexts
 from marquee.plans.totals import stack
-from marquee.plans.workspace import Scratch, materialize, release_shuffles
+from marquee.plans.workspace import Scratch, freeing_shuffles, materialize
 
 DEPTH = 4
 # In random text nearly every gram is distinct, and a block's prices would be too many for one row.
@@ -44,12 +44,11 @@ def score_documents(docs: DataFrame, trains: Column, depth: int = DEPTH) -> Data
         "n_tokens bigint, n_known bigint, log_counts double, n_bytes bigint, code_bits double, "
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, trains boolean"
     )
-    with Scratch(spark) as scratch:
+    with freeing_shuffles(spark), Scratch(spark) as scratch:
         blocks = Blocks.of(texts, scratch.store)
         prices = _gram_prices(blocks, depth, scratch)
         token_counts = scratch.store(blocks.totals(contexts.count_tokens, ["text", "trains"], at_least=1))
         vocabulary_size = token_counts.agg(F.sum("new_keys")).first()[0] or 0
-        release_shuffles(spark)
         add_up = partial(contexts.score, depth=depth)
         sums = materialize(blocks.meet(texts.columns, stack(token_counts, prices), add_up, schema))
     train_tokens = sums.filter("trains").agg(F.sum("n_tokens")).first()[0] or 0
@@ -68,15 +67,12 @@ def score_documents(docs: DataFrame, trains: Column, depth: int = DEPTH) -> Data
 
 def _gram_prices(blocks: Blocks, depth: int, keep: Scratch) -> DataFrame:
     """Each ``block``'s distinct ``grams`` and the ``bits`` that they cost. Even the commonest has a row per block."""
-    spark = blocks.rows.sparkSession
     count = partial(contexts.count_grams, depth=depth)
     counted = blocks.rows.select("block", "text", "trains").mapInArrow(count, "block int, gram bigint, n bigint")
-    with Scratch(spark) as scratch:
+    with Scratch(counted.sparkSession) as scratch:
         uses = scratch.store(counted)
         grams = scratch.store(uses.groupBy("gram").agg(F.sum("n").alias("n")))
         priced = uses.join(scratch.store(context_tree.code_lengths(grams, depth, scratch)), "gram")
         parts = priced.groupBy("block", F.col("gram") % PRICE_ROWS_PER_BLOCK)
         lists = parts.agg(F.collect_list(F.struct("gram", "bits")).alias("prices"))
-        prices = keep.store(lists.selectExpr("block", "prices.gram AS grams", "prices.bits AS bits"))
-    release_shuffles(spark)
-    return prices
+        return keep.store(lists.selectExpr("block", "prices.gram AS grams", "prices.bits AS bits"))

@@ -25,7 +25,7 @@ from marquee.llm.corpus import lowest_first, text_or_empty, whole_row
 from marquee.llm.kernels import shingles
 from marquee.plans.joins import lookup
 from marquee.plans.runs import count_runs, expand_runs
-from marquee.plans.workspace import Scratch, materialize, release_shuffles
+from marquee.plans.workspace import Scratch, freeing_shuffles, materialize
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     table gives no rows.
     """
     rows = _digested(docs.select("doc_id", "text"))
-    with Scratch(docs.sparkSession) as scratch:
+    with freeing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         classes = materialize(_classify(_distinct_texts(rows, scratch.store), similarity, scratch))
     members = materialize(count_runs(rows.select("digest", "row.doc_id")))
     return expand_runs(lookup(members, {"digest": classes}), "copy").selectExpr(
@@ -64,8 +64,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicate_classes` keeps, with all their columns."""
-    texts = _distinct_texts(_digested(docs), materialize)
-    with Scratch(docs.sparkSession) as scratch:
+    with freeing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
+        texts = _distinct_texts(_digested(docs), materialize)
         dropped = materialize(_classify(texts, similarity, scratch).filter("NOT leads").select("text_no"))
     restored = F.col("row").withField("text", F.when(F.col("row.text"), F.col("text")))
     return texts.rows.join(dropped, "text_no", "left_anti").select(restored.alias("row")).select("row.*")
@@ -84,9 +84,7 @@ def _distinct_texts(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
     texts = rows.groupBy("digest").agg(
         F.first("text").alias("text"), F.min_by("row", order).alias("row"), F.count("*").alias("copies")
     )
-    blocks = Blocks.of(texts.withColumn("text_no", F.monotonically_increasing_id()), store)
-    release_shuffles(rows.sparkSession)
-    return blocks
+    return Blocks.of(texts.withColumn("text_no", F.monotonically_increasing_id()), store)
 
 
 def _classify(texts: Blocks, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -103,14 +101,10 @@ def _classify(texts: Blocks, similarity: Similarity, scratch: Scratch) -> DataFr
 
 def _vectors(texts: Blocks, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Count every shingle of the corpus, then weigh and sample the texts."""
-    spark = texts.rows.sparkSession
     shared = scratch.store(texts.totals(partial(shingles.count_texts, width=similarity.width), ["text"], at_least=2))
-    release_shuffles(spark)
     sketch = partial(shingles.sketch, num_texts=texts.num_texts, **asdict(similarity))
     schema = "text_no bigint, weight double, shared_weight double, keys binary, weights binary, buckets array<bigint>"
-    vectors = scratch.store(texts.meet(["text_no", "text"], shared, sketch, schema))
-    release_shuffles(spark)
-    return vectors
+    return scratch.store(texts.meet(["text_no", "text"], shared, sketch, schema))
 
 
 def _link(vectors: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
