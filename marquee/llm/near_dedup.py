@@ -8,25 +8,33 @@ A shingle that is in ``df`` of the ``N`` distinct texts weighs ``tf * (1 + ln(N
 ``ln(N)`` keeps the rarest shingle at twice the weight of the commonest at any corpus size. Without it, the more
 often a text were copied with small edits, the more the edits would outweigh the text.
 
-No bucket is capped, and none is expanded into its pairs. Its members are compared with one pivot. What remains are
-pairs in different classes, and of those only the ones that the triangle inequality cannot rule out.
+No bucket is capped, and none is expanded into its pairs. Its members are compared with one pivot. A link that is
+then still missing has an end outside its bucket's largest class. Those strays are measured exactly against their
+neighbours in tiles of a bounded size, which return only links that join two classes.
 """
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from marquee.llm.blocks import Blocks
+from marquee.llm.blocks import Blocks, deal_evenly
 from marquee.llm.components import connected_components, relabel
 from marquee.llm.corpus import lowest_first, text_or_empty, whole_row
 from marquee.llm.kernels import shingles
+from marquee.llm.kernels.tiles import link_classes
 from marquee.plans.joins import lookup
 from marquee.plans.runs import count_runs, expand_runs
+from marquee.plans.sizing import shuffle_partitions
+from marquee.plans.totals import share_pct
 from marquee.plans.workspace import Scratch, freeing_shuffles, materialize
 
+# Each side of a tile holds about this many shingles at most. Every text counts for some more than it has.
+TILE_SHINGLES = 1_000_000
+SHINGLES_PER_TEXT = 100
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -110,44 +118,53 @@ def _vectors(texts: Blocks, similarity: Similarity, scratch: Scratch) -> DataFra
 def _link(vectors: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """The components of the texts that share a bucket and are similar.
 
-    Two texts are similar exactly if the L1 distance of their shared shingles is at most the sum of their
-    slacks. The member with the most slack, usually the original of the copies, is a bucket's pivot.
+    A bucket's pivot is the member with the least wording of its own, which is usually the original of the copies.
     """
-    allowance = (1 - threshold) / (1 + threshold) + 4 * shingles.TOLERANCE
-    slack = (F.col("shared_weight") - (1 - allowance) * F.col("weight")).alias("slack")
-    entries = vectors.select(F.explode("buckets").alias("bucket"), F.col("text_no").alias("a"), slack)
-    buckets = entries.groupBy("bucket").agg(F.max_by("a", F.struct("slack", "a")).alias("b"), F.count("*").alias("n"))
+    centrality = F.expr("struct(shared_weight / weight, -weight, text_no)").alias("centrality")
+    entries = vectors.select(F.explode("buckets").alias("bucket"), F.col("text_no").alias("a"), centrality)
+    buckets = entries.groupBy("bucket").agg(F.max_by("a", "centrality").alias("b"), F.count("*").alias("n"))
     pivots = scratch.store(buckets.filter("n > 1").drop("n"))
-    members = scratch.store(lookup(entries, {"bucket": pivots}).filter("a != b"))
-    to_pivots = scratch.store(_compare(members.select("a", "b").distinct(), vectors, threshold))
-    roots = connected_components(to_pivots.filter("similar"), scratch)
-
-    measured = members.join(to_pivots, ["a", "b"]).selectExpr("bucket", "a", "slack", "distance", "a AS root")
-    undecided = scratch.store(_undecided_pairs(scratch.store(relabel(measured, "root", roots)), scratch))
-    return connected_components(_compare(undecided, vectors, threshold).filter("similar"), scratch, roots)
-
+    members = scratch.store(lookup(entries.drop("centrality"), {"bucket": pivots}).filter("a != b"))
+    to_pivots = scratch.store(_similar(members.select("a", "b").distinct(), vectors, threshold))
+    roots = connected_components(to_pivots, scratch)
+    classed = scratch.store(relabel(members.selectExpr("bucket", "a AS text_no", "a AS root"), "root", roots))
+    tiles = _tiles(_neighbourhoods(classed, scratch).join(vectors, "text_no"), scratch)
+    links = tiles.applyInArrow(lambda tile: link_classes(tile, threshold), "a bigint, b bigint")
+    return connected_components(scratch.store(links), scratch, roots)
+
+
+def _similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` of texts ``a`` and ``b`` whose weighted Jaccard similarity reaches ``threshold``."""
+    vector = F.struct("weight", "keys", "weights")
+    sides = {end: vectors.select(F.col("text_no").alias(end), vector.alias(f"of_{end}")) for end in "ab"}
+    # Marked so that Spark does not evaluate it again for each use.
+    overlap = F.arrow_udf(shingles.overlaps, "double").asNondeterministic()
+    both = lookup(pairs, sides).withColumn("overlap", overlap("of_a.keys", "of_a.weights", "of_b.keys", "of_b.weights"))
+    jaccard = F.expr("overlap / (of_a.weight + of_b.weight - overlap)")
+    return both.filter(jaccard >= threshold - shingles.TOLERANCE).select("a", "b")
 
-def _undecided_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs of a bucket that could still join two classes, given the members' distances to its pivot.
 
-    One end of such a pair lies outside the bucket's largest class, so a large group of copies never meets itself.
-    """
+def _neighbourhoods(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of the buckets that still hold several classes, gathered by each bucket's largest, its ``hub``."""
     sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("bucket").agg(F.expr("max_by(root, (n, root)) AS largest"), F.count("*").alias("classes"))
-    strays = lookup(members, {"bucket": scratch.store(mixed.filter("classes > 1"))}).filter("root != largest")
-    strays = scratch.store(strays.select("bucket", F.struct("a", "slack", "distance", "root").alias("stray")))
-    possible = "root != stray.root AND abs(distance - stray.distance) <= slack + stray.slack"
-    pairs = lookup(members, {"bucket": strays}).filter(possible)
-    return pairs.selectExpr("least(a, stray.a) AS a", "greatest(a, stray.a) AS b").distinct()
+    hubs = sizes.groupBy("bucket").agg(F.expr("max_by(root, (n, root)) AS hub"), F.count("*").alias("classes"))
+    mixed = scratch.store(hubs.filter("classes > 1"))
+    return scratch.store(lookup(members, {"bucket": mixed}).select("hub", "text_no", "root").distinct())
 
 
-def _compare(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """For texts ``a`` and ``b``, whether they are ``similar`` and the L1 ``distance`` of their shared shingles."""
-    vector = F.struct("weight", "shared_weight", "keys", "weights")
-    sides = {end: vectors.select(F.col("text_no").alias(end), vector.alias(f"of_{end}")) for end in "ab"}
-    # Marked so that Spark does not evaluate it a second time in a filter.
-    overlap = F.arrow_udf(shingles.overlaps, "double").asNondeterministic()
-    both = lookup(pairs, sides).withColumn("overlap", overlap("of_a.keys", "of_a.weights", "of_b.keys", "of_b.weights"))
-    similar = F.expr("overlap / (of_a.weight + of_b.weight - overlap)") >= threshold - shingles.TOLERANCE
-    distance = F.expr("of_a.shared_weight + of_b.shared_weight - 2 * overlap")
-    return both.select("a", "b", similar.alias("similar"), distance.alias("distance"))
+def _tiles(texts: DataFrame, scratch: Scratch) -> GroupedData:
+    """Each neighbourhood as a grid, with the strays from its hub along the rows and all its texts down the columns.
+
+    A grid has enough tiles to bound their size, and to fill its neighbourhood's share of the tasks.
+    """
+    tasks = shuffle_partitions(texts)
+    size, is_stray = F.octet_length("keys") / 8 + SHINGLES_PER_TEXT, F.col("root") != F.col("hub")
+    sizes = texts.groupBy("hub").agg(F.sum(F.when(is_stray, size)).alias("rows"), F.sum(size).alias("columns"))
+    ways = F.floor(F.sqrt(share_pct(sizes, "columns") / 100 * tasks))
+    sides = [F.greatest(ways, F.ceil(F.col(side) / TILE_SHINGLES)).alias(side) for side in ("rows", "columns")]
+    placed = lookup(texts, {"hub": scratch.store(sizes.select("hub", *sides))})
+    in_column = "transform(sequence(0, rows - 1), r -> (r * columns + pmod(hash(text_no), columns), false))"
+    in_row = "transform(sequence(0, columns - 1), c -> (pmod(hash(text_no), rows) * columns + c, true))"
+    copies = placed.selectExpr("*", f"inline(concat({in_column}, if(root = hub, array(), {in_row}))) AS (tile, stray)")
+    numbered = copies.withColumn("task", F.expr(f"int(pmod(hash(hub) + tile, {tasks}))"))
+    return deal_evenly(numbered, "task", tasks).groupBy("task", "hub", "tile")

@@ -10,6 +10,7 @@ SMALL_LIMITS = {
     "marquee.llm.blocks.SHARD_BYTES": 9_000,
     "marquee.llm.components.EDGES_PER_TASK": 50,
     "marquee.llm.exact_dedup.SALTS": 3,
+    "marquee.llm.near_dedup.TILE_SHINGLES": 3_000,
     "marquee.llm.packing.DOCUMENTS_PER_SHARD": 5,
     "marquee.llm.neighbours.VALUES_PER_CELL": 24,
     "marquee.llm.neighbours.QUERIES_PER_TASK": 20,

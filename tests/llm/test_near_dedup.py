@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from marquee.llm import near_dedup, queries
 from marquee.llm.components import connected_components
 from marquee.llm.corpus import read_corpus_table
-from marquee.llm.kernels import shingles, texts
+from marquee.llm.kernels import shingles, texts, tiles
 from marquee.plans.workspace import Scratch
 from tests.comparing import rows
 from tests.llm import samples
@@ -96,11 +96,22 @@ def test_a_link_that_misses_every_pivot_is_found(spark):
         return text_no, float(len(keys)), float(len(keys)), *as_bytes, [77]
 
     schema = "text_no bigint, weight double, shared_weight double, keys binary, weights binary, buckets array<bigint>"
-    one_bucket = [vector(1, range(100)), vector(2, range(9)), vector(3, range(1, 10)), vector(4, range(50, 60))]
+    one_bucket = [vector(1, range(3)), vector(2, range(9)), vector(3, range(1, 10)), vector(4, range(50, 60))]
     with Scratch(spark) as scratch:
         assert rows(near_dedup._link(spark.createDataFrame(one_bucket, schema), 0.8, scratch)) == [(3, 2)]
 
 
+@settings(deadline=None)
+@given(st.lists(st.dictionaries(st.integers(0, 6), st.sampled_from([1.0, 1.5, 3.0]), min_size=1), min_size=1))
+def test_deviations_give_the_distances_of_the_whole_vectors(vectors):
+    keys = [np.array(list(vector), np.uint64).tobytes() for vector in vectors]
+    weights = [np.array(list(vector.values())).tobytes() for vector in vectors]
+    deviations = tiles.Deviations(pa.table({"keys": keys, "weights": weights}))
+    for place, a in enumerate(vectors):
+        expected = [sum(abs(a.get(key, 0) - b.get(key, 0)) for key in a | b) for b in vectors]
+        assert deviations.distances(place).tolist() == expected
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(3).sample(range(300), 300)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700)]
