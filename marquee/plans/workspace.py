@@ -4,16 +4,14 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager, suppress
+from contextlib import ExitStack, contextmanager
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources import storage
 
 log = logging.getLogger(__name__)
 
-LISTENER_WAIT_MS = 5000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -99,20 +97,6 @@ class Scratch:
         return self._spark.read.schema(frame.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the executors' disks of finished shuffles now.
-
-    Spark removes a shuffle's files when its plan is garbage-collected, which may otherwise take half an hour.
-    The listeners hold on to a plan until they have heard of its end, and after that a finalizer does.
-    """
-    with suppress(Py4JJavaError):
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(LISTENER_WAIT_MS)
-    system = spark._jvm.System
-    system.gc()
-    system.runFinalization()
-    system.gc()
-
-
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete each query's shuffle files when it ends, unless the session has a choice of its own.

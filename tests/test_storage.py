@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import workspace
 from marquee.schemas import USERS
-from marquee.sources import results, versioned
+from marquee.sources import results, storage, versioned
 from marquee.sources.versioned import KeyedTable, VersionedTable
 from tests.comparing import rows
 from tests.samples import ODD_TITLES
@@ -132,3 +132,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_scratch_tables_and_shuffle_cleanup_end_with_their_block(spark):
+    with workspace.freeing_shuffles(spark), workspace.Scratch(spark) as scratch:
+        with workspace.freeing_shuffles(spark):
+            (file, *_) = scratch.store(spark.range(9).distinct()).inputFiles()
+        assert spark.conf.get(workspace.SHUFFLE_CLEANUP) == "true" and storage.exists(spark, file)
+    assert spark.conf.get(workspace.SHUFFLE_CLEANUP, None) is None and not storage.exists(spark, file)
