@@ -18,7 +18,8 @@ from tests.comparing import rows
 from tests.llm import samples
 
 BYTES = [bytes([value]) for value in range(256)]
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'a.1=é世😀\x00", "  ", "'s", "'ll", "the", "aaaa", "ing", "<|endoftext|>"]
+CHARACTERS = " \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'a.1=é世😀\x00"
+FRAGMENTS = [*CHARACTERS, "  ", "'s", "'ll", "the", "aaaa", "ing", "<|endoftext|>"]
 
 
 def library_encoder(tokens):

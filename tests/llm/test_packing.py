@@ -90,7 +90,8 @@ def test_the_bitset_places_items_as_a_search_of_all_open_bins_does(lengths, max_
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_encoding_each_word_once_changes_no_id(name):
-    draw, fragments = random.Random(1), [*" \n\t\r\x0c\x1c\x85\xa0\u2003\u3000'a.1é世", "  ", "'s", "The", "<|endoftext|>"]
+    draw = random.Random(1)
+    fragments = [*" \n\t\r\x0c\x1c\x85\xa0\u2003\u3000'a.1é世", "  ", "'s", "The", "<|endoftext|>"]
     texts = ["".join(draw.choices(fragments, k=draw.randrange(12))) for _ in range(3000)]
     with open(vocabulary_path(name), encoding="utf-8") as definition:
         ids, bounds = TextEncoder(definition.read()).encode(pa.array(texts))
