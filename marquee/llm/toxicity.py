@@ -107,7 +107,9 @@ def train_toxicity(
             return ToxicityModel([], [0.0], float(np.log((num_toxic + 1) / (num_examples - num_toxic + 2))))
         chosen = _select_cues(examples, settings.max_cues, scratch)
         cue_hashes = chosen["feature"].to_pylist()
-        encoded = _encode(examples, pd.Index(cue_hashes, np.int64), settings)
+        # Swapping and encoding in one stage would take two Python workers per task.
+        pairs = scratch.store(_counterfactual_pairs(examples, settings))
+        encoded = _encode(examples, pairs, pd.Index(cue_hashes, np.int64), settings)
     weights, bias = _fit(encoded, np.append(numbers(chosen, "log_ratio"), 1.0), settings)
     return ToxicityModel(cue_hashes, weights.tolist(), bias)
 
@@ -133,16 +135,19 @@ def _select_cues(examples: DataFrame, max_cues: int, scratch: Scratch) -> pa.Tab
     return best.select("feature", F.log(ratio).alias("log_ratio")).toArrow()
 
 
-def _encode(examples: DataFrame, index: pd.Index, settings: TrainingSettings) -> pa.Table:
+def _counterfactual_pairs(examples: DataFrame, settings: TrainingSettings) -> DataFrame:
+    identities = [line.split() for line in settings.identities]
+    swap = partial(cues.counterfactuals, identities=identities, swaps=settings.swaps)
+    return examples.select("text").mapInArrow(swap, "sentence string, swapped string")
+
+
+def _encode(examples: DataFrame, pairs: DataFrame, index: pd.Index, settings: TrainingSettings) -> pa.Table:
     """The examples' vectors, and with a null label each pair's difference, in an order that the data fix."""
 
     @F.arrow_udf("columns array<int>, values array<double>")
     def vector(texts: pa.Array) -> pa.Array:
         return cues.vectors(texts, index)
 
-    identities = [line.split() for line in settings.identities]
-    swap = partial(cues.counterfactuals, identities=identities, swaps=settings.swaps)
-    pairs = examples.select("text").mapInArrow(swap, "sentence string, swapped string")
     sides = pairs.columns
     pairs = pairs.select(F.xxhash64(*sides).alias("draw"), *(vector(side).alias(side) for side in sides))
     entries = [F.map_from_arrays(f"{side}.columns", f"{side}.values") for side in sides]
