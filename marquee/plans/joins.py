@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.plans.sizing import fits_broadcast, shuffle_partitions
+from marquee.plans.sizing import fits_broadcast, looks_small, shuffle_partitions
 from marquee.plans.workspace import checkpoint
 
 # A key with more rows than this is split over several tasks.
@@ -34,8 +34,8 @@ def hot_keys(facts: DataFrame, key: str) -> DataFrame:
 def lookup(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """Join ``facts`` to each of ``tables`` on the column it is listed under; ``how`` is inner or left.
 
-    A table within the session's broadcast limit is broadcast, and the facts do not move. Beyond the limit
-    both sides are shuffled, with hot keys salted.
+    A table that is measured to fit the session's broadcast limit is broadcast, and the facts do not move. Beyond
+    the limit both sides are shuffled, with hot keys salted.
     """
     joined = facts
     for key, table in tables.items():
@@ -46,6 +46,11 @@ def lookup(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner"
     return joined
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` for a join without hot keys: broadcast if it is measured to fit, and otherwise neither side is."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def only_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose id in column ``key`` occurs in ``wanted``.
 
@@ -66,4 +71,5 @@ def salted_join(facts: DataFrame, table: DataFrame, key: str, hot: DataFrame, ho
     every_salt = "explode(sequence(0, coalesce(_ways, 1) - 1))"
     salted = facts.join(hot, key, "left").withColumn("_salt", F.expr(salt)).drop("_ways")
     copied = table.join(hot, key, "left").withColumn("_salt", F.expr(every_salt)).drop("_ways")
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    # Left to itself, Spark would broadcast a large table whose files are small.
+    return salted.join(copied.hint("merge") if looks_small(table) else copied, [key, "_salt"], how).drop("_salt")

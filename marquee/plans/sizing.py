@@ -2,10 +2,16 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 # Above this many bytes per core, a scan has enough splits of its own to keep every core busy.
 BYTES_PER_SPLIT = 128 << 20
+# Spark's broadcast limit is meant for compressed files. Once read, a table may take this many times as much.
+MAX_EXPANSION = 6
+# What every value takes in a row, besides any content of variable length.
+SLOT_BYTES = 8
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -13,9 +19,23 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def decoded_bytes(frame: DataFrame) -> int:
+    """The size of the rows in memory, measured by reading them."""
+    row_bytes = _value_bytes(F.col("row"), frame.schema)
+    return frame.select(F.struct("*").alias("row")).agg(F.sum(row_bytes)).collect()[0][0] or 0
+
+
+def looks_small(frame: DataFrame) -> bool:
+    """Whether Spark would broadcast ``frame`` by itself, going by ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(frame) <= _broadcast_limit(frame)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``frame`` is small both in its files and in memory. Only a table with small files is measured.
+
+    File sizes alone prove nothing: Parquet stores a gigabyte of similar values in less than a megabyte.
+    """
+    return looks_small(frame) and decoded_bytes(frame.coalesce(1)) <= MAX_EXPANSION * _broadcast_limit(frame)
 
 
 def num_cores(frame: DataFrame) -> int:
@@ -40,3 +60,25 @@ def spread(frame: DataFrame, bytes_per_task: int) -> DataFrame:
     if size <= bytes_per_task or size >= cores * BYTES_PER_SPLIT:
         return frame
     return frame.repartition(min(cores, math.ceil(size / bytes_per_task)))
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(SLOT_BYTES).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType(elementType=NumericType()):
+            content = F.array_size(value) * slot
+        case ArrayType(elementType=element):
+            content = F.aggregate(value, slot, lambda total, item: total + _value_bytes(item, element))
+        case MapType(keyType=key, valueType=item):
+            return _value_bytes(F.map_keys(value), ArrayType(key)) + _value_bytes(F.map_values(value), ArrayType(item))
+        case StructType(fields=fields):
+            return sum((_value_bytes(value[field.name], field.dataType) for field in fields), slot)
+        case _:
+            return slot
+    return slot + F.zeroifnull(content)

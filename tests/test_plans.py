@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from marquee.inputs import Inputs
 from marquee.model import recommend
 from marquee.operators import lists, splits
-from marquee.plans.joins import lookup
+from marquee.plans.joins import broadcast_if_small, lookup
 from marquee.plans.ranking import number_rows
+from marquee.plans.sizing import decoded_bytes, fits_broadcast, looks_small
+from marquee.plans.workspace import materialize
 from marquee.queries import accuracy, movies
 from tests.comparing import rows
+from tests.limits import session_settings
 
 
 def plan_of(frame) -> str:
@@ -45,6 +48,35 @@ def test_a_hot_key_is_spread_when_the_table_cannot_be_broadcast(spark, skewed_ra
     assert largest_task_share(salted.checkpoint()) < 0.15
 
 
+@pytest.mark.parametrize(
+    ("value", "size"),
+    [
+        ("1", 8),
+        ("'héllo'", 14),
+        ("string(NULL)", 8),
+        ("array(1F, 2F, 3F)", 32),
+        ("array('ab', NULL)", 34),
+        ("named_struct('a.b', X'0102', 'c', 1)", 26),
+        ("map('k', 1)", 41),
+    ],
+)
+def test_nested_values_are_measured(spark, value, size):
+    frame = spark.range(10).selectExpr(f"{value} AS row")
+    assert decoded_bytes(frame) == 10 * (8 + size)
+    assert decoded_bytes(frame.limit(0)) == 0
+
+
+def test_a_large_table_in_small_files_is_not_broadcast(spark):
+    table = materialize(spark.range(0, 500, numPartitions=1).selectExpr("id", "repeat('again ', 2000) || id AS text"))
+    facts = spark.range(50_000).selectExpr("id % 1000 AS id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert looks_small(table) and not fits_broadcast(table) and fits_broadcast(table.select("id"))
+        for joined in lookup(facts, {"id": table}), facts.join(broadcast_if_small(table), "id"):
+            matches = joined.selectExpr("count_if(endswith(text, ' ' || id))")
+            assert matches.collect()[0][0] == 25_000
+            assert "BroadcastHashJoin" not in plan_of(matches).partition("Initial Plan")[0]
+
+
 def test_a_hot_user_is_split_by_many_tasks(skewed_ratings):
     assert largest_task_share(splits.stratified_split(skewed_ratings).checkpoint()) < 0.2
 
