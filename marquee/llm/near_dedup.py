@@ -25,7 +25,7 @@ from marquee.llm.components import connected_components, relabel
 from marquee.llm.corpus import lowest_first, text_or_empty, whole_row
 from marquee.llm.kernels import shingles
 from marquee.llm.kernels.tiles import link_classes
-from marquee.plans.joins import lookup
+from marquee.plans.joins import broadcast_if_small, lookup
 from marquee.plans.runs import count_runs, expand_runs
 from marquee.plans.sizing import shuffle_partitions
 from marquee.plans.totals import share_pct
@@ -76,7 +76,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         texts = _distinct_texts(_digested(docs), materialize)
         dropped = materialize(_classify(texts, similarity, scratch).filter("NOT leads").select("text_no"))
     restored = F.col("row").withField("text", F.when(F.col("row.text"), F.col("text")))
-    return texts.rows.join(dropped, "text_no", "left_anti").select(restored.alias("row")).select("row.*")
+    kept = texts.rows.join(broadcast_if_small(dropped), "text_no", "left_anti")
+    return kept.select(restored.alias("row")).select("row.*")
 
 
 def _digested(docs: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def _link(vectors: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     to_pivots = scratch.store(_similar(members.select("a", "b").distinct(), vectors, threshold))
     roots = connected_components(to_pivots, scratch)
     classed = scratch.store(relabel(members.selectExpr("bucket", "a AS text_no", "a AS root"), "root", roots))
-    tiles = _tiles(_neighbourhoods(classed, scratch).join(vectors, "text_no"), scratch)
+    tiles = _tiles(broadcast_if_small(_neighbourhoods(classed, scratch)).join(vectors, "text_no"), scratch)
     links = tiles.applyInArrow(lambda tile: link_classes(tile, threshold), "a bigint, b bigint")
     return connected_components(scratch.store(links), scratch, roots)
 
