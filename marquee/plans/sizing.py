@@ -35,7 +35,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
     File sizes alone prove nothing: Parquet stores a gigabyte of similar values in less than a megabyte.
     """
-    return looks_small(frame) and decoded_bytes(frame.coalesce(1)) <= MAX_EXPANSION * _broadcast_limit(frame)
+    return looks_small(frame) and decoded_bytes(frame) <= MAX_EXPANSION * _broadcast_limit(frame)
 
 
 def num_cores(frame: DataFrame) -> int:
