@@ -4,7 +4,8 @@ A byte is predicted bit by bit. A node of the tree is a context of whole bytes t
 byte so far, and counts the zeros and ones that followed. Its weighted probability is the mean of its own
 Krichevsky-Trofimov estimate and the product of its children's weighted probabilities. Both depend on counts alone,
 not on the order of the texts, so the tree of a whole corpus is built level by level. A node has at most 256
-children, so no key is hot, and no level is ever collected.
+children, so no key is hot, and no level is ever collected. Every join is therefore told to merge: Spark goes by file
+sizes, and would broadcast tables that take a hundred times as much once they are read and exploded.
 
 A node is one number: its context, with the oldest byte lowest, above one byte that has a 1 before the bits so far.
 """
@@ -36,7 +37,7 @@ def code_lengths(grams: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
         "getbit(marked, place) AS bit",
     )
     chance = F.expr("if(bit = 1, one, zero)")
-    predicted = decisions.join(_predict(_weigh(decisions, depth, scratch)), "node")
+    predicted = decisions.join(_predict(_weigh(decisions, depth, scratch)).hint("merge"), "node")
     return predicted.groupBy("gram").agg(F.sum(-F.log2(chance)).alias("bits"))
 
 
@@ -75,7 +76,8 @@ def _predict(levels: list[DataFrame]) -> DataFrame:
         if above is None:
             path = level.withColumns({"zero": F.lit(0.0), "one": F.lit(0.0), "rest": F.lit(1.0)})
         else:
-            path = level.withColumn("parent", F.expr(PARENT)).join(above.withColumnRenamed("node", "parent"), "parent")
+            parents = above.withColumnRenamed("node", "parent").hint("merge")
+            path = level.withColumn("parent", F.expr(PARENT)).join(parents, "parent")
         above = path.selectExpr(
             "node",
             "zero + rest * own * (zeros + 0.5D) / (zeros + ones + 1) AS zero",

@@ -72,7 +72,7 @@ def _gram_prices(blocks: Blocks, depth: int, keep: Scratch) -> DataFrame:
     with Scratch(counted.sparkSession) as scratch:
         uses = scratch.store(counted)
         grams = scratch.store(uses.groupBy("gram").agg(F.sum("n").alias("n")))
-        priced = uses.join(scratch.store(context_tree.code_lengths(grams, depth, scratch)), "gram")
+        priced = uses.join(scratch.store(context_tree.code_lengths(grams, depth, scratch)).hint("merge"), "gram")
         parts = priced.groupBy("block", F.col("gram") % PRICE_ROWS_PER_BLOCK)
         lists = parts.agg(F.collect_list(F.struct("gram", "bits")).alias("prices"))
         return keep.store(lists.selectExpr("block", "prices.gram AS grams", "prices.bits AS bits"))
