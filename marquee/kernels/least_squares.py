@@ -13,7 +13,15 @@ import numpy as np
 import pyarrow as pa
 
 from marquee.kernels.arrays import Batches, array_column, matrix, numbers, pack, sum_by_id, unpack
-from marquee.kernels.rating_blocks import Side, chunks, open_block, subsets
+from marquee.kernels.rating_blocks import (
+    Side,
+    block_sizes,
+    chunks,
+    merge_sides,
+    open_pieces,
+    subsets,
+    with_own_partners,
+)
 
 # Movie vectors addressed to this block are the record: one row for every movie.
 RECORD_BLOCK = -1
@@ -21,6 +29,7 @@ RECORD_BLOCK = -1
 ENTRY_BYTES = 10
 # A slice adds up the equations that it has opened once they hold this many numbers.
 MERGE_NUMBERS = 8_000_000
+ONE_VECTOR_EACH = "Every rated movie needs exactly one vector"
 
 
 class Sharing(NamedTuple):
@@ -31,18 +40,42 @@ class Sharing(NamedTuple):
     dtype: str
 
 
+class Inbox:
+    """The vectors and rating counts of a block's movies, and the background."""
+
+    def __init__(self, rows: pa.Table):
+        known = rows.filter(rows["movie_id"].is_valid()).sort_by("movie_id")
+        self.ids, self.counts = numbers(known, "movie_id"), numbers(known, "num_ratings")
+        if not known.num_rows or (self.ids[1:] == self.ids[:-1]).any():
+            raise ValueError(ONE_VECTOR_EACH)
+        self.vectors = matrix(known)
+        self.rank = self.vectors.shape[1]
+        parts = rows.filter(rows["movie_id"].is_null())
+        self.background = matrix(parts).sum(axis=0).reshape(self.rank, -1) if parts.num_rows else 0
+
+    def places(self, movies: Side) -> np.ndarray:
+        """Where the movies of a piece are found here."""
+        places = np.searchsorted(self.ids, movies.ids)
+        if not np.array_equal(self.ids.take(places, mode="clip"), movies.ids):
+            raise ValueError(ONE_VECTOR_EACH)
+        return places
+
+    def user_vectors(self, users: Side, movies: Side, reg_param: float) -> np.ndarray:
+        """The best vectors for the users of a piece."""
+        return _solve_side(users, self.vectors[self.places(movies)], self.background, reg_param)
+
+
 def start_equations(block: pa.Table, *, rank: int, seed: int, sharing: Sharing) -> pa.Table:
     """A block's share of the movie equations, from random user vectors."""
-    users, movies, _ = open_block(block)
-    return _movie_equations(block, movies, _random_vectors(users.ids, rank, seed), sharing)
+    drawn = ((movies, _random_vectors(users.ids, rank, seed)) for users, movies, _ in open_pieces(block))
+    return _movie_equations(block, drawn, rank, sharing)
 
 
 def next_equations(block: pa.Table, inbox: pa.Table, *, reg_param: float, sharing: Sharing) -> pa.Table:
     """Solve a block's users from the movie vectors in ``inbox``; return its share of the movie equations."""
-    users, movies, _ = open_block(block)
-    movie_vectors, _, background = _read_inbox(inbox, movies)
-    user_vectors = _solve_side(users, movie_vectors, background, reg_param)
-    return _movie_equations(block, movies, user_vectors, sharing)
+    given = Inbox(inbox)
+    solved = ((movies, given.user_vectors(users, movies, reg_param)) for users, movies, _ in open_pieces(block))
+    return _movie_equations(block, solved, given.rank, sharing)
 
 
 def solve_movies(shares: Batches, *, rank: int, reg_param: float, implicit: bool) -> Batches:
@@ -72,26 +105,28 @@ def solve_movies(shares: Batches, *, rank: int, reg_param: float, implicit: bool
 
 def solve_users(block: pa.Table, inbox: pa.Table, *, reg_param: float) -> pa.Table:
     """The vectors of a block's users, given the movie vectors in ``inbox``."""
-    users, movies, _ = open_block(block)
-    movie_vectors, _, background = _read_inbox(inbox, movies)
-    vectors = _solve_side(users, movie_vectors, background, reg_param)
-    return pa.table({"user_id": users.ids, "num_ratings": users.counts, "features": array_column(vectors)})
+    given, parts = Inbox(inbox), []
+    for users, movies, _ in open_pieces(block):
+        vectors = array_column(given.user_vectors(users, movies, reg_param))
+        parts.append(pa.table({"user_id": users.ids, "num_ratings": users.counts, "features": vectors}))
+    return pa.concat_tables(parts)
 
 
 def measure_errors(block: pa.Table, inboxes: pa.Table, *, reg_param: float) -> pa.Table:
-    """A block's squared errors on its fitted and held-out rows, for each ``iteration`` in ``inboxes``."""
-    users, movies, observed = open_block(block)
-    held_out, num_rows, rating_sum, square_sum = (column.astype(np.float64) for column in observed)
+    """Each piece's squared errors on its fitted and held-out rows, for each ``iteration`` in ``inboxes``."""
     iterations = numbers(inboxes, "iteration")
     report = []
     for iteration in np.unique(iterations):
-        movie_vectors, movie_counts, background = _read_inbox(inboxes.filter(iterations == iteration), movies)
-        predicted = _predict(users, _solve_side(users, movie_vectors, background, reg_param), movie_vectors)
-        squared_errors = np.maximum(square_sum - predicted * (2 * rating_sum - num_rows * predicted), 0)
-        trained = np.repeat(users.counts > 0, users.lengths) & (movie_counts > 0)[users.partners]
-        for side in (False, True):
-            chosen = trained & (held_out == side)
-            report.append((iteration, side, int(num_rows[chosen].sum()), squared_errors[chosen].sum()))
+        given = Inbox(inboxes.filter(iterations == iteration))
+        for users, movies, observed in open_pieces(block):
+            held_out, num_rows, rating_sum, square_sum = (column.astype(np.float64) for column in observed)
+            places = given.places(movies)
+            predicted = _predict(users, given.user_vectors(users, movies, reg_param), given.vectors[places])
+            squared_errors = np.maximum(square_sum - predicted * (2 * rating_sum - num_rows * predicted), 0)
+            trained = np.repeat(users.counts > 0, users.lengths) & (given.counts[places] > 0)[users.partners]
+            for side in (False, True):
+                chosen = trained & (held_out == side)
+                report.append((iteration, side, int(num_rows[chosen].sum()), squared_errors[chosen].sum()))
     return pa.table(list(map(np.array, zip(*report))), ["iteration", "held_out", "num_rows", "squared_error"])
 
 
@@ -122,28 +157,36 @@ def _predict(users: Side, user_vectors: np.ndarray, movie_vectors: np.ndarray) -
     return np.concatenate([(rated @ user_vectors[groups, :, None]).ravel() for groups, _, rated in runs])
 
 
-def _movie_equations(block: pa.Table, movies: Side, user_vectors: np.ndarray, sharing: Sharing) -> pa.Table:
+def _movie_equations(
+    block: pa.Table, pieces: Iterator[tuple[Side, np.ndarray]], rank: int, sharing: Sharing
+) -> pa.Table:
     """The block's share of the equations, in one row per slice of movies. Every slice must hear of the background.
 
+    ``pieces`` has each piece's movies and user vectors. They are added up here, so more pieces shuffle no more.
     A movie with few entries takes fewer bytes as those entries and its raters' vectors, so its slice sums it.
     The vectors are rounded alike for the movies that are summed here, so the choice changes no result.
     """
     slices, implicit, dtype = sharing
-    sent = user_vectors.astype(dtype)
-    user_vectors, rank = sent.astype(np.float64), sent.shape[1]
+    num_users, movie_ids, lengths = block_sizes(block)
+    width = (rank + 1) * (rank + 2) // 2
     # A rater's vector goes to a slice only once.
-    entry_bytes = ENTRY_BYTES + sent[0].nbytes * min(1, len(sent) * slices / len(movies.partners))
-    is_summed = movies.lengths * entry_bytes > user_vectors.itemsize * (rank + 1) * (rank + 2) / 2
-    homes = (_scramble(movies.ids) % slices).astype(np.int32)
-    receivers = np.arange(slices, dtype=np.int32) if implicit else np.unique(homes)
-    choices = [is_summed, *(~is_summed & (homes == one) for one in receivers)]
-    summed, *unsummed = subsets(movies, map(np.flatnonzero, choices))
-    equations, background = _equations(summed, user_vectors), user_vectors.T @ user_vectors if implicit else 0
+    entry_bytes = ENTRY_BYTES + rank * np.dtype(dtype).itemsize * min(1, num_users * slices / lengths.sum())
+    summed_ids = movie_ids[lengths * entry_bytes > width * np.dtype(np.float64).itemsize]
+    equations, background, unsummed = np.zeros((len(summed_ids), width)), 0, []
+    for movies, user_vectors in pieces:
+        sent = user_vectors.astype(dtype)
+        user_vectors, is_summed = sent.astype(np.float64), np.isin(movies.ids, summed_ids, assume_unique=True)
+        summed, rest = subsets(movies, map(np.flatnonzero, [is_summed, ~is_summed]))
+        equations[np.searchsorted(summed_ids, summed.ids)] += _equations(summed, user_vectors)
+        background += user_vectors.T @ user_vectors if implicit else 0
+        unsummed.append(with_own_partners(rest, sent))
+    rare, sent = merge_sides(unsummed)
+    summed_homes, rare_homes = ((_scramble(ids) % slices).astype(np.int32) for ids in (summed_ids, rare.ids))
+    receivers = np.arange(slices, dtype=np.int32) if implicit else np.union1d(summed_homes, rare_homes)
     payloads = []
-    for receiver, entries in zip(receivers, unsummed):
-        raters, places = np.unique(entries.partners, return_inverse=True)
-        entries, own = entries._replace(partners=places.astype(raters.dtype)), homes[is_summed] == receiver
-        payloads.append(pack(summed.ids[own], equations[own], tuple(entries), sent[raters], background))
+    for receiver, entries in zip(receivers, subsets(rare, (np.flatnonzero(rare_homes == one) for one in receivers))):
+        (entries, raters), own = with_own_partners(entries, sent), summed_homes == receiver
+        payloads.append(pack(summed_ids[own], equations[own], tuple(entries), raters, background))
     senders = pa.repeat(block["block"][0], len(receivers))
     return pa.table({"slice": receivers, "block": senders, "payload": payloads})
 
@@ -156,18 +199,15 @@ def _open_share(payload: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _equations(side: Side, partner_vectors: np.ndarray) -> np.ndarray:
-    rank = partner_vectors.shape[1]
-    grams, moments = np.empty((len(side.ids), rank, rank)), np.empty((len(side.ids), rank))
-    for groups, *sums in _sums(side, partner_vectors):
-        grams[groups], moments[groups] = sums
-    return _fold(grams, moments, side.counts)
-
-
-def _fold(grams: np.ndarray, moments: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Equations as rows that can be added up. A gram is symmetric, so only its lower triangle is kept."""
-    rank = moments.shape[1]
+    rank = partner_vectors.shape[1]
     triangle = np.flatnonzero(np.tri(rank, dtype=bool))
-    return np.hstack([grams.reshape(len(grams), rank * rank).take(triangle, axis=1), moments, counts[:, None]])
+    equations = np.empty((len(side.ids), len(triangle) + rank + 1))
+    for groups, grams, moments in _sums(side, partner_vectors):
+        equations[groups, : len(triangle)] = grams.reshape(len(grams), -1).take(triangle, axis=1)
+        equations[groups, len(triangle) : -1] = moments
+    equations[:, -1] = side.counts
+    return equations
 
 
 def _unfold(equations: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,19 +223,6 @@ def _inbox_rows(block: int, movie_ids: pa.Array, counts: np.ndarray, vectors: np
     return pa.record_batch(columns)
 
 
-def _read_inbox(inbox: pa.Table, movies: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
-    """The vectors and rating counts of a block's movies in its own order, and the background."""
-    known, parts = inbox.filter(inbox["movie_id"].is_valid()), inbox.filter(inbox["movie_id"].is_null())
-    if known.num_rows != len(movies.ids):
-        raise ValueError("Every rated movie needs exactly one vector")
-    ids = numbers(known, "movie_id")
-    by_id = np.argsort(ids)
-    places = by_id[np.searchsorted(ids, movies.ids, sorter=by_id)]
-    vectors = matrix(known)[places]
-    background = matrix(parts).sum(axis=0).reshape(vectors.shape[1], -1) if parts.num_rows else 0
-    return vectors, numbers(known, "num_ratings")[places], background
-
-
 def _random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
     """A vector of length 1 for each id, which depends on nothing but the id and the seed."""
     salts = np.random.default_rng(abs(seed)).integers(2**64, size=rank, dtype=np.uint64)

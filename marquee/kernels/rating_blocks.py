@@ -1,17 +1,22 @@
 """The layout of one block of the rating matrix: some users with all their entries.
 
-A block is laid out once, grouped both by user and by movie, and is then reused in every iteration. Groups of
+A block is a row for each of its *pieces*, which share no user. Tasks lay out and open one piece at a time, so their
+working memory does not depend on the size of the block.
+
+A piece is laid out once, grouped both by user and by movie, and is then reused in every iteration. Groups of
 the same length lie next to each other, so that NumPy can work on many of them in one call.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from marquee.kernels.arrays import Batches, array_column, array_lengths, elements, numbers, pack, unpack
+from marquee.kernels.arrays import Batches, array_column, array_lengths, elements, numbers, pack, sum_by_id, unpack
 
+# Entries laid out or opened at once.
+PIECE_ENTRIES = 300_000
 # Entries multiplied at once; their vectors should fit in the processor's cache.
 CHUNK_ENTRIES = 4096
 # Optional columns of an entry, from which errors are measured.
@@ -19,7 +24,7 @@ ERROR_COLUMNS = ("held_out", "num_rows", "rating_sum", "square_sum")
 
 
 class Side(NamedTuple):
-    """A block's entries grouped by user or by movie, shortest groups first."""
+    """A piece's entries grouped by user or by movie, shortest groups first."""
 
     # Per group: its user or movie, its number of entries, and the number of ratings that these stand for.
     ids: np.ndarray
@@ -32,16 +37,54 @@ class Side(NamedTuple):
 
 
 def pack_blocks(user_rows: Batches, *, max_entries: int, max_movies: int) -> Batches:
-    """Cut a task's user rows into blocks of about ``max_entries`` entries and at most ``max_movies`` movies."""
-    blocks = (block for rows in _gather(user_rows, max_entries) for block in _lay_out(rows, max_movies))
-    for serial, (movie_ids, payload) in enumerate(blocks):
-        yield pa.record_batch({"serial": [serial], "movie_ids": array_column(movie_ids[None]), "payload": [payload]})
-
-
-def open_block(block: pa.Table) -> tuple[Side, Side, list[np.ndarray]]:
-    """A block by user and by movie, and its :data:`ERROR_COLUMNS`, if it has them, in the users' order."""
-    users, movies, observed = unpack(block["payload"][0])
-    return Side(*users), Side(*movies), observed
+    """Cut a task's user rows into blocks of about ``max_entries`` entries and at most ``max_movies`` movies.
+
+    A piece's row has the ``serial`` of its block, and the ``movie_ids`` that no earlier piece of the block has.
+    """
+    serial, size, known = 0, 0, np.empty(0, np.int64)
+    for rows in _gather(user_rows, min(max_entries, PIECE_ENTRIES)):
+        for movies, payload in _lay_out(rows, max_movies):
+            new = np.setdiff1d(movies.ids, known, assume_unique=True)
+            if size and (size >= max_entries or len(known) + len(new) > max_movies):
+                serial, size, known, new = serial + 1, 0, known[:0], movies.ids
+            size, known = size + len(movies.partners), np.append(known, new)
+            yield pa.record_batch({"serial": [serial], "movie_ids": array_column(new[None]), "payload": [payload]})
+
+
+def open_pieces(block: pa.Table) -> Iterator[tuple[Side, Side, list[np.ndarray]]]:
+    """Each piece by user and by movie, and its :data:`ERROR_COLUMNS`, if it has them, in the users' order."""
+    for payload in block["payload"]:
+        users, movies, observed = unpack(payload)
+        yield Side(*users), Side(*movies), observed
+
+
+def block_sizes(block: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
+    """A block's number of users, its movies in ascending order, and the number of entries of each."""
+    num_users, totals = 0, []
+    for users, movies, _ in open_pieces(block):
+        num_users += len(users.ids)
+        totals = [sum_by_id([*totals, (movies.ids, movies.lengths[:, None])])]
+    movie_ids, lengths = totals[0]
+    return num_users, movie_ids, lengths[:, 0]
+
+
+def with_own_partners(side: Side, partner_vectors: np.ndarray) -> tuple[Side, np.ndarray]:
+    """``side`` with just those vectors that its entries point to."""
+    used, places = np.unique(side.partners, return_inverse=True)
+    return side._replace(partners=places.astype(np.min_scalar_type(len(used)))), partner_vectors[used]
+
+
+def merge_sides(parts: Sequence[tuple[Side, np.ndarray]]) -> tuple[Side, np.ndarray]:
+    """Several sides with their partners' vectors as one, in which each id has a single group."""
+    sides, vectors = zip(*parts)
+    firsts = np.cumsum([0, *map(len, vectors)])
+    shifted = (side._replace(partners=side.partners.astype(np.int64) + first) for side, first in zip(sides, firsts))
+    whole = Side(*map(np.concatenate, zip(*shifted)))
+    distinct, groups = np.unique(whole.ids, return_inverse=True)
+    ids, lengths, places = _shortest_first(distinct, np.repeat(groups, whole.lengths))
+    counts = np.bincount(groups, whole.counts).astype(np.int64)[np.searchsorted(distinct, ids)]
+    order = np.argsort(places, kind="stable")
+    return Side(ids, lengths, counts, *(column[order] for column in whole[3:])), np.concatenate(vectors)
 
 
 def subsets(side: Side, choices: Iterable[np.ndarray]) -> Iterator[Side]:
@@ -66,19 +109,21 @@ def chunks(side: Side, partner_vectors: np.ndarray) -> Iterator[tuple[slice, sli
 
 
 def _gather(user_rows: Batches, max_entries: int) -> Iterator[pa.Table]:
+    """Runs of users, each ending with the one who brings it to ``max_entries`` entries."""
     pending, size = [], 0
     for batch in user_rows:
+        ends = size + np.cumsum(array_lengths(batch, "movie_id"))
+        while (cut := np.searchsorted(ends, max_entries) + 1) <= len(ends):
+            yield pa.Table.from_batches([*pending, batch[:cut]])
+            pending, batch, ends = [], batch[cut:], ends[cut:] - ends[cut - 1]
         pending.append(batch)
-        size += array_lengths(batch, "movie_id").sum()
-        if size >= max_entries:
-            yield pa.Table.from_batches(pending)
-            pending, size = [], 0
+        size = ends.max(initial=0)
     if size:
         yield pa.Table.from_batches(pending)
 
 
-def _lay_out(rows: pa.Table, max_movies: int) -> Iterator[tuple[np.ndarray, bytes]]:
-    """The movies and the payload of the block of ``rows``, or of its halves if it has too many movies."""
+def _lay_out(rows: pa.Table, max_movies: int) -> Iterator[tuple[Side, bytes]]:
+    """The movies and the payload of the piece of ``rows``, or of its halves if it has too many movies."""
     movie_ids, movie_places = np.unique(elements(rows, "movie_id"), return_inverse=True)
     if len(movie_ids) > max_movies and rows.num_rows > 1:
         yield from _lay_out(rows[: rows.num_rows // 2], max_movies)
@@ -98,7 +143,7 @@ def _lay_out(rows: pa.Table, max_movies: int) -> Iterator[tuple[np.ndarray, byte
     by_user, users = grouped(user_ids, user_lengths, user_places, movie_places)
     _, movies = grouped(movie_ids, movie_lengths, movie_places, user_places)
     observed = [_narrow(elements(rows, name))[by_user] for name in ERROR_COLUMNS if name in rows.column_names]
-    yield movie_ids, pack(tuple(users), tuple(movies), observed)
+    yield movies, pack(tuple(users), tuple(movies), observed)
 
 
 def _shortest_first(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,6 +155,7 @@ def _shortest_first(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:
-    """``values`` in single precision if that loses nothing, as with whole and half stars."""
-    single = values.astype(np.float32)
-    return single if np.array_equal(single, values) else values
+    """``values`` in the smallest type that loses nothing. Whole and half stars need one or two bytes."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        narrowed = (values.astype(dtype) for dtype in (np.uint8, np.float16, np.float32))
+        return next((narrow for narrow in narrowed if np.array_equal(narrow, values)), values)

@@ -21,7 +21,7 @@ from marquee.model.factors import DEFAULT_RANK
 from marquee.plans.sparse import user_rows
 from marquee.plans.workspace import checkpoint
 
-# What one task holds at a time: the entries of a block, and the numbers in its movie equations.
+# What one task holds at a time: the packed entries of a block, and the numbers in its movie equations.
 MAX_BLOCK_ENTRIES = 4_000_000
 MAX_EQUATION_NUMBERS = 32_000_000
 # Every block sends a row to every slice, so this bounds the number of small rows in the shuffle.
@@ -67,7 +67,7 @@ class RatingMatrix:
         rows = user_rows(_weighted_entries(ratings, settings.implicit).repartition("user_id"))
         packed = rows.mapInArrow(partial(rating_blocks.pack_blocks, **limits), PACKED_SCHEMA)
         packed = checkpoint(packed.withColumn("part", F.spark_partition_id()))
-        last_part, num_blocks = packed.agg(F.max("part"), F.count("*")).first()
+        last_part, num_blocks = packed.agg(F.max("part"), F.count_distinct("part", "serial")).first()
         # Spark does not trust a single partition to stay small, and would shuffle it again in every iteration.
         self._num_parts = max((last_part or 0) + 1, 2)
         self._num_slices = min(max(num_blocks, 1), MAX_SLICES)
@@ -113,7 +113,7 @@ class RatingMatrix:
         return inboxes.filter(f"block = {kernel.RECORD_BLOCK}").drop("block")
 
     def errors(self, inboxes: DataFrame, settings: AlsSettings) -> DataFrame:
-        """Each block's rows and squared error by ``held_out``, for every ``iteration`` of ``inboxes``."""
+        """Each piece's rows and squared error by ``held_out``, for every ``iteration`` of ``inboxes``."""
         measure = partial(kernel.measure_errors, reg_param=settings.reg_param)
         schema = "iteration int, held_out boolean, num_rows bigint, squared_error double"
         return self._with(inboxes).applyInArrow(measure, schema)

@@ -19,6 +19,7 @@ LIMITS = {
     "marquee.kernels.archives.CHUNK_BYTES": 16,
     "marquee.kernels.archives.BATCH_BYTES": 64,
     "marquee.kernels.rating_blocks.CHUNK_ENTRIES": 8,
+    "marquee.kernels.rating_blocks.PIECE_ENTRIES": 20,
     "marquee.kernels.least_squares.MERGE_NUMBERS": 1000,
     "marquee.model.matrix.MAX_BLOCK_ENTRIES": 60,
     "marquee.model.matrix.MAX_EQUATION_NUMBERS": 30 * 20 * 20,
