@@ -6,7 +6,7 @@ user's movies never become rows.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -54,18 +54,15 @@ def rank_shard(batches: Batches, *, stripes: int, k: int, cosine: bool) -> Batch
 
 def _source_sums(batches: Batches, stripes: int, cosine: bool) -> Iterator[SourceSums]:
     """The total is of the partner's values, which for a ``cosine`` are first multiplied by the source's."""
-    batches = list(batches)
-    if not batches:
+    first = next(batches, None)
+    if first is None:
         return
-    rows = pa.Table.from_batches(batches)
-    values, lengths = elements(rows, "value"), array_lengths(rows, "value")
+    movie_ids, sources, movies, values, lengths = _read_shard(chain([first], batches))
     row_ends = np.cumsum(lengths)
-    users = np.repeat(np.arange(rows.num_rows), lengths)
-    movie_ids, movies, audiences = np.unique(elements(rows, "movie_id"), return_inverse=True, return_counts=True)
-    movies = movies.astype(np.min_scalar_type(len(movie_ids)))
-    entries_by_movie = np.split(np.argsort(movies, kind="stable"), np.cumsum(audiences)[:-1])
-    sources = np.unique(movies[elements(rows, "is_source")] if "is_source" in rows.column_names else movies)
-    for source in sources[numbers(rows, "stripe")[0] :: stripes]:
+    users = np.repeat(np.arange(len(lengths), dtype=np.min_scalar_type(len(lengths))), lengths)
+    movie_ends = np.cumsum(np.bincount(movies))
+    entries_by_movie = np.split(np.argsort(movies, kind="stable"), movie_ends[:-1])
+    for source in sources[numbers(first, "stripe")[0] :: stripes]:
         entries, parts = entries_by_movie[source], []
         for own in _chunks(entries, lengths[users[entries]]):
             # The places of all entries in the rows of the source's users, one row after another.
@@ -78,6 +75,27 @@ def _source_sums(batches: Batches, stripes: int, cosine: bool) -> Iterator[Sourc
         yield int(movie_ids[source]), movie_ids[partners], sums
 
 
+def _read_shard(batches: Batches) -> tuple[np.ndarray, ...]:
+    """A shard's movie ids, the sources' places among them, each entry's place and value, and the rows' lengths.
+
+    Each batch is reduced as it arrives, so the 64-bit ids of all entries are never held or sorted together.
+    """
+    coded, source_ids, values, lengths = [], [], [], []
+    for batch in batches:
+        ids, places = np.unique(elements(batch, "movie_id"), return_inverse=True)
+        marked = "is_source" in batch.schema.names
+        source_ids.append(ids[np.unique(places[elements(batch, "is_source")])] if marked else ids)
+        coded.append((ids, places.astype(np.min_scalar_type(len(ids)))))
+        # A view would keep the whole batch alive.
+        values.append(elements(batch, "value").copy())
+        lengths.append(array_lengths(batch, "value"))
+    movie_ids = np.unique(np.concatenate([ids for ids, _ in coded]))
+    place_type = np.min_scalar_type(len(movie_ids))
+    movies = np.concatenate([np.searchsorted(movie_ids, ids).astype(place_type)[places] for ids, places in coded])
+    sources = np.searchsorted(movie_ids, np.unique(np.concatenate(source_ids)))
+    return movie_ids, sources, movies, np.concatenate(values), np.concatenate(lengths)
+
+
 def _chunks(entries: np.ndarray, row_lengths: np.ndarray) -> list[np.ndarray]:
     """Split a source's entries so that the rows of their users can be gathered a bounded number at a time."""
     if row_lengths.sum() <= CHUNK_ENTRIES:

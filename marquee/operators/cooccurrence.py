@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.vectors import six_decimals
 from marquee.kernels import cooccurrence as kernel
+from marquee.kernels.arrays import Batches
 from marquee.operators.catalog import with_movies
 from marquee.operators.splits import complete_ratings
 from marquee.plans.joins import lookup
@@ -130,5 +131,10 @@ def top_partners(entries: DataFrame, k: int, cosine: bool) -> DataFrame:
         return dealt.mapInArrow(partial(kernel.rank_shard, stripes=stripes, k=k, cosine=cosine), schema)
     add_up = partial(kernel.partial_sums, stripes=stripes, cosine=cosine)
     sums = dealt.mapInArrow(add_up, "source_id bigint, payload binary")
-    by_source = sums.repartition("source_id").sortWithinPartitions("source_id")
-    return by_source.mapInArrow(partial(kernel.rank_partial_sums, k=k, cosine=cosine), schema)
+    rank = partial(kernel.rank_partial_sums, k=k, cosine=cosine)
+
+    # A row can be as long as the catalogue, so Python gets one source's rows at a time instead of full batches.
+    def rank_source(parts: Batches) -> Batches:
+        return rank(parts)
+
+    return sums.groupBy("source_id").applyInArrow(rank_source, schema)
