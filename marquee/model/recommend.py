@@ -13,7 +13,7 @@ from marquee.operators.catalog import with_movies
 from marquee.operators.lists import LIST_LENGTH
 from marquee.operators.matching import top_matches, top_matches_among_many
 from marquee.operators.serving import MAX_TOP_N, recommendation_requests
-from marquee.plans.joins import lookup, only_keys
+from marquee.plans.joins import lookup, prefilter_keys, sets_by_key
 from marquee.plans.ranking import number_rows
 from marquee.plans.workspace import materialize
 
@@ -59,7 +59,7 @@ def answer_from_model(
     Each distinct pair of user and filter is scored once, however often it is asked for. If there are few
     requests, the ratings of all other users are dropped at the scan.
     """
-    ratings = only_keys(ratings.select("user_id", "movie_id").distinct(), page_requests, "user_id")
+    ratings = prefilter_keys(ratings.select("user_id", "movie_id"), page_requests, "user_id")
     requests = recommendation_requests(page_requests)
     asks = requests.select("user_id", "mask").distinct()
     movies = with_movies(model.movie_factors, catalog, "primary_genre")
@@ -131,7 +131,7 @@ def recommend_popular(
 
 
 def _exclusions(seen: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each user's set of seen ``movies``. Repeats vanish before the shuffle, and the catalogue bounds a set."""
+    """Each user's set of seen ``movies``. The catalogue bounds a set, however many ratings its user has given."""
     pairs = seen.filter("user_id IS NOT NULL").selectExpr("user_id AS query_id", "movie_id")
     known = lookup(pairs, {"movie_id": movies.select("movie_id")})
-    return known.groupBy("query_id").agg(F.collect_set("movie_id").alias("excluded"))
+    return sets_by_key(known, "query_id", "movie_id").withColumnRenamed("movie_id", "excluded")

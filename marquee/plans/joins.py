@@ -1,11 +1,12 @@
 """Joins from a fact table in which one key may hold a large share of the rows."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.plans.sizing import fits_broadcast, looks_small, shuffle_partitions
+from marquee.plans.sizing import fits_broadcast, looks_small, num_cores, shuffle_partitions
 from marquee.plans.workspace import checkpoint
 
 # A key with more rows than this is split over several tasks.
@@ -16,6 +17,8 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 MAX_HOT_KEYS = 10_000
 # The most ids that are broadcast to filter a table at its scan.
 MAX_BROADCAST_KEYS = 500_000
+# The rows that one task gathers into sets.
+SET_ROWS_PER_TASK = 1_000_000
 
 
 def hot_keys(facts: DataFrame, key: str) -> DataFrame:
@@ -60,6 +63,27 @@ def only_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, key, "left_semi")
 
 
+def prefilter_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """:func:`only_keys` where that needs no shuffle, and otherwise all of ``table``; for use ahead of a join."""
+    keys = wanted.select(key).distinct()
+    return table.join(F.broadcast(keys), key, "left_semi") if keys.count() <= MAX_BROADCAST_KEYS else table
+
+
+def sets_by_key(facts: DataFrame, key: str, value: str) -> DataFrame:
+    """Each ``key`` with the array of its distinct values in column ``value``.
+
+    A plain aggregate would sort a whole file split in each task, which can be tens of millions of narrow rows.
+    The rows are therefore counted and dealt out first, with hot keys salted.
+    """
+    as_set = F.collect_set(value).alias(value)
+    tasks = math.ceil(facts.count() / SET_ROWS_PER_TASK)
+    if tasks <= 1:
+        return facts.groupBy(key).agg(as_set)
+    dealt = _salted(facts, key, hot_keys(facts, key)).repartition(max(tasks, num_cores(facts)), key, "_salt")
+    parts = dealt.groupBy(key, "_salt").agg(as_set)
+    return parts.groupBy(key).agg(F.array_distinct(F.flatten(F.collect_list(value))).alias(value))
+
+
 def salted_join(facts: DataFrame, table: DataFrame, key: str, hot: DataFrame, how: str) -> DataFrame:
     """Spread the facts of each ``hot`` key over several tasks, and copy its rows of ``table`` to them all.
 
@@ -67,9 +91,13 @@ def salted_join(facts: DataFrame, table: DataFrame, key: str, hot: DataFrame, ho
     identical rows, and unlike a random number it is the same when a lost task is run again. Null keys
     match nothing, so they are always spread.
     """
-    salt = f"if({key} IS NULL, spark_partition_id(), spark_partition_id() % coalesce(_ways, 1))"
     every_salt = "explode(sequence(0, coalesce(_ways, 1) - 1))"
-    salted = facts.join(hot, key, "left").withColumn("_salt", F.expr(salt)).drop("_ways")
+    salted = _salted(facts, key, hot)
     copied = table.join(hot, key, "left").withColumn("_salt", F.expr(every_salt)).drop("_ways")
     # Left to itself, Spark would broadcast a large table whose files are small.
     return salted.join(copied.hint("merge") if looks_small(table) else copied, [key, "_salt"], how).drop("_salt")
+
+
+def _salted(facts: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    salt = f"if({key} IS NULL, spark_partition_id(), spark_partition_id() % coalesce(_ways, 1))"
+    return facts.join(hot, key, "left").withColumn("_salt", F.expr(salt)).drop("_ways")

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 LIMITS = {
     "marquee.plans.joins.HOT_KEY_ROWS": 10,
     "marquee.plans.joins.MAX_BROADCAST_KEYS": 3,
+    "marquee.plans.joins.SET_ROWS_PER_TASK": 100,
     "marquee.plans.runs.COPIES_PER_CHUNK": 7,
     "marquee.operators.matching.MAX_BROADCAST_VECTORS": 5,
     "marquee.operators.matching.BLOCK_VECTORS": 12,
