@@ -18,7 +18,7 @@ from marquee.operators.catalog import with_movies
 from marquee.operators.splits import complete_ratings
 from marquee.plans.joins import lookup
 from marquee.plans.ranking import top_per_group, top_rows
-from marquee.plans.sizing import num_cores
+from marquee.plans.sizing import fits_broadcast, num_cores
 from marquee.plans.sparse import by_user, user_rows
 from marquee.plans.workspace import cached, checkpoint, materialize
 from marquee.schemas import PAIR
@@ -26,6 +26,8 @@ from marquee.schemas import PAIR
 # The entries that one task holds, and the number of products that is worth a task of its own.
 MAX_SHARD_ENTRIES = 4_000_000
 MIN_TASK_PRODUCTS = 250_000
+# The contributions to candidates that one task sorts and adds up, without spilling.
+OFFERS_PER_TASK = 2_000_000
 
 
 def co_recommended(recs: DataFrame, catalog: DataFrame, k: int = 15, seeds: DataFrame | None = None) -> DataFrame:
@@ -72,7 +74,7 @@ def similar_by_ratings(ratings: DataFrame, k: int = 10) -> DataFrame:
 
     A movie's vector has each user's mean rating of it. Vectors of all zeros are left out.
     """
-    with cached(_mean_ratings(ratings)) as means:
+    with cached(by_user(_mean_ratings(ratings))) as means:
         partners = _nearest_by_cosine(means, k)
     columns = ["source_id AS source_movie_id", "list_rank", "movie_id AS similar_movie_id", "shared_users AS co_raters"]
     return partners.select(*map(F.expr, columns), six_decimals("total").alias("similarity_score"))
@@ -84,23 +86,40 @@ def recommend_by_neighbours(ratings: DataFrame, n: int = 10, k: int = 10) -> Dat
     A rated movie contributes the user's mean rating of it times the cosine. ``score`` adds up the ``num_sources``
     contributions, and ``because_movie_id`` made the largest. A user's rows are reduced to one per movie first, so
     the catalogue bounds their work.
+
+    There are ``k`` times as many contributions as ratings, so they are made, added up and cut in their user's task,
+    and never shuffled. For that, a rated movie also offers itself, which marks it as no candidate without a join.
     """
-    with cached(_mean_ratings(ratings)) as means:
-        nearest = _nearest_by_cosine(means, k).filter(six_decimals("total") > 0)
-        per_movie = nearest.groupBy("source_id").agg(F.collect_list(F.struct("movie_id", "total")).alias("nearest"))
-        sources = lookup(means.withColumnRenamed("movie_id", "source_id"), {"source_id": materialize(per_movie)})
-        offers = sources.select("user_id", "source_id", "mean", F.inline("nearest"))
-        candidates = offers.groupBy(*PAIR).agg(
+    tasks = max(num_cores(ratings), math.ceil(ratings.count() * (k + 1) / OFFERS_PER_TASK))
+    with cached(_mean_ratings(ratings).repartition(tasks, "user_id")) as means:
+        itself = "array(struct(source_id AS movie_id, double(NULL) AS total))"
+        offers = _with_nearest(means, k, tasks).selectExpr(
+            "user_id", "source_id", "mean", f"inline(concat({itself}, coalesce(nearest, array())))"
+        )
+        totals = offers.groupBy(*PAIR).agg(
             six_decimals("sum(mean * total)").alias("score"),
             F.count("*").alias("num_sources"),
             F.min_by("source_id", F.struct(-six_decimals("mean * total"), "source_id")).alias("because_movie_id"),
+            F.expr("bool_or(movie_id = source_id) AS rated"),
         )
-        best = top_per_group(candidates.join(means, PAIR, "left_anti"), ["user_id"], [F.desc("score"), "movie_id"], n)
+        candidates = totals.filter("NOT rated").drop("rated")
+        best = top_per_group(candidates, ["user_id"], [F.desc("score"), "movie_id"], n)
         return materialize(best.select("user_id", "list_rank", *candidates.columns[1:]))
 
 
 def _mean_ratings(ratings: DataFrame) -> DataFrame:
-    return by_user(complete_ratings(ratings).groupBy(*PAIR).agg(F.avg("rating").alias("mean")))
+    return complete_ratings(ratings).groupBy(*PAIR).agg(F.avg("rating").alias("mean"))
+
+
+def _with_nearest(means: DataFrame, k: int, tasks: int) -> DataFrame:
+    """``means``, still in ``tasks`` partitions by user, with each movie as a ``source_id`` and its ``nearest``."""
+    nearest = _nearest_by_cosine(means, k).filter(six_decimals("total") > 0)
+    as_list = F.collect_list(F.struct("movie_id", "total")).alias("nearest")
+    per_movie = materialize(nearest.groupBy("source_id").agg(as_list))
+    sources = means.withColumnRenamed("movie_id", "source_id")
+    if fits_broadcast(per_movie):
+        return sources.join(F.broadcast(per_movie), "source_id", "left")
+    return lookup(sources, {"source_id": per_movie}, "left").repartition(tasks, "user_id")
 
 
 def _nearest_by_cosine(means: DataFrame, k: int) -> DataFrame:
