@@ -3,8 +3,9 @@
 A block is a row for each of its *pieces*, which share no user. Tasks lay out and open one piece at a time, so their
 working memory does not depend on the size of the block.
 
-A piece is laid out once, grouped both by user and by movie, and is then reused in every iteration. Groups of
-the same length lie next to each other, so that NumPy can work on many of them in one call.
+Spark hands a task all rows of a block at once, so a piece holds its entries only once, by user, and compressed.
+They are grouped by movie when it is opened. Groups of the same length lie next to each other, so that NumPy can
+work on many of them in one call.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -21,6 +22,7 @@ PIECE_ENTRIES = 300_000
 CHUNK_ENTRIES = 4096
 # Optional columns of an entry, from which errors are measured.
 ERROR_COLUMNS = ("held_out", "num_rows", "rating_sum", "square_sum")
+CODEC = "zstd"
 
 
 class Side(NamedTuple):
@@ -43,27 +45,32 @@ def pack_blocks(user_rows: Batches, *, max_entries: int, max_movies: int) -> Bat
     """
     serial, size, known = 0, 0, np.empty(0, np.int64)
     for rows in _gather(user_rows, min(max_entries, PIECE_ENTRIES)):
-        for movies, payload in _lay_out(rows, max_movies):
-            new = np.setdiff1d(movies.ids, known, assume_unique=True)
+        for users, movie_ids, payload in _lay_out(rows, max_movies):
+            new = np.setdiff1d(movie_ids, known, assume_unique=True)
             if size and (size >= max_entries or len(known) + len(new) > max_movies):
-                serial, size, known, new = serial + 1, 0, known[:0], movies.ids
-            size, known = size + len(movies.partners), np.append(known, new)
+                serial, size, known, new = serial + 1, 0, known[:0], movie_ids
+            size, known = size + len(users.partners), np.append(known, new)
             yield pa.record_batch({"serial": [serial], "movie_ids": array_column(new[None]), "payload": [payload]})
 
 
 def open_pieces(block: pa.Table) -> Iterator[tuple[Side, Side, list[np.ndarray]]]:
     """Each piece by user and by movie, and its :data:`ERROR_COLUMNS`, if it has them, in the users' order."""
     for payload in block["payload"]:
-        users, movies, observed = unpack(payload)
-        yield Side(*users), Side(*movies), observed
+        _, movie_groups, user_columns, observed = unpack(payload)
+        users = Side(*map(_expand, user_columns))
+        raters = np.repeat(np.arange(len(users.ids), dtype=np.min_scalar_type(len(users.ids))), users.lengths)
+        by_movie = np.argsort(users.partners, kind="stable")
+        entries = [column.take(by_movie) for column in (raters, users.weights, users.targets)]
+        yield users, Side(*map(_expand, movie_groups), *entries), list(map(_expand, observed))
 
 
 def block_sizes(block: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
     """A block's number of users, its movies in ascending order, and the number of entries of each."""
     num_users, totals = 0, []
-    for users, movies, _ in open_pieces(block):
-        num_users += len(users.ids)
-        totals = [sum_by_id([*totals, (movies.ids, movies.lengths[:, None])])]
+    for payload in block["payload"]:
+        own_users, (ids, lengths, _), *_ = unpack(payload)
+        num_users += own_users
+        totals = [sum_by_id([*totals, (_expand(ids), _expand(lengths)[:, None])])]
     movie_ids, lengths = totals[0]
     return num_users, movie_ids, lengths[:, 0]
 
@@ -122,8 +129,8 @@ def _gather(user_rows: Batches, max_entries: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _lay_out(rows: pa.Table, max_movies: int) -> Iterator[tuple[Side, bytes]]:
-    """The movies and the payload of the piece of ``rows``, or of its halves if it has too many movies."""
+def _lay_out(rows: pa.Table, max_movies: int) -> Iterator[tuple[Side, np.ndarray, bytes]]:
+    """The users, the movies and the payload of the piece of ``rows``, or of its halves if it has too many movies."""
     movie_ids, movie_places = np.unique(elements(rows, "movie_id"), return_inverse=True)
     if len(movie_ids) > max_movies and rows.num_rows > 1:
         yield from _lay_out(rows[: rows.num_rows // 2], max_movies)
@@ -134,16 +141,12 @@ def _lay_out(rows: pa.Table, max_movies: int) -> Iterator[tuple[Side, bytes]]:
     movie_ids, movie_lengths, movie_places = _shortest_first(movie_ids, movie_places)
     weights, targets = _narrow(elements(rows, "weight")), _narrow(elements(rows, "target"))
     counts = elements(rows, "count") if "count" in rows.column_names else weights
-
-    def grouped(ids: np.ndarray, lengths: np.ndarray, places: np.ndarray, partners: np.ndarray) -> tuple:
-        order = np.argsort(places, kind="stable")
-        totals = np.bincount(places, counts).astype(np.int64)
-        return order, Side(ids, lengths, totals, partners[order], weights[order], targets[order])
-
-    by_user, users = grouped(user_ids, user_lengths, user_places, movie_places)
-    _, movies = grouped(movie_ids, movie_lengths, movie_places, user_places)
-    observed = [_narrow(elements(rows, name))[by_user] for name in ERROR_COLUMNS if name in rows.column_names]
-    yield movies, pack(tuple(users), tuple(movies), observed)
+    user_counts, movie_counts = (np.bincount(places, counts).astype(np.int64) for places in (user_places, movie_places))
+    by_user = np.argsort(user_places, kind="stable")
+    users = Side(user_ids, user_lengths, user_counts, movie_places[by_user], weights[by_user], targets[by_user])
+    observed = (_narrow(elements(rows, name))[by_user] for name in ERROR_COLUMNS if name in rows.column_names)
+    stored = (list(map(_compress, part)) for part in ((movie_ids, movie_lengths, movie_counts), users, observed))
+    yield users, movie_ids, pack(len(user_ids), *stored)
 
 
 def _shortest_first(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,3 +162,19 @@ def _narrow(values: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore", invalid="ignore"):
         narrowed = (values.astype(dtype) for dtype in (np.uint8, np.float16, np.float32))
         return next((narrow for narrow in narrowed if np.array_equal(narrow, values)), values)
+
+
+def _compress(values: np.ndarray) -> tuple:
+    """A column in few bytes. All first bytes come before all second ones, which puts similar bytes together."""
+    planes = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.dtype.str, len(values), pa.compress(planes, CODEC, asbytes=True)
+
+
+def _expand(column: tuple) -> np.ndarray:
+    """The values that were given to :func:`_compress`."""
+    dtype, length, planes = column
+    values = np.empty(length, dtype)
+    planes = np.frombuffer(pa.decompress(planes, values.nbytes, CODEC, asbytes=True), np.uint8)
+    for place, plane in enumerate(planes.reshape(-1, length)):
+        values.view(np.uint8)[place :: values.itemsize] = plane
+    return values

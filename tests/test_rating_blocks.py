@@ -53,3 +53,24 @@ def test_pieces_change_neither_the_vectors_nor_the_shuffle(monkeypatch, implicit
     assert found.drop_columns("features") == expected.drop_columns("features")
     np.testing.assert_allclose(elements(found, "features"), elements(expected, "features"), atol=1e-9)
     assert cut.nbytes == pytest.approx(whole.nbytes, rel=0.01)
+
+
+def entries_of(side, partner_ids):
+    columns = np.repeat(side.ids, side.lengths), partner_ids[side.partners], side.weights, side.targets
+    return list(zip(*(column.tolist() for column in columns)))
+
+
+def assert_holds_exactly(block, batches):
+    rows, by_user, by_movie = pa.Table.from_batches(batches).to_pylist(), [], []
+    given = [(row["user_id"], *entry) for row in rows for entry in zip(row["movie_id"], row["weight"], row["target"])]
+    for users, movies, _ in rating_blocks.open_pieces(block):
+        by_user += entries_of(users, movies.ids)
+        by_movie += [(user, movie, *terms) for movie, user, *terms in entries_of(movies, users.ids)]
+    assert sorted(by_user) == sorted(by_movie) == sorted(given)
+
+
+def test_a_block_reaches_its_task_in_under_three_bytes_an_entry():
+    batches = user_batches(400_000, "weight", "target")
+    block = one_block(batches)
+    assert block["payload"].nbytes < 3 * 400_000
+    assert_holds_exactly(block, batches)
