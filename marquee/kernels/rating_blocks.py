@@ -56,20 +56,17 @@ def pack_blocks(user_rows: Batches, *, max_entries: int, max_movies: int) -> Bat
 def open_pieces(block: pa.Table) -> Iterator[tuple[Side, Side, list[np.ndarray]]]:
     """Each piece by user and by movie, and its :data:`ERROR_COLUMNS`, if it has them, in the users' order."""
     for payload in block["payload"]:
-        _, movie_groups, user_columns, observed = unpack(payload)
+        arrivals, movie_groups, user_columns, observed = unpack(payload)
         users = Side(*map(_expand, user_columns))
-        raters = np.repeat(np.arange(len(users.ids), dtype=np.min_scalar_type(len(users.ids))), users.lengths)
-        by_movie = np.argsort(users.partners, kind="stable")
-        entries = [column.take(by_movie) for column in (raters, users.weights, users.targets)]
-        yield users, Side(*map(_expand, movie_groups), *entries), list(map(_expand, observed))
+        yield users, Side(*map(_expand, movie_groups), *_by_movie(users, arrivals)), list(map(_expand, observed))
 
 
 def block_sizes(block: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
     """A block's number of users, its movies in ascending order, and the number of entries of each."""
     num_users, totals = 0, []
     for payload in block["payload"]:
-        own_users, (ids, lengths, _), *_ = unpack(payload)
-        num_users += own_users
+        arrivals, (ids, lengths, _), *_ = unpack(payload)
+        num_users += len(arrivals)
         totals = [sum_by_id([*totals, (_expand(ids), _expand(lengths)[:, None])])]
     movie_ids, lengths = totals[0]
     return num_users, movie_ids, lengths[:, 0]
@@ -95,7 +92,7 @@ def merge_sides(parts: Sequence[tuple[Side, np.ndarray]]) -> tuple[Side, np.ndar
 
 
 def subsets(side: Side, choices: Iterable[np.ndarray]) -> Iterator[Side]:
-    """For each ascending array of places, those groups with their entries."""
+    """For each array of places, those groups with their entries. Ascending places keep the shortest first."""
     ends = np.cumsum(side.lengths)
     for groups in choices:
         lengths = side.lengths[groups]
@@ -146,7 +143,15 @@ def _lay_out(rows: pa.Table, max_movies: int) -> Iterator[tuple[Side, np.ndarray
     users = Side(user_ids, user_lengths, user_counts, movie_places[by_user], weights[by_user], targets[by_user])
     observed = (_narrow(elements(rows, name))[by_user] for name in ERROR_COLUMNS if name in rows.column_names)
     stored = (list(map(_compress, part)) for part in ((movie_ids, movie_lengths, movie_counts), users, observed))
-    yield users, movie_ids, pack(len(user_ids), *stored)
+    arrivals = user_places[np.cumsum(array_lengths(rows, "movie_id")) - 1]
+    yield users, movie_ids, pack(arrivals, *stored)
+
+
+def _by_movie(users: Side, arrivals: np.ndarray) -> list[np.ndarray]:
+    """The entries' raters, weights and targets, grouped by movie. A movie's raters keep the order of ``arrivals``."""
+    (arrived,) = subsets(users, [arrivals])
+    order = np.argsort(arrived.partners, kind="stable")
+    return [column.take(order) for column in (np.repeat(arrivals, arrived.lengths), arrived.weights, arrived.targets)]
 
 
 def _shortest_first(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,16 +170,22 @@ def _narrow(values: np.ndarray) -> np.ndarray:
 
 
 def _compress(values: np.ndarray) -> tuple:
-    """A column in few bytes. All first bytes come before all second ones, which puts similar bytes together."""
+    """A column in few bytes. All first bytes come before all second ones, which puts similar bytes together.
+
+    Doubles that repeat a lot, such as mean ratings, are stored as places in a list of the distinct ones.
+    """
+    distinct = None
+    if values.dtype == np.float64 and len(found := np.unique(values)) * values.itemsize <= len(values):
+        distinct, values = found, np.searchsorted(found, values).astype(np.min_scalar_type(len(found)))
     planes = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-    return values.dtype.str, len(values), pa.compress(planes, CODEC, asbytes=True)
+    return values.dtype.str, len(values), pa.compress(planes, CODEC, asbytes=True), distinct
 
 
 def _expand(column: tuple) -> np.ndarray:
     """The values that were given to :func:`_compress`."""
-    dtype, length, planes = column
+    dtype, length, planes, distinct = column
     values = np.empty(length, dtype)
     planes = np.frombuffer(pa.decompress(planes, values.nbytes, CODEC, asbytes=True), np.uint8)
     for place, plane in enumerate(planes.reshape(-1, length)):
         values.view(np.uint8)[place :: values.itemsize] = plane
-    return values
+    return values if distinct is None else distinct.take(values)

@@ -5,8 +5,8 @@ import pyarrow as pa
 import pytest
 
 from marquee.kernels import least_squares, rating_blocks
-from marquee.kernels.arrays import elements
-from tests.memory import MOVIES, peak_bytes, user_batches
+from marquee.kernels.arrays import array_column, elements
+from tests.memory import ENTRIES_PER_USER, MOVIES, peak_bytes, user_batches
 
 RANK = 8
 COLUMNS = ("weight", "target", *rating_blocks.ERROR_COLUMNS)
@@ -74,3 +74,21 @@ def test_a_block_reaches_its_task_in_under_three_bytes_an_entry():
     block = one_block(batches)
     assert block["payload"].nbytes < 3 * 400_000
     assert_holds_exactly(block, batches)
+
+
+def with_mean_ratings(means):
+    rows, means = pa.Table.from_batches(user_batches(len(means))), means.reshape(-1, ENTRIES_PER_USER)
+    rows = rows.append_column("weight", array_column(means)).append_column("target", array_column(1 + means))
+    return rows.to_batches()
+
+
+def test_mean_ratings_in_thirds_take_little_room():
+    batches = with_mean_ratings(np.random.default_rng(0).integers(3, 16, 100_000) / 3)
+    block = one_block(batches)
+    assert block["payload"].nbytes < 3 * 100_000
+    assert_holds_exactly(block, batches)
+
+
+def test_mean_ratings_that_never_repeat_are_kept_exactly():
+    batches = with_mean_ratings(np.random.default_rng(0).uniform(1, 5, 10_000))
+    assert_holds_exactly(one_block(batches), batches)
