@@ -65,14 +65,12 @@ class Candidates:
         vectors = matrix(queries)
         norms = _norms(vectors)
         masks = numbers(queries, "mask") if "mask" in queries.column_names else None
-        banned_rows, banned_columns = self._banned(queries)
         step = max(1, CHUNK_SCORES // self.rough.shape[1])
         found = []
         for start in range(0, len(vectors), step):
             chunk = slice(start, start + step)
             rough = self._rough_scores(vectors[chunk], norms[chunk], None if masks is None else masks[chunk])
-            banned = slice(*np.searchsorted(banned_rows, [start, start + step]))
-            rough[banned_rows[banned] - start, banned_columns[banned]] = -np.inf
+            rough[self._banned(queries[chunk])] = -np.inf
             rows, columns = self._contenders(rough, norms[chunk])
             scores = self._exact_scores(vectors[chunk], norms[chunk], rows, columns)
             found.append(keep_best(rows + start, self.ids[columns], scores, self.search.k))

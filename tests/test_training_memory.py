@@ -1,17 +1,23 @@
 """What the queries that fit a model make a Python task hold at once."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from marquee.jobs import training
+from marquee.kernels.arrays import array_column
+from marquee.kernels.matching import Candidates, Search
 from marquee.model.matrix import AlsSettings, RatingMatrix
 from marquee.queries import accuracy, recommendations
 from tests import samples
 from tests.limits import cluster_of
+from tests.memory import peak_bytes
 
 RATINGS = 40_000
 FITTING_QUERIES = [
     accuracy.temporal_holdout_metrics,
     recommendations.implicit_feedback_recommendations,
+    training.retrain_and_recommend_unseen,
 ]
 
 
@@ -35,3 +41,14 @@ def test_a_fit_hands_its_tasks_under_three_bytes_a_rating(spark, dense_dir, monk
     with cluster_of(spark, 1):
         assert query(spark, dense_dir, settings=AlsSettings(max_iter=1)).collect()
     assert max(sizes) < 3 * RATINGS
+
+
+def test_seen_movies_are_looked_up_for_few_users_at_a_time():
+    random, ids, found = np.random.default_rng(0), np.arange(4000), []
+    vectors = array_column(random.normal(size=(len(ids), 8)))
+    seen = (ids[:, None] + np.arange(1000)) % len(ids)
+    users = pa.record_batch({"query_id": ids, "features": vectors, "excluded": array_column(seen)})
+    movies = Candidates(pa.table({"match_id": ids, "features": vectors}), Search(10))
+    assert peak_bytes(lambda: found.append(movies.best_for(users))) < seen.nbytes
+    assert found[0].num_rows == 10 * len(ids)
+    assert (np.subtract(found[0]["match_id"], found[0]["query_id"]) % len(ids)).min() >= 1000
