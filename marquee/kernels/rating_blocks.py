@@ -38,18 +38,19 @@ class Side(NamedTuple):
     targets: np.ndarray
 
 
-def pack_blocks(user_rows: Batches, *, max_entries: int, max_movies: int) -> Batches:
-    """Cut a task's user rows into blocks of about ``max_entries`` entries and at most ``max_movies`` movies.
+def pack_blocks(user_rows: Batches, *, max_entries: int, max_movies: int, max_users: float = np.inf) -> Batches:
+    """Cut a task's user rows into blocks of about ``max_entries`` entries, within ``max_movies`` and ``max_users``.
 
     A piece's row has the ``serial`` of its block, and the ``movie_ids`` that no earlier piece of the block has.
     """
-    serial, size, known = 0, 0, np.empty(0, np.int64)
+    serial, size, num_users, known = 0, 0, 0, np.empty(0, np.int64)
     for rows in _gather(user_rows, min(max_entries, PIECE_ENTRIES)):
-        for users, movie_ids, payload in _lay_out(rows, max_movies):
+        for users, movie_ids, payload in _lay_out(rows, max_movies, max_users):
             new = np.setdiff1d(movie_ids, known, assume_unique=True)
-            if size and (size >= max_entries or len(known) + len(new) > max_movies):
-                serial, size, known, new = serial + 1, 0, known[:0], movie_ids
-            size, known = size + len(users.partners), np.append(known, new)
+            overflows = len(known) + len(new) > max_movies or num_users + len(users.ids) > max_users
+            if size and (size >= max_entries or overflows):
+                serial, size, num_users, known, new = serial + 1, 0, 0, known[:0], movie_ids
+            size, num_users, known = size + len(users.partners), num_users + len(users.ids), np.append(known, new)
             yield pa.record_batch({"serial": [serial], "movie_ids": array_column(new[None]), "payload": [payload]})
 
 
@@ -126,12 +127,12 @@ def _gather(user_rows: Batches, max_entries: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _lay_out(rows: pa.Table, max_movies: int) -> Iterator[tuple[Side, np.ndarray, bytes]]:
-    """The users, the movies and the payload of the piece of ``rows``, or of its halves if it has too many movies."""
+def _lay_out(rows: pa.Table, max_movies: int, max_users: float) -> Iterator[tuple[Side, np.ndarray, bytes]]:
+    """The users, the movies and the payload of the piece of ``rows``, or of its halves if it has too many."""
     movie_ids, movie_places = np.unique(elements(rows, "movie_id"), return_inverse=True)
-    if len(movie_ids) > max_movies and rows.num_rows > 1:
-        yield from _lay_out(rows[: rows.num_rows // 2], max_movies)
-        yield from _lay_out(rows[rows.num_rows // 2 :], max_movies)
+    if (len(movie_ids) > max_movies or rows.num_rows > max_users) and rows.num_rows > 1:
+        yield from _lay_out(rows[: rows.num_rows // 2], max_movies, max_users)
+        yield from _lay_out(rows[rows.num_rows // 2 :], max_movies, max_users)
         return
     user_places = np.repeat(np.arange(rows.num_rows), array_lengths(rows, "movie_id"))
     user_ids, user_lengths, user_places = _shortest_first(numbers(rows, "user_id"), user_places)

@@ -21,9 +21,11 @@ from marquee.model.factors import DEFAULT_RANK
 from marquee.plans.sparse import user_rows
 from marquee.plans.workspace import checkpoint
 
-# What one task holds at a time: the packed entries of a block, and the numbers in its movie equations.
+# What one task holds at a time: the packed entries of a block, and the numbers in its movie equations and
+# in its users' vectors.
 MAX_BLOCK_ENTRIES = 4_000_000
 MAX_EQUATION_NUMBERS = 32_000_000
+MAX_VECTOR_NUMBERS = 4_000_000
 # Every block sends a row to every slice, so this bounds the number of small rows in the shuffle.
 MAX_SLICES = 1024
 
@@ -63,7 +65,11 @@ class RatingMatrix:
     def __init__(self, ratings: DataFrame, settings: AlsSettings, dtype: str = "float32"):
         self.implicit = settings.implicit
         self._dtype = dtype
-        limits = {"max_entries": MAX_BLOCK_ENTRIES, "max_movies": MAX_EQUATION_NUMBERS // settings.rank**2}
+        limits = {
+            "max_entries": MAX_BLOCK_ENTRIES,
+            "max_movies": MAX_EQUATION_NUMBERS // settings.rank**2,
+            "max_users": MAX_VECTOR_NUMBERS // settings.rank,
+        }
         rows = user_rows(_weighted_entries(ratings, settings.implicit).repartition("user_id"))
         packed = rows.mapInArrow(partial(rating_blocks.pack_blocks, **limits), PACKED_SCHEMA)
         packed = checkpoint(packed.withColumn("part", F.spark_partition_id()))

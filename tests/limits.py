@@ -24,6 +24,7 @@ LIMITS = {
     "marquee.kernels.least_squares.MERGE_NUMBERS": 1000,
     "marquee.model.matrix.MAX_BLOCK_ENTRIES": 60,
     "marquee.model.matrix.MAX_EQUATION_NUMBERS": 30 * 20 * 20,
+    "marquee.model.matrix.MAX_VECTOR_NUMBERS": 10 * 20,
     "marquee.model.matrix.MAX_SLICES": 5,
 }
 CONF = {

@@ -7,6 +7,7 @@ import pytest
 from marquee.jobs import training
 from marquee.kernels.arrays import array_column
 from marquee.kernels.matching import Candidates, Search
+from marquee.kernels.rating_blocks import block_sizes
 from marquee.model.matrix import AlsSettings, RatingMatrix
 from marquee.queries import accuracy, recommendations
 from tests import samples
@@ -18,6 +19,7 @@ FITTING_QUERIES = [
     accuracy.temporal_holdout_metrics,
     recommendations.implicit_feedback_recommendations,
     training.retrain_and_recommend_unseen,
+    training.train_factor_model,
 ]
 
 
@@ -52,3 +54,12 @@ def test_seen_movies_are_looked_up_for_few_users_at_a_time():
     assert peak_bytes(lambda: found.append(movies.best_for(users))) < seen.nbytes
     assert found[0].num_rows == 10 * len(ids)
     assert (np.subtract(found[0]["match_id"], found[0]["query_id"]) % len(ids)).min() >= 1000
+
+
+def test_many_light_users_are_divided_among_blocks(spark):
+    ratings = spark.range(450_000).selectExpr("id AS user_id", "id % 50 AS movie_id", "4F AS rating")
+    with cluster_of(spark, 1):
+        pieces = RatingMatrix(ratings, AlsSettings())._blocks.toArrow()
+    blocks = np.asarray(pieces["block"])
+    users = [block_sizes(pieces.filter(blocks == block))[0] for block in np.unique(blocks)]
+    assert sum(users) == 450_000 and max(users) <= 200_000
