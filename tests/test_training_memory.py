@@ -20,6 +20,7 @@ FITTING_QUERIES = [
     recommendations.implicit_feedback_recommendations,
     training.retrain_and_recommend_unseen,
     training.train_factor_model,
+    accuracy.model_comparison,
 ]
 
 
