@@ -54,12 +54,15 @@ def pack_blocks(user_rows: Batches, *, max_entries: int, max_movies: int, max_us
             yield pa.record_batch({"serial": [serial], "movie_ids": array_column(new[None]), "payload": [payload]})
 
 
-def open_pieces(block: pa.Table) -> Iterator[tuple[Side, Side, list[np.ndarray]]]:
-    """Each piece by user and by movie, and its :data:`ERROR_COLUMNS`, if it has them, in the users' order."""
+def open_pieces(block: pa.Table) -> Iterator[tuple[Side, Side, Iterator[np.ndarray]]]:
+    """Each piece by user and by movie, and its :data:`ERROR_COLUMNS`, if it has them, in the users' order.
+
+    Those columns stay compressed until they are read, which an iteration never does.
+    """
     for payload in block["payload"]:
         arrivals, movie_groups, user_columns, observed = unpack(payload)
         users = Side(*map(_expand, user_columns))
-        yield users, Side(*map(_expand, movie_groups), *_by_movie(users, arrivals)), list(map(_expand, observed))
+        yield users, Side(*map(_expand, movie_groups), *_by_movie(users, arrivals)), map(_expand, observed)
 
 
 def block_sizes(block: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:

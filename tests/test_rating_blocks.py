@@ -92,3 +92,12 @@ def test_mean_ratings_in_thirds_take_little_room():
 def test_mean_ratings_that_never_repeat_are_kept_exactly():
     batches = with_mean_ratings(np.random.default_rng(0).uniform(1, 5, 10_000))
     assert_holds_exactly(one_block(batches), batches)
+
+
+def test_error_columns_take_no_working_memory_until_they_are_read():
+    plain, measured = (one_block(user_batches(300_000, *names)) for names in (COLUMNS[:2], COLUMNS))
+
+    def held(block):
+        return peak_bytes(lambda: [next(rating_blocks.open_pieces(block)) for _ in range(10)])
+
+    assert held(measured) < 1.2 * held(plain)

@@ -21,6 +21,7 @@ FITTING_QUERIES = [
     training.retrain_and_recommend_unseen,
     training.train_factor_model,
     accuracy.model_comparison,
+    accuracy.learning_curve,
 ]
 
 
