@@ -22,6 +22,7 @@ FITTING_QUERIES = [
     training.train_factor_model,
     accuracy.model_comparison,
     accuracy.learning_curve,
+    accuracy.holdout_predictions,
 ]
 
 
