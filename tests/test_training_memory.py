@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marquee.jobs import training
+from marquee.jobs import recommender, training
 from marquee.kernels.arrays import array_column
 from marquee.kernels.matching import Candidates, Search
 from marquee.kernels.rating_blocks import block_sizes
@@ -23,6 +23,7 @@ FITTING_QUERIES = [
     accuracy.model_comparison,
     accuracy.learning_curve,
     accuracy.holdout_predictions,
+    recommender.research_study_job,
 ]
 
 
