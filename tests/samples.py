@@ -83,12 +83,12 @@ def movie(movie_id: int, title: str | None, *genres: str, date: str | None = "01
 
 
 def zipped(entries: Sequence[tuple[str, bytes]], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
-    """A zip file with these entries, whose names may repeat."""
+    """A zip file with these entries, whose names may repeat. Its bytes do not depend on the clock."""
     buffer = io.BytesIO()
     with warnings.catch_warnings(), zipfile.ZipFile(buffer, "w", compression) as archive:
         warnings.simplefilter("ignore")
         for name, content in entries:
-            archive.writestr(name, content)
+            archive.writestr(zipfile.ZipInfo(name), content, compression)
     return buffer.getvalue()
 
 
